@@ -1,0 +1,131 @@
+"""Attaching one-row-per-key tables to facts, when a single key may hold a third of the facts.
+
+Facts with a hot key never enter a shuffle: they meet their table rows through a broadcast of at
+most ``MAX_HOT_KEYS`` rows. Any other key holds at most ``HOT_ABOVE`` facts or one in
+``MAX_HOT_KEYS`` of all facts, so an ordinary join of the rest is balanced.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from traitforge.operators.reshape import melt
+from traitforge.runtime import materialize
+
+HOT_ABOVE = 10_000
+MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    """Left-join a stored table whose column ``load`` says about how many facts each key has."""
+    hot_rows = _heaviest(table, keys, load)
+    if hot_rows.isEmpty():
+        return _balanced_join(facts, table, keys, "left")
+    return _split_join(facts, table, hot_rows.select(*keys), keys, "left")
+
+
+class SkewedFacts:
+    """Facts whose hot keys are measured once, for joining with one table after another."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, list(keys)
+        loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
+        self._hot_keys = materialize(_heaviest(loads, keys, "_load").select(*keys))
+        self._is_balanced = self._hot_keys.isEmpty()
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join with a table that has one row per key."""
+        if self._is_balanced:
+            return self._rows.join(table, self._keys, how)
+        return _split_join(self._rows, materialize(table), self._hot_keys, self._keys, how)
+
+
+def attach_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that is usually small: by broadcast if it measures so, else by shuffle."""
+    size = dimension.agg(F.sum(_row_bytes(dimension))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), list(keys), "left")
+    return SkewedFacts(facts, keys).join(dimension, "left")
+
+
+def translate(
+    rows: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the values of many columns by their entries in one stored dictionary.
+
+    ``dictionary`` has the ``scope`` columns, ``column_name``, ``value`` (text), ``entry`` and
+    ``n_rows``, the number of rows with that value. ``outputs`` maps each column to the name of
+    its replacement, which is null for null and unlisted values.
+
+    The columns whose entries fit the broadcast budget together need no shuffle. All others
+    share one join, so the rows are not shuffled once per column.
+    """
+    small = _columns_within_budget(dictionary, list(outputs))
+    large = {column: output for column, output in outputs.items() if column not in small}
+    kept = [column for column in rows.columns if column not in outputs]
+    for column in small:
+        entries = dictionary.where(F.col("column_name") == column).select(
+            *scope, F.col("value").alias(column), F.col("entry").alias(outputs[column])
+        )
+        rows = rows.withColumn(column, F.col(column).cast("string"))
+        rows = rows.join(F.broadcast(entries), [*scope, column], "left").drop(column)
+    if large:
+        rows = _translate_in_long_form(rows, dictionary, large, scope)
+    return rows.select(*kept, *outputs.values())
+
+
+def _heaviest(table: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    return table.where(F.col(load) > HOT_ABOVE).orderBy(F.desc(load), *keys).limit(MAX_HOT_KEYS)
+
+
+def _split_join(
+    facts: DataFrame, table: DataFrame, hot_keys: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    on = list(keys)
+    hot_rows = table.join(F.broadcast(hot_keys), on, "semi")
+    other_facts = facts.join(F.broadcast(hot_keys), on, "anti")
+    hot_part = facts.join(F.broadcast(hot_rows), on)
+    return hot_part.unionByName(_balanced_join(other_facts, table, keys, how))
+
+
+def _balanced_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join, scattering the facts with a null key, which match nothing but would meet in a task."""
+    has_null = reduce(or_, [F.isnull(key) for key in keys])
+    salted = facts.withColumn("_salt", F.when(has_null, F.hash(*facts.columns)).otherwise(0))
+    return salted.join(table.withColumn("_salt", F.lit(0)), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """A generous measure of a row's size: its JSON text, names included."""
+    return F.octet_length(F.to_json(F.struct(*table.columns)))
+
+
+def _columns_within_budget(dictionary: DataFrame, columns: list[str]) -> list[str]:
+    wanted = dictionary.where(F.col("column_name").isin(columns))
+    sizes = dict(wanted.groupBy("column_name").agg(F.sum(_row_bytes(dictionary))).collect())
+    chosen, used = [], 0
+    for column in sorted(columns, key=lambda name: sizes.get(name, 0)):
+        used += sizes.get(column, 0)
+        if used <= MAX_BROADCAST_BYTES:
+            chosen.append(column)
+    return chosen
+
+
+def _translate_in_long_form(
+    rows: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str], scope: Sequence[str]
+) -> DataFrame:
+    # Generated row numbers are only stable across task retries once they are written down.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    cells = melt(numbered, ["_row", *scope], list(outputs)).where(F.isnotnull("value"))
+    found = lookup(cells, dictionary, [*scope, "column_name", "value"], load="n_rows")
+    entries = found.groupBy("_row").agg(
+        *[
+            F.max(F.when(F.col("column_name") == column, F.col("entry"))).alias(output)
+            for column, output in outputs.items()
+        ]
+    )
+    return numbered.join(entries, "_row", "left")
