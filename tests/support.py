@@ -3,8 +3,11 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from statistics import fmean
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +25,19 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_all(work: Mapping[str, Callable[[], Any]]) -> dict[str, Future]:
+    """Run jobs side by side, as on small data each mostly waits; a failure stays with its job."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(step) for name, step in work.items()}
+
+
+def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of positive-negative pairs that the positive wins, by looking at all of them."""
+    positives = [score for label, score in zip(labels, scores) if label == 1]
+    negatives = [score for label, score in zip(labels, scores) if label == 0]
+    return fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

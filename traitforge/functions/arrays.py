@@ -28,7 +28,10 @@ def tally(items: Column) -> Column:
         ends = F.array_compact(
             F.transform(ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i))
         )
-        return bind(ends, lambda run_ends: _measure_runs(ordered, run_ends))
+        singles = F.transform(ordered, lambda item: _run(item, F.lit(1)))
+        return F.when(F.size(F.array_distinct(ordered)) == F.size(ordered), singles).otherwise(
+            bind(ends, lambda run_ends: _measure_runs(ordered, run_ends))
+        )
 
     return bind(F.sort_array(items), runs)
 
@@ -92,6 +95,10 @@ def count_vector(indices: Column, size: int) -> Column:
 def _measure_runs(ordered: Column, ends: Column) -> Column:
     def run(end: Column, run_no: Column) -> Column:
         previous_end = F.coalesce(F.get(ends, run_no - 1), F.lit(-1))
-        return F.struct(ordered[end].alias("item"), (end - previous_end).alias("n_times"))
+        return _run(ordered[end], end - previous_end)
 
     return F.transform(ends, run)
+
+
+def _run(item: Column, length: Column) -> Column:
+    return F.struct(item.alias("item"), length.alias("n_times"))

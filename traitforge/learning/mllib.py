@@ -21,14 +21,16 @@ MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 20_000_000
 
 
-def training_table(rows: DataFrame, n_values: int) -> DataFrame:
+def training_table(rows: DataFrame, n_values: int, n_fits: int = 1) -> DataFrame:
     """Checkpoint rows in partitions sized for their ``n_values`` feature values in all.
 
-    Partitions and their order depend on the rows' content alone, so seeded fits repeat.
+    The cores are shared by ``n_fits`` fits at a time. Partitions and their order depend on the
+    rows' content alone, so seeded fits repeat.
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_values / MIN_VALUES_PER_TASK))
+    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    busy = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
     n_tasks = max(1, busy, math.ceil(n_values / MAX_VALUES_PER_TASK))
     content = F.xxhash64(*rows.columns)
     return rows.repartition(n_tasks, content).sortWithinPartitions(content).checkpoint()
@@ -69,7 +71,7 @@ class MllibLearner:
     def fit(self, examples: Examples, held_out: Sequence[int]) -> MllibModels:
         n_values = sum(examples.sizes.values()) * examples.n_features * self.cost
         labelled = examples.labelled.withColumn("label", F.col("target").cast("double"))
-        rows = training_table(labelled, n_values)
+        rows = training_table(labelled, n_values, len(held_out))
 
         def fit_without(fold: int) -> Transformer | None:
             if not any(examples.training_sizes(fold)):

@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,17 +76,18 @@ def gather(
     slot's values. Slots that a key lacks give nulls, and unlisted slots are left out.
     """
     slots = [(slot,) if isinstance(slot, str) else slot for slot in slots]
-    slot_no = F.array_position(constant(slots, "array<array<string>>"), F.array(*by))
+    numbers = {"slot_no": pa.array(range(len(slots)), pa.int32())}
+    numbers |= {name: pa.array([s[at] for s in slots], pa.string()) for at, name in enumerate(by)}
     values = F.array(*[F.col(column).cast("double") for column in figures])
     filled = (
-        rows.select(*keys, slot_no.cast("int").alias("slot_no"), values.alias("values"))
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(numbers))), list(by))
         .groupBy(*keys)
-        .agg(F.collect_list(F.expr("if(slot_no > 0, (slot_no, values), NULL)")).alias("entries"))
+        .agg(F.collect_list(F.struct("slot_no", values)).alias("entries"))
     )
     gaps = F.array_repeat(_nulls(len(figures)), len(slots))
     features = bind(
         F.map_from_entries("entries"),
-        lambda by_slot: F.transform(gaps, lambda gap, i: F.coalesce(by_slot[i + 1], gap)),
+        lambda by_slot: F.transform(gaps, lambda gap, i: F.coalesce(by_slot[i], gap)),
     )
     names = [
         pattern.format(*map(safe_name, slot)) for slot in slots for pattern in figures.values()
@@ -97,7 +99,9 @@ def assemble(
     spine: DataFrame, blocks: Sequence[FeatureTable], fill: float | None = None
 ) -> FeatureTable:
     """Give every spine row the features of all blocks, matched by each block's other columns."""
-    rows = spine
+    # Rows grow a thousandfold here, so the spine's own few partitions would not do.
+    partitions = int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = spine.repartition(partitions, *blocks[0].other_columns)
     for number, block in enumerate(blocks):
         renamed = block.rows.withColumnRenamed(FEATURES, f"_block{number}")
         rows = rows.join(renamed, block.other_columns, "left")

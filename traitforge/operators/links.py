@@ -5,8 +5,9 @@ is computed once per value; edges look it up and roll it up per user. Users are
 users, and the number of shuffles does not depend on the number of columns.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from traitforge.functions.aggregates import sample_std, total, weighted_mean
 from traitforge.functions.values import constant
 from traitforge.operators import distributions
-from traitforge.operators.joins import attach_dimension, lookup
+from traitforge.operators.skew import Skewed, lookup
 from traitforge.operators.reshape import melt
 from traitforge.runtime import materialize
 
@@ -28,11 +29,14 @@ class LinkGraph:
     Rows that differ in a ``scope`` column, such as the split, never affect each other. The user
     and scope columns must not be null. Unless a method says otherwise, its result has a row for
     every user and every requested link or pair, also where the user has no value.
+
+    If ``weight`` names a column, each row stands for that many events.
     """
 
     log: DataFrame
     user: str = "uid"
     scope: tuple[str, ...] = ()
+    weight: str | None = None
 
     @property
     def user_keys(self) -> list[str]:
@@ -42,10 +46,25 @@ class LinkGraph:
     def value_keys(self) -> list[str]:
         return [*self.scope, "link", "value"]
 
+    def compacted(self, columns: Sequence[str]) -> "LinkGraph":
+        """The same graph for these columns, stored with one weighted row per distinct setting.
+
+        Events of a session repeat their devices, so this pays before work on pairs of columns.
+        """
+        if self.weight:
+            return self
+        settings = self.log.groupBy(*self.user_keys, *columns).agg(F.count("*").alias("_events"))
+        return replace(self, log=materialize(settings), weight="_events")
+
     def edges(self, links: Sequence[str]) -> DataFrame:
         """The ``n_rows`` of each user, ``link`` and ``value``; a null value has an edge too."""
-        cells = melt(self.log, self.user_keys, links, name="link")
-        return cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
+
+        def count(rows: DataFrame) -> DataFrame:
+            cells = self._cells(rows, links, self.user_keys)
+            per_edge = cells.groupBy(*self.user_keys, "link", "value")
+            return per_edge.agg(F.sum("_events").alias("n_rows"))
+
+        return self._by_user.per_key(count)
 
     def popularity(self, links: Sequence[str]) -> DataFrame:
         """Each value's distinct users, ``value_users``, and events, ``value_rows``."""
@@ -99,7 +118,7 @@ class LinkGraph:
         by = [*self.scope, "link"]
         medians = distributions.exact_quantiles(exposure, by, "shared_sum", {"median_sum": 0.5})
         ratio = F.try_divide("shared_max", F.col("shared_sum") + F.col("median_sum"))
-        return attach_dimension(exposure, materialize(medians), by).select(
+        return lookup(exposure, materialize(medians), by).select(
             *exposure.columns, "median_sum", ratio.alias("shared_ratio")
         )
 
@@ -109,22 +128,19 @@ class LinkGraph:
 
         The sums grow with the square of a hot user's events; ``sum_type="double"`` holds any.
         """
-        events = F.col("n_rows").cast(sum_type)
-        return (
-            self._edges_with_contents(pairs)
-            .groupBy(*self.user_keys, "pair_no")
-            .agg(
-                total(events * F.col("n_filled")).alias("count_sum"),
-                total(events * F.col("n_distinct")).alias("distinct_sum"),
-            )
-            .transform(self._name_pairs, pairs, "link", "column_name")
-        )
+        figures = {
+            "count_sum": f"coalesce(sum({sum_type}(n_rows) * filled_{{slot}}), 0)",
+            "distinct_sum": f"coalesce(sum({sum_type}(n_rows) * distinct_{{slot}}), 0)",
+        }
+        return self._roll_up_contents(pairs, figures, "link", "column_name", with_filled=True)
 
     def propagated_stats(self, links: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Max, min, sum, mean and std of numeric columns per value, averaged over a user's events.
 
         Events whose value lacks a statistic are left out of that statistic's average.
         """
+        if self.weight:
+            raise ValueError("Numeric statistics need single events, not a compacted log.")
         statistics = {"max": F.max, "min": F.min, "sum": total, "mean": F.avg, "std": sample_std}
 
         def describe(column: str) -> Column:
@@ -156,28 +172,36 @@ class LinkGraph:
         """For (centre, neighbour) pairs: the distinct neighbour values on each centre value,
         over a user's distinct centre values.
         """
-        return (
-            self._edges_with_contents(pairs)
-            .groupBy(*self.user_keys, "pair_no")
-            .agg(
-                total("n_distinct").alias("fanout_sum"),
-                F.max("n_distinct").alias("fanout_max"),
-                F.avg("n_distinct").alias("fanout_mean"),
-            )
-            .transform(self._name_pairs, pairs, "centre", "neighbour")
-        )
+        figures = {
+            "fanout_sum": "coalesce(sum(distinct_{slot}), 0)",
+            "fanout_max": "max(distinct_{slot})",
+            "fanout_mean": "try_divide(sum(distinct_{slot}), count(value))",
+        }
+        graph = self.compacted(_columns_of(pairs))
+        return graph._roll_up_contents(pairs, figures, "centre", "neighbour", with_filled=False)
 
     def pair_cooccurrence(self, pairs: Pairs) -> DataFrame:
         """For (centre, neighbour) pairs: the users of each combination of two values, summed
         over a user's distinct combinations. A pair and its mirror image are computed once.
         """
+        links = _columns_of(pairs)
         unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-        links = _distinct([link for pair in unordered for link in pair])
-        settings = self.log.select(*self.user_keys, *links).distinct()
-        values = F.array(*[_combination(first, second) for first, second in unordered])
-        edges = materialize(
-            settings.select(*self.user_keys, F.posexplode(values).alias("link", "value")).distinct()
-        )
+        positions = [[links.index(link) for link in pair] for pair in unordered]
+        each_combination = F.posexplode(constant(positions, "array<array<int>>"))
+        # With its length in front, a value can be joined to another without ambiguity.
+        delimited = ", ".join(f"concat(octet_length(string({c})), ':', {c})" for c in links)
+
+        def combinations(settings: DataFrame) -> DataFrame:
+            return (
+                settings.selectExpr(*self.user_keys, f"array({delimited}) AS parts")
+                .select("*", each_combination.alias("link", "at"))
+                .selectExpr(*self.user_keys, "link", "concat(parts[at[0]], parts[at[1]]) AS value")
+                # The first pair keeps its nulls, so that users without any combination stay.
+                .where("value IS NOT NULL OR link = 0")
+                .distinct()
+            )
+
+        edges = materialize(self.compacted(links)._by_user.per_key(combinations))
         # Most combinations have one user. Only the others need to be looked up.
         shared = materialize(
             edges.where(F.isnotnull("value"))
@@ -186,16 +210,29 @@ class LinkGraph:
             .where("value_users > 1")
         )
         users = F.when(F.isnull("value"), 0).otherwise(F.coalesce("value_users", F.lit(1)))
-        mirrors = [[n for n, pair in enumerate(pairs) if {*pair} == {*both}] for both in unordered]
-        pair_no = F.explode(constant(mirrors, "array<array<int>>")[F.col("link")])
+        sums = ", ".join(f"sum(if(link = {number}, users, 0))" for number in range(len(unordered)))
+        asked = [
+            {"centre": pair[0], "neighbour": pair[1], "at": unordered.index(tuple(sorted(pair)))}
+            for pair in pairs
+        ]
+        each_pair = F.inline(constant(asked, "array<struct<centre:string,neighbour:string,at:int>>"))
         return (
             lookup(edges, shared, self.value_keys, load="value_users")
-            .groupBy(*self.user_keys, "link")
-            .agg(F.sum(users).alias("users_sum"))
-            .select(*self.user_keys, pair_no.alias("pair_no"), "users_sum")
-            .transform(self._name_pairs, pairs, "centre", "neighbour")
+            .withColumn("users", users)
+            .groupBy(*self.user_keys)
+            .agg(F.expr(f"array({sums}) AS sums"))
+            .select("*", each_pair)
+            .selectExpr(*self.user_keys, "centre", "neighbour", "sums[at] AS users_sum")
         )
 
+    @cached_property
+    def _by_user(self) -> Skewed:
+        return Skewed(self.log, [self.user])
+
+    def _cells(self, rows: DataFrame, links: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        weighted = rows.withColumn("_events", F.col(self.weight) if self.weight else F.lit(1))
+        return melt(weighted, [*keep, "_events"], links, name="link")
+
     def _popularity_of(self, edges: DataFrame) -> DataFrame:
         return (
             edges.where(F.isnotnull("value"))
@@ -208,58 +245,68 @@ class LinkGraph:
         popularity = materialize(self._popularity_of(edges))
         return lookup(edges, popularity, self.value_keys, load="value_users")
 
-    def _contents(self, partners: dict[str, list[str]]) -> DataFrame:
-        """Per value: arrays with the filled and the distinct count of each partner of its link."""
-        cells = F.coalesce(
-            *[
-                F.when(F.col("link") == link, F.array(*[F.col(c).cast("string") for c in columns]))
-                for link, columns in partners.items()
-            ]
-        )
-        wanted = _distinct([column for columns in partners.values() for column in columns])
-        counted = (
-            melt(self.log, [*self.scope, *wanted], list(partners), name="link")
+    def _contents(
+        self, partners: Mapping[str, list[str]], edges: DataFrame, with_filled: bool
+    ) -> DataFrame:
+        """Per value: ``distinct_<slot>`` and ``filled_<slot>`` for each partner of its link.
+
+        Slot 0 is a constant, so every value has a row and a count of its events, ``value_rows``.
+        """
+        choices = [
+            f"WHEN '{link}' THEN array('', {', '.join(f'string({name})' for name in columns)})"
+            for link, columns in partners.items()
+        ]
+        sightings = (
+            self._cells(self.log, list(partners), [*self.scope, *_columns_of(partners.values())])
             .where(F.isnotnull("value"))
-            .select(*self.value_keys, F.posexplode(cells).alias("slot", "cell"))
-            .where(F.isnotnull("cell"))
-            .groupBy(*self.value_keys, "slot", "cell")
-            .agg(F.count("*").alias("n"))
+            .selectExpr(*self.value_keys, "_events", f"CASE link {' '.join(choices)} END AS cells")
         )
-        slots = [F.col("slot") == slot for slot in range(max(map(len, partners.values())))]
-        contents = counted.groupBy(*self.value_keys).agg(
-            F.array(*[total(F.when(slot, F.col("n"))) for slot in slots]).alias("filled"),
-            F.array(*[F.count_if(slot) for slot in slots]).alias("distinct"),
-        )
-        return contents.withColumn("load", F.array_max("filled"))
+        slots = range(1, max(map(len, partners.values())) + 1)
+        counts = [f"sum(if(slot = {n}, n, 0)) AS filled_{n}" for n in (slots if with_filled else ())]
+        counts += [f"count_if(slot = {n}) AS distinct_{n}" for n in slots]
+
+        def count(rows: DataFrame) -> DataFrame:
+            return (
+                rows.select(*self.value_keys, "_events", F.posexplode_outer("cells"))
+                .where(F.isnotnull("col"))
+                .groupBy(*self.value_keys, F.col("pos").alias("slot"), "col")
+                .agg(F.sum("_events").alias("n"))
+                .groupBy(*self.value_keys)
+                .agg(F.expr("sum(if(slot = 0, n, 0)) AS value_rows"), *map(F.expr, counts))
+            )
 
-    def _edges_with_contents(self, pairs: Pairs) -> DataFrame:
-        """Per edge and pair of its link: the ``n_filled`` and ``n_distinct`` of the edge's value.
+        loads = self._popularity_of(edges).withColumnRenamed("value_rows", "load")
+        return Skewed(sightings, self.value_keys, loads).per_key(count)
 
-        Every link is also its own last partner, so each value has contents and a known load.
+    def _roll_up_contents(
+        self, pairs: Pairs, figures: Mapping[str, str], first: str, second: str, with_filled: bool
+    ) -> DataFrame:
+        """Aggregate ``_contents`` over each user's edges; ``figures`` are SQL with a ``{slot}``.
+
+        All partners of a link share a row until after the last shuffle.
         """
-        links = _distinct([link for link, _ in pairs])
-        numbers = {link: [n for n, pair in enumerate(pairs) if pair[0] == link] for link in links}
-        partners = {link: [*[pairs[n][1] for n in numbers[link]], link] for link in links}
-        contents = materialize(self._contents(partners))
-        own_pairs = constant(numbers, "map<string,array<int>>")[F.col("link")]
+        partners: dict[str, list[str]] = {}
+        for link, column in pairs:
+            partners.setdefault(link, []).append(column)
+        edges = materialize(self.edges(list(partners)))
+        contents = materialize(self._contents(partners, edges, with_filled))
+        fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in figures.items())
+        slots = range(1, max(map(len, partners.values())) + 1)
+        per_slot = ", ".join(f"struct({fields.format(slot=slot)})" for slot in slots)
+        own_partners = constant(partners, "map<string,array<string>>")[F.col("link")]
         return (
-            lookup(self.edges(links), contents, self.value_keys, load="load")
-            .select("*", F.posexplode(own_pairs).alias("slot", "pair_no"))
-            .withColumn("n_filled", F.col("filled")[F.col("slot")])
-            .withColumn("n_distinct", F.col("distinct")[F.col("slot")])
+            lookup(edges, contents, self.value_keys, load="value_rows")
+            .groupBy(*self.user_keys, "link")
+            .agg(F.expr(f"array({per_slot}) AS slots"))
+            .select("*", F.posexplode(own_partners).alias("at", second))
+            .selectExpr(
+                *self.user_keys,
+                f"link AS {first}",
+                second,
+                *[f"slots[at].{name} AS {name}" for name in figures],
+            )
         )
 
-    def _name_pairs(self, rows: DataFrame, pairs: Pairs, first: str, second: str) -> DataFrame:
-        pair = constant(list(pairs), "array<array<string>>")[F.col("pair_no")]
-        figures = [name for name in rows.columns if name not in (*self.user_keys, "pair_no")]
-        return rows.select(*self.user_keys, pair[0].alias(first), pair[1].alias(second), *figures)
-
-
-def _combination(first: str, second: str) -> Column:
-    """One text for two values, null if either is. The length in front makes it unambiguous."""
-    left, right = F.col(first).cast("string"), F.col(second).cast("string")
-    return F.concat(F.octet_length(left).cast("string"), F.lit(":"), left, right)
-
 
-def _distinct(names: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(names))
+def _columns_of(groups: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(column for group in groups for column in group))

@@ -2,49 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.aggregates import total
 from traitforge.operators import distributions
 from traitforge.operators.categories import value_order
 from traitforge.operators.reshape import melt
+from traitforge.operators.skew import Skewed
 
 
 def fill_counts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and column: ``n_rows``, the non-null ``n_filled`` and the exact ``n_distinct``.
-
-    Values are counted first, so a user with very many distinct values is spread over all tasks.
-    """
-    return (
-        _value_counts(log, keys, columns)
-        .groupBy(*keys, "column_name")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            total(F.when(F.isnotnull("value"), F.col("n"))).alias("n_filled"),
-            F.count("value").alias("n_distinct"),
-        )
-    )
+    """Per key and column: ``n_rows``, the non-null ``n_filled`` and the exact ``n_distinct``."""
+    figures = [
+        F.sum("n").alias("n_rows"),
+        total(F.when(F.isnotnull("value"), F.col("n"))).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+    ]
+    return _over_values(log, keys, columns, ["column_name"], figures)
 
 
 def distinct_counts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with each column's exact number of distinct values, ``<column>_nunique``."""
     counts = [
-        F.expr(f"count_if(column_name = '{column}' AND value IS NOT NULL) AS {column}_nunique")
+        F.expr(f"count(if(column_name = '{column}', value, NULL)) AS {column}_nunique")
         for column in columns
     ]
-    return melt(log, keys, columns).distinct().groupBy(*keys).agg(*counts)
+    return _over_values(log, keys, columns, [], counts)
 
 
 def most_frequent(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key and column with a value: the most frequent one as text, the smallest on ties."""
-    counts = _value_counts(log, keys, columns).where(F.isnotnull("value"))
-    best = F.min(F.struct(-F.col("n"), *value_order(log, columns)))
-    return counts.groupBy(*keys, "column_name").agg(
+    n = F.when(F.isnotnull("value"), F.col("n"))
+    best = F.min(F.when(n > 0, F.struct(-n, *value_order(log, columns))))
+    figures = [
         best["value"].alias("usual_value"),
-        F.max("n").alias("n_rows"),
-        (F.max("n") / F.sum("n")).alias("share"),
-    )
+        F.max(n).alias("n_rows"),
+        (F.max(n) / F.sum(n)).alias("share"),
+    ]
+    return _over_values(log, keys, columns, ["column_name"], figures).where("n_rows > 0")
 
 
 def numeric_profile(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -69,6 +65,20 @@ def numeric_profile(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def _value_counts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    cells = melt(log, keys, columns)
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+def _over_values(
+    log: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    by: Sequence[str],
+    figures: Sequence[Column],
+) -> DataFrame:
+    """Aggregate over one row per key, ``column_name`` and ``value``, with its count ``n``.
+
+    No set of values is ever held, so a user may have any number of them.
+    """
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        values = melt(rows, keys, columns).groupBy(*keys, "column_name", "value")
+        return values.agg(F.count("*").alias("n")).groupBy(*keys, *by).agg(*figures)
+
+    return Skewed(log, keys).per_key(summarise)

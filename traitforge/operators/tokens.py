@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.arrays import pad_left, tally
 from traitforge.functions.values import position_in
-from traitforge.operators.joins import attach_dimension, lookup
+from traitforge.operators.skew import lookup
 from traitforge.operators.ordering import rank_rows
 from traitforge.runtime import materialize
 
@@ -90,7 +90,7 @@ def category_flags(
     )
     occurrences = lists.select(key, F.explode_outer("tokens").alias("token"))
     combined = (
-        attach_dimension(occurrences, masks, ["token"])
+        lookup(occurrences, masks, ["token"])
         .groupBy(key)
         .agg(*[F.zeroifnull(F.bit_or(word)).alias(word) for word in words])
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.aggregates import total
-from traitforge.operators.joins import SkewedFacts, lookup
+from traitforge.operators.skew import Skewed, lookup
 from traitforge.operators.reshape import union_all
 from traitforge.runtime import materialize
 
@@ -44,8 +44,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     devices = materialize(_shared_devices(edges))
     shared = lookup(edges, devices, ["device"], load="n_users").where("n_users > 1")
     shared = materialize(shared.select("uid", "device"))
-    by_user, by_device = SkewedFacts(shared, ["uid"]), SkewedFacts(shared, ["device"])
-    shortcuts = SkewedFacts(_chain_shortcuts(devices), ["uid"])
+    by_user, by_device = Skewed(shared, ["uid"]), Skewed(shared, ["device"])
+    shortcuts = Skewed(_chain_shortcuts(devices), ["uid"])
 
     best = materialize(sources.selectExpr("uid", "0L AS hops", "uid AS source", "true AS is_new"))
     while not (improved := best.where("is_new")).isEmpty():
@@ -53,7 +53,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         nearest = reached.agg(F.min(F.struct("hops", "source")).alias("path"))
         offers = [
             best.withColumn("is_new", F.lit(False)),
-            by_device.join(nearest).selectExpr(
+            by_device.join_computed(nearest).selectExpr(
                 "uid", "path.hops + 1 AS hops", "path.source", "true AS is_new"
             ),
             shortcuts.join(improved).selectExpr(
@@ -71,7 +71,7 @@ def spread_labels(edges: DataFrame, labels: DataFrame, start: float, steps: int)
     ``labels`` has ``uid`` and ``label``, which never changes; all other users begin at ``start``.
     In a step, each device takes the mean of its users, then each user that of their devices.
     """
-    known = materialize(SkewedFacts(edges, ["uid"]).join(labels, "left"))
+    known = materialize(Skewed(edges, ["uid"]).join(labels, "left"))
     # What labelled users add to a device is the same in every step, so only the others iterate.
     devices = materialize(
         known.groupBy("device")
@@ -84,15 +84,15 @@ def spread_labels(edges: DataFrame, labels: DataFrame, start: float, steps: int)
         .drop("n_open")
     )
     open_edges = known.where(F.isnull("label")).select("uid", "device")
-    by_user, by_device = SkewedFacts(open_edges, ["uid"]), SkewedFacts(open_edges, ["device"])
+    by_user, by_device = Skewed(open_edges, ["uid"]), Skewed(open_edges, ["device"])
 
     scores = open_edges.select("uid").distinct().withColumn("score", F.lit(float(start)))
     for step in range(steps):
         if step % STEPS_PER_WRITE == 0:
             scores = materialize(scores)
-        shares = union_all([devices, by_user.join(scores).drop("uid")])
+        shares = union_all([devices, by_user.join_computed(scores).drop("uid")])
         means = shares.groupBy("device").agg((F.sum("score") / F.sum("n_users")).alias("score"))
-        scores = by_device.join(means).groupBy("uid").agg(F.avg("score").alias("score"))
+        scores = by_device.join_computed(means).groupBy("uid").agg(F.avg("score").alias("score"))
     return scores
 
 

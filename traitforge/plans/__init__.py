@@ -1,16 +1 @@
-"""The batch jobs. Each is a function of a session and an input folder that returns a DataFrame.
-
-Jobs that write files also take ``output_dir``; without one they write to the shared folder.
-Where SQL can state a job's result, a DuckDB query of the same name lies beside the job's code,
-and the tests compare the two.
-"""
-
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
-
-def expected_sql(job: Callable) -> str | None:
-    """The DuckDB query that states the job's result, if it has one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+"""The batch jobs: which operators run on which tables and columns, and what is saved."""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.text import listed_tokens, piece_count, pieces, word_tokens
 from traitforge.learning.topics import topic_shares
 from traitforge.learning.vectors import saved_token_vectors
 from traitforge.operators import categories, tokens
-from traitforge.operators.joins import lookup
-from traitforge.runtime import output_folder
+from traitforge.operators.skew import lookup
+from traitforge.runtime import output_folder, spread
 from traitforge.sources.store import save_note, staged_table
 from traitforge.sources.tables import read_table
 
@@ -18,6 +19,7 @@ N_TOPICS = 10
 VECTOR_DIMENSIONS = 128
 
 
+@job
 def app_count_checkpoint(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def app_count_checkpoint(
     return staged_table(spark, f"{output_folder(spark, output_dir)}/app_counts", count, refresh)
 
 
+@job
 def app_category_multihot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def app_category_multihot(
     return tokens.category_flags(lists, "uid", catalogue.toDF("token", "category"), names)
 
 
+@job
 def app_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the sparse user-by-token count matrix over one alphabetical vocabulary."""
     lists = word_lists(spark, input_dir)
@@ -54,17 +58,20 @@ def app_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.select("uid", "token", F.col("token_id").alias("token_no"), "n_times")
 
 
+@job
 def app_token_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number all apps from 1 by descending frequency; 0 is kept for padding."""
     return tokens.frequency_vocabulary(app_lists(spark, input_dir))
 
 
+@job
 def padded_app_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each list into the ids of its last 100 apps, padded on the left with 0."""
     lists = app_lists(spark, input_dir).withColumn("n_tokens", F.size("tokens"))
     return tokens.padded_sequences(lists, tokens.frequency_vocabulary(lists), SEQUENCE_LENGTH)
 
 
+@job
 def user_app_topics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
@@ -77,6 +84,7 @@ def user_app_topics(
     return staged_table(spark, f"{output_folder(spark, output_dir)}/app_topics", fit, refresh)
 
 
+@job
 def app_embeddings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
@@ -88,10 +96,10 @@ def app_embeddings(
 def word_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's apps as lower-cased words, for models that ignore order and spelling."""
     words = word_tokens(F.col("apps")).alias("tokens")
-    return read_table(spark, input_dir, "user_apps").select("uid", words)
+    return spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", words)
 
 
 def app_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's apps exactly as written, in order of installation."""
     apps = listed_tokens(F.col("apps"), APP_SEPARATOR).alias("tokens")
-    return read_table(spark, input_dir, "user_apps").select("uid", apps)
+    return spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", apps)

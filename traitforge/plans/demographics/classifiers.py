@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.arrays import argmax
 from traitforge.learning.base import ALL_FOLDS, HOLDOUT_FOLD, Learner
 from traitforge.learning.bayes import BernoulliBayes, MultinomialBayes
@@ -28,40 +29,47 @@ from traitforge.sources.tables import read_table
 NEGLIGIBLE = 1e-100
 
 
+@job
 def stratified_folds(spark: SparkSession, input_dir: str, seed: int = splits.SEED) -> DataFrame:
     """Assign users with an age to 5 and to 10 shuffled folds that keep the age proportions."""
     users = read_table(spark, input_dir, "age_users").where(F.isnotnull("age"))
     return splits.stratified_folds(users, "uid", "age", {"fold_of_5": 5, "fold_of_10": 10}, seed)
 
 
+@job
 def age_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict age probabilities by multinomial logistic regression, holding 30% out."""
     scored = _with_holdout(spark, input_dir, Logistic())
     return scored.select("uid", "age", "role", "probabilities", _label("probabilities"))
 
 
+@job
 def age_linear_margin(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict ages with one maximum-margin classifier per age, holding 30% out."""
     scored = _with_holdout(spark, input_dir, Hinge()).withColumnRenamed("probabilities", "scores")
     return scored.select("uid", "age", "role", "margins", "scores", _label("margins"))
 
 
+@job
 def age_ridge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict ages by ridge regression on plus-or-minus-one targets, holding 30% out."""
     scored = _with_holdout(spark, input_dir, Ridge())
     return scored.select("uid", "age", "role", "margins", _label("margins"))
 
 
+@job
 def age_bernoulli_bayes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give one probability per age by naive Bayes on which apps are present and absent."""
     return _on_all_labelled(spark, input_dir, BernoulliBayes())
 
 
+@job
 def age_multinomial_bayes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give one probability per age by naive Bayes on app counts."""
     return _on_all_labelled(spark, input_dir, MultinomialBayes())
 
 
+@job
 def age_out_of_fold_scores(
     spark: SparkSession,
     input_dir: str,
@@ -77,6 +85,7 @@ def age_out_of_fold_scores(
     return scores.select("uid", "fold", *_probability_columns(), "mean_label")
 
 
+@job
 def age_cross_validation_report(
     spark: SparkSession,
     input_dir: str,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.values import finite
 from traitforge.operators import encoders
-from traitforge.operators.joins import translate
+from traitforge.operators.dictionaries import translate
 from traitforge.sources.tables import read_table
 
 HANDSET_SIZES = ("ram", "ram_left", "rom", "rom_left", "font_size")
@@ -13,6 +14,7 @@ HANDSET_CATEGORIES = ("city", "phone_type", "color", "ct", "carrier", "os")
 PHONE_FUNCTIONS = ("func_a", "func_b", "func_c", "func_d", "func_e", "func_f", "func_g")
 
 
+@job
 def age_profile_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each listed user coded handset attributes and scaled phone use, with 0 for missing.
 
@@ -34,6 +36,7 @@ def age_profile_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def behaviour_scale_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare how widely and how unevenly the seven phone functions are used."""
     return encoders.scale_profile(read_table(spark, input_dir, "user_behaviour"), PHONE_FUNCTIONS)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators.reshape import union_named
 from traitforge.runtime import in_parallel
 from traitforge.sources.delimited import read_headerless, read_with_header
@@ -19,6 +20,7 @@ LABELS = {"risk_users": ("tag",), "age_users": ("age",), "device_labels": ("sex"
 WITH_HEADER = (*LOGS, "risk_users")
 
 
+@job
 def import_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Convert every table that has export files, and return the rows of each.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators import categories, profiles
 from traitforge.operators.categories import ValueLists
 from traitforge.operators.features import FEATURES, FeatureTable, safe_name
@@ -26,6 +27,7 @@ DISTINCT_COUNTS = {
 }
 
 
+@job
 def risk_baseline_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators import categories
 from traitforge.operators.categories import ValueLists
 from traitforge.operators.features import FeatureTable, align, gather
@@ -15,6 +16,7 @@ from traitforge.runtime import in_parallel, materialize, output_folder
 from traitforge.sources.store import save_note, save_table
 
 
+@job
 def category_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def category_counts(
     return counts
 
 
+@job
 def category_histogram_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe how evenly each user's events spread over the categories of each attribute."""
     return for_both_logs(
@@ -40,6 +43,7 @@ def category_histogram_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the most frequent fifth of the values of the high-cardinality columns."""
     top = for_both_logs(
@@ -48,6 +52,7 @@ def top_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return top.withColumnsRenamed({"rank": "value_rank", "value": "top_value"})
 
 
+@job
 def shared_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the devices, networks and accounts that occur in both training and test rows."""
     shared = for_both_logs(
@@ -56,6 +61,7 @@ def shared_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return shared.withColumnRenamed("value", "shared_value")
 
 
+@job
 def shared_top_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the values that matter most when scoring, among those a model can learn about."""
     top = for_both_logs(
@@ -65,6 +71,7 @@ def shared_top_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return top.withColumnsRenamed(names)
 
 
+@job
 def topk_encoding(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode users by their events on each column's most frequent values, and on all others.
 
@@ -73,6 +80,7 @@ def topk_encoding(spark: SparkSession, input_dir: str, output_dir: str | None =
     return _encode(spark, input_dir, output_dir, _fit_top_values)
 
 
+@job
 def shared_topk_encoding(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.learning.base import ALL_FOLDS
 from traitforge.learning.boosting import BoostedModels, Ensemble
 from traitforge.learning.crossfit import in_one_fold, score_with
@@ -18,6 +19,7 @@ from traitforge.sources.store import latest, new_version
 from traitforge.sources.tables import read_table
 
 
+@job
 def train_risk_model(
     spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = 60
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def train_risk_model(
     return with_score(scored).select(*USER_IN_SPLIT, "score")
 
 
+@job
 def apply_risk_model(
     spark: SparkSession,
     input_dir: str,
@@ -69,6 +72,7 @@ def apply_risk_model(
     return scores
 
 
+@job
 def risk_saved_model_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, **budget: int | None
 ) -> DataFrame:

@@ -3,26 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators import sketches
 from traitforge.plans.risk.columns import OPERATION_VALUE_LINKS
+from traitforge.runtime import spread
 from traitforge.sources.tables import read_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 WATCHED_COLUMNS = ("device1", "device2", "device_code3", "mac1", "mac2", "ip1", "ip1_sub", "wifi")
 
 
+@job
 def approx_value_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct users of every device and network value of the operations."""
-    operations = read_table(spark, input_dir, "operation_log")
+    operations = spread(read_table(spark, input_dir, "operation_log"), "uid", "day_no")
     return sketches.distinct_users(operations, "uid", OPERATION_VALUE_LINKS, scope=["split"])
 
 
+@job
 def approx_merchant_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the quartiles of amounts and balances per merchant."""
     payments = read_table(spark, input_dir, "transaction_log").where(F.isnotnull("merchant"))
     return sketches.quantiles(payments, ["split", "merchant"], ["trans_amt", "bal"], QUARTILES)
 
 
+@job
 def approx_frequent_values(spark: SparkSession, input_dir: str, share: float = 0.002) -> DataFrame:
     """Find the hot devices, networks and placeholders of the operations."""
     operations = read_table(spark, input_dir, "operation_log")

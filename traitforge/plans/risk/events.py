@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.aggregates import total
 from traitforge.functions.geohash import is_geohash
 from traitforge.functions.text import leading_token
 from traitforge.functions.times import hour_of_day
-from traitforge.operators.joins import translate
+from traitforge.operators.dictionaries import translate
 from traitforge.plans.risk.columns import OPERATION_VALUE_LINKS, OPERATIONS, TRANSACTIONS
 from traitforge.plans.risk.logs import USER_IN_SPLIT, Log, for_both_logs, read_log
 from traitforge.runtime import materialize
@@ -19,6 +20,7 @@ EVENT_COLUMNS = ("uid", "split", "day_no", "time_of_day")
 UNKNOWN_VERSION = "-1"
 
 
+@job
 def risk_input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count repeats, unlisted and silent users, and undecodable times and places, per split.
 
@@ -29,6 +31,7 @@ def risk_input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return for_both_logs(spark, input_dir, lambda log: _audit(log.rows, users))
 
 
+@job
 def operation_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every operation its hour, day part, position, brand, major version and flags."""
     version = F.coalesce(leading_token(F.col("app_version"), "."), F.lit(UNKNOWN_VERSION))
@@ -37,12 +40,14 @@ def operation_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def transaction_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every transaction its hour, day part, position, brand and flags."""
     enriched = read_log(spark, input_dir, TRANSACTIONS).enriched
     return enriched.select(*_enriched_columns(), *TRANSACTIONS.flags)
 
 
+@job
 def operation_value_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every operation the number of users on each of its device and network values."""
     log = read_log(spark, input_dir, OPERATIONS)

@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators import categories, geo, profiles
 from traitforge.operators.features import FeatureTable, assemble, from_columns, gather
 from traitforge.plans.risk.categories import (
@@ -19,7 +20,7 @@ from traitforge.plans.risk.categories import (
 )
 from traitforge.plans.risk.logs import USER, USER_IN_SPLIT, Log, read_logs
 from traitforge.plans.risk.profiles import contrast_row_counts
-from traitforge.runtime import in_parallel, materialize, output_folder
+from traitforge.runtime import in_parallel, materialize, output_folder, side_by_side
 from traitforge.sources.store import save_table
 from traitforge.sources.tables import read_table
 
@@ -29,18 +30,21 @@ Family = Callable[[Log], list[FeatureTable]]
 SPARSE_COLUMNS = ("ip2", "ip2_sub")
 
 
+@job
 def risk_propagation_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build one wide row per user of own and propagated statistics, with -1 for missing."""
     users = read_table(spark, input_dir, "risk_users")
     return propagation_table(users, *read_logs(spark, input_dir)).wide()
 
 
+@job
 def risk_behaviour_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build one wide row per user of categories, movement and popularity, with 0 for missing."""
     users = read_table(spark, input_dir, "risk_users")
     return behaviour_table(users, *read_logs(spark, input_dir)).wide()
 
 
+@job
 def risk_graph_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,16 +71,18 @@ def behaviour_table(users: DataFrame, operations: Log, transactions: Log) -> Fea
 
 
 def graph_table(users: DataFrame, operations: Log, transactions: Log) -> FeatureTable:
-    families = [_distinct_counts, _neighbours, _fanouts, _cooccurrences]
+    families = [_distinct_counts, _graph_walks]
     return assemble(users, _build([operations, transactions], families), fill=-1)
 
 
 def _build(logs: Sequence[Log], families: Sequence[Family]) -> list[FeatureTable]:
     def build(task: tuple[Log, Family]) -> list[FeatureTable]:
         log, family = task
-        return [block.prefixed(log.columns.prefix).stored() for block in family(log)]
+        blocks = [block.prefixed(log.columns.prefix) for block in family(log)]
+        return in_parallel(spark, FeatureTable.stored, blocks)
 
-    built = in_parallel(logs[0].rows.sparkSession, build, product(logs, families))
+    spark = logs[0].rows.sparkSession
+    built = in_parallel(spark, build, product(logs, families))
     return [block for blocks in built for block in blocks]
 
 
@@ -162,20 +168,21 @@ def _distinct_counts(log: Log) -> list[FeatureTable]:
     return [from_columns(profiles.distinct_counts(log.rows, USER_IN_SPLIT, columns), USER_IN_SPLIT)]
 
 
-def _neighbours(log: Log) -> list[FeatureTable]:
-    links = log.columns.graph_links
-    degrees = log.graph.neighbour_degree(links).withColumnRenamed("own_rows", "cnt")
-    return [_widen(degrees, USER_IN_SPLIT, ["link"], links, "{}")]
+def _graph_walks(log: Log) -> list[FeatureTable]:
+    """User-value-user, user-value-value and user-value-value-user, from one pass over the log."""
+    links, pairs, by = log.columns.graph_links, log.columns.graph_pairs, ["centre", "neighbour"]
+    graph = log.graph.compacted(links)
 
+    def neighbours() -> FeatureTable:
+        degrees = graph.neighbour_degree(links).withColumnRenamed("own_rows", "cnt")
+        return _widen(degrees, USER_IN_SPLIT, ["link"], links, "{}")
 
-def _fanouts(log: Log) -> list[FeatureTable]:
-    pairs = log.columns.graph_pairs
-    figures = {f"fanout_{name}": "{1}_per_{0}_" + name for name in ("sum", "max", "mean")}
-    fanouts = log.graph.attribute_fanout(pairs)
-    return [gather(fanouts, USER_IN_SPLIT, ["centre", "neighbour"], pairs, figures)]
+    def fanouts() -> FeatureTable:
+        figures = {f"fanout_{name}": "{1}_per_{0}_" + name for name in ("sum", "max", "mean")}
+        return gather(graph.attribute_fanout(pairs), USER_IN_SPLIT, by, pairs, figures)
 
+    def cooccurrences() -> FeatureTable:
+        figures = {"users_sum": "{}_to_{}_users"}
+        return gather(graph.pair_cooccurrence(pairs), USER_IN_SPLIT, by, pairs, figures)
 
-def _cooccurrences(log: Log) -> list[FeatureTable]:
-    pairs, figures = log.columns.graph_pairs, {"users_sum": "{}_to_{}_users"}
-    users = log.graph.pair_cooccurrence(pairs)
-    return [gather(users, USER_IN_SPLIT, ["centre", "neighbour"], pairs, figures)]
+    return side_by_side(log.rows.sparkSession, neighbours, fanouts, cooccurrences)

@@ -6,6 +6,7 @@ Fraud rings reuse equipment, so these are the strongest signals in the logs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.operators.reshape import melt
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.logs import USER_IN_SPLIT, for_both_logs
@@ -17,6 +18,7 @@ from traitforge.sources.tables import read_table
 EDGE_KEYS = (*USER_IN_SPLIT, "link", "link_value")
 
 
+@job
 def popularity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise how widely the values in each user's events are shared."""
     return for_both_logs(
@@ -24,6 +26,7 @@ def popularity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def propagated_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give users the volume and variety of all that is seen on the values they use."""
     return for_both_logs(
@@ -31,6 +34,7 @@ def propagated_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def propagated_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give users the typical days, amounts and balances seen on the values they use."""
     return for_both_logs(
@@ -40,6 +44,7 @@ def propagated_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def sharing_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the others on each user's devices and networks, and how concentrated they are."""
     return for_both_logs(
@@ -47,6 +52,7 @@ def sharing_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def neighbour_degree(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the events and users behind each user's distinct values."""
     return for_both_logs(
@@ -54,6 +60,7 @@ def neighbour_degree(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def attribute_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how many values of one link occur with a user's values of another."""
     return for_both_logs(
@@ -61,6 +68,7 @@ def attribute_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def pair_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the users who share each user's combinations of two values."""
     return for_both_logs(
@@ -68,6 +76,7 @@ def pair_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def link_edge_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:

@@ -43,7 +43,7 @@ class Log:
             derived[flag] = equals_flag(F.col(column), value)
         return self.rows.withColumns(derived).withColumn("day_part", day_part(F.col("hour")))
 
-    @property
+    @cached_property
     def graph(self) -> LinkGraph:
         """The users and their shared values, with training and test rows kept apart."""
         return LinkGraph(self.rows, user="uid", scope=("split",))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.values import sentinel_to_null
 from traitforge.operators import distributions, geo, profiles
 from traitforge.operators.reshape import melt
@@ -15,11 +16,13 @@ HABIT_COLUMNS = ("hour", "device2", "mac1", "ip1_sub", "geo_cell")
 AMOUNT_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
+@job
 def activity_contrast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set each user's number of operations against their number of transactions."""
     return contrast_row_counts(*read_logs(spark, input_dir))
 
 
+@job
 def column_fill_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each user's rows, filled values and distinct values in every column."""
     return for_both_logs(
@@ -29,6 +32,7 @@ def column_fill_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def numeric_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each user's days, amounts and balances, up to exact median and skewness."""
     return for_both_logs(
@@ -38,6 +42,7 @@ def numeric_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def usual_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each user's most frequent hour, handset, device, subnet and area, less placeholders."""
 
@@ -49,6 +54,7 @@ def usual_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return for_both_logs(spark, input_dir, habits)
 
 
+@job
 def amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give exact quantiles of all amounts and balances per split, to compare the splits."""
     log = read_table(spark, input_dir, "transaction_log")
@@ -57,11 +63,13 @@ def amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return distributions.exact_quantiles(amounts, by, "value", AMOUNT_QUANTILES)
 
 
+@job
 def geo_extent(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each user's positions spread."""
     return for_both_logs(spark, input_dir, lambda log: geo.extent(log.enriched, USER))
 
 
+@job
 def geo_daily_range(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each user moves within a day, and how that varies from day to day."""
     return for_both_logs(

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.values import sentinel_to_null
 from traitforge.operators import traversal
-from traitforge.operators.joins import lookup
+from traitforge.operators.skew import lookup
 from traitforge.operators.reshape import melt, union_all
 from traitforge.plans.risk.columns import DEVICE_IDS, PLACEHOLDER_DEVICE_CODE, PLACEHOLDER_MAC
 from traitforge.plans.risk.logs import USER, labelled_users, read_logs
 from traitforge.runtime import materialize
 
 
+@job
 def shared_device_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the users whom any chain of devices connects, and count each group's fraudsters."""
     users, edges = _device_graph(spark, input_dir)
@@ -27,6 +29,7 @@ def shared_device_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return sized.select("uid", "group_uid", "group_size", "n_tagged")
 
 
+@job
 def hops_to_tagged_user(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each user's distance through shared devices to the nearest known fraudster."""
     users, edges = _device_graph(spark, input_dir)
@@ -34,6 +37,7 @@ def hops_to_tagged_user(spark: SparkSession, input_dir: str) -> DataFrame:
     return users.join(traversal.nearest_sources(edges, fraudsters), "uid", "left")
 
 
+@job
 def tag_spread_scores(spark: SparkSession, input_dir: str, steps: int = 10) -> DataFrame:
     """Score unlabelled users by spreading the known tags through shared devices.
 

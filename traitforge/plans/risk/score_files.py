@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitforge.catalog import job
 from traitforge.operators import metrics
 from traitforge.operators.blending import geometric_blend, key_mismatches
 from traitforge.plans.risk.logs import labelled_users
@@ -10,6 +11,7 @@ from traitforge.sources.delimited import read_scores, save_scores
 from traitforge.sources.store import save_report, save_table
 
 
+@job
 def evaluate_score_file(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, path: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ probabilities of fraud as CSV. ``max_rounds`` is a budget; None allows the boost
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.learning.base import HOLDOUT_FOLD
 from traitforge.learning.boosting import Booster
 from traitforge.learning.crossfit import CrossFit, cross_fit, in_folds, score_with, with_holdout
@@ -50,6 +51,7 @@ BASELINE_FOLDS = 3
 LINK_FOLDS = 5
 
 
+@job
 def risk_baseline_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def risk_baseline_scores(
     return _deliver(cross_fit(booster, examples, BASELINE_FOLDS, refit=True), output_dir)
 
 
+@job
 def risk_propagation_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 40
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def risk_propagation_scores(
     return _score_on_links(spark, input_dir, output_dir, max_rounds, propagation_table)
 
 
+@job
 def risk_graph_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 40
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def risk_graph_scores(
     return _score_on_links(spark, input_dir, output_dir, max_rounds, graph_table)
 
 
+@job
 def risk_behaviour_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
 ) -> DataFrame:
@@ -95,6 +100,7 @@ def risk_behaviour_scores(
     return scores
 
 
+@job
 def risk_ensemble_scores(
     spark: SparkSession,
     input_dir: str,

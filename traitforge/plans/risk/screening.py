@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.values import collapse_rare
 from traitforge.operators import categories, metrics, profiles, splits
 from traitforge.operators.reshape import melt
@@ -12,11 +13,13 @@ from traitforge.runtime import materialize
 from traitforge.sources.tables import read_table
 
 
+@job
 def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weight labelled users so that the rare fraudsters count as much as all others."""
     return splits.class_weights(labelled_users(spark, input_dir).select("uid", "tag"), "tag")
 
 
+@job
 def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rate each distinct count of the operations as if it alone were the risk score."""
     columns = OPERATIONS.attributes
@@ -29,6 +32,7 @@ def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     return names.join(quality, "column_name", "left")
 
 
+@job
 def top_value_tag_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the share of fraudsters among the users of each top value and of all rarer values.
 

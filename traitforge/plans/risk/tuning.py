@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.learning import search
 from traitforge.learning.base import HOLDOUT_FOLD
 from traitforge.learning.boosting import Booster, training_losses
@@ -43,6 +44,7 @@ ROWS_PER_CHILD_WEIGHT = 4
 STOPPING_BOOSTER = Booster(rate=0.05, max_rounds=5000, patience=30, depth=3, min_leaf_rows=16)
 
 
+@job
 def risk_random_search(
     spark: SparkSession,
     input_dir: str,
@@ -74,6 +76,7 @@ def risk_random_search(
     )
 
 
+@job
 def risk_coordinate_search(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 8
 ) -> DataFrame:
@@ -111,6 +114,7 @@ def risk_coordinate_search(
     )
 
 
+@job
 def risk_early_stopping(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
 ) -> DataFrame:

@@ -5,17 +5,23 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from traitforge.sources.folders import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+# Below the first size one task is quick enough; above the second, per core, Spark splits files.
+MIN_SPREAD_BYTES = 2**19
+MAX_SPREAD_BYTES_PER_CORE = 2**27
 
 _folder_lock = threading.Lock()
+_scratch_tables: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +53,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    _scratch_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` wrote in this process, once all results are saved."""
+    while _scratch_tables:
+        file_system, path = locate(spark, _scratch_tables.pop())
+        file_system.delete(path, True)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be within the session's broadcast threshold."""
+    return _estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a table of too few files to all cores, ahead of heavy work on each row.
+
+    Large tables are read in parallel anyway, and are returned as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_modest = MIN_SPREAD_BYTES < _estimated_bytes(rows) < cores * MAX_SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores, *by) if is_modest and len(rows.inputFiles()) < cores else rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail rather than cut it short if it is not."""
     collected = rows.limit(limit + 1).collect()
@@ -68,3 +102,13 @@ def in_parallel(
             return [job.result() for job in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of different steps that do not depend on each other."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans for these rows; for a stored table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -12,7 +12,12 @@ from traitforge.sources.tables import SchemaError
 # A file with line breaks inside fields is read by one task, so long outputs continue in new files.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_with_header(

@@ -1,18 +1,19 @@
 """Listing folders and keeping small text files on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern, in ascending order."""
     literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in folder)
-    file_system, path = _locate(spark, f"{literal}/{pattern}")
+    file_system, path = locate(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -22,7 +23,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file; fail if it exists."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
@@ -30,6 +31,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

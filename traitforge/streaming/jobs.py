@@ -8,6 +8,7 @@ table in the input folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.catalog import job
 from traitforge.functions.aggregates import total
 from traitforge.functions.arrays import argmax
 from traitforge.functions.text import word_tokens
@@ -29,6 +30,7 @@ from traitforge.streaming.sources import arriving_files, replayed_table
 from traitforge.streaming.totals import running_summary
 
 
+@job
 def stream_usage_by_day(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def stream_usage_by_day(
     return upsert_stream(days, KeyedTable(spark, f"{folder}/usage_by_day", keys))
 
 
+@job
 def stream_operation_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def stream_operation_profile(
     return upsert_stream(profiles, KeyedTable(spark, f"{folder}/operation_profiles", USER_IN_SPLIT))
 
 
+@job
 def stream_shared_values(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +80,7 @@ def stream_shared_values(
     return upsert_stream(shared, KeyedTable(spark, f"{folder}/shared_values", keys))
 
 
+@job
 def stream_transaction_popularity(
     spark: SparkSession,
     input_dir: str,
@@ -101,6 +106,7 @@ def stream_transaction_popularity(
     )
 
 
+@job
 def stream_age_scoring(
     spark: SparkSession,
     input_dir: str,
