@@ -34,7 +34,18 @@ USAGE_LINES = [
     *("9223372036854775808,a,1,1,", "1,a,1,1,2023-02-29", "1,a,1,1,2024-3-1", "1,a,1,1,0000-01-01"),
     *("1,a,1,1", "1,a,1,1,2024-03-01,", '1,"a,b",1,1,2024-03-01'),
 ]
-PACKAGE_LINES = ["d1\ta,b", "d2\t", "d1\t,A, a,,", "d1\ta\tb", "\ta", "d3", "", " d1\tz", "d2\tq", "d2\t"]
+PACKAGE_LINES = [
+    "d1\ta,b",
+    "d2\t",
+    "d1\t,A, a,,",
+    "d1\ta\tb",
+    "\ta",
+    "d3",
+    "",
+    " d1\tz",
+    "d2\tq",
+    "d2\t",
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
@@ -68,7 +79,11 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         operation_log=log("operation_log", range(-2, 20), 150),
         transaction_log=log("transaction_log", range(5, 28), 120),
         risk_users=[
-            {"uid": uid, "split": draw.choice(CHOICES["split"]), "tag": draw.choice([0, 0, 1, 2, None])}
+            {
+                "uid": uid,
+                "split": draw.choice(CHOICES["split"]),
+                "tag": draw.choice([0, 0, 1, 2, None]),
+            }
             for uid in [*range(32), 99]
         ],
         age_users=[
@@ -97,7 +112,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
                 "appid": draw.choice([*APPS, None]),
                 "duration": draw.choice([0, -1, 60, 4294967295, None]),
                 "times": draw.choice([1, 2, None]),
-                "use_date": draw.choice([date(2024, 2, 25), date(2024, 2, 26), date(2024, 3, 4), None]),
+                "use_date": draw.choice(
+                    [date(2024, 2, 25), date(2024, 2, 26), date(2024, 3, 4), None]
+                ),
                 "shard": draw.choice([0, 1, 2, 13]),
             }
             for _ in range(80)
@@ -105,7 +122,11 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         + [{"uid": 4, "use_date": date(2024, 3, 1), "shard": 1}],
         device_apps=[{"device_id": f"d{number}", "apps": app_list(",")} for number in range(3, 45)],
         device_labels=[
-            {"device_id": f"d{n}", "sex": draw.choice([1, 2, None]), "age": draw.choice([0, 2, 10, 11, None])}
+            {
+                "device_id": f"d{n}",
+                "sex": draw.choice([1, 2, None]),
+                "age": draw.choice([0, 2, 10, 11, None]),
+            }
             for n in range(40)
         ],
         inbox_lines=inbox(files),

@@ -6,14 +6,18 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, records, roc_auc, saved_csv, tuples
+from tests.support import assert_same_rows, records, roc_auc, saved_csv, tuples
+from traitforge.learning.evaluator import WeightedTprEvaluator
 from traitforge.operators import metrics, sketches, splits
 from traitforge.plans.demographics.classifiers import stratified_folds
 from traitforge.plans.demographics.devices import holdout_split
 from traitforge.plans.risk import estimates
 from traitforge.plans.risk.columns import OPERATION_VALUE_LINKS
 from traitforge.plans.risk.score_files import blend_score_files, evaluate_score_file
+from traitforge.runtime import small_table
 from traitforge.sources.store import load_note
 
 SCORED = "uid long, tag int, score double"
@@ -48,8 +52,8 @@ def test_holdout_and_halves_have_exact_sizes(strained, odd_dir):
 
 def test_splits_ignore_row_order_and_partitioning(spark, strained):
     rows = [(uid, uid % 3) for uid in range(100)]
-    one = frame(spark, rows, "uid long, y int")
-    other = frame(strained, reversed(rows), "uid long, y int").repartition(5)
+    one = small_table(spark, rows, "uid long, y int")
+    other = small_table(strained, reversed(rows), "uid long, y int").repartition(5)
     roles = tuples(splits.holdout_roles(one, "uid", "y"))
     assert roles == tuples(splits.holdout_roles(other, "uid", "y"))
     assert Counter(role for *_, role in roles) == {"holdout": 30, "fit": 70}
@@ -57,11 +61,14 @@ def test_splits_ignore_row_order_and_partitioning(spark, strained):
 
 def test_weighted_tpr_reads_the_first_nearest_rank(strained):
     hits = {1, 2, 4, 5, 8, 12, 15, 30, 500, 1010}
-    scored = frame(strained, [(n, int(n in hits), 1 / n) for n in range(1, 1011)], SCORED)
+    scored = small_table(strained, [(n, int(n in hits), 1 / n) for n in range(1, 1011)], SCORED)
     assert_same_rows(
         metrics.operating_points(metrics.rate_curve(scored, "uid", "tag")),
         [(1, 3, 0.2, 0.001, 0.44), (5, 10, 0.5, 0.005, 0.44), (10, 17, 0.7, 0.01, 0.44)],
     )
+    chances = array_to_vector(F.array(1 - F.col("score"), "score"))
+    judged = WeightedTprEvaluator(label="tag").evaluate(scored.withColumn("probability", chances))
+    assert judged == pytest.approx(0.44)
 
 
 def test_auc_counts_ties_as_half(strained):
@@ -71,12 +78,12 @@ def test_auc_counts_ties_as_half(strained):
     losses = [-math.log(max(s if tag else 1 - s, 1e-15)) for _, tag, s in rows]
     right = sum((score >= 0.5) == tag for _, tag, score in rows)
     expected = (sum(tags), 200 - sum(tags), roc_auc(tags, scores), right / 200, sum(losses) / 200)
-    assert_same_rows(metrics.binary_metrics(frame(strained, rows, SCORED), "tag"), [expected])
+    assert_same_rows(metrics.binary_metrics(small_table(strained, rows, SCORED), "tag"), [expected])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 1, 0.5)]], ids=["no rows", "one class"])
 def test_ranking_metrics_are_null_without_both_classes(spark, rows):
-    scored = frame(spark, rows, SCORED)
+    scored = small_table(spark, rows, SCORED)
     points = metrics.operating_points(metrics.rate_curve(scored, "uid", "tag"))
     assert_same_rows(points, [(target, None, None, None, None) for target in (1, 5, 10)])
     assert metrics.binary_metrics(scored, "tag").first()[:3] == (len(rows), 0, None)
@@ -84,7 +91,9 @@ def test_ranking_metrics_are_null_without_both_classes(spark, rows):
 
 def test_prediction_report(spark):
     rows = [(1, [0.5, 0.5, 0.0]), (3, [0.5, 0.25, 0.25])]
-    report = metrics.prediction_report(frame(spark, rows, "y int, probabilities array<double>"), "y")
+    report = metrics.prediction_report(
+        small_table(spark, rows, "y int, probabilities array<double>"), "y"
+    )
     two = math.log(2)
     expected = [(1, 1, 1.0, 0.0, two), (3, 1, 0.0, 4.0, 2 * two), (0, 2, 0.5, 2.0, 1.5 * two)]
     assert_same_rows(report, expected)

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, tuples
 from traitforge.operators import categories, embeddings, profiles, tokens
 from traitforge.operators.features import align, assemble, from_columns, gather, safe_name
 from traitforge.operators.links import LinkGraph
+from traitforge.runtime import small_table
 
 EVENTS = [
     (1, "login", "A", "x", 1),
@@ -24,13 +25,13 @@ EVENTS = [
 
 @pytest.fixture(scope="module")
 def log(spark):
-    return frame(spark, EVENTS, "uid long, mode string, ip string, mac string, amount long")
+    return small_table(spark, EVENTS, "uid long, mode string, ip string, mac string, amount long")
 
 
 @pytest.fixture(scope="module")
 def lists(spark):
     rows = [(1, ["aa", "bb"]), (2, ["aa", "cc", "cc"]), (3, ["aa"])]
-    return frame(spark, rows, "uid long, tokens array<string>")
+    return small_table(spark, rows, "uid long, tokens array<string>")
 
 
 def assert_per_user(rows, **expected):
@@ -47,7 +48,9 @@ def test_counts_skip_nulls(log):
 
 def test_numeric_profile_of_constant_and_tiny_groups(log):
     assert_per_user(
-        profiles.numeric_profile(log.withColumn("amount", F.col("amount") / 1), ["uid"], ["amount"]),
+        profiles.numeric_profile(
+            log.withColumn("amount", F.col("amount") / 1), ["uid"], ["amount"]
+        ),
         median_value=[3, 3, 1.5, 5],
         std_value=[4.031129, 0, 0.707107, None],
         skew_value=[1.469335, 0, None, None],
@@ -98,16 +101,22 @@ def test_graph_walks_count_each_value_once(log):
 
 
 def test_combinations_are_not_confused_by_where_values_end(spark):
-    log = frame(spark, [(1, "a", "bc"), (2, "ab", "c"), (3, "a1:b", "c")], "uid long, x string, y string")
+    log = small_table(
+        spark, [(1, "a", "bc"), (2, "ab", "c"), (3, "a1:b", "c")], "uid long, x string, y string"
+    )
     assert_per_user(LinkGraph(log).pair_cooccurrence([("x", "y")]), users_sum=[1, 1, 1])
 
 
 def test_tfidf_sums_and_sequences(lists):
     assert_per_user(tokens.tfidf_sums(lists, "uid"), tfidf_sum=[1.369579, 1.242273, 1])
     vocabulary = tokens.frequency_vocabulary(lists)
-    assert_per_user(tokens.padded_sequences(lists, vocabulary, 2), token_ids=[[1, 3], [2, 2], [0, 1]])
+    assert_per_user(
+        tokens.padded_sequences(lists, vocabulary, 2), token_ids=[[1, 3], [2, 2], [0, 1]]
+    )
     without_cc = vocabulary.where("token <> 'cc'")
-    assert_per_user(tokens.padded_sequences(lists, without_cc, 2), token_ids=[[1, 3], [0, 1], [0, 1]])
+    assert_per_user(
+        tokens.padded_sequences(lists, without_cc, 2), token_ids=[[1, 3], [0, 1], [0, 1]]
+    )
 
 
 def test_only_rare_tokens_share_ids_in_an_oversized_vocabulary(lists, monkeypatch):
@@ -119,7 +128,7 @@ def test_only_rare_tokens_share_ids_in_an_oversized_vocabulary(lists, monkeypatc
 
 def test_unusable_vectors_count_as_zeros(spark, lists):
     given = [("aa", 3, [-1.0, 2.0]), ("bb", 1, [5.0]), ("cc", 2, [float("nan"), 1.0])]
-    vectors = frame(spark, given, "token string, n_times long, vector array<float>")
+    vectors = small_table(spark, given, "token string, n_times long, vector array<float>")
     assert_per_user(
         embeddings.pool(lists, vectors, dimensions=2, length=2),
         sum_vector=[[-1, 2], [0, 0], [-1, 2]],
@@ -134,11 +143,11 @@ def test_unusable_vectors_count_as_zeros(spark, lists):
 def test_blocks_line_up_by_key(spark, log):
     counts = categories.category_counts(log, ["uid"], ["mode"])
     pivot = gather(counts, ["uid"], ["category"], ["view", "pay"], {"n_rows": "mode_{}"})
-    extra = from_columns(frame(spark, [(2, 7), (9, 8)], "uid long, extra int"), ["uid"])
+    extra = from_columns(small_table(spark, [(2, 7), (9, 8)], "uid long, extra int"), ["uid"])
     aligned = align([pivot, extra]).wide()
     assert aligned.columns == ["uid", "mode_view", "mode_pay", "extra"]
     assert tuples(aligned) == [(1, None, 1, None), (2, 1, 1, 7), (9, None, None, 8)]
-    spine = frame(spark, [(1,), (5,)], "uid long")
+    spine = small_table(spark, [(1,), (5,)], "uid long")
     assert tuples(assemble(spine, [pivot, extra], fill=0).wide()) == [(1, 0, 1, 0), (5, 0, 0, 0)]
     with pytest.raises(ValueError, match="not unique: extra"):
         align([extra, extra])

@@ -14,12 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType
 
-from tests.support import frame
 from traitforge.functions import arrays, fields, geohash, text, times, values
+from traitforge.runtime import small_table
 
 
 def evaluate(spark, function, inputs, data_type="string"):
-    rows = frame(spark, enumerate(inputs), f"n int, x {data_type}")
+    rows = small_table(spark, enumerate(inputs), f"n int, x {data_type}")
     return [result for _, result in sorted(rows.select("n", function(F.col("x"))).collect())]
 
 
@@ -107,7 +107,9 @@ def test_tally_and_count_vector(spark):
     lists = [draw.choices(range(6), k=draw.randrange(9)) for _ in range(50)]
     tallies = evaluate(spark, arrays.tally, lists, "array<int>")
     assert tallies == [sorted(Counter(items).items()) for items in lists]
-    dense = evaluate(spark, lambda x: vector_to_array(arrays.count_vector(x, 6)), lists, "array<int>")
+    dense = evaluate(
+        spark, lambda x: vector_to_array(arrays.count_vector(x, 6)), lists, "array<int>"
+    )
     assert dense == [[items.count(index) for index in range(6)] for items in lists]
 
 
@@ -115,12 +117,19 @@ def test_padding_keeps_the_last_items(spark):
     lists = [[], [1], [1, 2, 3]]
     padded = evaluate(spark, lambda x: arrays.pad_left(x, 2, F.lit(0)), lists, "array<int>")
     assert padded == [[0, 0], [0, 1], [2, 3]]
-    assert evaluate(spark, lambda x: arrays.last_items(x, 2), lists, "array<int>") == [[], [1], [2, 3]]
+    assert evaluate(spark, lambda x: arrays.last_items(x, 2), lists, "array<int>") == [
+        [],
+        [1],
+        [2, 3],
+    ]
 
 
 def test_class_scores_survive_extreme_margins(spark):
     margins = [[-5000.0, -5000.0, -math.inf], [800.0, 0.0, 800.0]]
-    assert evaluate(spark, arrays.softmax, margins, "array<double>") == [[0.5, 0.5, 0], [0.5, 0, 0.5]]
+    assert evaluate(spark, arrays.softmax, margins, "array<double>") == [
+        [0.5, 0.5, 0],
+        [0.5, 0, 0.5],
+    ]
     shares = evaluate(spark, arrays.sigmoid_shares, margins, "array<double>")
     assert shares == [[0.5, 0.5, 0], pytest.approx([0.4, 0.2, 0.4])]
     tied = [[0.1, 0.3, 0.1 + 0.2], [0.2, 0.1, 0.7]]

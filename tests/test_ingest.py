@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_tables import PACKAGE_LINES, USAGE_LINES, inbox
-from tests.support import assert_matches_sql, assert_same_rows, frame, records, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, records, tuples, write_tables
 from traitforge.catalog import expected_sql
 from traitforge.plans.ingest.files import import_exports
 from traitforge.plans.ingest.inbox import (
@@ -17,6 +17,7 @@ from traitforge.plans.ingest.inbox import (
     load_usage_shards,
 )
 from traitforge.plans.risk.events import risk_input_audit
+from traitforge.runtime import small_table
 from traitforge.sources.delimited import read_scores, read_with_header, write_csv
 from traitforge.sources.incremental import AppendTable
 from traitforge.sources.schemas import TABLES
@@ -91,7 +92,7 @@ def test_each_file_is_loaded_once_in_any_order(spark, tmp_path, stop_at_commit,
 @given(st.lists(st.tuples(*[st.text('a0 ,"\\#\r\n\té\x00', max_size=5)] * 2), min_size=40))
 def test_any_text_survives_a_trip_through_csv(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv") / "rows")
-    table = frame(spark, [*rows, (None, None), ("\r\n", "\r")], "a string, b string")
+    table = small_table(spark, [*rows, (None, None), ("\r\n", "\r")], "a string, b string")
     write_csv(table.select("b", "a"), path, quote_all=True)
     expected = [tuple(text or None for text in row) for row in table.collect()]
     assert_same_rows(read_with_header(spark, path, table.schema, line_breaks=True), expected)
@@ -101,7 +102,7 @@ def test_exports_become_an_input_folder(spark, tmp_path):
     columns = TABLES["operation_log"].names[-2::-1]
     exports = {
         "operation_log_train.csv": ",".join([*columns, "extra"]) + "\nwx4g" + "," * 19 + "7,x\n",
-        "risk_users_train.csv": "tag,uid\n1,7\n",
+        "risk_users_train.csv": "Tag,UID\n1,7\n",
         "risk_users_test.csv": "uid,tag\n8,0.5\n",
         "age_users_train.csv": "1,3\n",
         "age_users_test.csv": "2\n",
@@ -117,7 +118,10 @@ def test_exports_become_an_input_folder(spark, tmp_path):
         "operation_log": [(7, *[None] * 18, "wx4g", "train")],
         "risk_users": [(7, "train", 1), (8, "test", None)],
         "age_users": [(1, 3), (2, None)],
-        "app_usage": [(1, "007", None, 1, date(2024, 3, 2), 13), (1, "a", 5, 1, date(2024, 3, 1), 0)],
+        "app_usage": [
+            (1, "007", None, 1, date(2024, 3, 2), 13),
+            (1, "a", 5, 1, date(2024, 3, 1), 0),
+        ],
         "device_apps": [("d1", "a,b")],
     }
 

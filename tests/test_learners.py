@@ -8,7 +8,6 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import frame
 from traitforge.learning import search
 from traitforge.learning.base import ALL_FOLDS, Examples
 from traitforge.learning.bayes import BernoulliBayes, MultinomialBayes
@@ -16,6 +15,7 @@ from traitforge.learning.boosting import Booster, best_round, questions
 from traitforge.learning.crossfit import cross_fit, score_with
 from traitforge.learning.linear import Hinge, Logistic, LogisticOneVsRest, Ridge
 from traitforge.learning.mllib import network
+from traitforge.runtime import small_table
 
 N_ROWS, N_CLASSES, N_TOKENS = 150, 3, 8
 DRAW = np.random.default_rng(0)
@@ -29,7 +29,9 @@ PENALISED = np.diag([1.0] * N_TOKENS + [0.0])
 
 def examples_of(spark, features, element_type, targets=TARGETS):
     rows = zip(range(N_ROWS), targets.tolist(), FOLDS.tolist(), features)
-    table = frame(spark, rows, f"uid int, target int, fold int, features array<{element_type}>")
+    table = small_table(
+        spark, rows, f"uid int, target int, fold int, features array<{element_type}>"
+    )
     return Examples.store(table.coalesce(1), N_CLASSES, N_TOKENS)
 
 

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, tuples
 from traitforge.operators.dictionaries import translate
 from traitforge.operators.distributions import exact_quantiles
 from traitforge.operators.ordering import rank_rows, running_totals
 from traitforge.operators.skew import Skewed, lookup
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 
 N_ROWS = 3_000
 
@@ -50,9 +50,11 @@ def test_translate_with_any_number_of_columns_broadcast(spark, threshold):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = [(n % 2, None if n % 7 == 0 else f"v{n % 60}", "same") for n in range(200)]
     entries = [("few", "0", -1, 100), *[("many", f"v{n}", n, 3) for n in range(50)]]
-    dictionary = frame(session, entries, "column_name string, value string, entry int, n_rows long")
+    dictionary = small_table(
+        session, entries, "column_name string, value string, entry int, n_rows long"
+    )
     found = translate(
-        frame(session, rows, "few int, many string, kept string"),
+        small_table(session, rows, "few int, many string, kept string"),
         materialize(dictionary),
         {"few": "few_entry", "many": "many_entry"},
     )
@@ -63,7 +65,7 @@ def test_translate_with_any_number_of_columns_broadcast(spark, threshold):
 def test_running_totals_continue_across_ranges(strained):
     draw = random.Random(0)
     rows = [(draw.choice(["a", "a", "a", "b", None]), n, draw.randrange(-3, 9)) for n in range(300)]
-    table = frame(strained, draw.sample(rows, len(rows)), "g string, n int, x int")
+    table = small_table(strained, draw.sample(rows, len(rows)), "g string, n int, x int")
     expected = []
     for group in ("a", "b", None):
         members = [row for row in reversed(rows) if row[0] == group]
@@ -84,7 +86,7 @@ def test_quantiles_interpolate_like_numpy(strained):
     groups = {"big": draw.choices(range(-50, 400), k=500), "two": [1, 4], "one": [9]}
     rows = [(name, x) for name, numbers in groups.items() for x in [*numbers, None]]
     fractions = {"low": 0.0, "tenth": 0.1, "median": 0.5, "high": 1.0}
-    table = frame(strained, [*rows, ("none", None)], "g string, x int")
+    table = small_table(strained, [*rows, ("none", None)], "g string, x int")
     expected = [(name, *np.quantile(x, [*fractions.values()])) for name, x in groups.items()]
     found = exact_quantiles(table, ["g"], "x", fractions)
     assert_same_rows(found, [*expected, ("none", None, None, None, None)])

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, records, tuples, write_tables
+from tests.support import assert_matches_sql, records, tuples, write_tables
 from traitforge import runtime
 from traitforge.catalog import expected_sql
 from traitforge.plans.demographics.apps import app_count_checkpoint
 from traitforge.plans.usage.rollups import usage_app_totals_merge, usage_shard_rollups
+from traitforge.runtime import small_table
 from traitforge.sources import incremental, store
 from traitforge.sources.incremental import KeyedTable
 
@@ -43,7 +44,9 @@ def test_a_keyed_table_writes_changes_and_is_rewritten_now_and_then(spark, tmp_p
     monkeypatch.setattr(incremental, "MAX_PIECES", 2)
     table, totals = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for delivery in ({1: 1, 2: 1, 3: 1}, {2: 5}, {4: 1}, {2: -6, 4: 1}):
-        table.merge(frame(spark, delivery.items(), "key int, n long"), [F.sum("n").alias("n")])
+        table.merge(
+            small_table(spark, delivery.items(), "key int, n long"), [F.sum("n").alias("n")]
+        )
         totals |= {key: totals.get(key, 0) + n for key, n in delivery.items()}
         assert tuples(table.current()) == sorted(totals.items())
     written = [version.read().count() for version in store.versions(spark, str(tmp_path))]
@@ -63,7 +66,8 @@ def test_shards_are_merged_once_across_a_stop(spark, odd_dir, tmp_path, stop_at_
 
 def test_rollups_are_delivered_as_four_tables(spark, odd_dir, tmp_path):
     usage_shard_rollups(spark, odd_dir, str(tmp_path))
-    assert {path.name: store.load_table(spark, str(path)).columns for path in tmp_path.iterdir()} == {
+    saved = {path.name: store.load_table(spark, str(path)).columns for path in tmp_path.iterdir()}
+    assert saved == {
         "by_day": ["uid", "use_date", "total_duration"],
         "by_weekday": ["uid", "weekday_no", "total_duration"],
         "by_app": ["uid", "appid", "total_duration"],

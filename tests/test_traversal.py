@@ -6,11 +6,11 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import assert_same_rows, frame, records, run_all, write_tables
+from tests.support import assert_same_rows, records, run_all, write_tables
 from traitforge.operators import traversal
 from traitforge.plans.risk import rings
 from traitforge.plans.risk.columns import DEVICE_IDS, PLACEHOLDER_DEVICE_CODE, PLACEHOLDER_MAC
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 
 
 class Devices:
@@ -77,7 +77,9 @@ def test_groups(results, folder):
 def test_hops(results, folder):
     devices, expected = Devices(folder), []
     for uid in devices.of_user:
-        paths = [(n, other) for other, n in devices.distances(uid).items() if devices.tags.get(other)]
+        paths = [
+            (n, other) for other, n in devices.distances(uid).items() if devices.tags.get(other)
+        ]
         expected.append((uid, *min(paths, default=(None, None))))
     assert_same_rows(results["hops_to_tagged_user"].result(), expected)
 
@@ -97,8 +99,10 @@ def test_spread(results, folder):
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     length, writes = 300, []
     links = [(uid, f"d{uid - side}") for uid in range(length) for side in (0, 1)]
-    edges = materialize(frame(spark, links, "uid long, device string"))
-    monkeypatch.setattr(traversal, "materialize", lambda rows: writes.append(1) or materialize(rows))
-    found = traversal.nearest_sources(edges, frame(spark, [(0,)], "uid long"))
+    edges = materialize(small_table(spark, links, "uid long, device string"))
+    monkeypatch.setattr(
+        traversal, "materialize", lambda rows: writes.append(1) or materialize(rows)
+    )
+    found = traversal.nearest_sources(edges, small_table(spark, [(0,)], "uid long"))
     assert_same_rows(found, [(uid, uid, 0) for uid in range(length)])
     assert len(writes) < 30

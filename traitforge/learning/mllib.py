@@ -24,16 +24,16 @@ MAX_VALUES_PER_TASK = 20_000_000
 def training_table(rows: DataFrame, n_values: int, n_fits: int = 1) -> DataFrame:
     """Checkpoint rows in partitions sized for their ``n_values`` feature values in all.
 
-    The cores are shared by ``n_fits`` fits at a time. Partitions and their order depend on the
-    rows' content alone, so seeded fits repeat.
+    The cores are shared by ``n_fits`` fits at a time. Rows are placed and ordered by their columns
+    other than ``features``, which should tell them apart, so that seeded fits repeat.
     """
     spark = rows.sparkSession
     shared_folder(spark)
     cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
     busy = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
     n_tasks = max(1, busy, math.ceil(n_values / MAX_VALUES_PER_TASK))
-    content = F.xxhash64(*rows.columns)
-    return rows.repartition(n_tasks, content).sortWithinPartitions(content).checkpoint()
+    identity = F.xxhash64(*carried_columns(rows))
+    return rows.repartition(n_tasks, identity).sortWithinPartitions(identity).checkpoint()
 
 
 @dataclass(frozen=True)

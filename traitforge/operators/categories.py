@@ -130,8 +130,8 @@ def topk_encoding(log: DataFrame, keys: Sequence[str], kept: ValueLists) -> Data
 
 def counts_per_category(value: Column, categories: Sequence[str], counted: Column) -> Column:
     """An aggregate: the ``counted`` rows per category as an array; null without any value."""
-    position = F.when(counted, position_in(categories, value))
-    counts = [F.count_if(position == number) for number in range(1, len(categories) + 1)]
+    text = F.when(counted, value.cast("string"))
+    counts = [F.count_if(text == category) for category in categories]
     return F.when(F.count(value) > 0, F.array(*counts).cast("array<bigint>"))
 
 

@@ -10,12 +10,11 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.values import bind, constant
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 
 FEATURES = "features"
 
@@ -76,11 +75,14 @@ def gather(
     slot's values. Slots that a key lacks give nulls, and unlisted slots are left out.
     """
     slots = [(slot,) if isinstance(slot, str) else slot for slot in slots]
-    numbers = {"slot_no": pa.array(range(len(slots)), pa.int32())}
-    numbers |= {name: pa.array([s[at] for s in slots], pa.string()) for at, name in enumerate(by)}
+    numbers = small_table(
+        rows.sparkSession,
+        [(number, *slot) for number, slot in enumerate(slots)],
+        ", ".join(["slot_no int", *[f"{column} string" for column in by]]),
+    )
     values = F.array(*[F.col(column).cast("double") for column in figures])
     filled = (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(numbers))), list(by))
+        rows.join(F.broadcast(numbers), list(by))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("slot_no", values)).alias("entries"))
     )
@@ -100,8 +102,8 @@ def assemble(
 ) -> FeatureTable:
     """Give every spine row the features of all blocks, matched by each block's other columns."""
     # Rows grow a thousandfold here, so the spine's own few partitions would not do.
-    partitions = int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = spine.repartition(partitions, *blocks[0].other_columns)
+    cores = spine.sparkSession.sparkContext.defaultParallelism
+    rows = spine.repartition(cores, *blocks[0].other_columns)
     for number, block in enumerate(blocks):
         renamed = block.rows.withColumnRenamed(FEATURES, f"_block{number}")
         rows = rows.join(renamed, block.other_columns, "left")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from traitforge.functions.aggregates import sample_std, total, weighted_mean
 from traitforge.functions.values import constant
 from traitforge.operators import distributions
-from traitforge.operators.skew import Skewed, lookup
 from traitforge.operators.reshape import melt
+from traitforge.operators.skew import Skewed, lookup
 from traitforge.runtime import materialize
 
 Pairs = Sequence[tuple[str, str]]
@@ -215,13 +215,13 @@ class LinkGraph:
             {"centre": pair[0], "neighbour": pair[1], "at": unordered.index(tuple(sorted(pair)))}
             for pair in pairs
         ]
-        each_pair = F.inline(constant(asked, "array<struct<centre:string,neighbour:string,at:int>>"))
+        listed = constant(asked, "array<struct<centre:string, neighbour:string, at:int>>")
         return (
             lookup(edges, shared, self.value_keys, load="value_users")
             .withColumn("users", users)
             .groupBy(*self.user_keys)
             .agg(F.expr(f"array({sums}) AS sums"))
-            .select("*", each_pair)
+            .select("*", F.inline(listed))
             .selectExpr(*self.user_keys, "centre", "neighbour", "sums[at] AS users_sum")
         )
 
@@ -262,8 +262,9 @@ class LinkGraph:
             .selectExpr(*self.value_keys, "_events", f"CASE link {' '.join(choices)} END AS cells")
         )
         slots = range(1, max(map(len, partners.values())) + 1)
-        counts = [f"sum(if(slot = {n}, n, 0)) AS filled_{n}" for n in (slots if with_filled else ())]
-        counts += [f"count_if(slot = {n}) AS distinct_{n}" for n in slots]
+        counts = [f"count_if(slot = {slot}) AS distinct_{slot}" for slot in slots]
+        if with_filled:
+            counts += [f"sum(if(slot = {slot}, n, 0)) AS filled_{slot}" for slot in slots]
 
         def count(rows: DataFrame) -> DataFrame:
             return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traitforge.functions.aggregates import total
 from traitforge.operators import distributions
 from traitforge.operators.categories import value_order
-from traitforge.operators.reshape import melt
+from traitforge.operators.reshape import column_at, melt, numbered_cells
 from traitforge.operators.skew import Skewed
 
 
@@ -25,8 +25,8 @@ def fill_counts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 def distinct_counts(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with each column's exact number of distinct values, ``<column>_nunique``."""
     counts = [
-        F.expr(f"count(if(column_name = '{column}', value, NULL)) AS {column}_nunique")
-        for column in columns
+        F.expr(f"count(if(position = {position}, value, NULL)) AS {column}_nunique")
+        for position, column in enumerate(columns)
     ]
     return _over_values(log, keys, columns, [], counts)
 
@@ -78,7 +78,13 @@ def _over_values(
     """
 
     def summarise(rows: DataFrame) -> DataFrame:
-        values = melt(rows, keys, columns).groupBy(*keys, "column_name", "value")
-        return values.agg(F.count("*").alias("n")).groupBy(*keys, *by).agg(*figures)
+        return (
+            rows.select(*keys, numbered_cells(columns).alias("position", "value"))
+            .groupBy(*keys, "position", "value")
+            .agg(F.count("*").alias("n"))
+            .withColumn("column_name", column_at(F.col("position"), columns))
+            .groupBy(*keys, *by)
+            .agg(*figures)
+        )
 
     return Skewed(log, keys).per_key(summarise)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.values import constant
@@ -21,9 +21,18 @@ def melt(
 
     In this form one aggregation serves any number of columns.
     """
-    cells = F.array(*[F.col(column).cast(value_type) for column in columns])
-    numbered = rows.select(*keep, F.posexplode(cells).alias(name, value))
-    return numbered.withColumn(name, constant(list(columns), "array<string>")[F.col(name)])
+    numbered = rows.select(*keep, numbered_cells(columns, value_type).alias(name, value))
+    return numbered.withColumn(name, column_at(F.col(name), columns))
+
+
+def numbered_cells(columns: Sequence[str], value_type: str = "string") -> Column:
+    """A generator of each column's position and value. Positions group faster than names."""
+    return F.posexplode(F.array(*[F.col(column).cast(value_type) for column in columns]))
+
+
+def column_at(position: Column, columns: Sequence[str]) -> Column:
+    """The name that belongs to a position of ``numbered_cells``."""
+    return constant(list(columns), "array<string>")[position]
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

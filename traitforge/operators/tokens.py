@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.arrays import pad_left, tally
 from traitforge.functions.values import position_in
-from traitforge.operators.skew import lookup
 from traitforge.operators.ordering import rank_rows
+from traitforge.operators.skew import lookup
 from traitforge.runtime import materialize
 
 PADDING_ID = 0
@@ -31,6 +31,12 @@ def token_frequencies(lists: DataFrame) -> DataFrame:
     return counts.agg(F.sum("n_times").alias("n_times"), F.count("*").alias("n_lists"))
 
 
+def vocabulary_size(lists: DataFrame) -> int:
+    """The number of distinct tokens."""
+    occurrences = lists.select(F.explode_outer("tokens").alias("token"))
+    return occurrences.agg(F.count_distinct("token")).first()[0]
+
+
 def alphabetical_vocabulary(lists: DataFrame) -> DataFrame:
     """A stored vocabulary whose ``token_id`` numbers the tokens from 0 in code point order."""
     return _number(rank_rows(token_frequencies(lists), ["token"]), first_id=0)

@@ -8,9 +8,10 @@ from traitforge.functions.text import listed_tokens, piece_count, pieces, word_t
 from traitforge.learning.topics import topic_shares
 from traitforge.learning.vectors import saved_token_vectors
 from traitforge.operators import categories, tokens
+from traitforge.operators.embeddings import lookup_table
 from traitforge.operators.skew import lookup
 from traitforge.runtime import output_folder, spread
-from traitforge.sources.store import save_note, staged_table
+from traitforge.sources.store import save_note, save_table, staged_table
 from traitforge.sources.tables import read_table
 
 APP_SEPARATOR = "#"
@@ -93,6 +94,27 @@ def app_embeddings(
     return saved_token_vectors(app_lists(spark, input_dir), folder, VECTOR_DIMENSIONS, refresh)
 
 
+@job
+def app_vector_lookup(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Lay the learned app vectors out by the ids of the padded sequences, as ``vector_lookup``.
+
+    This is the frozen first layer for a sequence model that is trained elsewhere.
+    """
+    folder = output_folder(spark, output_dir)
+    vectors = app_embeddings(spark, input_dir, folder, refresh)
+    return save_vector_lookup(app_token_index(spark, input_dir), vectors, VECTOR_DIMENSIONS, folder)
+
+
+def save_vector_lookup(
+    vocabulary: DataFrame, vectors: DataFrame, dimensions: int, output_dir: str | None = None
+) -> DataFrame:
+    """Save any token vectors by token id, with zeros for padding and for tokens without one."""
+    folder = output_folder(vocabulary.sparkSession, output_dir)
+    return save_table(lookup_table(vocabulary, vectors, dimensions), f"{folder}/vector_lookup")
+
+
 def word_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's apps as lower-cased words, for models that ignore order and spelling."""
     words = word_tokens(F.col("apps")).alias("tokens")

@@ -10,7 +10,7 @@ from traitforge.operators.reshape import union_named
 from traitforge.runtime import in_parallel
 from traitforge.sources.delimited import read_headerless, read_with_header
 from traitforge.sources.folders import matching_paths
-from traitforge.sources.schemas import TABLES, without
+from traitforge.sources.schemas import HEADER_ALIASES, TABLES, without
 from traitforge.sources.tables import read_table, table_path
 
 SPLITS = ("train", "test")
@@ -64,7 +64,7 @@ def read_splits(
         labels = LABELS.get(table, ()) if split == "test" else ()
         schema = without(TABLES[table], "split", *labels)
         if table in WITH_HEADER:
-            return read_with_header(spark, paths[split], schema, line_breaks)
+            return read_with_header(spark, paths[split], schema, line_breaks, HEADER_ALIASES)
         return read_headerless(spark, paths[split], schema, _separator(table))
 
     splits = in_parallel(spark, read, paths)

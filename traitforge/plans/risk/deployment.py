@@ -8,11 +8,16 @@ from traitforge.catalog import job
 from traitforge.learning.base import ALL_FOLDS
 from traitforge.learning.boosting import BoostedModels, Ensemble
 from traitforge.learning.crossfit import in_one_fold, score_with
-from traitforge.operators.splits import class_weights
 from traitforge.plans.risk.baseline import baseline_table, fit_category_lists
-from traitforge.plans.risk.examples import as_examples, users_with_targets, with_score, with_vectors
+from traitforge.plans.risk.examples import (
+    as_examples,
+    balanced,
+    users_with_targets,
+    with_score,
+    with_vectors,
+)
 from traitforge.plans.risk.logs import USER_IN_SPLIT, read_logs
-from traitforge.plans.risk.scoring import BASELINE_BOOSTER
+from traitforge.plans.risk.scoring import BASELINE_BOOSTER, ROUND_BUDGET
 from traitforge.runtime import materialize, output_folder
 from traitforge.sources.delimited import save_scores
 from traitforge.sources.store import latest, new_version
@@ -21,7 +26,7 @@ from traitforge.sources.tables import read_table
 
 @job
 def train_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = 60
+    spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = ROUND_BUDGET
 ) -> DataFrame:
     """Fit the baseline booster on all labelled users and return the other users' scores.
 
@@ -29,7 +34,7 @@ def train_risk_model(
     """
     operations, transactions = read_logs(spark, input_dir)
     lists = fit_category_lists(transactions.rows.where("split = 'train'"))
-    users = class_weights(in_one_fold(users_with_targets(spark, input_dir)), "target")
+    users = balanced(in_one_fold(users_with_targets(spark, input_dir)))
     table = baseline_table(users, operations, transactions, lists)
     examples = as_examples(table)
     models = BASELINE_BOOSTER.limited_to(max_rounds).fit(examples, [ALL_FOLDS])
@@ -74,10 +79,13 @@ def apply_risk_model(
 
 @job
 def risk_saved_model_scoring(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, **budget: int | None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
 ) -> DataFrame:
     """Train, save and reload a model, and give unlabelled users' scores from before and after."""
     folder = output_folder(spark, output_dir)
-    fresh = train_risk_model(spark, input_dir, folder, **budget)
+    fresh = train_risk_model(spark, input_dir, folder, max_rounds)
     reloaded = apply_risk_model(spark, input_dir, folder, users=fresh)
     return fresh.drop("split").join(reloaded.toDF("uid", "reloaded_score"), "uid")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from traitforge.learning.base import Examples
 from traitforge.operators.features import FEATURES, FeatureTable
+from traitforge.operators.splits import class_weights
 from traitforge.plans.risk.columns import OPERATIONS, TRANSACTIONS
 from traitforge.plans.risk.logs import Log, read_logs
 from traitforge.sources.tables import check_tables, read_table
@@ -23,6 +24,12 @@ def users_with_targets(spark: SparkSession, input_dir: str) -> DataFrame:
     return users.withColumn("target", F.when(tag.isin(0, 1), tag))
 
 
+def balanced(users: DataFrame) -> DataFrame:
+    """Add a ``weight`` that makes both classes count alike, or is 1 if there is only one."""
+    weighted = class_weights(users, "target").drop("class_size")
+    return weighted.withColumn("weight", F.coalesce(F.nullifzero("weight"), F.lit(1.0)))
+
+
 def build_examples(users: DataFrame, input_dir: str, build: FeatureBuilder) -> Examples:
     """Give users with ``target`` and ``fold`` one of the feature tables."""
     return as_examples(build(users, *read_logs(users.sparkSession, input_dir)))

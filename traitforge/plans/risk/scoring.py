@@ -11,11 +11,11 @@ from traitforge.catalog import job
 from traitforge.learning.base import HOLDOUT_FOLD
 from traitforge.learning.boosting import Booster
 from traitforge.learning.crossfit import CrossFit, cross_fit, in_folds, score_with, with_holdout
-from traitforge.operators import splits
 from traitforge.operators.metrics import ranking_quality
 from traitforge.plans.risk.baseline import baseline_table
 from traitforge.plans.risk.examples import (
     FeatureBuilder,
+    balanced,
     build_examples,
     users_with_targets,
     with_score,
@@ -49,25 +49,32 @@ LINK_BOOSTER = Booster(
 )
 BASELINE_FOLDS = 3
 LINK_FOLDS = 5
+ROUND_BUDGET = 40
 
 
 @job
 def risk_baseline_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
 ) -> DataFrame:
     """Score users on the baseline features, with both classes weighted equally.
 
     Labelled users are scored out of three folds, the others by a model of all labelled users.
     """
     users = in_folds(users_with_targets(spark, input_dir), "uid", BASELINE_FOLDS)
-    examples = build_examples(splits.class_weights(users, "target"), input_dir, baseline_table)
+    examples = build_examples(balanced(users), input_dir, baseline_table)
     booster = BASELINE_BOOSTER.limited_to(max_rounds)
     return _deliver(cross_fit(booster, examples, BASELINE_FOLDS, refit=True), output_dir)
 
 
 @job
 def risk_propagation_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 40
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
 ) -> DataFrame:
     """Score users on statistics propagated through shared values, with five fold models."""
     return _score_on_links(spark, input_dir, output_dir, max_rounds, propagation_table)
@@ -75,7 +82,10 @@ def risk_propagation_scores(
 
 @job
 def risk_graph_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 40
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
 ) -> DataFrame:
     """Score users on the 883 graph features, with five fold models."""
     return _score_on_links(spark, input_dir, output_dir, max_rounds, graph_table)
@@ -83,7 +93,10 @@ def risk_graph_scores(
 
 @job
 def risk_behaviour_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
 ) -> DataFrame:
     """Score users on categories, movement and popularity, with one model and a 30% holdout."""
     folder = output_folder(spark, output_dir)
@@ -105,20 +118,20 @@ def risk_ensemble_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
+    max_rounds: int | None = ROUND_BUDGET,
     refresh: bool = False,
-    **budget: int | None,
 ) -> DataFrame:
     """Blend the score files of the behaviour and the graph model into the final one.
 
     The models run as the stages ``behaviour`` and ``graph``; a restart reuses a finished stage's
-    file unless ``refresh`` is set. ``max_rounds``, if given, applies to both.
+    file unless ``refresh`` is set.
     """
     folder = output_folder(spark, output_dir)
     stages = {"behaviour": risk_behaviour_scores, "graph": risk_graph_scores}
 
     def score_file(name: str) -> str:
         if refresh or not versions(spark, f"{folder}/{name}/scores"):
-            stages[name](spark, input_dir, f"{folder}/{name}", **budget)
+            stages[name](spark, input_dir, f"{folder}/{name}", max_rounds)
         return latest(spark, f"{folder}/{name}/scores").path()
 
     files = in_parallel(spark, score_file, stages)

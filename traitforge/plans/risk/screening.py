@@ -9,7 +9,7 @@ from traitforge.operators import categories, metrics, profiles, splits
 from traitforge.operators.reshape import melt
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.logs import USER, Log, for_both_logs, labelled_users
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 from traitforge.sources.tables import read_table
 
 
@@ -28,7 +28,8 @@ def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     users = materialize(labelled_users(spark, input_dir).join(counts, "uid", "left").fillna(0))
     scores = melt(users, ["uid", "tag"], columns, value="score", value_type="bigint")
     quality = metrics.ranking_quality(scores, "uid", "tag", by=["column_name"])
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit([*columns])).alias("column_name"))
+    # Every column gets its row, also when no user is labelled.
+    names = small_table(spark, [(column,) for column in columns], "column_name string")
     return names.join(quality, "column_name", "left")
 
 

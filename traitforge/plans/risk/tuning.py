@@ -15,7 +15,7 @@ from traitforge.learning.crossfit import in_folds, with_holdout
 from traitforge.operators.splits import SEED, ordered_halves
 from traitforge.plans.risk.baseline import baseline_table
 from traitforge.plans.risk.examples import build_examples, users_with_targets
-from traitforge.runtime import output_folder
+from traitforge.runtime import output_folder, small_table
 from traitforge.sources.store import new_version, save_report
 
 
@@ -66,7 +66,8 @@ def risk_random_search(
     best, n_users = search.best_trial(trials), sum(examples.sizes.values())
     folder = output_folder(spark, output_dir)
     save_report(spark, folder, settings=best.settings, accuracy=best.accuracy)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [
             (Decimal(str(t.settings["rate"])), n_users, t.accuracies, t.accuracy, t is best)
             for t in trials
@@ -103,7 +104,8 @@ def risk_coordinate_search(
     final, n_holdout = search.best_trial(sweeps[-1]), sum(examples.validation_sizes(HOLDOUT_FOLD))
     settings = {name: float(value) for name, value in final.settings.items()}
     save_report(spark, output_folder(spark, output_dir), settings=settings, accuracy=final.accuracy)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [
             (number, name, t.settings[name], n_holdout, t.accuracy, t is search.best_trial(trials))
             for number, (name, trials) in enumerate(zip(SWEEPS, sweeps), start=1)
@@ -116,7 +118,7 @@ def risk_coordinate_search(
 
 @job
 def risk_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 60
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 120
 ) -> DataFrame:
     """Trace the losses of each round until the holdout stops improving; one row per round.
 
@@ -135,7 +137,8 @@ def risk_early_stopping(
 
     sizes = sum(examples.training_sizes(HOLDOUT_FOLD)), sum(examples.validation_sizes(HOLDOUT_FOLD))
     curve = zip(training_losses(examples, HOLDOUT_FOLD, trees), trees.validation_losses)
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [
             (number, booster.max_rounds, *sizes, *losses, number == trees.best_round)
             for number, losses in enumerate(curve, start=1)

@@ -1,11 +1,11 @@
 """CSV and TSV files: reading them with declared types, and writing score and prediction files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from traitforge.sources.schemas import SCORE_FILE
+from traitforge.sources.schemas import SCORE_FILE, TEXT
 from traitforge.sources.store import new_version
 from traitforge.sources.tables import SchemaError
 
@@ -21,24 +21,29 @@ _DIALECT = {
 
 
 def read_with_header(
-    spark: SparkSession, paths: str | list[str], schema: StructType, line_breaks: bool = False
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    line_breaks: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files by the names in their header, whatever the order of their columns.
 
-    Undeclared columns are left out. A missing column, a file with another header or a value of
-    the wrong type fails the read. With ``line_breaks``, quoted fields may span lines.
+    ``aliases`` maps header names to declared ones, and undeclared columns are left out. A missing
+    column, a file with another header or a value of the wrong type fails the read. With
+    ``line_breaks``, quoted fields may span lines.
     """
-
-    def reader():
-        base = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", enforceSchema=False)
-        return base.options(multiLine=True, lineSep="\n") if line_breaks else base
-
-    as_text = reader().csv(paths).schema
-    missing = [name for name in schema.names if name not in as_text.names]
+    options = {**_DIALECT, "header": True, "mode": "FAILFAST", "enforceSchema": False}
+    if line_breaks:
+        options |= {"multiLine": True, "lineSep": "\n"}
+    header = spark.read.options(**options).csv(paths).columns
+    names = [(aliases or {}).get(written, written) for written in header]
+    missing = [name for name in schema.names if name not in names]
     if missing:
         raise SchemaError(f"The header of {paths} lacks {', '.join(missing)}.")
-    in_file_order = [schema[f.name] if f.name in schema.names else f for f in as_text]
-    return reader().schema(StructType(in_file_order)).csv(paths).select(*schema.names)
+    types = [schema[name].dataType if name in schema.names else TEXT for name in names]
+    reader = spark.read.options(**options).schema(StructType(list(map(StructField, header, types))))
+    return reader.csv(paths).toDF(*names).select(*schema.names)
 
 
 def read_headerless(
@@ -49,10 +54,10 @@ def read_headerless(
     return reader.schema(schema).csv(paths)
 
 
-def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Write a folder of CSV files with headers, keeping spaces, quotes and line breaks."""
+def write_csv(rows: DataFrame, path: str, header: bool = True, quote_all: bool = False) -> None:
+    """Write a folder of CSV files, keeping spaces, quotes and line breaks."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, header=True, quoteAll=quote_all, lineSep="\n")
+    writer.csv(path, header=header, quoteAll=quote_all, lineSep="\n")
 
 
 def save_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> str:

@@ -64,6 +64,16 @@ TABLES = {
     ),
 }
 
+# Other names under which CSV headers may list a column.
+HEADER_ALIASES = {
+    "UID": "uid",
+    "Tag": "tag",
+    "day": "day_no",
+    "time": "time_of_day",
+    "mode": "mode_code",
+    "version": "app_version",
+}
+
 SCORE_FILE = _schema((LONG, "UID"), (DOUBLE, "Tag"))
 
 

@@ -22,7 +22,11 @@ def append_stream(
     rows: DataFrame, table: AppendTable, transform: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Work off all available input, appending ``transform`` of each batch."""
-    _run(rows, "append", table, lambda batch, number: table.append({ROWS: transform(batch)}, number))
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.append({ROWS: transform(batch)}, number)
+
+    _run(rows, "append", table, append)
     return table.appended()
 
 
