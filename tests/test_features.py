@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from traitforge.operators import categories, embeddings, profiles, tokens
+from traitforge.operators.combinations import Combinations
 from traitforge.operators.features import align, assemble, from_columns, gather, safe_name
 from traitforge.operators.links import LinkGraph
 from traitforge.runtime import small_table
@@ -78,33 +79,36 @@ def test_too_many_categories_fail_instead_of_being_cut(log, monkeypatch):
 
 
 def test_popularity_and_propagation_weigh_by_events(log):
-    graph = LinkGraph(log)
+    graph = LinkGraph(log, ["ip"])
     assert_per_user(
-        graph.popularity_profile(["ip"]),
+        graph.popularity_profile(),
         mean_users=[8 / 3, 7 / 3, 2.5, None],
         mode_users=[3, 3, 2, None],
     )
-    assert_per_user(graph.propagated_counts([("ip", "uid")]), distinct_sum=[8, 7, 5, 0])
-    assert_per_user(graph.propagated_stats(["ip"], ["amount"]), avg_max=[10 / 3, 3, 3.5, None])
+    counts, stats = graph.propagated_counts({"ip": ["uid"]}), graph.propagated_stats(["amount"])
+    assert_per_user(counts.long("via", "of"), distinct_sum=[8, 7, 5, 0])
+    assert_per_user(stats.long("via", "of"), avg_max=[10 / 3, 3, 3.5, None])
 
 
 def test_graph_walks_count_each_value_once(log):
-    graph = LinkGraph(log.union(log))
+    graph = LinkGraph(log.union(log), ["ip"])
     assert_per_user(
-        graph.sharing_exposure(["ip"]),
+        graph.sharing_exposure(),
         shared_sum=[3, 2, 3, None],
         shared_ratio=[1 / 3, 0.4, 1 / 3, None],
     )
-    assert_per_user(graph.neighbour_degree(["ip"]), users_sum=[5, 4, 5, 0])
-    assert_per_user(graph.attribute_fanout([("ip", "mac")]), fanout_sum=[3, 3, 3, 0])
-    assert_per_user(graph.pair_cooccurrence([("ip", "mac")]), users_sum=[6, 3, 4, 0])
+    assert_per_user(graph.neighbour_degree(), users_sum=[5, 4, 5, 0])
+    pairs = Combinations.find(LinkGraph(graph.log, ["ip", "mac"]), {"ip": ["mac"]})
+    assert_per_user(pairs.fanout().long("of", "to"), fanout_sum=[3, 3, 3, 0])
+    assert_per_user(pairs.cooccurrence().long("of", "to"), users_sum=[6, 3, 4, 0])
 
 
 def test_combinations_are_not_confused_by_where_values_end(spark):
     log = small_table(
         spark, [(1, "a", "bc"), (2, "ab", "c"), (3, "a1:b", "c")], "uid long, x string, y string"
     )
-    assert_per_user(LinkGraph(log).pair_cooccurrence([("x", "y")]), users_sum=[1, 1, 1])
+    pairs = Combinations.find(LinkGraph(log, ["x", "y"]), {"x": ["y"]})
+    assert_per_user(pairs.cooccurrence().long("of", "to"), users_sum=[1, 1, 1])
 
 
 def test_tfidf_sums_and_sequences(lists):

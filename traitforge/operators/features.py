@@ -43,9 +43,9 @@ class FeatureTable:
         """The same features, computed once into the shared folder."""
         return FeatureTable(materialize(self.rows), self.names)
 
-    def wide(self) -> DataFrame:
+    def wide(self, value_type: str = "double") -> DataFrame:
         """One named column per feature."""
-        named = [f"{FEATURES}[{position}] AS `{name}`" for position, name in enumerate(self.names)]
+        named = [f"{value_type}({FEATURES}[{n}]) AS `{name}`" for n, name in enumerate(self.names)]
         return self.rows.selectExpr(*self.other_columns, *named)
 
     def long(self) -> DataFrame:
@@ -75,26 +75,39 @@ def gather(
     slot's values. Slots that a key lacks give nulls, and unlisted slots are left out.
     """
     slots = [(slot,) if isinstance(slot, str) else slot for slot in slots]
+    names = {
+        slot: [pattern.format(*map(safe_name, slot)) for pattern in figures.values()]
+        for slot in slots
+    }
+    values = F.array(*[F.col(column).cast("double") for column in figures])
+    return gather_arrays(rows, keys, by, names, values)
+
+
+def gather_arrays(
+    rows: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    names: Mapping[tuple[str, ...], Sequence[str]],
+    values: Column,
+) -> FeatureTable:
+    """Like ``gather`` for an array of ``values`` per row, whose ``names`` depend on the slot."""
     numbers = small_table(
         rows.sparkSession,
-        [(number, *slot) for number, slot in enumerate(slots)],
+        [(number, *slot) for number, slot in enumerate(names)],
         ", ".join(["slot_no int", *[f"{column} string" for column in by]]),
     )
-    values = F.array(*[F.col(column).cast("double") for column in figures])
     filled = (
         rows.join(F.broadcast(numbers), list(by))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("slot_no", values)).alias("entries"))
     )
-    gaps = F.array_repeat(_nulls(len(figures)), len(slots))
+    gaps = constant([[None] * len(own) for own in names.values()], "array<array<double>>")
     features = bind(
         F.map_from_entries("entries"),
         lambda by_slot: F.transform(gaps, lambda gap, i: F.coalesce(by_slot[i], gap)),
     )
-    names = [
-        pattern.format(*map(safe_name, slot)) for slot in slots for pattern in figures.values()
-    ]
-    return FeatureTable(filled.select(*keys, F.flatten(features).alias(FEATURES)), names)
+    all_names = [name for own in names.values() for name in own]
+    return FeatureTable(filled.select(*keys, F.flatten(features).alias(FEATURES)), all_names)
 
 
 def assemble(

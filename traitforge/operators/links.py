@@ -5,8 +5,8 @@ is computed once per value; edges look it up and roll it up per user. Users are
 users, and the number of shuffles does not depend on the number of columns.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -15,28 +15,68 @@ from pyspark.sql import functions as F
 from traitforge.functions.aggregates import sample_std, total, weighted_mean
 from traitforge.functions.values import constant
 from traitforge.operators import distributions
-from traitforge.operators.reshape import melt
+from traitforge.operators.features import FeatureTable, gather_arrays
+from traitforge.operators.reshape import column_at, melt, numbered_cells
 from traitforge.operators.skew import Skewed, lookup
 from traitforge.runtime import materialize
 
-Pairs = Sequence[tuple[str, str]]
+# For each link, the columns that it is paired with.
+Partners = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class PairFigures:
+    """Figures per user, link and partner.
+
+    A user and ``link`` have one row, whose array ``figures`` holds a struct per partner. That is
+    ten to twenty times fewer rows to shuffle than one per pair.
+    """
+
+    rows: DataFrame
+    partners: Partners
+
+    @property
+    def keys(self) -> list[str]:
+        return [column for column in self.rows.columns if column not in ("link", "figures")]
+
+    @property
+    def names(self) -> list[str]:
+        return self.rows.schema["figures"].dataType.elementType.names
+
+    def long(self, link: str, partner: str) -> DataFrame:
+        """One row per user and pair, with the pair in two columns of the given names."""
+        names = constant(dict(self.partners), "map<string,array<string>>")[F.col("link")]
+        pairs = self.rows.select("*", F.posexplode(names).alias("at", partner))
+        own = pairs.selectExpr(*self.keys, f"link AS {link}", partner, "figures[at] AS own")
+        return own.select(*self.keys, link, partner, "own.*")
+
+    def features(self, patterns: Mapping[str, str]) -> FeatureTable:
+        """One row per user. Each figure has a name pattern with ``{link}`` and ``{partner}``."""
+        values = F.concat(*[F.col("figures")[name].cast("array<double>") for name in patterns])
+        names = {
+            (link,): [
+                pattern.format(link=link, partner=partner)
+                for pattern in patterns.values()
+                for partner in partners
+            ]
+            for link, partners in self.partners.items()
+        }
+        return gather_arrays(self.rows, self.keys, ["link"], names, values)
 
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """An event log, seen as users who are linked through the values of some of its columns.
+    """An event log, seen as users who are linked through the values of its ``links`` columns.
 
     Rows that differ in a ``scope`` column, such as the split, never affect each other. The user
-    and scope columns must not be null. Unless a method says otherwise, its result has a row for
-    every user and every requested link or pair, also where the user has no value.
-
-    If ``weight`` names a column, each row stands for that many events.
+    and scope columns must not be null. Unless a method says otherwise, its result covers every
+    user and link, also where the user has no value.
     """
 
     log: DataFrame
+    links: Sequence[str]
     user: str = "uid"
-    scope: tuple[str, ...] = ()
-    weight: str | None = None
+    scope: Sequence[str] = ()
 
     @property
     def user_keys(self) -> list[str]:
@@ -46,31 +86,24 @@ class LinkGraph:
     def value_keys(self) -> list[str]:
         return [*self.scope, "link", "value"]
 
-    def compacted(self, columns: Sequence[str]) -> "LinkGraph":
-        """The same graph for these columns, stored with one weighted row per distinct setting.
-
-        Events of a session repeat their devices, so this pays before work on pairs of columns.
-        """
-        if self.weight:
-            return self
-        settings = self.log.groupBy(*self.user_keys, *columns).agg(F.count("*").alias("_events"))
-        return replace(self, log=materialize(settings), weight="_events")
-
-    def edges(self, links: Sequence[str]) -> DataFrame:
-        """The ``n_rows`` of each user, ``link`` and ``value``; a null value has an edge too."""
-
-        def count(rows: DataFrame) -> DataFrame:
-            cells = self._cells(rows, links, self.user_keys)
-            per_edge = cells.groupBy(*self.user_keys, "link", "value")
-            return per_edge.agg(F.sum("_events").alias("n_rows"))
+    @cached_property
+    def events_by_user(self) -> Skewed:
+        return Skewed(self.log, [self.user])
 
-        return self._by_user.per_key(count)
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The stored ``n_rows`` of each user, ``link`` and ``value``, the null value included."""
+        return materialize(self.events_by_user.per_key(self._count_edges))
 
-    def popularity(self, links: Sequence[str]) -> DataFrame:
+    def popularity(self) -> DataFrame:
         """Each value's distinct users, ``value_users``, and events, ``value_rows``."""
-        return self._popularity_of(self.edges(links))
+        return (
+            self.edges.where(F.isnotnull("value"))
+            .groupBy(*self.value_keys)
+            .agg(F.count("*").alias("value_users"), F.sum("n_rows").alias("value_rows"))
+        )
 
-    def popularity_profile(self, links: Sequence[str]) -> DataFrame:
+    def popularity_profile(self) -> DataFrame:
         """Mode, max, mean, std and median of the users per value, over a user's events.
 
         A user's events of all scopes are taken together.
@@ -78,7 +111,7 @@ class LinkGraph:
         by = [self.user, "link"]
         # Popularities add up to the number of edges e, so fewer than sqrt(2e) are distinct.
         histogram = distributions.cumulative_histogram(
-            self._edges_with_popularity(links), by, "value_users", "n_rows", few_values=True
+            self._edges_with(self.popularity()), by, "value_users", "n_rows", few_values=True
         )
         return histogram.groupBy(*by).agg(
             distributions.mode().alias("mode_users"),
@@ -88,10 +121,10 @@ class LinkGraph:
             distributions.quantile(0.5).alias("median_users"),
         )
 
-    def neighbour_degree(self, links: Sequence[str]) -> DataFrame:
+    def neighbour_degree(self) -> DataFrame:
         """The events and users behind a user's distinct values, the user's own included."""
         return (
-            self._edges_with_popularity(links)
+            self._edges_with(self.popularity())
             .groupBy(*self.user_keys, "link")
             .agg(
                 total(F.when(F.isnotnull("value"), F.col("n_rows"))).alias("own_rows"),
@@ -102,7 +135,7 @@ class LinkGraph:
             )
         )
 
-    def sharing_exposure(self, links: Sequence[str]) -> DataFrame:
+    def sharing_exposure(self) -> DataFrame:
         """The other users on a user's distinct values, for users who have a value.
 
         ``shared_ratio`` says how much of the sharing comes from one value. The median sum in its
@@ -110,7 +143,7 @@ class LinkGraph:
         """
         others = F.col("value_users") - 1
         exposure = materialize(
-            self._edges_with_popularity(links)
+            self._edges_with(self.popularity())
             .where(F.isnotnull("value"))
             .groupBy(*self.user_keys, "link")
             .agg(F.sum(others).alias("shared_sum"), F.max(others).alias("shared_max"))
@@ -122,25 +155,23 @@ class LinkGraph:
             *exposure.columns, "median_sum", ratio.alias("shared_ratio")
         )
 
-    def propagated_counts(self, pairs: Pairs, sum_type: str = "bigint") -> DataFrame:
-        """For (link, column) pairs: the column's filled and distinct counts on each link value,
-        summed over a user's events.
+    def propagated_counts(self, partners: Partners, sum_type: str = "bigint") -> PairFigures:
+        """Each partner column's filled and distinct counts on a value, summed over a user's events.
 
         The sums grow with the square of a hot user's events; ``sum_type="double"`` holds any.
         """
-        figures = {
-            "count_sum": f"coalesce(sum({sum_type}(n_rows) * filled_{{slot}}), 0)",
-            "distinct_sum": f"coalesce(sum({sum_type}(n_rows) * distinct_{{slot}}), 0)",
-        }
-        return self._roll_up_contents(pairs, figures, "link", "column_name", with_filled=True)
+        sums = ", ".join(
+            f"struct(coalesce(sum({sum_type}(n_rows) * filled_{slot}), 0) AS count_sum,"
+            f" coalesce(sum({sum_type}(n_rows) * distinct_{slot}), 0) AS distinct_sum)"
+            for slot in partner_slots(partners)
+        )
+        return self.roll_up(self._contents(partners), F.expr(f"array({sums})"), partners)
 
-    def propagated_stats(self, links: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Max, min, sum, mean and std of numeric columns per value, averaged over a user's events.
+    def propagated_stats(self, columns: Sequence[str]) -> PairFigures:
+        """Max, min, sum, mean and std of numeric columns on a value, averaged over a user's events.
 
         Events whose value lacks a statistic are left out of that statistic's average.
         """
-        if self.weight:
-            raise ValueError("Numeric statistics need single events, not a compacted log.")
         statistics = {"max": F.max, "min": F.min, "sum": total, "mean": F.avg, "std": sample_std}
 
         def describe(column: str) -> Column:
@@ -149,165 +180,69 @@ class LinkGraph:
             return F.struct(*fields).alias(column)
 
         def average(column: str) -> Column:
-            means = [
-                weighted_mean(F.col(column)[name], F.col("n_rows")).alias(f"avg_{name}")
-                for name in statistics
-            ]
-            return F.struct(F.lit(column).alias("column_name"), *means)
+            means = [weighted_mean(F.col(column)[name], F.col("n_rows")) for name in statistics]
+            return F.struct(*[mean.alias(f"avg_{name}") for mean, name in zip(means, statistics)])
 
         per_value = (
-            melt(self.log, [*self.scope, *columns], links, name="link")
+            melt(self.log, [*self.scope, *columns], self.links, name="link")
             .where(F.isnotnull("value"))
             .groupBy(*self.value_keys)
             .agg(F.count("*").alias("value_rows"), *map(describe, columns))
         )
-        return (
-            lookup(self.edges(links), materialize(per_value), self.value_keys, load="value_rows")
-            .groupBy(*self.user_keys, "link")
-            .agg(F.array(*map(average, columns)).alias("averages"))
-            .select(*self.user_keys, "link", F.inline("averages"))
-        )
+        partners = dict.fromkeys(self.links, columns)
+        return self.roll_up(per_value, F.array(*map(average, columns)), partners)
 
-    def attribute_fanout(self, pairs: Pairs) -> DataFrame:
-        """For (centre, neighbour) pairs: the distinct neighbour values on each centre value,
-        over a user's distinct centre values.
-        """
-        figures = {
-            "fanout_sum": "coalesce(sum(distinct_{slot}), 0)",
-            "fanout_max": "max(distinct_{slot})",
-            "fanout_mean": "try_divide(sum(distinct_{slot}), count(value))",
-        }
-        graph = self.compacted(_columns_of(pairs))
-        return graph._roll_up_contents(pairs, figures, "centre", "neighbour", with_filled=False)
-
-    def pair_cooccurrence(self, pairs: Pairs) -> DataFrame:
-        """For (centre, neighbour) pairs: the users of each combination of two values, summed
-        over a user's distinct combinations. A pair and its mirror image are computed once.
-        """
-        links = _columns_of(pairs)
-        unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-        positions = [[links.index(link) for link in pair] for pair in unordered]
-        each_combination = F.posexplode(constant(positions, "array<array<int>>"))
-        # With its length in front, a value can be joined to another without ambiguity.
-        delimited = ", ".join(f"concat(octet_length(string({c})), ':', {c})" for c in links)
-
-        def combinations(settings: DataFrame) -> DataFrame:
-            return (
-                settings.selectExpr(*self.user_keys, f"array({delimited}) AS parts")
-                .select("*", each_combination.alias("link", "at"))
-                .selectExpr(*self.user_keys, "link", "concat(parts[at[0]], parts[at[1]]) AS value")
-                # The first pair keeps its nulls, so that users without any combination stay.
-                .where("value IS NOT NULL OR link = 0")
-                .distinct()
-            )
-
-        edges = materialize(self.compacted(links)._by_user.per_key(combinations))
-        # Most combinations have one user. Only the others need to be looked up.
-        shared = materialize(
-            edges.where(F.isnotnull("value"))
-            .groupBy(*self.value_keys)
-            .agg(F.count("*").alias("value_users"))
-            .where("value_users > 1")
-        )
-        users = F.when(F.isnull("value"), 0).otherwise(F.coalesce("value_users", F.lit(1)))
-        sums = ", ".join(f"sum(if(link = {number}, users, 0))" for number in range(len(unordered)))
-        asked = [
-            {"centre": pair[0], "neighbour": pair[1], "at": unordered.index(tuple(sorted(pair)))}
-            for pair in pairs
-        ]
-        listed = constant(asked, "array<struct<centre:string, neighbour:string, at:int>>")
-        return (
-            lookup(edges, shared, self.value_keys, load="value_users")
-            .withColumn("users", users)
-            .groupBy(*self.user_keys)
-            .agg(F.expr(f"array({sums}) AS sums"))
-            .select("*", F.inline(listed))
-            .selectExpr(*self.user_keys, "centre", "neighbour", "sums[at] AS users_sum")
-        )
-
-    @cached_property
-    def _by_user(self) -> Skewed:
-        return Skewed(self.log, [self.user])
-
-    def _cells(self, rows: DataFrame, links: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        weighted = rows.withColumn("_events", F.col(self.weight) if self.weight else F.lit(1))
-        return melt(weighted, [*keep, "_events"], links, name="link")
+    def roll_up(self, per_value: DataFrame, figures: Column, partners: Partners) -> PairFigures:
+        """Aggregate statistics of values over each user's edges of a link.
 
-    def _popularity_of(self, edges: DataFrame) -> DataFrame:
-        return (
-            edges.where(F.isnotnull("value"))
-            .groupBy(*self.value_keys)
-            .agg(F.count("*").alias("value_users"), F.sum("n_rows").alias("value_rows"))
-        )
-
-    def _edges_with_popularity(self, links: Sequence[str]) -> DataFrame:
-        edges = materialize(self.edges(links))
-        popularity = materialize(self._popularity_of(edges))
-        return lookup(edges, popularity, self.value_keys, load="value_users")
-
-    def _contents(
-        self, partners: Mapping[str, list[str]], edges: DataFrame, with_filled: bool
-    ) -> DataFrame:
-        """Per value: ``distinct_<slot>`` and ``filled_<slot>`` for each partner of its link.
-
-        Slot 0 is a constant, so every value has a row and a count of its events, ``value_rows``.
+        ``per_value`` includes ``value_rows``. ``figures`` is an array with a struct of aggregates
+        for each of the ``partner_slots``.
         """
-        choices = [
+        sizes = constant({link: len(names) for link, names in partners.items()}, "map<string,int>")
+        own_figures = F.slice(figures, 1, sizes[F.col("link")]).alias("figures")
+        per_link = self._edges_with(per_value).groupBy(*self.user_keys, "link")
+        return PairFigures(per_link.agg(own_figures), partners)
+
+    def _count_edges(self, events: DataFrame) -> DataFrame:
+        cells = events.select(*self.user_keys, numbered_cells(self.links).alias("link", "value"))
+        counted = cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
+        return counted.withColumn("link", column_at(F.col("link"), self.links))
+
+    def _edges_with(self, per_value: DataFrame) -> DataFrame:
+        return lookup(self.edges, materialize(per_value), self.value_keys, load="value_rows")
+
+    def _contents(self, partners: Partners) -> DataFrame:
+        """Per value: ``filled_<slot>`` and ``distinct_<slot>`` for each partner of its link."""
+        # A constant leads each array, as slot -1, and so counts all events of the value.
+        choices = " ".join(
             f"WHEN '{link}' THEN array('', {', '.join(f'string({name})' for name in columns)})"
             for link, columns in partners.items()
-        ]
+        )
+        wanted = dict.fromkeys(name for columns in partners.values() for name in columns)
         sightings = (
-            self._cells(self.log, list(partners), [*self.scope, *_columns_of(partners.values())])
+            melt(self.log, [*self.scope, *wanted], self.links, name="link")
             .where(F.isnotnull("value"))
-            .selectExpr(*self.value_keys, "_events", f"CASE link {' '.join(choices)} END AS cells")
+            .selectExpr(*self.value_keys, f"CASE link {choices} END AS cells")
         )
-        slots = range(1, max(map(len, partners.values())) + 1)
-        counts = [f"count_if(slot = {slot}) AS distinct_{slot}" for slot in slots]
-        if with_filled:
-            counts += [f"sum(if(slot = {slot}, n, 0)) AS filled_{slot}" for slot in slots]
+        counts = ["sum(if(slot = -1, n, 0)) AS value_rows"]
+        for slot in partner_slots(partners):
+            counts.append(f"sum(if(slot = {slot}, n, 0)) AS filled_{slot}")
+            counts.append(f"count_if(slot = {slot}) AS distinct_{slot}")
 
         def count(rows: DataFrame) -> DataFrame:
             return (
-                rows.select(*self.value_keys, "_events", F.posexplode_outer("cells"))
-                .where(F.isnotnull("col"))
-                .groupBy(*self.value_keys, F.col("pos").alias("slot"), "col")
-                .agg(F.sum("_events").alias("n"))
+                rows.select(*self.value_keys, F.posexplode_outer("cells").alias("position", "cell"))
+                .where(F.isnotnull("cell"))
+                .groupBy(*self.value_keys, (F.col("position") - 1).alias("slot"), "cell")
+                .agg(F.count("*").alias("n"))
                 .groupBy(*self.value_keys)
-                .agg(F.expr("sum(if(slot = 0, n, 0)) AS value_rows"), *map(F.expr, counts))
+                .agg(*map(F.expr, counts))
             )
 
-        loads = self._popularity_of(edges).withColumnRenamed("value_rows", "load")
+        loads = self.popularity().withColumnRenamed("value_rows", "load")
         return Skewed(sightings, self.value_keys, loads).per_key(count)
 
-    def _roll_up_contents(
-        self, pairs: Pairs, figures: Mapping[str, str], first: str, second: str, with_filled: bool
-    ) -> DataFrame:
-        """Aggregate ``_contents`` over each user's edges; ``figures`` are SQL with a ``{slot}``.
-
-        All partners of a link share a row until after the last shuffle.
-        """
-        partners: dict[str, list[str]] = {}
-        for link, column in pairs:
-            partners.setdefault(link, []).append(column)
-        edges = materialize(self.edges(list(partners)))
-        contents = materialize(self._contents(partners, edges, with_filled))
-        fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in figures.items())
-        slots = range(1, max(map(len, partners.values())) + 1)
-        per_slot = ", ".join(f"struct({fields.format(slot=slot)})" for slot in slots)
-        own_partners = constant(partners, "map<string,array<string>>")[F.col("link")]
-        return (
-            lookup(edges, contents, self.value_keys, load="value_rows")
-            .groupBy(*self.user_keys, "link")
-            .agg(F.expr(f"array({per_slot}) AS slots"))
-            .select("*", F.posexplode(own_partners).alias("at", second))
-            .selectExpr(
-                *self.user_keys,
-                f"link AS {first}",
-                second,
-                *[f"slots[at].{name} AS {name}" for name in figures],
-            )
-        )
-
 
-def _columns_of(groups: Iterable[Sequence[str]]) -> list[str]:
-    return list(dict.fromkeys(column for group in groups for column in group))
+def partner_slots(partners: Partners) -> range:
+    """The positions in the longest list of partners."""
+    return range(max(map(len, partners.values())))

@@ -38,7 +38,7 @@ def vocabulary_size(lists: DataFrame) -> int:
 
 
 def alphabetical_vocabulary(lists: DataFrame) -> DataFrame:
-    """A stored vocabulary whose ``token_id`` numbers the tokens from 0 in code point order."""
+    """A vocabulary whose ``token_id`` numbers the tokens from 0 in code point order."""
     return _number(rank_rows(token_frequencies(lists), ["token"]), first_id=0)
 
 
@@ -46,7 +46,7 @@ def frequency_vocabulary(lists: DataFrame, min_lists: int = 1) -> DataFrame:
     """A stored vocabulary whose ``token_id`` numbers the tokens from 1, most frequent first."""
     frequencies = token_frequencies(lists).where(F.col("n_lists") >= min_lists)
     ranked = rank_rows(frequencies, [F.desc("n_times"), "token"])
-    return _number(ranked, first_id=PADDING_ID + 1)
+    return materialize(_number(ranked, first_id=PADDING_ID + 1))
 
 
 def encode(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def tfidf_sums(lists: DataFrame, key: str) -> DataFrame:
 
 def _number(ranked: DataFrame, first_id: int) -> DataFrame:
     token_id = (F.col("rank") - 1 + first_id).alias("token_id")
-    return materialize(ranked.select("token", token_id, "n_times", "n_lists"))
+    return ranked.select("token", token_id, "n_times", "n_lists")
 
 
 def _raw_tfidf(lists: DataFrame, key: str) -> DataFrame:

@@ -46,16 +46,21 @@ def app_category_multihot(
     dictionary = {"size": len(names), "positions": {name: at for at, name in enumerate(names)}}
     save_note(spark, dictionary, f"{output_folder(spark, output_dir)}/category_positions")
     installed = pieces(F.col("apps"), APP_SEPARATOR).alias("tokens")
-    lists = read_table(spark, input_dir, "user_apps").select("uid", installed)
+    lists = spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", installed)
     return tokens.category_flags(lists, "uid", catalogue.toDF("token", "category"), names)
 
 
 @job
-def app_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the sparse user-by-token count matrix over one alphabetical vocabulary."""
-    lists = word_lists(spark, input_dir)
-    vocabulary = tokens.alphabetical_vocabulary(lists).drop("n_times")
-    counts = lookup(tokens.token_counts(lists), vocabulary, ["token"], load="n_lists")
+def app_token_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the sparse user-by-token count matrix over one alphabetical vocabulary.
+
+    Also saves ``vocabulary``, so that any split or later lists can get the same numbers.
+    """
+    lists, folder = word_lists(spark, input_dir), output_folder(spark, output_dir)
+    vocabulary = save_table(tokens.alphabetical_vocabulary(lists), f"{folder}/vocabulary")
+    counts = lookup(tokens.token_counts(lists), vocabulary.drop("n_times"), ["token"], "n_lists")
     return counts.select("uid", "token", F.col("token_id").alias("token_no"), "n_times")
 
 

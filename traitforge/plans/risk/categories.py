@@ -30,7 +30,7 @@ def category_counts(
         own = counts.where(F.col("log_name") == columns.name)
         return pivot_categories(own, columns).prefixed(columns.prefix)
 
-    wide = align(in_parallel(spark, pivot, (OPERATIONS, TRANSACTIONS))).wide()
+    wide = align(in_parallel(spark, pivot, (OPERATIONS, TRANSACTIONS))).wide("bigint")
     save_table(wide, f"{output_folder(spark, output_dir)}/category_pivot")
     return counts
 

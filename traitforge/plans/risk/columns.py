@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import permutations
 
 from traitforge.sources.schemas import TABLES
 
@@ -56,26 +55,28 @@ class LogColumns:
         return ("hour", "day_part", *self.categories, *self.flags)
 
     @property
-    def propagation_pairs(self) -> list[tuple[str, str]]:
+    def propagation_partners(self) -> dict[str, list[str]]:
         """Each propagation link with every other column; the place with all but numeric ones."""
         columns = ("uid", *self.attributes)
-        pairs = [(link, column) for link in self.propagation_links for column in columns]
-        pairs += [("geo_code", column) for column in columns if column not in self.numeric]
-        return [(link, column) for link, column in pairs if link != column]
+        partners = dict.fromkeys(self.propagation_links, columns)
+        partners["geo_code"] = tuple(column for column in columns if column not in self.numeric)
+        return {link: [name for name in names if name != link] for link, names in partners.items()}
 
     @property
-    def graph_pairs(self) -> list[tuple[str, str]]:
-        """Ordered pairs of graph links of the same kind, less those that say nothing.
-
-        A device has one code of each sort, and an address lies in one subnet.
-        """
-        return [
-            (centre, neighbour)
-            for centre, neighbour in permutations(self.graph_links, 2)
-            if (centre in ACCOUNT_LINKS) == (neighbour in ACCOUNT_LINKS)
-            and not (centre in DEVICE_CODES and neighbour in DEVICE_CODES)
-            and (centre, neighbour) != ("ip1", "ip1_sub")
-        ]
+    def graph_partners(self) -> dict[str, list[str]]:
+        """Each graph link with the others that say something about it."""
+        links = self.graph_links
+        return {link: [other for other in links if _is_telling(link, other)] for link in links}
+
+
+def _is_telling(centre: str, neighbour: str) -> bool:
+    """Accounts pair with accounts. A device has one code of each sort, an address one subnet."""
+    return (
+        centre != neighbour
+        and (centre in ACCOUNT_LINKS) == (neighbour in ACCOUNT_LINKS)
+        and not (centre in DEVICE_CODES and neighbour in DEVICE_CODES)
+        and (centre, neighbour) != ("ip1", "ip1_sub")
+    )
 
 
 OPERATIONS = LogColumns(

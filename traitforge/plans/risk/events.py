@@ -59,7 +59,7 @@ def operation_value_popularity(spark: SparkSession, input_dir: str) -> DataFrame
 def popularity_dictionary(log: Log, links: Sequence[str]) -> DataFrame:
     """The distinct users of each value within its split, in the form ``translate`` takes."""
     names = {"link": "column_name", "value_users": "entry", "value_rows": "n_rows"}
-    return log.graph.popularity(links).withColumnsRenamed(names)
+    return log.graph(links).popularity().withColumnsRenamed(names)
 
 
 def attach_popularity(events: DataFrame, popularity: DataFrame, links: Sequence[str]) -> DataFrame:

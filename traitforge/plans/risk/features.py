@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from traitforge.catalog import job
 from traitforge.operators import categories, geo, profiles
+from traitforge.operators.combinations import Combinations
 from traitforge.operators.features import FeatureTable, assemble, from_columns, gather
+from traitforge.operators.links import PairFigures
 from traitforge.plans.risk.categories import (
     count_categories,
     fit_shared_top_values,
@@ -111,22 +113,23 @@ def _numeric_profile(log: Log) -> list[FeatureTable]:
     return [_widen(beyond_fill_counts, USER_IN_SPLIT, ["column_name"], columns, "{}")]
 
 
+def _via(figures: PairFigures) -> FeatureTable:
+    return figures.features({name: "{partner}_via_{link}_" + name for name in figures.names})
+
+
 def _propagated_counts(log: Log) -> list[FeatureTable]:
-    pairs = log.columns.propagation_pairs
-    counts = log.graph.propagated_counts(pairs, sum_type="double")
-    return [_widen(counts, USER_IN_SPLIT, ["link", "column_name"], pairs, "{1}_via_{0}")]
+    partners = log.columns.propagation_partners
+    return [_via(log.graph(partners).propagated_counts(partners, sum_type="double"))]
 
 
 def _propagated_stats(log: Log) -> list[FeatureTable]:
-    links, columns = log.columns.propagation_links, log.columns.numeric
-    stats, pairs = log.graph.propagated_stats(links, columns), list(product(links, columns))
-    return [_widen(stats, USER_IN_SPLIT, ["link", "column_name"], pairs, "{1}_via_{0}")]
+    return [_via(log.graph(log.columns.propagation_links).propagated_stats(log.columns.numeric))]
 
 
 def _sharing(log: Log) -> list[FeatureTable]:
     links = log.columns.sharing_links
     # The median is the same for a whole split, so it would only tell a model the split.
-    exposure = log.graph.sharing_exposure(links).drop("median_sum")
+    exposure = log.graph(links).sharing_exposure().drop("median_sum")
     return [_widen(exposure, USER_IN_SPLIT, ["link"], links, "{}")]
 
 
@@ -160,7 +163,7 @@ def _movement(log: Log) -> list[FeatureTable]:
 
 def _popularity(log: Log) -> list[FeatureTable]:
     links = log.columns.popularity_links
-    return [_widen(log.graph.popularity_profile(links), USER, ["link"], links, "{}")]
+    return [_widen(log.graph(links).popularity_profile(), USER, ["link"], links, "{}")]
 
 
 def _distinct_counts(log: Log) -> list[FeatureTable]:
@@ -169,20 +172,17 @@ def _distinct_counts(log: Log) -> list[FeatureTable]:
 
 
 def _graph_walks(log: Log) -> list[FeatureTable]:
-    """User-value-user, user-value-value and user-value-value-user, from one pass over the log."""
-    links, pairs, by = log.columns.graph_links, log.columns.graph_pairs, ["centre", "neighbour"]
-    graph = log.graph.compacted(links)
-
-    def neighbours() -> FeatureTable:
-        degrees = graph.neighbour_degree(links).withColumnRenamed("own_rows", "cnt")
-        return _widen(degrees, USER_IN_SPLIT, ["link"], links, "{}")
-
-    def fanouts() -> FeatureTable:
-        figures = {f"fanout_{name}": "{1}_per_{0}_" + name for name in ("sum", "max", "mean")}
-        return gather(graph.attribute_fanout(pairs), USER_IN_SPLIT, by, pairs, figures)
-
-    def cooccurrences() -> FeatureTable:
-        figures = {"users_sum": "{}_to_{}_users"}
-        return gather(graph.pair_cooccurrence(pairs), USER_IN_SPLIT, by, pairs, figures)
-
-    return side_by_side(log.rows.sparkSession, neighbours, fanouts, cooccurrences)
+    """User-value-user, user-value-value and user-value-value-user, on the same stored edges."""
+    links = log.columns.graph_links
+    graph = log.graph(links)
+    degrees, combinations = side_by_side(
+        log.rows.sparkSession,
+        graph.neighbour_degree,
+        lambda: Combinations.find(graph, log.columns.graph_partners),
+    )
+    fanouts = {f"fanout_{name}": "{partner}_per_{link}_" + name for name in ("sum", "max", "mean")}
+    return [
+        _widen(degrees.withColumnRenamed("own_rows", "cnt"), USER_IN_SPLIT, ["link"], links, "{}"),
+        combinations.fanout().features(fanouts),
+        combinations.cooccurrence().features({"users_sum": "{link}_to_{partner}_users"}),
+    ]

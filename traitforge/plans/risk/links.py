@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.catalog import job
+from traitforge.operators.combinations import Combinations
 from traitforge.operators.reshape import melt
 from traitforge.plans.risk.columns import OPERATIONS
-from traitforge.plans.risk.logs import USER_IN_SPLIT, for_both_logs
+from traitforge.plans.risk.logs import USER_IN_SPLIT, Log, for_both_logs
 from traitforge.runtime import output_folder
 from traitforge.sources.deliveries import divide, merge_once
 from traitforge.sources.incremental import KeyedTable
@@ -22,33 +23,37 @@ EDGE_KEYS = (*USER_IN_SPLIT, "link", "link_value")
 def popularity_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise how widely the values in each user's events are shared."""
     return for_both_logs(
-        spark, input_dir, lambda log: log.graph.popularity_profile(log.columns.popularity_links)
+        spark, input_dir, lambda log: log.graph(log.columns.popularity_links).popularity_profile()
     )
 
 
 @job
 def propagated_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give users the volume and variety of all that is seen on the values they use."""
-    return for_both_logs(
-        spark, input_dir, lambda log: log.graph.propagated_counts(log.columns.propagation_pairs)
-    )
+
+    def counts(log: Log) -> DataFrame:
+        partners = log.columns.propagation_partners
+        return log.graph(partners).propagated_counts(partners).long("link", "column_name")
+
+    return for_both_logs(spark, input_dir, counts)
 
 
 @job
 def propagated_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give users the typical days, amounts and balances seen on the values they use."""
-    return for_both_logs(
-        spark,
-        input_dir,
-        lambda log: log.graph.propagated_stats(log.columns.propagation_links, log.columns.numeric),
-    )
+
+    def stats(log: Log) -> DataFrame:
+        graph = log.graph(log.columns.propagation_links)
+        return graph.propagated_stats(log.columns.numeric).long("link", "column_name")
+
+    return for_both_logs(spark, input_dir, stats)
 
 
 @job
 def sharing_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the others on each user's devices and networks, and how concentrated they are."""
     return for_both_logs(
-        spark, input_dir, lambda log: log.graph.sharing_exposure(log.columns.sharing_links)
+        spark, input_dir, lambda log: log.graph(log.columns.sharing_links).sharing_exposure()
     )
 
 
@@ -56,7 +61,7 @@ def sharing_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
 def neighbour_degree(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the events and users behind each user's distinct values."""
     return for_both_logs(
-        spark, input_dir, lambda log: log.graph.neighbour_degree(log.columns.graph_links)
+        spark, input_dir, lambda log: log.graph(log.columns.graph_links).neighbour_degree()
     )
 
 
@@ -64,7 +69,7 @@ def neighbour_degree(spark: SparkSession, input_dir: str) -> DataFrame:
 def attribute_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how many values of one link occur with a user's values of another."""
     return for_both_logs(
-        spark, input_dir, lambda log: log.graph.attribute_fanout(log.columns.graph_pairs)
+        spark, input_dir, lambda log: _combinations(log).fanout().long("centre", "neighbour")
     )
 
 
@@ -72,7 +77,7 @@ def attribute_fanout(spark: SparkSession, input_dir: str) -> DataFrame:
 def pair_cooccurrence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the users who share each user's combinations of two values."""
     return for_both_logs(
-        spark, input_dir, lambda log: log.graph.pair_cooccurrence(log.columns.graph_pairs)
+        spark, input_dir, lambda log: _combinations(log).cooccurrence().long("centre", "neighbour")
     )
 
 
@@ -95,6 +100,10 @@ def link_edge_merge(
     return table.current()
 
 
+def _combinations(log: Log) -> Combinations:
+    return Combinations.find(log.graph(log.columns.graph_links), log.columns.graph_partners)
+
+
 def _dated_edges(operations: DataFrame) -> DataFrame:
     kept = [*USER_IN_SPLIT, "day_no"]
     return (

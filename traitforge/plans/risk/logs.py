@@ -1,6 +1,6 @@
 """The two payment logs, read and enriched, and running the same step on both."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,10 +43,9 @@ class Log:
             derived[flag] = equals_flag(F.col(column), value)
         return self.rows.withColumns(derived).withColumn("day_part", day_part(F.col("hour")))
 
-    @cached_property
-    def graph(self) -> LinkGraph:
-        """The users and their shared values, with training and test rows kept apart."""
-        return LinkGraph(self.rows, user="uid", scope=("split",))
+    def graph(self, links: Iterable[str]) -> LinkGraph:
+        """The users and their values of some columns, with training and test rows kept apart."""
+        return LinkGraph(self.rows, tuple(links), user="uid", scope=["split"])
 
 
 def read_log(spark: SparkSession, input_dir: str, columns: LogColumns) -> Log:
