@@ -46,7 +46,7 @@ def app_category_multihot(
     dictionary = {"size": len(names), "positions": {name: at for at, name in enumerate(names)}}
     save_note(spark, dictionary, f"{output_folder(spark, output_dir)}/category_positions")
     installed = pieces(F.col("apps"), APP_SEPARATOR).alias("tokens")
-    lists = spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", installed)
+    lists = spread(read_table(spark, input_dir, "user_apps")).select("uid", installed)
     return tokens.category_flags(lists, "uid", catalogue.toDF("token", "category"), names)
 
 
@@ -123,10 +123,10 @@ def save_vector_lookup(
 def word_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's apps as lower-cased words, for models that ignore order and spelling."""
     words = word_tokens(F.col("apps")).alias("tokens")
-    return spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", words)
+    return spread(read_table(spark, input_dir, "user_apps")).select("uid", words)
 
 
 def app_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's apps exactly as written, in order of installation."""
     apps = listed_tokens(F.col("apps"), APP_SEPARATOR).alias("tokens")
-    return spread(read_table(spark, input_dir, "user_apps"), "uid").select("uid", apps)
+    return spread(read_table(spark, input_dir, "user_apps")).select("uid", apps)

@@ -16,7 +16,7 @@ WATCHED_COLUMNS = ("device1", "device2", "device_code3", "mac1", "mac2", "ip1",
 @job
 def approx_value_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct users of every device and network value of the operations."""
-    operations = spread(read_table(spark, input_dir, "operation_log"), "uid", "day_no")
+    operations = spread(read_table(spark, input_dir, "operation_log"))
     return sketches.distinct_users(operations, "uid", OPERATION_VALUE_LINKS, scope=["split"])
 
 

@@ -77,14 +77,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of too few files to all cores, ahead of heavy work on each row.
 
     Large tables are read in parallel anyway, and are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_modest = MIN_SPREAD_BYTES < _estimated_bytes(rows) < cores * MAX_SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores, *by) if is_modest and len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if is_modest and len(rows.inputFiles()) < cores else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,7 +1,8 @@
 """Streaming totals with exact distinct counts, without a set of values per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ def running_summary(
     as rows of nulls, and must skip them. There is no watermark, as rows count however late.
     """
     cells = melt(events, keys, list(distinct.values())).where(F.isnotnull("value"))
-    sightings = cells.dropDuplicates().select(*keys, F.col("column_name").alias("_first_of"))
+    firsts = _without_nearby_repeats(cells).dropDuplicates()
+    sightings = firsts.select(*keys, F.col("column_name").alias("_first_of"))
     return (
         union_all([events, sightings])
         .groupBy(*keys)
@@ -31,3 +33,17 @@ def running_summary(
             *[F.count_if(F.col("_first_of") == of).alias(name) for name, of in distinct.items()],
         )
     )
+
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    A stream's own deduplication shuffles every row, so all copies of one would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
