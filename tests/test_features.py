@@ -123,9 +123,8 @@ def test_tfidf_sums_and_sequences(lists):
     )
 
 
-def test_only_rare_tokens_share_ids_in_an_oversized_vocabulary(lists, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_BAG_WIDTH", 2)
-    encoded, width = tokens.bags(lists)
+def test_only_rare_tokens_share_ids_in_an_oversized_vocabulary(lists):
+    encoded, width = tokens.bags(lists, max_width=2)
     assert width == 2
     assert tuples(encoded) == [(1, [0, 1]), (2, [0, 1, 1]), (3, [0])]
 

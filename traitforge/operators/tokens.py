@@ -61,15 +61,19 @@ def encode(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def bags(lists: DataFrame, min_lists: int = 1) -> tuple[DataFrame, int]:
+def bags(
+    lists: DataFrame, min_lists: int = 1, max_width: int = MAX_BAG_WIDTH
+) -> tuple[DataFrame, int]:
     """Model input: the lists with token ids as ``features``, and the number of possible ids.
 
-    A model holds numbers per id in memory, so beyond ``MAX_BAG_WIDTH`` rare tokens share ids.
+    A model holds numbers per id in memory. If there are more than ``max_width`` tokens, the most
+    frequent keep half of the ids to themselves, and all others share the rest.
     """
     vocabulary = frequency_vocabulary(lists, min_lists)
-    width = min(vocabulary.count(), MAX_BAG_WIDTH)
-    position, own = F.col("token_id") - 1, MAX_BAG_WIDTH // 2
-    token_id = F.when(position < own, position).otherwise(own + position % own)
+    width = min(vocabulary.count(), max_width)
+    position, own = F.col("token_id") - 1, max_width // 2
+    shared = own + (position - own) % (max_width - own)
+    token_id = F.when(position < own, position).otherwise(shared)
     encoded = encode(lists, vocabulary.withColumn("token_id", token_id))
     return encoded.withColumnRenamed("token_ids", "features"), width
 
