@@ -1,14 +1,17 @@
-"""The age and sex jobs from input folder to prediction file, judged on held-out rows."""
+"""The age and sex jobs from input folder to prediction file, checked on held-out rows."""
 
 import math
 import random
 from collections import Counter
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tests.support import records, run_all, saved_csv, tuples, write_tables
+from traitforge.learning.boosting import Booster
+from traitforge.learning.linear import Ridge
 from traitforge.plans.demographics import apps, classifiers, devices, predictions, stacking
 from traitforge.sources.store import load_note, load_table, versions
 
@@ -165,3 +168,26 @@ def test_apps_installed_together_get_close_vectors(spark, two_tastes, odd_dir, t
     own, other = ([units["a0"] @ units[f"{taste}{n}"] for n in range(1, 8)] for taste in "ab")
     assert min(own) > max(other)
     assert tuples(apps.app_embeddings(spark, odd_dir, str(tmp_path))) == rows
+
+    table = sorted(apps.app_vector_lookup(spark, two_tastes, str(tmp_path)).collect())
+    learned = {token: vector for token, _, vector in rows}
+    assert [row.token_id for row in table] == list(range(len(table)))
+    assert all(row.vector == learned.get(row.token, [0] * 128) for row in table)
+
+
+@pytest.mark.parametrize("learner", [Ridge(max_iterations=5), Booster(0.1, max_rounds=2, depth=2)])
+def test_cross_validation_takes_any_learner_and_folds(spark, odd_dir, learner):
+    report = tuples(classifiers.age_cross_validation_report(spark, odd_dir, learner, 2, seed=1))
+    assert [row[:2] for row in report] == list(product((-1, 0, 1), ("train", "validation")))
+    assert report[2][2] == report[5][2] and all(0 <= row[3] <= 1 for row in report)
+
+
+def test_flag_positions_and_the_vocabulary_are_delivered(spark, odd_dir, tmp_path):
+    apps.app_category_multihot(spark, odd_dir, str(tmp_path))
+    names = sorted({row["category"] for row in records(odd_dir, "app_categories")} - {None})
+    positions = {name: number for number, name in enumerate(names)}
+    saved = load_note(spark, f"{tmp_path}/category_positions")
+    assert saved == {"size": len(names), "positions": positions}
+    counts = apps.app_token_counts(spark, odd_dir, str(tmp_path)).select("token", "token_no")
+    vocabulary = load_table(spark, f"{tmp_path}/vocabulary").select("token", "token_id")
+    assert tuples(vocabulary) == tuples(counts.distinct())

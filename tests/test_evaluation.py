@@ -67,8 +67,8 @@ def test_weighted_tpr_reads_the_first_nearest_rank(strained):
         [(1, 3, 0.2, 0.001, 0.44), (5, 10, 0.5, 0.005, 0.44), (10, 17, 0.7, 0.01, 0.44)],
     )
     chances = array_to_vector(F.array(1 - F.col("score"), "score"))
-    judged = WeightedTprEvaluator(label="tag").evaluate(scored.withColumn("probability", chances))
-    assert judged == pytest.approx(0.44)
+    rate = WeightedTprEvaluator(label="tag").evaluate(scored.withColumn("probability", chances))
+    assert rate == pytest.approx(0.44)
 
 
 def test_auc_counts_ties_as_half(strained):
@@ -114,7 +114,7 @@ def test_score_files_are_blended_by_key(spark, tmp_path):
         blend_score_files(spark, first, score_file(tmp_path, "x.csv", [(1, 0)] * 2), str(tmp_path))
 
 
-def test_a_perfect_score_file_is_judged_so(spark, odd_dir, tmp_path):
+def test_a_perfect_score_file_is_rated_so(spark, odd_dir, tmp_path):
     scores = [(row["uid"], int(row["tag"] == 1)) for row in records(odd_dir, "risk_users")]
     path = score_file(tmp_path, "scores.csv", scores)
     assert evaluate_score_file(spark, odd_dir, str(tmp_path), path=path).first()[2:] == (1, 1, 0)

@@ -114,6 +114,7 @@ def test_exports_become_an_input_folder(spark, tmp_path):
         (tmp_path / name).write_text(text)
     output = str(tmp_path / "tables")
     sizes = dict(import_exports(spark, str(tmp_path), output).collect())
+    assert dict(import_exports(spark, str(tmp_path), output).collect()) == sizes
     assert {name: tuples(read_table(spark, output, name)) for name in sizes} == {
         "operation_log": [(7, *[None] * 18, "wx4g", "train")],
         "risk_users": [(7, "train", 1), (8, "test", None)],

@@ -7,6 +7,7 @@ nothing out.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum
 from functools import cached_property
 from typing import Protocol
 
@@ -25,8 +26,8 @@ class Examples:
     """Stored rows to learn from and to score.
 
     ``target`` is the 0-based class and ``fold`` the row's fold; both are null for unlabelled
-    rows. ``features`` has the form that the learner names. The other columns include a key, and
-    are carried through to the scores.
+    rows. ``features`` has the learner's ``form``. The other columns include a key, and are
+    carried through to the scores.
     """
 
     rows: DataFrame
@@ -64,6 +65,14 @@ class Examples:
         return [self.sizes.get((held_out, target), 0) for target in range(self.n_classes)]
 
 
+class FeatureForm(Enum):
+    """What a learner expects in ``features``."""
+
+    TOKENS = "an array of tokens of any type"
+    TOKEN_IDS = "an array of ids below n_features"
+    VECTOR = "an MLlib vector of n_features numbers"
+
+
 class Models(Protocol):
     def score(self, rows: DataFrame) -> DataFrame:
         """Apply to each row the models named in its array ``models``.
@@ -74,6 +83,8 @@ class Models(Protocol):
 
 
 class Learner(Protocol):
+    form: FeatureForm
+
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Models:
         """For each given fold, fit a model on the labelled rows outside it."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.values import constant
-from traitforge.learning.base import Examples
+from traitforge.learning.base import Examples, FeatureForm
 from traitforge.learning.weights import TokenWeights
 from traitforge.runtime import materialize
 
@@ -25,6 +25,8 @@ class MultinomialBayes:
 
     smoothing: float = 1.0
 
+    form = FeatureForm.TOKENS
+
     def fit(self, examples: Examples, held_out: Sequence[int]) -> TokenWeights:
         counts = _count_tokens(examples, held_out, F.col("features"))
         totals = _sum_cells(counts, "counts", len(held_out), examples.n_classes)
@@ -40,6 +42,8 @@ class BernoulliBayes:
 
     smoothing: float = 1.0
 
+    form = FeatureForm.TOKENS
+
     def fit(self, examples: Examples, held_out: Sequence[int]) -> TokenWeights:
         counts = _count_tokens(examples, held_out, F.array_distinct("features"))
         sizes, extra = [examples.training_sizes(fold) for fold in held_out], self.smoothing

@@ -9,7 +9,7 @@ from traitforge.operators.metrics import ranking_quality
 
 
 class WeightedTprEvaluator(Evaluator):
-    """Judges a binary classifier's ``probability`` column; NaN if a class is absent."""
+    """Rates a binary classifier's ``probability`` column; NaN if a class is absent."""
 
     def __init__(self, key: str = "uid", label: str = "label"):
         super().__init__()

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitforge.learning.base import Examples, carried_columns
+from traitforge.learning.base import Examples, FeatureForm, carried_columns
 from traitforge.operators.reshape import union_all
 from traitforge.operators.splits import SEED
 from traitforge.runtime import in_parallel, shared_folder
@@ -68,6 +68,8 @@ class MllibLearner:
     estimator: Callable[[Examples], Estimator]
     cost: int = 1
 
+    form = FeatureForm.VECTOR
+
     def fit(self, examples: Examples, held_out: Sequence[int]) -> MllibModels:
         n_values = sum(examples.sizes.values()) * examples.n_features * self.cost
         labelled = examples.labelled.withColumn("label", F.col("target").cast("double"))

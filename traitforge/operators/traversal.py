@@ -8,7 +8,7 @@ the state between passes is written to the shared folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitforge.functions.aggregates import total
+from traitforge.functions.aggregates import total, weighted_mean
 from traitforge.operators.reshape import union_all
 from traitforge.operators.skew import Skewed, lookup
 from traitforge.runtime import materialize
@@ -66,36 +66,51 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def spread_labels(edges: DataFrame, labels: DataFrame, start: float, steps: int) -> DataFrame:
-    """The ``score`` of each unlabelled user with a device, after spreading ``labels``.
+    """The ``score`` of each unlabelled user who shares a device, after spreading ``labels``.
 
-    ``labels`` has ``uid`` and ``label``, which never changes; all other users begin at ``start``.
-    In a step, each device takes the mean of its users, then each user that of their devices.
+    ``labels`` has ``uid`` and ``label``, which never changes; all other users begin at ``start``,
+    and stay there if they share nothing. In a step, each device takes the mean of its users, then
+    each user that of their devices.
     """
-    known = materialize(Skewed(edges, ["uid"]).join(labels, "left"))
+    known = materialize(lookup(edges, labels, ["uid"]))
     # What labelled users add to a device is the same in every step, so only the others iterate.
-    devices = materialize(
-        known.groupBy("device")
-        .agg(
-            total("label").cast("double").alias("score"),
-            F.count("*").alias("n_users"),
-            F.count_if(F.isnull("label")).alias("n_open"),
+    fixed_parts = materialize(
+        known.groupBy("device").agg(
+            total("label").cast("double").alias("score"), F.count("*").alias("n_users")
         )
-        .where("n_open > 0")
-        .drop("n_open")
     )
-    open_edges = known.where(F.isnull("label")).select("uid", "device")
-    by_user, by_device = Skewed(open_edges, ["uid"]), Skewed(open_edges, ["device"])
+    moving = materialize(_moving_edges(known.where(F.isnull("label")), fixed_parts))
+    devices = materialize(fixed_parts.join(moving.select("device").distinct(), "device"))
+    by_user, by_device = Skewed(moving.drop("weight"), ["uid"]), Skewed(moving, ["device"])
+    mean_of_devices = weighted_mean(F.col("score"), F.col("weight")).alias("score")
 
-    scores = open_edges.select("uid").distinct().withColumn("score", F.lit(float(start)))
+    scores = moving.select("uid").distinct().withColumn("score", F.lit(float(start)))
     for step in range(steps):
         if step % STEPS_PER_WRITE == 0:
             scores = materialize(scores)
         shares = union_all([devices, by_user.join_computed(scores).drop("uid")])
         means = shares.groupBy("device").agg((F.sum("score") / F.sum("n_users")).alias("score"))
-        scores = by_device.join_computed(means).groupBy("uid").agg(F.avg("score").alias("score"))
+        scores = by_device.join_computed(means).groupBy("uid").agg(mean_of_devices)
     return scores
 
 
+def _moving_edges(edges: DataFrame, devices: DataFrame) -> DataFrame:
+    """The edges of users who share a device, with a ``weight``.
+
+    A user's private devices all echo that user's score, so one of them stands for all.
+    """
+    shared = F.when(F.col("n_users") > 1, F.col("device")).alias("shared")
+    merged = materialize(
+        lookup(edges, devices, ["device"], load="n_users")
+        .groupBy("uid", shared)
+        .agg(F.min("device").alias("device"), F.count("*").alias("weight"))
+    )
+    is_shared = F.isnotnull("shared")
+    sharers = merged.where(is_shared).select("uid").distinct()
+    private = merged.where(~is_shared).join(sharers, "uid")
+    return merged.where(is_shared).unionByName(private).drop("shared")
+
+
 def _shared_devices(edges: DataFrame) -> DataFrame:
     return (
         edges.groupBy("device")

@@ -17,12 +17,7 @@ from traitforge.learning.crossfit import (
 )
 from traitforge.learning.linear import Hinge, Logistic, Ridge
 from traitforge.operators import splits
-from traitforge.plans.demographics.examples import (
-    N_AGES,
-    bag_examples,
-    users_with_targets,
-    word_examples,
-)
+from traitforge.plans.demographics.examples import N_AGES, app_examples, users_with_targets
 from traitforge.sources.tables import read_table
 
 # Smaller probabilities are given as 0.
@@ -98,12 +93,14 @@ def age_cross_validation_report(
 
 
 def _with_holdout(spark: SparkSession, input_dir: str, learner: Learner) -> DataFrame:
-    examples = bag_examples(with_holdout(users_with_targets(spark, input_dir), "uid"), input_dir)
+    users = with_holdout(users_with_targets(spark, input_dir), "uid")
+    examples = app_examples(users, input_dir, learner.form)
     return score_with(learner.fit(examples, [HOLDOUT_FOLD]), HOLDOUT_FOLD, examples.rows)
 
 
 def _on_all_labelled(spark: SparkSession, input_dir: str, learner: Learner) -> DataFrame:
-    examples = word_examples(in_one_fold(users_with_targets(spark, input_dir)), input_dir)
+    users = in_one_fold(users_with_targets(spark, input_dir))
+    examples = app_examples(users, input_dir, learner.form)
     scored = score_with(learner.fit(examples, [ALL_FOLDS]), ALL_FOLDS, examples.rows)
     return scored.select("uid", *_probability_columns(), _label("probabilities"))
 
@@ -112,9 +109,7 @@ def _cross_fit(
     spark: SparkSession, input_dir: str, learner: Learner, n_folds: int, seed: int | None
 ) -> CrossFit:
     users = in_folds(users_with_targets(spark, input_dir), "uid", n_folds, seed)
-    needs_ids = not isinstance(learner, (MultinomialBayes, BernoulliBayes))
-    examples = bag_examples(users, input_dir) if needs_ids else word_examples(users, input_dir)
-    return cross_fit(learner, examples, n_folds)
+    return cross_fit(learner, app_examples(users, input_dir, learner.form), n_folds)
 
 
 def _label(scores: str) -> Column:

@@ -26,14 +26,15 @@ def import_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Logs and user lists come as ``<table>_train*`` and ``<table>_test*``, usage as
     ``app_usage_<shard>*``, and the others as ``<table>*``. The three payment tables have headers;
-    the two device tables are tab-separated. Existing tables are never replaced.
+    the two device tables are tab-separated. Finished tables are kept, so a rerun resumes.
     """
     found = [name for name in TABLES if matching_paths(spark, input_dir, f"{name}*.{{csv,tsv}}")]
     if not found:
         raise FileNotFoundError(f"{input_dir} holds no export of a known table.")
 
     def convert(name: str) -> DataFrame:
-        read_export(spark, input_dir, name).write.parquet(table_path(output_dir, name))
+        if not matching_paths(spark, table_path(output_dir, name), "_SUCCESS"):
+            read_export(spark, input_dir, name).write.parquet(table_path(output_dir, name))
         return read_table(spark, output_dir, name).agg(F.count("*").alias("n_rows"))
 
     return union_named(dict(zip(found, in_parallel(spark, convert, found))), "table_name")

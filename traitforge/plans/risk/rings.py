@@ -41,7 +41,7 @@ def hops_to_tagged_user(spark: SparkSession, input_dir: str) -> DataFrame:
 def tag_spread_scores(spark: SparkSession, input_dir: str, steps: int = 10) -> DataFrame:
     """Score unlabelled users by spreading the known tags through shared devices.
 
-    They start at the overall share of fraudsters, and keep it if they have no device.
+    They start at the overall share of fraudsters, and keep it if they share no device.
     """
     users, edges = _device_graph(spark, input_dir)
     labels = labelled_users(spark, input_dir).select("uid", F.col("tag").alias("label"))

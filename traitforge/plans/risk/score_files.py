@@ -15,7 +15,7 @@ from traitforge.sources.store import save_report, save_table
 def evaluate_score_file(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, path: str
 ) -> DataFrame:
-    """Judge the score file at ``path`` against the known tags by AUC, accuracy and log loss.
+    """Rate the score file at ``path`` against the known tags by AUC, accuracy and log loss.
 
     Also saves ``rate_curve``, and as ``report`` the weighted true-positive rate with its points.
     """
