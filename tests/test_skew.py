@@ -77,6 +77,7 @@ def test_running_totals_continue_across_ranges(strained):
 def test_ranking_a_whole_table_uses_no_single_task(strained):
     ranked = rank_rows(strained.range(N_ROWS), ["id"])
     assert ranked.where("rank <> id + 1").isEmpty()
+    assert largest_task_share(ranked.where("rank > 0")) < 0.4
     assert "SinglePartition" not in ranked._jdf.queryExecution().executedPlan().toString()
     assert rank_rows(strained.range(0), ["id"]).isEmpty()
 

@@ -41,6 +41,10 @@ def running_totals(
     )
     in_range = Window.partitionBy("_group", "_range").orderBy(*order_by)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_ranges = len(ranged.inputFiles())
+    if n_ranges > 1:
+        # Hashing the range numbers would give some tasks several ranges and others none.
+        ranged, offsets = (side.repartitionById(n_ranges, "_range") for side in (ranged, offsets))
     return ranged.join(offsets, ["_group", "_range"]).select(
         *rows.columns,
         *[
