@@ -115,7 +115,7 @@ def test_boosting_stops_on_the_true_multiclass_log_loss(vectors):
     models = booster.fit(vectors, [0, ALL_FOLDS])
     trees = models.ensembles[0]
     assert len(trees.validation_losses) == trees.best_round + 2 < 40
-    assert models.ensembles[ALL_FOLDS].best().getNumTrees == trees.best_round
+    assert models.ensembles[ALL_FOLDS].best.getNumTrees == trees.best_round
 
     probabilities = column(score_with(models, 0, vectors.rows), "probabilities")
     assert probabilities.sum(axis=1) == pytest.approx(1)
@@ -123,6 +123,12 @@ def test_boosting_stops_on_the_true_multiclass_log_loss(vectors):
     assert loss == pytest.approx(trees.best_loss) and loss < math.log(N_CLASSES)
 
 
+def test_a_fit_that_is_still_improving_is_given_more_rounds(vectors):
+    models = Booster(rate=0.01, max_rounds=10, patience=1, depth=1).fit(vectors, [0, ALL_FOLDS])
+    assert [model["best_round"] for model in models.summary()] == [10, 10]
+    assert models.ensembles[ALL_FOLDS].best.getNumTrees == 10
+
+
 def test_the_network_learns_a_planted_signal(vectors):
     scores = cross_fit(network([6], max_iterations=10), vectors, 2).out_of_fold()
     assert (column(scores, "mean_label") - 1 == TARGETS).mean() > ONE_HOT.mean(axis=0).max()

@@ -41,7 +41,7 @@ def train_risk_model(
     if not models.ensembles:
         raise ValueError("No user has tag 0 or 1, so there is no model to save.")
     with new_version(spark, f"{output_dir}/model") as version:
-        models.ensembles[ALL_FOLDS].best().save(version.path("trees"))
+        models.ensembles[ALL_FOLDS].best.save(version.path("trees"))
         version.write_note({"features": table.names, "category_lists": lists})
     scored = score_with(models, ALL_FOLDS, examples.rows.where(F.isnull("target")))
     return with_score(scored).select(*USER_IN_SPLIT, "score")

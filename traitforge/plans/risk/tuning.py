@@ -55,6 +55,8 @@ def risk_random_search(
     max_rounds: int | None = 8,
 ) -> DataFrame:
     """Try learning rates drawn from ``rates`` by five-fold accuracy; one row per trial."""
+    if any(not 0 <= rate <= 1 or round(rate, 2) != rate for rate in rates):
+        raise ValueError("Learning rates must lie between 0 and 1 and have at most two decimals.")
     users = in_folds(users_with_targets(spark, input_dir), "uid", RATE_FOLDS, seed)
     examples = build_examples(users.where(F.isnotnull("target")), input_dir, baseline_table)
     booster = replace(RATE_BOOSTER.limited_to(max_rounds), seed=seed)
@@ -132,7 +134,7 @@ def risk_early_stopping(
         raise ValueError("At least two users need tag 0 or 1.")
     trees, folder = models.ensembles[HOLDOUT_FOLD], output_folder(spark, output_dir)
     with new_version(spark, f"{folder}/best_model") as version:
-        trees.best().save(version.path("trees"))
+        trees.best.save(version.path("trees"))
     save_report(spark, folder, models=models.summary())
 
     sizes = sum(examples.training_sizes(HOLDOUT_FOLD)), sum(examples.validation_sizes(HOLDOUT_FOLD))
