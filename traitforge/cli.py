@@ -15,8 +15,9 @@ from traitforge.session import build_session
 from traitforge.sources.store import save_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs, parser = all_jobs(), _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command line over ``jobs``, by default over those of the catalog."""
+    jobs, parser = jobs or all_jobs(), _parser()
     arguments = parser.parse_args(argv)
     if arguments.job is None:
         for name, function in jobs.items():

@@ -1,10 +1,14 @@
 """What every job needs on a cluster: shared scratch space, lineage cuts and concurrent work."""
 
+import io
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from traitforge.sources.folders import locate
+from traitforge.sources.folders import locate, write_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,9 +26,11 @@ MAX_CONCURRENT_JOBS = 12
 # Below the first size one task is quick enough; above the second, per core, Spark splits files.
 MIN_SPREAD_BYTES = 2**19
 MAX_SPREAD_BYTES_PER_CORE = 2**27
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 _scratch_tables: list[str] = []
+_shipped_archives: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,26 +53,50 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """A new place in the shared folder for a table that only this run needs."""
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    _scratch_tables.append(path)
+    return path
+
+
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the written table.
 
     The result survives the loss of any executor. Later steps read only the columns they need
-    and are planned from the table's real size rather than from an estimate.
+    and are planned from the table's real size rather than from an estimate. ``release_shuffles``
+    frees the disk of the shuffles behind it at once, not at the next garbage collection.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    _scratch_tables.append(path)
+    path = scratch_path(spark)
+    with _setting(spark, RELEASE_SHUFFLES, "true") if release_shuffles else nullcontext():
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the tables that ``materialize`` wrote in this process, once all results are saved."""
+    """Remove the scratch tables that this process wrote, once all results are saved."""
     while _scratch_tables:
         file_system, path = locate(spark, _scratch_tables.pop())
         file_system.delete(path, True)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, also on machines where it is not installed."""
+    package, archive = Path(__file__).parent, f"{shared_folder(spark)}/traitforge-code.zip"
+    with _folder_lock:
+        # A library that is no folder was itself submitted as an archive.
+        if archive in _shipped_archives or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as packed:
+            for module in package.rglob("*.py"):
+                packed.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        write_bytes(spark, archive, content.getvalue())
+        spark.sparkContext.addPyFile(archive)
+        _shipped_archives.add(archive)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -122,3 +152,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans for these rows; for a stored table, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -23,10 +23,15 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file; fail if it exists."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
     file_system, path = locate(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
