@@ -17,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are no UTF-8, which Python could not read."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All non-overlapping matches of a pattern, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -4,18 +4,27 @@ The folder holds ``documents.parquet`` (doc_id, text, source) and ``embeddings.p
 embedding). Jobs report on every row; the operators behind them give texts, spans and files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitforge.llm import quality
+from traitforge.llm import bpe, personal_data, quality, secret_scan
+from traitforge.llm.jaccard import JaccardJoin
 from traitforge.llm.licenses import LicenseScan
 from traitforge.llm.mixing import Mixture, Recipe
+from traitforge.llm.neighbours import nearest_neighbours
 from traitforge.llm.sharding import Sharding, SlotMap
+from traitforge.llm.spans import listed
+from traitforge.llm.token_counts import UnigramModel, count_tokens
+from traitforge.llm.word_shuffle import tokenizer_file
 from traitforge.runtime import output_folder
 from traitforge.sources.store import save_table, staged_table, versions
 from traitforge.sources.tables import table_path
 
 STANDARD_MIX = Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,3 +88,76 @@ def slot_sharding(
         "virtual_slot",
         F.lit(sharding.slot_map.version).alias("map_version"),
     )
+
+
+def forest_neighbours(
+    spark: SparkSession, input_dir: str, k: int = 5, query_step: int = 50
+) -> DataFrame:
+    """Find the nearest among all embeddings for each one whose id is a multiple of 50."""
+    vectors = spark.read.parquet(table_path(input_dir, "embeddings"))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def bpe_round_trip(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, file: str = RANKS_FILE
+) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
+    ranks = bpe.read_ranks(tokenizer_file(file, tokenizer_dir))
+    return bpe.round_trip(read_documents(spark, input_dir), ranks).drop("ids")
+
+
+def unigram_token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, file: str = PIECES_FILE
+) -> DataFrame:
+    """Count every document's tokens under the unigram model of a SentencePiece vocabulary."""
+    model = UnigramModel.read(tokenizer_file(file, tokenizer_dir))
+    return count_tokens(read_documents(spark, input_dir), model)
+
+
+def jaccard_join(
+    spark: SparkSession, input_dir: str, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Group exact and near copies by their word shingles, and count every document's links."""
+    return JaccardJoin(read_documents(spark, input_dir), width, threshold).links()
+
+
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the secrets in every document: fixed shapes, and credentials that are hard to guess."""
+    docs = read_documents(spark, input_dir)
+    found = secret_scan.find_secrets(docs, secret_scan.common_words(docs))
+    return _span_report(found, secret_scan.BASE_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the email and IP addresses, card and phone numbers in every document, also disguised."""
+    found = personal_data.find_personal_data(read_documents(spark, input_dir))
+    return _span_report(found, personal_data.KINDS)
+
+
+JOBS = (
+    bpe_round_trip,
+    forest_neighbours,
+    jaccard_join,
+    license_scan,
+    personal_data_spans,
+    quality_rules,
+    secret_spans,
+    slot_sharding,
+    source_mix,
+    unigram_token_counts,
+)
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The base spans' counts by kind and their digest, and all spans as text."""
+    base = F.filter("spans", lambda span: span.is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

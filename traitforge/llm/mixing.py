@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from traitforge.functions.values import constant
 from traitforge.llm.columns import WORD, count_matches, text_or_empty, unused_name
 from traitforge.operators.ordering import rank_rows, running_totals
-from traitforge.operators.skew import lookup
+from traitforge.operators.skew import Skewed, lookup
 from traitforge.runtime import materialize
 
 
@@ -86,10 +86,10 @@ class Mixture:
         """The mix itself: each row with all its columns, as often as it is taken."""
         key, quota, copy = (unused_name(self._docs, name) for name in ("key", "quota", "copy"))
         quotas = self.plan.select(
-            F.col("source_key").alias(key),
-            F.struct("n_docs", "whole_epochs", "last_draw").alias(quota),
+            F.col("source_key").alias(key), F.struct("whole_epochs", "last_draw").alias(quota)
         )
-        planned = lookup(self._docs.withColumn(key, _key()), quotas, [key], load=f"{quota}.n_docs")
+        loads = self.plan.select(F.col("source_key").alias(key), F.col("n_docs").alias("load"))
+        planned = Skewed(self._docs.withColumn(key, _key()), [key], loads).join(quotas)
         repeats = _repeats(self._draw, F.col(quota)["whole_epochs"], F.col(quota)["last_draw"])
         copies = F.explode(F.array_repeat(F.lit(0), repeats))
         return planned.withColumn(copy, copies).drop(key, quota, copy)
