@@ -10,7 +10,6 @@ compressed packet per block and bucket. Layouts are stored bucketed by block and
 """
 
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -33,6 +32,7 @@ from traitforge.llm.batches import (
 )
 from traitforge.llm.columns import valid_text
 from traitforge.runtime import scratch_path, ship_library
+from traitforge.sources.buckets import default_buckets, read_bucketed, write_bucketed
 
 BLOCK_BYTES = 2**23
 MAX_BUCKETS = 4096
@@ -70,12 +70,14 @@ def map_words(
     ``work_out`` takes distinct words in ascending order and gives each one's numbers. ``summarise``
     may condense the documents' arrays; ``result`` is the name and type of what it returns.
     """
-    ship_library(docs.sparkSession)
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    ship_library(spark)
+    path, n_partitions = scratch_path(spark), default_buckets(spark)
     explode = partial(_explode, split=split, n_buckets=min(n_partitions, MAX_BUCKETS))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    numbered = texts.mapInArrow(explode, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    blocks = _store_by_block(numbered, n_partitions)
+    blocks = texts.mapInArrow(explode, _BLOCK).withColumn("block", F.monotonically_increasing_id())
+    write_bucketed(blocks, path, ["block"], n_partitions)
+    blocks = read_bucketed(spark, path, blocks.schema, ["block"], n_partitions)
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _answer(requests, work_out)
@@ -90,17 +92,6 @@ def map_words(
     return meeting.applyInArrow(reassemble, f"doc_id bigint, {result}")
 
 
-def _store_by_block(blocks: DataFrame, n_partitions: int) -> DataFrame:
-    """Write a bucketed table to the shared folder. Its name is needed only to open it."""
-    spark, name = blocks.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    writer = blocks.write.bucketBy(min(n_partitions, most), "block")
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark))
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
-
-
 def _explode(
     batches: Iterable[pa.RecordBatch], split: Split, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
