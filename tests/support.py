@@ -5,6 +5,8 @@ import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from fractions import Fraction
+from itertools import accumulate
 from pathlib import Path
 from statistics import fmean
 from typing import Any
@@ -37,6 +39,20 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
 
 
+def weighted_tpr(rows: Iterable[tuple[int, int, float]]) -> Fraction:
+    """The weighted true-positive rate of (uid, tag, score), by looking at every rank."""
+    tags = [tag for _, tag, _ in sorted(rows, key=lambda row: (-row[2], row[0]))]
+    points = [
+        (Fraction(rank - hits, tags.count(0)), Fraction(hits, sum(tags)))
+        for rank, hits in enumerate(accumulate(tags), start=1)
+    ]
+
+    def tpr_at(per_mille: int) -> Fraction:
+        return min(points, key=lambda point: abs(point[0] - Fraction(per_mille, 1000)))[1]
+
+    return (4 * tpr_at(1) + 3 * tpr_at(5) + 3 * tpr_at(10)) / 10
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows in an order that does not depend on rounding noise."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

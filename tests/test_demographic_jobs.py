@@ -3,23 +3,27 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import records, run_all, saved_csv, tuples, write_tables
+from tests.support import data_dir, records, run_all, saved_csv, tuples, write_tables
 from traitforge.learning.boosting import Booster
+from traitforge.learning.crossfit import in_folds, score_with
 from traitforge.learning.linear import Ridge
 from traitforge.plans.demographics import apps, classifiers, devices, predictions, stacking
+from traitforge.plans.demographics.examples import bag_examples, count_examples, users_with_targets
 from traitforge.sources.store import load_note, load_table, versions
 
 OPTIONS = {
     predictions.age_stacked_prediction: {"max_rounds": 3},
     predictions.age_bag_prediction: {"max_rounds": 6},
     predictions.age_sequence_prediction: {"max_rounds": 2},
-    predictions.age_network_probabilities: {"n_folds": 2, "max_iterations": 15},
+    predictions.age_network_probabilities: {"n_folds": 2},
     stacking.age_stacked_labels: {"n_folds": 2},
     classifiers.age_logistic: {},
     classifiers.age_linear_margin: {},
@@ -130,6 +134,37 @@ def test_linear_classifiers_beat_the_largest_class(result, ages, name):
     assert np.mean([row.label == row.age for row in held_out]) > largest_share(ages)
 
 
+@pytest.fixture(scope="module")
+def bags(spark, medium_dir):
+    return bag_examples(in_folds(users_with_targets(spark, medium_dir), "uid", 5), medium_dir)
+
+
+@pytest.mark.parametrize("name", ["logistic", "logistic_ovr", "hinge_a", "ridge"])
+def test_no_label_reaches_the_linear_model_of_its_own_fold(bags, name):
+    target = F.when(F.col("fold") == 0, 5 - F.col("target")).otherwise(F.col("target"))
+    relabelled = replace(bags, rows=bags.rows.withColumn("target", target))
+
+    def margins(examples):
+        models = stacking.PROBABILITY_LEARNERS[name].fit(examples, [0, 1])
+        scored = score_with(models, 0, bags.rows.where("fold = 0")).orderBy("uid")
+        return np.array([row.margins for row in scored.collect()])
+
+    assert margins(relabelled) == pytest.approx(margins(bags), abs=1e-9)
+
+
+def test_trees_learn_from_a_token_that_thousands_of_others_outrank(spark, tmp_path):
+    everywhere = "#".join(f"app{number}" for number in range(2100))
+    folder = write_tables(
+        tmp_path,
+        age_users=[{"uid": uid, "age": 1 + 5 * (uid % 2)} for uid in range(100)],
+        user_apps=[{"uid": uid, "apps": everywhere + "#sign" * (uid % 2)} for uid in range(100)]
+        + [{"uid": 100, "apps": "once"}],
+    )
+    assert count_examples(users_with_targets(spark, folder), folder).n_features == 2102
+    predicted = predictions.age_bag_prediction(spark, folder, max_rounds=2).collect()
+    assert all(row.label == row.age for row in predicted)
+
+
 def test_network_probabilities_are_exported(spark, result, output, ages):
     rows, folder = result("age_network_probabilities"), output / "age_network_probabilities"
     assert_distributions(rows, "probabilities", 6)
@@ -152,6 +187,14 @@ def test_sex_age_classes_keep_their_order(spark, result, output):
     assert model["log_loss"] == pytest.approx(-np.log(held_out).mean())
 
 
+def test_sex_age_probabilities_beat_the_class_shares(spark):
+    rows = devices.sex_age_probabilities(spark, data_dir("sf0.1"), max_rounds=80)
+    held_out = rows.where("role = 'holdout'").collect()
+    shares = np.array([*Counter(row.sex_age for row in held_out).values()]) / len(held_out)
+    chances = [row.probabilities[devices.CLASSES.index(row.sex_age)] for row in held_out]
+    assert -np.log(chances).mean() < -(shares * np.log(shares)).sum()
+
+
 def test_topics_separate_tastes(spark, two_tastes):
     rows = sorted(apps.user_app_topics(spark, two_tastes).collect())
     assert_distributions(rows, "topics", 10)
@@ -175,7 +218,7 @@ def test_apps_installed_together_get_close_vectors(spark, two_tastes, odd_dir, t
     assert all(row.vector == learned.get(row.token, [0] * 128) for row in table)
 
 
-@pytest.mark.parametrize("learner", [Ridge(max_iterations=5), Booster(0.1, max_rounds=2, depth=2)])
+@pytest.mark.parametrize("learner", [Ridge(), Booster(0.1, max_rounds=2, depth=2)])
 def test_cross_validation_takes_any_learner_and_folds(spark, odd_dir, learner):
     report = tuples(classifiers.age_cross_validation_report(spark, odd_dir, learner, 2, seed=1))
     assert [row[:2] for row in report] == list(product((-1, 0, 1), ("train", "validation")))

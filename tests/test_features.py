@@ -123,10 +123,10 @@ def test_tfidf_sums_and_sequences(lists):
     )
 
 
-def test_only_rare_tokens_share_ids_in_an_oversized_vocabulary(lists):
-    encoded, width = tokens.bags(lists, max_width=2)
-    assert width == 2
-    assert tuples(encoded) == [(1, [0, 1]), (2, [0, 1, 1]), (3, [0])]
+def test_every_token_has_an_id_of_its_own(lists):
+    encoded, width = tokens.bags(lists)
+    assert width == 3
+    assert tuples(encoded) == [(1, [0, 2]), (2, [0, 1, 1]), (3, [0])]
 
 
 def test_unusable_vectors_count_as_zeros(spark, lists):

@@ -8,11 +8,13 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tests.support import weighted_tpr
 from traitforge.learning import search
 from traitforge.learning.base import ALL_FOLDS, Examples
 from traitforge.learning.bayes import BernoulliBayes, MultinomialBayes
-from traitforge.learning.boosting import Booster, best_round, questions
+from traitforge.learning.boosting import Booster, Ensemble, best_round, questions
 from traitforge.learning.crossfit import cross_fit, score_with
+from traitforge.learning.curves import TprShortfalls
 from traitforge.learning.linear import Hinge, Logistic, LogisticOneVsRest, Ridge
 from traitforge.learning.mllib import network
 from traitforge.runtime import small_table
@@ -129,8 +131,50 @@ def test_a_fit_that_is_still_improving_is_given_more_rounds(vectors):
     assert models.ensembles[ALL_FOLDS].best.getNumTrees == 10
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The held-out fold, the rate and the rounds of every fit that a booster starts."""
+    started, grow = [], Booster._grow
+
+    def noted(booster, examples, answers, fold, rounds):
+        started.append((fold, booster.rate, rounds))
+        return grow(booster, examples, answers, fold, rounds)
+
+    monkeypatch.setattr(Booster, "_grow", noted)
+    return started
+
+
+def test_a_pilot_sets_the_length_and_the_final_model_is_fitted_once(vectors, fits):
+    models = Booster(rate=0.2, max_rounds=500, patience=3, depth=2).fit(vectors, [0, 1, ALL_FOLDS])
+    best = [models.ensembles[fold].best_round for fold in (0, 1)]
+    lengths = {0: 33, 1: round(1.5 * best[0]) + 3, ALL_FOLDS: round(sum(best) / 2)}
+    assert fits == [(fold, 0.2, rounds) for fold, rounds in lengths.items()]
+
+
+def test_a_plateau_is_measured_without_the_held_out_fold(vectors, fits):
+    booster = Booster(rate=0.025, max_rounds=3000, to_plateau=True, depth=3)
+    rounds = booster.fit(vectors, [1]).ensembles[1].best_round
+    assert fits[0][1] == 0.05 and fits[-1] == (1, 0.025, rounds) and 1 < rounds < 3000
+    target = F.when(F.col("fold") == 1, 0).otherwise(F.col("target"))
+    relabelled = replace(vectors, rows=vectors.rows.withColumn("target", target))
+    assert booster.plateau(relabelled, held_out=1) == rounds
+
+
+def test_boosting_can_stop_on_the_weighted_true_positive_rate(vectors):
+    rows = vectors.rows.withColumn("target", (F.col("target") == 2).cast("int"))
+    booster = Booster(rate=0.3, max_rounds=99, patience=4, metric=TprShortfalls("uid"), depth=2)
+    models = booster.fit(Examples(rows, 2, N_TOKENS), [0])
+    trees, rates = models.ensembles[0], []
+    for number in range(1, len(trees.validation_losses) + 1):
+        shorter = replace(models, ensembles={0: Ensemble(trees.grown, number)})
+        scored = score_with(shorter, 0, rows.where("fold = 0")).collect()
+        rates.append(weighted_tpr((row.uid, row.target, row.probabilities[1]) for row in scored))
+    assert trees.validation_losses == [float(1 - rate) for rate in rates]
+    assert trees.best_round == rates.index(max(rates)) + 1 == len(rates) - 4
+
+
 def test_the_network_learns_a_planted_signal(vectors):
-    scores = cross_fit(network([6], max_iterations=10), vectors, 2).out_of_fold()
+    scores = cross_fit(network([6]), vectors, 2).out_of_fold()
     assert (column(scores, "mean_label") - 1 == TARGETS).mean() > ONE_HOT.mean(axis=0).max()
 
 
@@ -138,7 +182,7 @@ def test_the_network_learns_a_planted_signal(vectors):
     ("learner", "kind"),
     [
         (Booster(rate=0.1, max_rounds=2), "vectors"),
-        (network([2], 2), "vectors"),
+        (network([2]), "vectors"),
         (Logistic(), "bags"),
         (BernoulliBayes(), "bags"),
     ],

@@ -44,6 +44,11 @@ def test_no_task_gets_the_hot_key_or_all_null_keys(strained, facts):
     assert largest_task_share(filled.per_key(lambda rows: rows)) < 0.25
 
 
+def test_a_hot_key_that_the_table_lacks_is_spread_too(strained, facts):
+    table = materialize(strained.range(1, 500).selectExpr("id AS key", "-id AS entry"))
+    assert largest_task_share(lookup(facts, table, ["key"], load="n_rows")) < 0.25
+
+
 @pytest.mark.parametrize("threshold", ["-1", "400", "10m"], ids=["no", "one", "both"])
 def test_translate_with_any_number_of_columns_broadcast(spark, threshold):
     session = spark.newSession()

@@ -19,19 +19,19 @@ from traitforge.runtime import in_parallel, shared_folder
 # A fit makes hundreds of passes, so a task should be worth starting and still fit in memory.
 MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 20_000_000
+# The largest iteration limit that MLlib takes, which leaves the end of a fit to its tolerance.
+UNTIL_CONVERGED = 2**31 - 1
 
 
-def training_table(rows: DataFrame, n_values: int, n_fits: int = 1) -> DataFrame:
+def training_table(rows: DataFrame, n_values: int) -> DataFrame:
     """Checkpoint rows in partitions sized for their ``n_values`` feature values in all.
 
-    The cores are shared by ``n_fits`` fits at a time. Rows are placed and ordered by their columns
-    other than ``features``, which should tell them apart, so that seeded fits repeat.
+    Partitions depend on the rows alone, which are placed and ordered by their columns other than
+    ``features``. If those tell them apart, a seed gives the same model on any cluster.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
-    busy = min(cores, math.ceil(n_values / MIN_VALUES_PER_TASK))
-    n_tasks = max(1, busy, math.ceil(n_values / MAX_VALUES_PER_TASK))
+    shared_folder(rows.sparkSession)
+    worthwhile, needed = math.sqrt(n_values / MIN_VALUES_PER_TASK), n_values / MAX_VALUES_PER_TASK
+    n_tasks = math.ceil(max(1, worthwhile, needed))
     identity = F.xxhash64(*carried_columns(rows))
     return rows.repartition(n_tasks, identity).sortWithinPartitions(identity).checkpoint()
 
@@ -73,7 +73,7 @@ class MllibLearner:
     def fit(self, examples: Examples, held_out: Sequence[int]) -> MllibModels:
         n_values = sum(examples.sizes.values()) * examples.n_features * self.cost
         labelled = examples.labelled.withColumn("label", F.col("target").cast("double"))
-        rows = training_table(labelled, n_values, len(held_out))
+        rows = training_table(labelled, n_values)
 
         def fit_without(fold: int) -> Transformer | None:
             if not any(examples.training_sizes(fold)):
@@ -84,14 +84,14 @@ class MllibLearner:
         return MllibModels(dict(zip(held_out, fitted)), examples.n_classes)
 
 
-def network(hidden: Sequence[int], max_iterations: int, seed: int = SEED) -> MllibLearner:
-    """A feed-forward neural network on standardised features."""
+def network(hidden: Sequence[int], tolerance: float = 1e-3, seed: int = SEED) -> MllibLearner:
+    """A feed-forward neural network on standardised features, trained until it has converged."""
 
     def estimator(examples: Examples) -> Estimator:
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
         layers = [examples.n_features, *hidden, examples.n_classes]
         classifier = MultilayerPerceptronClassifier(
-            featuresCol="scaled", layers=layers, maxIter=max_iterations, seed=seed
+            featuresCol="scaled", layers=layers, maxIter=UNTIL_CONVERGED, tol=tolerance, seed=seed
         )
         return Pipeline(stages=[scaler, classifier])
 

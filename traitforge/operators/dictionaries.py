@@ -16,8 +16,9 @@ def translate(
 ) -> DataFrame:
     """Replace each column in ``outputs`` by one of the given name that holds the value's entry.
 
-    ``dictionary`` has the ``scope`` columns, ``column_name``, ``value`` (text), ``entry`` and
-    ``n_rows``, the number of rows with that value. Null and unlisted values give null.
+    ``dictionary`` has the ``scope`` columns, ``column_name``, ``value`` (text), ``entry`` and,
+    if known, ``n_rows``, the number of these rows with that value.
+    Null and unlisted values give null.
 
     The columns whose entries fit the broadcast threshold together need no shuffle. All others
     share one join, so the rows are not shuffled once per column.

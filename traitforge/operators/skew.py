@@ -90,6 +90,10 @@ class Skewed:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | None = None
 ) -> DataFrame:
-    """Left-join a stored table with one row per key; its column ``load`` gives the key's rows."""
-    loads = table.select(*keys, F.col(load).alias("load")) if load else None
+    """Left-join a stored table with one row per key.
+
+    A table that was made from these rows may give each key's rows in a column ``load``. Without
+    that column the rows are counted, which also finds the hot keys that the table lacks.
+    """
+    loads = table.select(*keys, F.col(load).alias("load")) if load in table.columns else None
     return Skewed(rows, keys, loads).join(table, "left")

@@ -16,7 +16,6 @@ from traitforge.operators.skew import lookup
 from traitforge.runtime import materialize
 
 PADDING_ID = 0
-MAX_BAG_WIDTH = 2**19
 
 
 def token_counts(lists: DataFrame) -> DataFrame:
@@ -42,10 +41,9 @@ def alphabetical_vocabulary(lists: DataFrame) -> DataFrame:
     return _number(rank_rows(token_frequencies(lists), ["token"]), first_id=0)
 
 
-def frequency_vocabulary(lists: DataFrame, min_lists: int = 1) -> DataFrame:
+def frequency_vocabulary(lists: DataFrame) -> DataFrame:
     """A stored vocabulary whose ``token_id`` numbers the tokens from 1, most frequent first."""
-    frequencies = token_frequencies(lists).where(F.col("n_lists") >= min_lists)
-    ranked = rank_rows(frequencies, [F.desc("n_times"), "token"])
+    ranked = rank_rows(token_frequencies(lists), [F.desc("n_times"), "token"])
     return materialize(_number(ranked, first_id=PADDING_ID + 1))
 
 
@@ -61,21 +59,11 @@ def encode(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def bags(
-    lists: DataFrame, min_lists: int = 1, max_width: int = MAX_BAG_WIDTH
-) -> tuple[DataFrame, int]:
-    """Model input: the lists with token ids as ``features``, and the number of possible ids.
-
-    A model holds numbers per id in memory. If there are more than ``max_width`` tokens, the most
-    frequent keep half of the ids to themselves, and all others share the rest.
-    """
-    vocabulary = frequency_vocabulary(lists, min_lists)
-    width = min(vocabulary.count(), max_width)
-    position, own = F.col("token_id") - 1, max_width // 2
-    shared = own + (position - own) % (max_width - own)
-    token_id = F.when(position < own, position).otherwise(shared)
-    encoded = encode(lists, vocabulary.withColumn("token_id", token_id))
-    return encoded.withColumnRenamed("token_ids", "features"), width
+def bags(lists: DataFrame) -> tuple[DataFrame, int]:
+    """Model input: the lists with token ids from 0 as ``features``, and the vocabulary's size."""
+    vocabulary = frequency_vocabulary(lists)
+    encoded = encode(lists, vocabulary.withColumn("token_id", F.col("token_id") - 1))
+    return encoded.withColumnRenamed("token_ids", "features"), vocabulary.count()
 
 
 def padded_sequences(lists: DataFrame, vocabulary: DataFrame, length: int) -> DataFrame:

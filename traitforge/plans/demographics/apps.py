@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from traitforge.catalog import job
 from traitforge.functions.text import listed_tokens, piece_count, pieces, word_tokens
 from traitforge.learning.topics import topic_shares
-from traitforge.learning.vectors import saved_token_vectors
+from traitforge.learning.vectors import PARTITIONS, saved_token_vectors
 from traitforge.operators import categories, tokens
 from traitforge.operators.embeddings import lookup_table
 from traitforge.operators.skew import lookup
@@ -92,11 +92,15 @@ def user_app_topics(
 
 @job
 def app_embeddings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, refresh: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    refresh: bool = False,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Learn a skip-gram vector per app. Model and vectors are saved as ``app_vectors``."""
-    folder = f"{output_folder(spark, output_dir)}/app_vectors"
-    return saved_token_vectors(app_lists(spark, input_dir), folder, VECTOR_DIMENSIONS, refresh)
+    folder, lists = f"{output_folder(spark, output_dir)}/app_vectors", app_lists(spark, input_dir)
+    return saved_token_vectors(lists, folder, VECTOR_DIMENSIONS, refresh, partitions)
 
 
 @job

@@ -17,7 +17,7 @@ from traitforge.plans.risk.examples import (
     with_vectors,
 )
 from traitforge.plans.risk.logs import USER_IN_SPLIT, read_logs
-from traitforge.plans.risk.scoring import BASELINE_BOOSTER, ROUND_BUDGET
+from traitforge.plans.risk.scoring import BASELINE_BOOSTER
 from traitforge.runtime import materialize, output_folder
 from traitforge.sources.delimited import save_scores
 from traitforge.sources.store import latest, new_version
@@ -26,7 +26,7 @@ from traitforge.sources.tables import read_table
 
 @job
 def train_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = ROUND_BUDGET
+    spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = None
 ) -> DataFrame:
     """Fit the baseline booster on all labelled users and return the other users' scores.
 
@@ -82,7 +82,7 @@ def risk_saved_model_scoring(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Train, save and reload a model, and give unlabelled users' scores from before and after."""
     folder = output_folder(spark, output_dir)

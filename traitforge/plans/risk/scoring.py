@@ -1,17 +1,21 @@
 """Jobs that go from the two logs to a score file.
 
 Each saves ``report`` with its held-out quality, and then ``scores``, the unlabelled users'
-probabilities of fraud as CSV. ``max_rounds`` is a budget; None allows the booster's full number.
+probabilities of fraud as CSV. ``max_rounds`` shortens a trial run.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.catalog import job
-from traitforge.learning.base import HOLDOUT_FOLD
-from traitforge.learning.boosting import Booster
+from traitforge.learning.base import HOLDOUT_FOLD, Examples
+from traitforge.learning.boosting import BoostedModels, Booster, learning_curves
 from traitforge.learning.crossfit import CrossFit, cross_fit, in_folds, score_with, with_holdout
+from traitforge.learning.curves import TprShortfalls, log_losses
 from traitforge.operators.metrics import ranking_quality
+from traitforge.operators.reshape import union_named
 from traitforge.plans.risk.baseline import baseline_table
 from traitforge.plans.risk.examples import (
     FeatureBuilder,
@@ -22,11 +26,13 @@ from traitforge.plans.risk.examples import (
 )
 from traitforge.plans.risk.features import behaviour_table, graph_table, propagation_table
 from traitforge.plans.risk.score_files import blend_score_files
-from traitforge.runtime import in_parallel, materialize, output_folder
+from traitforge.runtime import in_parallel, materialize, output_folder, small_table
 from traitforge.sources.delimited import save_scores
-from traitforge.sources.store import latest, save_report, versions
+from traitforge.sources.store import latest, new_version, save_report, versions
 
-BASELINE_BOOSTER = Booster(rate=0.01, max_rounds=3000, depth=3, row_sample=0.5, column_sample=0.5)
+BASELINE_BOOSTER = Booster(
+    rate=0.01, max_rounds=3000, to_plateau=True, depth=3, row_sample=0.5, column_sample=0.5
+)
 # Depth 4 gives 16 leaves, and depth 7 about 100.
 BEHAVIOUR_BOOSTER = Booster(
     rate=0.05,
@@ -49,7 +55,8 @@ LINK_BOOSTER = Booster(
 )
 BASELINE_FOLDS = 3
 LINK_FOLDS = 5
-ROUND_BUDGET = 40
+TPR_SHORTFALLS = TprShortfalls(key="uid")
+STOPPING_METRICS = {"log_loss": log_losses, "weighted_tpr": TPR_SHORTFALLS}
 
 
 @job
@@ -57,7 +64,7 @@ def risk_baseline_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Score users on the baseline features, with both classes weighted equally.
 
@@ -74,7 +81,7 @@ def risk_propagation_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Score users on statistics propagated through shared values, with five fold models."""
     return _score_on_links(spark, input_dir, output_dir, max_rounds, propagation_table)
@@ -85,7 +92,7 @@ def risk_graph_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Score users on the 883 graph features, with five fold models."""
     return _score_on_links(spark, input_dir, output_dir, max_rounds, graph_table)
@@ -96,21 +103,39 @@ def risk_behaviour_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Score users on categories, movement and popularity, with one model and a 30% holdout."""
-    folder = output_folder(spark, output_dir)
-    weight = F.when(F.col("target") == 1, BEHAVIOUR_POSITIVE_WEIGHT).otherwise(1.0)
-    users = with_holdout(users_with_targets(spark, input_dir), "uid").withColumn("weight", weight)
-    examples = build_examples(users, input_dir, behaviour_table)
+    examples = _behaviour_examples(spark, input_dir)
     models = BEHAVIOUR_BOOSTER.limited_to(max_rounds).fit(examples, [HOLDOUT_FOLD])
-    scored = with_score(score_with(models, HOLDOUT_FOLD, examples.rows))
-    scores = materialize(scored.select("uid", "tag", "role", "score"))
+    return _deliver_holdout(models, examples, output_folder(spark, output_dir), "log_loss")
 
-    quality = ranking_quality(scores.where("role = 'holdout'"), "uid", "tag")
-    save_report(spark, folder, holdout=quality, models=models.summary())
-    save_scores(scores.where("role = 'test'"), f"{folder}/scores")
-    return scores
+
+@job
+def risk_tpr_stopping(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str = "weighted_tpr"
+) -> DataFrame:
+    """Stop the behaviour model on the weighted true-positive rate, by which it will be judged.
+
+    Returns that rate after each round, and every user's score as of the best round. The trees up
+    to that round are saved as ``best_model``. ``metric`` may also be 'log_loss'.
+    """
+    if metric not in STOPPING_METRICS:
+        raise ValueError(f"The metric must be one of {', '.join(STOPPING_METRICS)}.")
+    folder, examples = output_folder(spark, output_dir), _behaviour_examples(spark, input_dir)
+    booster = replace(BEHAVIOUR_BOOSTER, metric=STOPPING_METRICS[metric])
+    models, shortfalls = booster.fit(examples, [HOLDOUT_FOLD]), []
+    if trees := models.ensembles.get(HOLDOUT_FOLD):
+        with new_version(spark, f"{folder}/best_model") as version:
+            trees.best.save(version.path("trees"))
+        shortfalls = learning_curves(examples, HOLDOUT_FOLD, trees, TPR_SHORTFALLS)
+    rounds = small_table(
+        spark,
+        [(number, 1 - fit, 1 - held) for number, (fit, held) in enumerate(shortfalls, start=1)],
+        "row_id bigint, fit_tpr double, holdout_tpr double",
+    )
+    users = _deliver_holdout(models, examples, folder, "loss").withColumnRenamed("uid", "row_id")
+    return union_named({"round": rounds, "user": users}, "row_kind")
 
 
 @job
@@ -118,7 +143,7 @@ def risk_ensemble_scores(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    max_rounds: int | None = ROUND_BUDGET,
+    max_rounds: int | None = None,
     refresh: bool = False,
 ) -> DataFrame:
     """Blend the score files of the behaviour and the graph model into the final one.
@@ -139,6 +164,23 @@ def risk_ensemble_scores(
     return blend.selectExpr("uid", "p1 AS behaviour_score", "p2 AS graph_score", "score")
 
 
+def _behaviour_examples(spark: SparkSession, input_dir: str) -> Examples:
+    weight = F.when(F.col("target") == 1, BEHAVIOUR_POSITIVE_WEIGHT).otherwise(1.0)
+    users = with_holdout(users_with_targets(spark, input_dir), "uid").withColumn("weight", weight)
+    return build_examples(users, input_dir, behaviour_table)
+
+
+def _deliver_holdout(
+    models: BoostedModels, examples: Examples, folder: str, loss_name: str
+) -> DataFrame:
+    scored = with_score(score_with(models, HOLDOUT_FOLD, examples.rows))
+    scores = materialize(scored.select("uid", "tag", "role", "score"))
+    quality = ranking_quality(scores.where("role = 'holdout'"), "uid", "tag")
+    save_report(examples.spark, folder, holdout=quality, models=models.summary(loss_name))
+    save_scores(scores.where("role = 'test'"), f"{folder}/scores")
+    return scores
+
+
 def _score_on_links(
     spark: SparkSession,
     input_dir: str,

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
+from statistics import median_high
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.catalog import job
 from traitforge.learning import search
-from traitforge.learning.base import HOLDOUT_FOLD
-from traitforge.learning.boosting import Booster, training_losses
+from traitforge.learning.base import ALL_FOLDS, HOLDOUT_FOLD
+from traitforge.learning.boosting import Booster, learning_curves
 from traitforge.learning.crossfit import in_folds, with_holdout
 from traitforge.operators.splits import SEED, ordered_halves
 from traitforge.plans.risk.baseline import baseline_table
@@ -42,6 +43,7 @@ SWEEPS = {
 ROWS_PER_CHILD_WEIGHT = 4
 
 STOPPING_BOOSTER = Booster(rate=0.05, max_rounds=5000, patience=30, depth=3, min_leaf_rows=16)
+MIN_STOPPING_ROUNDS = 40
 
 
 @job
@@ -52,22 +54,27 @@ def risk_random_search(
     rates: Sequence[Decimal | float] = LEARNING_RATES,
     draws: int = 10,
     seed: int = SEED,
-    max_rounds: int | None = 8,
+    max_rounds: int | None = None,
 ) -> DataFrame:
-    """Try learning rates drawn from ``rates`` by five-fold accuracy; one row per trial."""
+    """Try learning rates drawn from ``rates`` by five-fold accuracy; one row per trial.
+
+    All trials take the number of rounds at which the middle rate's loss reaches its plateau.
+    """
     if any(not 0 <= rate <= 1 or round(rate, 2) != rate for rate in rates):
         raise ValueError("Learning rates must lie between 0 and 1 and have at most two decimals.")
     users = in_folds(users_with_targets(spark, input_dir), "uid", RATE_FOLDS, seed)
     examples = build_examples(users.where(F.isnotnull("target")), input_dir, baseline_table)
     booster = replace(RATE_BOOSTER.limited_to(max_rounds), seed=seed)
     space = {"rate": sorted(map(float, rates))}
+    rounds = replace(booster, rate=median_high(space["rate"])).plateau(examples, ALL_FOLDS)
+    booster = booster.limited_to(rounds)
     trials = search.random_search(
         lambda rate: replace(booster, rate=rate), space, examples, RATE_FOLDS, draws, seed
     )
 
     best, n_users = search.best_trial(trials), sum(examples.sizes.values())
     folder = output_folder(spark, output_dir)
-    save_report(spark, folder, settings=best.settings, accuracy=best.accuracy)
+    save_report(spark, folder, settings=best.settings, accuracy=best.accuracy, rounds=rounds)
     return small_table(
         spark,
         [
@@ -81,10 +88,14 @@ def risk_random_search(
 
 @job
 def risk_coordinate_search(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 8
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Tune seven settings in turn, training on the lower half of uids; one row per candidate.
 
+    All trials take the number of rounds at which the first settings' loss reaches its plateau.
     MLlib's trees have no L1 or L2 penalty, so the last two sweeps cost nothing and change nothing.
     """
     labelled = users_with_targets(spark, input_dir).where(F.isnotnull("target"))
@@ -94,7 +105,7 @@ def risk_coordinate_search(
 
     def build(depth, child_weight, split_gain, row_sample, column_sample, **_penalties) -> Booster:
         return replace(
-            SWEEP_BOOSTER.limited_to(max_rounds),
+            SWEEP_BOOSTER,
             depth=int(depth),
             min_leaf_rows=int(child_weight * ROWS_PER_CHILD_WEIGHT),
             min_split_gain=float(split_gain),
@@ -102,10 +113,13 @@ def risk_coordinate_search(
             column_sample=float(column_sample),
         )
 
-    sweeps = search.coordinate_search(build, SWEEPS, examples)
+    first = build(**{name: candidates[0] for name, candidates in SWEEPS.items()})
+    rounds = first.limited_to(max_rounds).plateau(examples, HOLDOUT_FOLD)
+    sweeps = search.coordinate_search(lambda **s: build(**s).limited_to(rounds), SWEEPS, examples)
     final, n_holdout = search.best_trial(sweeps[-1]), sum(examples.validation_sizes(HOLDOUT_FOLD))
     settings = {name: float(value) for name, value in final.settings.items()}
-    save_report(spark, output_folder(spark, output_dir), settings=settings, accuracy=final.accuracy)
+    folder = output_folder(spark, output_dir)
+    save_report(spark, folder, settings=settings, accuracy=final.accuracy, rounds=rounds)
     return small_table(
         spark,
         [
@@ -120,12 +134,19 @@ def risk_coordinate_search(
 
 @job
 def risk_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_rounds: int | None = 120
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_rounds: int = STOPPING_BOOSTER.max_rounds,
 ) -> DataFrame:
     """Trace the losses of each round until the holdout stops improving; one row per round.
 
     Saves ``best_model``, the trees up to the best round.
     """
+    if not MIN_STOPPING_ROUNDS <= max_rounds <= STOPPING_BOOSTER.max_rounds:
+        raise ValueError(
+            f"max_rounds must be from {MIN_STOPPING_ROUNDS} to {STOPPING_BOOSTER.max_rounds:,}."
+        )
     users = with_holdout(users_with_targets(spark, input_dir), "uid").where("role <> 'test'")
     examples = build_examples(users, input_dir, baseline_table)
     booster = STOPPING_BOOSTER.limited_to(max_rounds)
@@ -138,7 +159,7 @@ def risk_early_stopping(
     save_report(spark, folder, models=models.summary())
 
     sizes = sum(examples.training_sizes(HOLDOUT_FOLD)), sum(examples.validation_sizes(HOLDOUT_FOLD))
-    curve = zip(training_losses(examples, HOLDOUT_FOLD, trees), trees.validation_losses)
+    curve = learning_curves(examples, HOLDOUT_FOLD, trees)
     return small_table(
         spark,
         [

@@ -102,7 +102,8 @@ def stream_transaction_popularity(
     return append_stream(
         transactions.select(*EVENT_COLUMNS, "trans_amt", *links),
         AppendTable(spark, f"{folder}/enriched_transactions"),
-        lambda batch: attach_popularity(batch, popularity, links),
+        # A batch's hot values need not be those of the history.
+        lambda batch: attach_popularity(batch, popularity.drop("n_rows"), links),
     )
 
 
