@@ -96,13 +96,26 @@ def test_spread(results, folder):
     assert_same_rows(results["tag_spread_scores"].result(), expected)
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    length, writes = 300, []
-    links = [(uid, f"d{uid - side}") for uid in range(length) for side in (0, 1)]
+CHAINS = {
+    "pairs": lambda n: [(n, f"d{n}"), (n + 1, f"d{n}")],
+    "three users per device": lambda n: [(uid, f"d{n}") for uid in (n, n + 1, 1000 + n)],
+    "pools with two ids per device": lambda n: [
+        (uid, f"{kind}{n}") for uid in (n, n + 1, 2000 + n, 2001 + n, 1000 + n) for kind in "dm"
+    ],
+}
+
+
+@pytest.mark.parametrize("shape", CHAINS)
+def test_a_long_chain_takes_few_passes(spark, monkeypatch, shape):
+    links, writes = [link for n in range(300) for link in CHAINS[shape](n)], []
     edges = materialize(small_table(spark, links, "uid long, device string"))
     monkeypatch.setattr(
         traversal, "materialize", lambda rows: writes.append(1) or materialize(rows)
     )
+    hops = {0: 0}
+    for step in range(1, 301):
+        reached = {device for uid, device in links if uid in hops}
+        hops = {uid: step for uid, device in links if device in reached} | hops
     found = traversal.nearest_sources(edges, small_table(spark, [(0,)], "uid long"))
-    assert_same_rows(found, [(uid, uid, 0) for uid in range(length)])
+    assert_same_rows(found, [(uid, count, 0) for uid, count in hops.items()])
     assert len(writes) < 30

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from traitforge.functions.aggregates import total, weighted_mean
 from traitforge.operators.reshape import union_all
 from traitforge.operators.skew import Skewed, lookup
-from traitforge.runtime import materialize
+from traitforge.runtime import fits_broadcast, materialize
 
 # Spreading cuts its lineage after this many steps.
 STEPS_PER_WRITE = 2
+# The frontiers of so many passes are combined into one table.
+MAX_FRONTIERS = 16
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -38,30 +40,33 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For all users who can reach one of ``sources``: the fewest ``hops`` and the smallest source
     at that distance, ``nearest_uid``.
 
-    Users whose answer improved offer it to their neighbours until nothing improves. Shortcuts
-    along plain chains let a chain of n users settle in about log2(n) passes rather than n.
+    Users whose answer improved offer it to their neighbours until nothing improves, and only that
+    frontier is written. Shortcuts let a chain of n devices settle in about log2(n) passes, also if
+    users hang on it or its links are pools. Where paths keep branching, a hop takes a pass.
     """
     devices = materialize(_shared_devices(edges))
     shared = lookup(edges, devices, ["device"], load="n_users").where("n_users > 1")
     shared = materialize(shared.select("uid", "device"))
     by_user, by_device = Skewed(shared, ["uid"]), Skewed(shared, ["device"])
-    shortcuts = Skewed(_chain_shortcuts(devices), ["uid"])
-
-    best = materialize(sources.selectExpr("uid", "0L AS hops", "uid AS source", "true AS is_new"))
-    while not (improved := best.where("is_new")).isEmpty():
-        reached = by_user.join(improved).groupBy("device")
-        nearest = reached.agg(F.min(F.struct("hops", "source")).alias("path"))
-        offers = [
-            best.withColumn("is_new", F.lit(False)),
-            by_device.join_computed(nearest).selectExpr(
-                "uid", "path.hops + 1 AS hops", "path.source", "true AS is_new"
-            ),
-            shortcuts.join(improved).selectExpr(
-                "target AS uid", "hops + length AS hops", "source", "is_new"
-            ),
-        ]
-        winner = F.min(F.struct("hops", "source", "is_new")).alias("winner")
-        best = materialize(union_all(offers).groupBy("uid").agg(winner).select("uid", "winner.*"))
+    backbone = _without_leaves_and_twins(_without_leaves_and_twins(shared, "device"), "uid")
+    shortcuts = Skewed(_chain_shortcuts(_shared_devices(backbone)), ["uid"])
+
+    frontiers = [materialize(sources.selectExpr("uid", "0L AS hops", "uid AS source"))]
+    while not (frontier := frontiers[-1]).isEmpty():
+        reached = _nearest(by_user.join(frontier), "device")
+        steps = by_device.join_computed(reached).selectExpr("uid", "hops + 1 AS hops", "source")
+        leaps = shortcuts.join(frontier).selectExpr("target", "hops + length", "source")
+        offers, known = steps.union(leaps), union_all(frontiers)
+        if len(frontiers) >= MAX_FRONTIERS:
+            frontiers = [known := materialize(_nearest(known, "uid"))]
+        if not fits_broadcast(known):
+            # Once many users are reached, it pays to shuffle only those who get an offer.
+            offers = materialize(_nearest(offers, "uid"))
+            known = known.join(offers, "uid", "semi")
+        rivals = known.selectExpr("*", "false AS is_new").union(offers.selectExpr("*", "true"))
+        winners = _nearest(rivals, "uid", "is_new")
+        frontiers.append(materialize(winners.where("is_new").drop("is_new")))
+    best = _nearest(union_all(frontiers), "uid")
     return best.selectExpr("uid", "int(hops) AS hops", "source AS nearest_uid")
 
 
@@ -141,6 +146,26 @@ def _small_star(arcs: DataFrame) -> DataFrame:
     return materialize(links.distinct())
 
 
+def _nearest(paths: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
+    """Per key, the path with the fewest ``hops``, and of those the smallest ``source``."""
+    shortest = F.min(F.struct("hops", "source", *tie_breakers)).alias("path")
+    return paths.groupBy(key).agg(shortest).select(key, "path.*")
+
+
+def _without_leaves_and_twins(edges: DataFrame, side: str) -> DataFrame:
+    """Drop the users, or devices, with one neighbour, and keep one of those with the same ones.
+
+    Paths between the others keep their length. Should two sets of neighbours hash alike, only a
+    shortcut is lost.
+    """
+    (other,) = {"uid", "device"} - {side}
+    nodes = edges.groupBy(side).agg(
+        F.count("*").alias("load"), F.bit_xor(F.xxhash64(other)).alias("neighbours")
+    )
+    kept = nodes.where("load > 1").groupBy("neighbours").agg(F.min(side).alias(side)).select(side)
+    return materialize(Skewed(edges, [side], nodes).join_computed(kept))
+
+
 def _chain_shortcuts(devices: DataFrame) -> DataFrame:
     """Paths of ``length`` 2, 3, 5, 9, ... from ``uid`` to ``target`` along two-user devices.
 
