@@ -16,7 +16,7 @@ from traitforge.plans.demographics.classifiers import stratified_folds
 from traitforge.plans.demographics.devices import holdout_split
 from traitforge.plans.risk import estimates
 from traitforge.plans.risk.columns import OPERATION_VALUE_LINKS
-from traitforge.plans.risk.score_files import blend_score_files, evaluate_score_file
+from traitforge.plans.risk.score_files import blend_score_files, rate_score_file
 from traitforge.runtime import small_table
 from traitforge.sources.store import load_note
 
@@ -117,7 +117,7 @@ def test_score_files_are_blended_by_key(spark, tmp_path):
 def test_a_perfect_score_file_is_rated_so(spark, odd_dir, tmp_path):
     scores = [(row["uid"], int(row["tag"] == 1)) for row in records(odd_dir, "risk_users")]
     path = score_file(tmp_path, "scores.csv", scores)
-    assert evaluate_score_file(spark, odd_dir, str(tmp_path), path=path).first()[2:] == (1, 1, 0)
+    assert rate_score_file(spark, odd_dir, str(tmp_path), path=path).first()[2:] == (1, 1, 0)
     assert len(load_note(spark, f"{tmp_path}/report")["operating_points"]) == 3
 
 

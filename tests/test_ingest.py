@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.odd_tables import PACKAGE_LINES, USAGE_LINES, inbox
 from tests.support import assert_matches_sql, assert_same_rows, records, tuples, write_tables
 from traitforge.catalog import expected_sql
-from traitforge.plans.ingest.files import import_exports
+from traitforge.plans.ingest.files import import_clean_files
 from traitforge.plans.ingest.inbox import (
     load_operation_files,
     load_package_files,
@@ -113,8 +113,8 @@ def test_exports_become_an_input_folder(spark, tmp_path):
     for name, text in exports.items():
         (tmp_path / name).write_text(text)
     output = str(tmp_path / "tables")
-    sizes = dict(import_exports(spark, str(tmp_path), output).collect())
-    assert dict(import_exports(spark, str(tmp_path), output).collect()) == sizes
+    sizes = dict(import_clean_files(spark, str(tmp_path), output).collect())
+    assert dict(import_clean_files(spark, str(tmp_path), output).collect()) == sizes
     assert {name: tuples(read_table(spark, output, name)) for name in sizes} == {
         "operation_log": [(7, *[None] * 18, "wx4g", "train")],
         "risk_users": [(7, "train", 1), (8, "test", None)],

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, run_all
 from traitforge.catalog import all_jobs, expected_sql
@@ -19,6 +20,24 @@ def run_exact_jobs(session, folder):
     return run_all({name: partial(run, job) for name, job in EXACT_JOBS.items()})
 
 
+@pytest.fixture(scope="module", autouse=True)
+def every_stored_step_is_checked():
+    """Make a job fail if any table that it writes on its way has an unwanted operator."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, checked(getattr(DataFrameWriter, method)))
+        yield
+
+
 @pytest.fixture(scope="class")
 def plain_results(spark, small_dir):
     return run_exact_jobs(spark, small_dir)

@@ -8,6 +8,8 @@ from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.events import operation_enrichment, operation_value_popularity
 from traitforge.plans.risk.profiles import geo_extent
 from traitforge.plans.risk.screening import class_weights
+from traitforge.plans.usage import rollups
+from traitforge.runtime import materialize
 from traitforge.sources.tables import read_table
 
 
@@ -43,3 +45,10 @@ def test_more_columns_cost_no_more_shuffles(strained, small_dir):
 def test_top_values_are_cut_down_before_they_meet(spark, small_dir):
     top = categories.top_k(read_table(spark, small_dir, OPERATIONS.table), {"ip1": 3, "wifi": 5})
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(top))
+
+
+def test_all_usage_rollups_come_from_one_scan(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rollups, "materialize", lambda new: stored.append(new) or materialize(new))
+    results = rollups.roll_up(read_table(spark, small_dir, "app_usage"))
+    assert sum("app_usage" in str(rows.inputFiles()) for rows in [*stored, *results]) == 1

@@ -53,12 +53,20 @@ def test_a_keyed_table_writes_changes_and_is_rewritten_now_and_then(spark, tmp_p
     assert written == [3, 1, 4, 2]
 
 
+def test_the_pieces_of_a_keyed_table_are_combined_without_a_shuffle(strained, tmp_path):
+    table = KeyedTable(strained, str(tmp_path / "it's a table"), ["id"])
+    for start in (0, 50, 100):
+        table.upsert(strained.range(start, start + 100).withColumn("n", F.lit(start)))
+    assert "Exchange" not in table.current()._jdf.queryExecution().executedPlan().toString()
+    assert dict(table.current().groupBy("n").count().collect()) == {0: 50, 50: 50, 100: 100}
+
+
 def test_shards_are_merged_once_across_a_stop(spark, odd_dir, tmp_path, stop_at_commit):
     early = [row for row in records(odd_dir, "app_usage") if row["shard"] in (1, 13)]
     partial, output = write_tables(tmp_path / "early", app_usage=early), str(tmp_path / "out")
     with stop_at_commit("app_totals", 2):
         usage_app_totals_merge(spark, partial, output, deliveries=2)
-    assert KeyedTable(spark, f"{output}/app_totals", []).progress() == [1]
+    assert [shard for shard, *_ in KeyedTable(spark, f"{output}/app_totals", []).progress()] == [1]
     for deliveries in (2, 1):
         totals = usage_app_totals_merge(spark, odd_dir, output, deliveries)
         assert_matches_sql(totals, expected_sql(usage_app_totals_merge), odd_dir)

@@ -101,8 +101,8 @@ def prediction_report(predictions: DataFrame, label: str) -> DataFrame:
 
 
 def surprise(probability: Column) -> Column:
-    """The log loss of one outcome, kept finite by ``PROBABILITY_FLOOR``."""
-    return -F.log(F.greatest(probability, F.lit(PROBABILITY_FLOOR)))
+    """The log loss of one outcome, whose probability is held from ``PROBABILITY_FLOOR`` to 1."""
+    return -F.log(F.least(F.greatest(probability, F.lit(PROBABILITY_FLOOR)), F.lit(1.0)))
 
 
 def _candidates() -> list[tuple[str, Column]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from traitforge.catalog import job
 from traitforge.operators.reshape import union_named
+from traitforge.plans.ingest.exports import WITH_HEADER, separator_of
 from traitforge.runtime import in_parallel
 from traitforge.sources.delimited import read_headerless, read_with_header
 from traitforge.sources.folders import matching_paths
@@ -17,12 +18,11 @@ SPLITS = ("train", "test")
 LOGS = ("operation_log", "transaction_log")
 # The columns that a user list's test file does not have.
 LABELS = {"risk_users": ("tag",), "age_users": ("age",), "device_labels": ("sex", "age")}
-WITH_HEADER = (*LOGS, "risk_users")
 
 
 @job
-def import_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Convert every table that has export files, and return the rows of each.
+def import_clean_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Convert every table that has well-formed export files, and return the rows of each.
 
     Logs and user lists come as ``<table>_train*`` and ``<table>_test*``, usage as
     ``app_usage_<shard>*``, and the others as ``<table>*``. The three payment tables have headers;
@@ -47,13 +47,18 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
         return matching_paths(spark, folder, f"{stem}*.{{csv,tsv}}")
 
     if table == "app_usage":
-        shard = F.regexp_extract("_metadata.file_path", r"\A.*/app_usage_([0-9]+)", 1).cast("int")
-        reports = read_headerless(spark, files(table), without(TABLES[table], "shard"))
-        return reports.withColumn("shard", shard)
+        return read_usage_shards(spark, files(table))
     if table in LOGS or table in LABELS:
         by_split = {split: files(f"{table}_{split}") for split in SPLITS}
         return read_splits(spark, table, {split: at for split, at in by_split.items() if at})
-    return read_headerless(spark, files(table), TABLES[table], _separator(table))
+    return read_headerless(spark, files(table), TABLES[table], separator_of(table))
+
+
+def read_usage_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files or folders named ``app_usage_<shard>*`` or ``app_usage=<shard>``, in one scan."""
+    shard = F.regexp_extract("_metadata.file_path", r"\A.*/app_usage[_=](-?[0-9]+)", 1).cast("int")
+    reports = read_headerless(spark, paths, without(TABLES["app_usage"], "shard"))
+    return reports.withColumn("shard", shard)
 
 
 def read_splits(
@@ -66,11 +71,7 @@ def read_splits(
         schema = without(TABLES[table], "split", *labels)
         if table in WITH_HEADER:
             return read_with_header(spark, paths[split], schema, line_breaks, HEADER_ALIASES)
-        return read_headerless(spark, paths[split], schema, _separator(table))
+        return read_headerless(spark, paths[split], schema, separator_of(table))
 
     splits = in_parallel(spark, read, paths)
     return union_named(dict(zip(paths, splits)), "split").to(TABLES[table])
-
-
-def _separator(table: str) -> str:
-    return "\t" if table.startswith("device_") else ","

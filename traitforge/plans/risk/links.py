@@ -12,7 +12,7 @@ from traitforge.operators.reshape import melt
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.logs import USER_IN_SPLIT, Log, for_both_logs
 from traitforge.runtime import output_folder
-from traitforge.sources.deliveries import divide, merge_once
+from traitforge.sources.deliveries import UnitTotals
 from traitforge.sources.incremental import KeyedTable
 from traitforge.sources.tables import read_table
 
@@ -87,32 +87,18 @@ def link_edge_merge(
 ) -> DataFrame:
     """Keep the stored user-to-value table ``link_edges`` current as days of operations arrive.
 
-    Days are merged whole and once, so running again takes only the days that are new.
+    Running again takes the days that are new, and the rows that known days have gained since.
     """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/link_edges", EDGE_KEYS)
-    combine = [
-        F.sum("n_rows").alias("n_rows"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    ]
-    for delivery in divide(read_table(spark, input_dir, OPERATIONS.table), "day_no", deliveries):
-        merge_once(table, delivery, "day_no", _dated_edges, combine)
-    return table.current()
+    edges = UnitTotals(table, "day_no", _dated_cells, [], {"first_day": F.min, "last_day": F.max})
+    return edges.take_in(read_table(spark, input_dir, OPERATIONS.table), deliveries)
 
 
 def _combinations(log: Log) -> Combinations:
     return Combinations.find(log.graph(log.columns.graph_links), log.columns.graph_partners)
 
 
-def _dated_edges(operations: DataFrame) -> DataFrame:
-    kept = [*USER_IN_SPLIT, "day_no"]
-    return (
-        melt(operations, kept, OPERATIONS.graph_links, "link", "link_value")
-        .where(F.isnotnull("link_value"))
-        .groupBy(*EDGE_KEYS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("day_no").alias("first_day"),
-            F.max("day_no").alias("last_day"),
-        )
-    )
+def _dated_cells(operations: DataFrame) -> DataFrame:
+    cells = melt(operations, [*USER_IN_SPLIT, "day_no"], OPERATIONS.graph_links, *EDGE_KEYS[-2:])
+    days = dict.fromkeys(("first_day", "last_day"), F.col("day_no"))
+    return cells.where(F.isnotnull("link_value")).withColumns(days)

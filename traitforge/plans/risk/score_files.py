@@ -1,18 +1,59 @@
 """Working with finished score files, which are CSV with the header ``UID,Tag``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traitforge.catalog import job
+from traitforge.functions.fields import typed_field
 from traitforge.operators import metrics
 from traitforge.operators.blending import geometric_blend, key_mismatches
 from traitforge.plans.risk.logs import labelled_users
-from traitforge.runtime import in_parallel, materialize, output_folder
+from traitforge.runtime import in_parallel, materialize, output_folder, side_by_side
 from traitforge.sources.delimited import read_scores, save_scores
+from traitforge.sources.schemas import DOUBLE, LONG, SCORE_FILE
 from traitforge.sources.store import save_report, save_table
+from traitforge.sources.tables import read_table
 
 
 @job
 def evaluate_score_file(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Judge each model's delivered score files against the known tags, and count their gaps.
+
+    A user with several valid lines takes the highest score. Invalid lines are saved as
+    ``quarantine``.
+    """
+    lines = materialize(_parse_scores(read_table(spark, input_dir, "score_lines")))
+    invalid = lines.where("is_invalid").select("model", "file_name", "line_no", "line_text")
+    save_table(invalid, f"{output_folder(spark, output_dir)}/quarantine")
+    best = lines.where("is_valid").groupBy("model", "uid").agg(F.max("score").alias("score"))
+    tags = labelled_users(spark, input_dir).select("uid", "tag")
+    scores = materialize(best.join(tags, "uid", "left"))
+    labelled = scores.where(F.isnotnull("tag"))
+
+    report = lines.groupBy("model").agg(
+        F.count_if("is_invalid").alias("n_invalid"), F.count_if("is_valid").alias("n_valid")
+    )
+    for figures in side_by_side(
+        spark,
+        lambda: scores.groupBy("model").agg(F.count("*").alias("n_users")),
+        lambda: metrics.ranking_quality(labelled, "uid", "tag", ["model"]).drop("roc_auc"),
+        lambda: metrics.binary_metrics(labelled, "tag", ["model"]),
+    ):
+        report = report.join(figures, "model", "left")
+    return report.fillna(0, ["n_users", "n_positives", "n_negatives"]).selectExpr(
+        "model",
+        "n_invalid",
+        "n_valid - n_users AS n_repeated",
+        f"{tags.count()} - n_positives - n_negatives AS n_missing",
+        "n_users - n_positives - n_negatives AS n_unlabelled",
+        *("n_positives", "n_negatives", "weighted_tpr", "roc_auc", "accuracy", "log_loss"),
+    )
+
+
+@job
+def rate_score_file(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, path: str
 ) -> DataFrame:
     """Rate the score file at ``path`` against the known tags by AUC, accuracy and log loss.
@@ -43,3 +84,22 @@ def blend_score_files(
     save_report(spark, output_dir, users=mismatches)
     save_scores(blend, f"{output_dir}/scores")
     return blend
+
+
+def _parse_scores(lines: DataFrame) -> DataFrame:
+    """Add ``uid`` and ``score``. Empty lines and headers are neither valid nor invalid."""
+    text = F.col("line_text")
+    fields = F.split(text, ",", 2)
+    uid, score = typed_field(F.get(fields, 0), LONG), typed_field(F.get(fields, 1), DOUBLE)
+    is_valid = uid.isNotNull() & score.isNotNull()
+    is_invalid = ~is_valid & ~text.isin("", ",".join(SCORE_FILE.names))
+    return lines.withColumns(
+        {
+            "uid": uid,
+            # Adding zero lets a negative zero tie with the other.
+            "score": score + 0.0,
+            "is_valid": is_valid,
+            "is_invalid": is_invalid,
+            "line_text": F.when(is_invalid, text),
+        }
+    )

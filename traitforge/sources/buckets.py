@@ -35,7 +35,8 @@ def read_bucketed(
             f"CREATE TABLE {name} ({columns}) USING parquet"
             f" CLUSTERED BY (`{'`, `'.join(keys)}`) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
-        return spark.table(name)
+        # With the table's name on its columns, a union of such tables would forget the buckets.
+        return spark.table(name).toDF(*schema.names)
 
 
 @contextmanager

@@ -54,10 +54,16 @@ def read_headerless(
     return reader.schema(schema).csv(paths)
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = True, quote_all: bool = False) -> None:
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    header: bool = True,
+    quote_all: bool = False,
+    folders_by: Sequence[str] = (),
+) -> None:
     """Write a folder of CSV files, keeping spaces, quotes and line breaks."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, header=header, quoteAll=quote_all, lineSep="\n")
+    writer.partitionBy(*folders_by).csv(path, header=header, quoteAll=quote_all, lineSep="\n")
 
 
 def save_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> str:

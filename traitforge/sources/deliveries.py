@@ -1,47 +1,93 @@
-"""Merging numbered units of input, such as shards or days, into a stored table once each."""
+"""Merging numbered units of input, such as shards or days, into a stored table of totals.
 
-from collections.abc import Callable, Collection, Sequence
+The table records each unit's number of rows and an order-free fingerprint, and keeps what the unit
+contributed. A unit that is offered again unchanged is passed over. One that has gained late rows
+is offered with all its rows, and only the difference is merged.
+"""
+
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitforge.functions.aggregates import total
 from traitforge.runtime import collect_bounded, materialize
 from traitforge.sources.incremental import KeyedTable
 
 MAX_UNITS = 100_000
+CONTRIBUTIONS = "contributions"
 
 Unit = int | None
 
 
-def divide(rows: DataFrame, unit: str, count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` deliveries of whole, consecutive units; a null unit comes last."""
-    units = _units(rows, unit)
-    bounds = [len(units) * number // count for number in range(count + 1)]
-    return [_only(rows, unit, units[start:end]) for start, end in zip(bounds, bounds[1:])]
-
-
-def merge_once(
-    table: KeyedTable,
-    delivery: DataFrame,
-    unit: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    combine: Sequence[Column],
-) -> None:
-    """Merge the delivery's units that the table does not hold yet, and record them with it.
-
-    ``summarise`` turns input rows into one row per key; ``combine`` unites two such rows.
+@dataclass(frozen=True)
+class UnitTotals:
+    """A table with, per key, some ``sums``, the count ``n_rows`` and some ``extremes``.
+
+    ``extremes`` maps columns to ``F.min`` or ``F.max``. ``cells`` turns input rows into rows with
+    the table's keys, the ``unit``, and the columns of the sums and extremes.
     """
-    merged = table.progress(default=[])
-    known = set(merged)
-    new = [number for number in _units(delivery, unit) if number not in known]
-    if new or not table.exists():
-        summary = materialize(summarise(_only(delivery, unit, new)))
-        table.merge(summary, combine, progress=[*merged, *new])
 
+    table: KeyedTable
+    unit: str
+    cells: Callable[[DataFrame], DataFrame]
+    sums: Sequence[str]
+    extremes: Mapping[str, Callable[[str], Column]]
+
+    def take_in(self, rows: DataFrame, n_deliveries: int) -> DataFrame:
+        """Merge the new and changed units in up to ``n_deliveries`` steps, and give the table.
+
+        Fails, before that step changes the table, if a unit lacks rows that it had before.
+        """
+        merged = {unit: signature for unit, *signature in self.table.progress(default=[])}
+        offered = self._signatures(rows)
+        pending = [unit for unit, signature in offered.items() if merged.get(unit) != signature]
+        for units in _runs(pending, n_deliveries):
+            if units or not self.table.exists():
+                gains = self._gains(rows, units, [unit for unit in units if unit in merged])
+                merged |= {unit: offered[unit] for unit in units}
+                progress = [[unit, *signature] for unit, signature in merged.items()]
+                summary = materialize(gains.groupBy(*self.table.keys).agg(*self._combine))
+                self.table.merge(summary, self._combine, progress, **{CONTRIBUTIONS: gains})
+        return self.table.current()
+
+    @property
+    def _combine(self) -> list[Column]:
+        aggregates = {**dict.fromkeys([*self.sums, "n_rows"], total), **self.extremes}
+        return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
 
-def _units(rows: DataFrame, unit: str) -> list[Unit]:
+    def _signatures(self, rows: DataFrame) -> dict[Unit, list]:
+        """Each unit's number of rows and fingerprint."""
+        fingerprint = F.sum(F.xxhash64("*").cast("decimal(38,0)")).cast("string")
+        per_unit = rows.groupBy(self.unit).agg(F.count("*"), fingerprint)
+        found = collect_bounded(per_unit, MAX_UNITS, f"values of {self.unit}")
+        return {unit: signature for unit, *signature in found}
+
+    def _gains(self, rows: DataFrame, units: list[Unit], known: list[Unit]) -> DataFrame:
+        """Per key and unit, what the rows add to what is already merged."""
+        cells = self.cells(_only(rows, self.unit, units)).withColumn("n_rows", F.lit(1))
+        if known:
+            earlier = _only(self.table.appended(CONTRIBUTIONS), self.unit, known)
+            undone = earlier.withColumns({name: -F.col(name) for name in [*self.sums, "n_rows"]})
+            cells = cells.select(*undone.columns).union(undone)
+        gains = materialize(cells.groupBy(*self.table.keys, self.unit).agg(*self._combine))
+        if known and (shrunk := gains.where("n_rows < 0").first()):
+            raise ValueError(f"{self.unit} {shrunk[self.unit]} lacks rows that were merged before.")
+        return gains
+
+
+def divide(rows: DataFrame, unit: str, count: int) -> list[DataFrame]:
+    """Cut rows into ``count`` deliveries of whole units."""
     found = collect_bounded(rows.select(unit).distinct(), MAX_UNITS, f"values of {unit}")
-    return sorted((row[0] for row in found), key=lambda number: (number is None, number))
+    return [_only(rows, unit, units) for units in _runs([row[0] for row in found], count)]
+
+
+def _runs(units: Collection[Unit], count: int) -> list[list[Unit]]:
+    """``count`` runs of consecutive units; a null unit comes last."""
+    ordered = sorted(units, key=lambda number: (number is None, number))
+    bounds = [len(ordered) * number // count for number in range(count + 1)]
+    return [ordered[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 def _only(rows: DataFrame, unit: str, units: Collection[Unit]) -> DataFrame:

@@ -62,7 +62,15 @@ TABLES = {
     "inbox_lines": _schema(
         (LONG, "line_id"), (TEXT, "feed file_name"), (INT, "line_no"), (TEXT, "line_text")
     ),
+    "export_lines": _schema(
+        (LONG, "line_id"), (TEXT, "feed file_name"), (INT, "line_no"), (TEXT, "line_text")
+    ),
+    "score_lines": _schema(
+        (LONG, "line_id"), (TEXT, "model file_name"), (INT, "line_no"), (TEXT, "line_text")
+    ),
 }
+# Tables with one row per line of delivered text files.
+LINE_TABLES = ("inbox_lines", "export_lines", "score_lines")
 
 # Other names under which CSV headers may list a column.
 HEADER_ALIASES = {
