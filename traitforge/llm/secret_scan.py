@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from traitforge.llm.columns import matches, text_or_empty
 from traitforge.llm.guessing import Guesser
 from traitforge.llm.spans import mask_documents, scan_texts
+from traitforge.operators.ordering import rank_rows
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "password", "key")
@@ -81,8 +82,10 @@ def common_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
     """The lower-cased words of 3 to 24 letters that the most documents hold, in that order."""
     words = F.array_distinct(matches(F.lower(text_or_empty()), r"[a-z\p{L}]{3,}"))
     held = docs.select(F.explode(words).alias("word")).where(F.length("word") <= 24)
-    ranked = held.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.limit(count).collect()]
+    # A plain top-k would send that many words from every task to one place.
+    ranked = rank_rows(held.groupBy("word").count().where("count > 1"), [F.desc("count"), "word"])
+    leading = ranked.where(F.col("rank") <= count).select("rank", "word")
+    return [word for _, word in sorted(leading.collect())]
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str]) -> DataFrame:
