@@ -17,9 +17,12 @@ from traitforge.llm import bpe, word_shuffle
 from traitforge.llm.jobs import PIECES_FILE, RANKS_FILE
 from traitforge.llm.token_counts import PrefixTrie, UnigramModel, count_tokens, pre_tokens
 from traitforge.llm.word_shuffle import tokenizer_file
+from traitforge.runtime import materialize
 
 RANKS = bpe.read_ranks(tokenizer_file(RANKS_FILE))
-TIKTOKEN = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+TIKTOKEN = tiktoken.Encoding(
+    "multi", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
+)
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,12 @@ def test_merging_equals_tiktoken(word):
     assert bpe.merge_pairs(word.encode(), RANKS) == TIKTOKEN.encode_ordinary(word)
 
 
+def test_stored_ids_decode_to_their_texts(spark):
+    encoded = materialize(bpe.encode(documents(spark, enumerate(ODD_TEXTS)), RANKS))
+    found = encoded.select("doc_id", bpe.decoded(spark, F.col("ids"), RANKS))
+    assert dict(found.collect()) == {i: (text or "").encode() for i, text in enumerate(ODD_TEXTS)}
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark):
     arrays = [[RANKS[b"a"], RANKS[b"\xff"]], None, [], [10**6], [None], [RANKS[b" the"]]]
     table = spark.createDataFrame([(ids,) for ids in arrays], "ids array<int>").coalesce(1)
@@ -66,14 +75,14 @@ def test_each_distinct_word_is_worked_out_once_and_layouts_are_not_shuffled(spar
         return [[len(word)] for word in words]
 
     docs = documents(spark, enumerate(texts), n_files=5)
-    mapped = word_shuffle.map_words(docs, str.split, lengths, "lengths array<int>")
+    mapped = word_shuffle.map_words(docs, str.split, lengths, lambda n: {"n": n}, "n array<int>")
     assert mapped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert dict(mapped.collect()) == {i: list(map(len, t.split())) for i, t in enumerate(texts)}
     assert n_worked.value == len(set(" ".join(texts).split()))
 
 
 def unigram_file(scores):
-    """A SentencePiece model with byte fallback, in protocol-buffer form; no training is involved."""
+    """A SentencePiece model with byte fallback, in protocol-buffer form, from given scores."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content

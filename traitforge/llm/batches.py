@@ -21,6 +21,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+        # Arrow would else keep what the blocks needed, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -8,17 +8,18 @@ bytes, which is as small as the vocabulary and is therefore broadcast.
 import base64
 import hashlib
 import heapq
-from collections.abc import Mapping
+from collections.abc import Buffer, Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.llm.batches import as_lists, even_slices, offsets_of
-from traitforge.llm.word_shuffle import map_words
+from traitforge.llm.word_shuffle import Finish, map_words
 from traitforge.runtime import ship_library
 
 # The pre-tokens of GPT-2 style vocabularies.
@@ -43,47 +44,40 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
 
     Null and empty texts have no tokens. Repeated rows and rows without an id are each encoded.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return _encode(docs, ranks, pattern, lambda ids: {"ids": ids}, "ids array<int>")
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [merge_pairs(word.encode(), shared.value) for word in words]
 
-    splitter = regex.compile(pattern)
-    return map_words(docs, lambda text: splitter.findall(text), encode_words, "ids array<int>")
+def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
+    """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
+    tokens = _token_table(spark, ranks)
 
+    @F.arrow_udf("binary")
+    def decode(arrays: pa.Array) -> pa.Array:
+        return _join_bytes(arrays, tokens.value)
 
-def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """``encode`` with ``n_tokens``, and with digests of the ids and of the bytes that they decode to.
+    return decode(ids.cast("array<int>"))
 
-    The latter equals the SHA-256 of the text, which proves that the ids lose nothing.
-    """
-    ids = F.col("ids")
-    return encode(docs, ranks).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        _ids_sha256(ids).alias("ids_sha256"),
-        F.sha2(decoded(docs.sparkSession, ids, ranks), 256).alias("decoded_sha256"),
-        ids,
-    )
 
+def round_trip(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, with_ids: bool = True
+) -> DataFrame:
+    """Encode, and decode again where the ids are made: ``n_tokens``, two digests, and the ``ids``.
 
-def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
-    ship_library(spark)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    shared = spark.sparkContext.broadcast(table)
+    ``ids_sha256`` is that of the ids as they lie in a token file, 32-bit and little-endian.
+    ``decoded_sha256`` equals that of the text, which proves that the ids lose nothing.
+    """
+    tokens = _token_table(docs.sparkSession, ranks)
 
-    @F.arrow_udf("binary")
-    def join_bytes(arrays: pa.Array) -> pa.Array:
-        lengths, texts = pc.list_value_length(arrays).fill_null(0).to_numpy(), []
-        for rows in even_slices(lengths, IDS_PER_JOIN):
-            partners = pc.index_in(arrays[rows].flatten(), shared.value["id"])
-            pieces = shared.value["bytes"].take(partners).combine_chunks()
-            joined = pc.binary_join(as_lists(offsets_of(lengths[rows]), pieces), b"")
-            texts.append(pc.if_else(arrays[rows].is_valid(), joined, None))
-        return pa.concat_arrays(texts)
+    def verify(ids: pa.ListArray) -> dict[str, pa.Array]:
+        figures = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(own.values.to_numpy().astype("<u4") for own in ids),
+            "decoded_sha256": _digests(text.as_py() for text in _join_bytes(ids, tokens.value)),
+        }
+        return {**figures, "ids": ids} if with_ids else figures
 
-    return join_bytes(ids.cast("array<int>"))
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return _encode(docs, ranks, pattern, verify, columns + ", ids array<int>" * with_ids)
 
 
 def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
@@ -107,12 +101,31 @@ def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start : end_of[start]]] for start in range(size) if end_of[start]]
 
 
-def _ids_sha256(ids: Column) -> Column:
-    """The SHA-256, in hex, of the ids as they lie in a token file: 32-bit and little-endian."""
+def _encode(docs: DataFrame, ranks: Ranks, pattern: str, finish: Finish, columns: str) -> DataFrame:
+    shared, splitter = docs.sparkSession.sparkContext.broadcast(ranks), regex.compile(pattern)
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [merge_pairs(word.encode(), shared.value) for word in words]
+
+    return map_words(docs, lambda text: splitter.findall(text), encode_words, finish, columns)
+
+
+def _token_table(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    ship_library(spark)
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    return spark.sparkContext.broadcast(table)
+
+
+def _join_bytes(arrays: pa.Array, tokens: pa.Table) -> pa.Array:
+    """A hash join of all ids with the token table that keeps their order."""
+    lengths, texts = pc.list_value_length(arrays).fill_null(0).to_numpy(), []
+    for rows in even_slices(lengths, IDS_PER_JOIN):
+        partners = pc.index_in(arrays[rows].flatten(), tokens["id"])
+        pieces = tokens["bytes"].take(partners).combine_chunks()
+        joined = pc.binary_join(as_lists(offsets_of(lengths[rows]), pieces), b"")
+        texts.append(pc.if_else(arrays[rows].is_valid(), joined, None))
+    return pa.concat_arrays(texts)
 
-    @F.arrow_udf("string")
-    def digest(arrays: pa.Array) -> pa.Array:
-        stored = (array.values.to_numpy().astype("<u4") for array in arrays)
-        return pa.array([hashlib.sha256(numbers).hexdigest() for numbers in stored], pa.string())
 
-    return digest(ids)
+def _digests(contents: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())

@@ -103,7 +103,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(file, tokenizer_dir))
-    return bpe.round_trip(read_documents(spark, input_dir), ranks).drop("ids")
+    return bpe.round_trip(read_documents(spark, input_dir), ranks, with_ids=False)
 
 
 def unigram_token_counts(

@@ -119,8 +119,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
         trie = PrefixTrie(shared.value)
         return [[trie.insert(word)] for word in words]
 
-    return map_words(docs, pre_tokens, count_words, "n_tokens bigint", _sums)
+    return map_words(docs, pre_tokens, count_words, _sums, "n_tokens bigint")
 
 
-def _sums(counts: pa.ListArray) -> pa.Array:
-    return pa.array(np.diff(offsets_of(counts.values.to_numpy())[counts.offsets.to_numpy()]))
+def _sums(counts: pa.ListArray) -> dict[str, pa.Array]:
+    before_each = offsets_of(counts.values.to_numpy())[counts.offsets.to_numpy()]
+    return {"n_tokens": pa.array(np.diff(before_each))}

@@ -47,6 +47,7 @@ WORDS_PER_CALL = 2**13
 
 Split = Callable[[str], list[str]]
 WorkOut = Callable[[list[str]], Sequence[Sequence[int]]]
+Finish = Callable[[pa.ListArray], dict[str, pa.Array]]
 
 _NUMBERS = pa.list_(pa.int32())
 _PACKET = "bucket int, lengths binary, content binary"
@@ -59,16 +60,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def map_words(
-    docs: DataFrame,
-    split: Split,
-    work_out: WorkOut,
-    result: str,
-    summarise: Callable[[pa.ListArray], pa.Array] = lambda numbers: numbers,
+    docs: DataFrame, split: Split, work_out: WorkOut, finish: Finish, columns: str
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, and the numbers of all its words in order.
+    """Per row of ``docs``: ``doc_id``, and ``columns`` made from the numbers of all its words.
 
-    ``work_out`` takes distinct words in ascending order and gives each one's numbers. ``summarise``
-    may condense the documents' arrays; ``result`` is the name and type of what it returns.
+    ``work_out`` takes distinct words in ascending order and gives each one's numbers. ``finish``
+    takes each document's numbers in order, and gives the columns that ``columns`` declares.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -83,13 +80,13 @@ def map_words(
         yield from _answer(requests, work_out)
 
     def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        columns = [pc.list_flatten(block["doc_ids"]), summarise(_reassemble(block, answers))]
-        return pa.table(columns, names=["doc_id", result.split()[0]])
+        finished = finish(_reassemble(block, answers))
+        return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), **finished})
 
     requests = blocks.select(F.col("block").alias("sender"), F.inline("requests"))
     answers = requests.groupBy("bucket").applyInArrow(answer, f"sender bigint, {_PACKET}")
     meeting = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("sender"))
-    return meeting.applyInArrow(reassemble, f"doc_id bigint, {result}")
+    return meeting.applyInArrow(reassemble, f"doc_id bigint, {columns}")
 
 
 def _explode(
