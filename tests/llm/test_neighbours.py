@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from traitforge.llm import neighbours
-from traitforge.llm.neighbours import HashForest, nearest_neighbours
+from traitforge.llm.neighbours import HashForest, Search, nearest_neighbours
 
 
 def table(spark, ids, vectors):
@@ -38,13 +38,20 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
 def test_clear_neighbours_are_found_after_scoring_few_vectors():
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((500, 64)).repeat(10, 0) + 0.3 * rng.standard_normal((5000, 64))
-    forest, queries, hits = HashForest(vectors, 96, seed=0), range(0, 5000, 100), 0
+    forest, queries, hits = HashForest(vectors, Search()), range(0, 5000, 100), 0
     for query, keys in zip(queries, forest.keys_of(vectors[::100])):
-        rows, _ = forest.search(vectors[query], keys, 5, 0.97, np.arange(5000) == query)
+        rows, _ = forest.nearest(vectors[query], keys, np.arange(5000) == query)
         hits += len(set(rows) & set(np.argsort(-cosines(vectors, vectors[query]))[1:6]))
     assert hits >= 0.95 * 250 and forest.n_scored < 0.01 * 5000 * len(queries)
 
 
+def test_a_shard_stops_early_if_good_neighbours_were_found_elsewhere():
+    vectors = np.random.default_rng(9).standard_normal((5000, 64))
+    forest = HashForest(vectors, Search())
+    forest.nearest(vectors[0], forest.keys_of(vectors[:1])[0], np.arange(5000) == 0, bar=0.9)
+    assert forest.n_scored < 10
+
+
 def test_ties_go_to_smaller_ids_among_many_equal_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
     rows = table(spark, range(400), [[0.1 * i for i in range(1, 20)]] * 400)
@@ -53,7 +60,7 @@ def test_ties_go_to_smaller_ids_among_many_equal_vectors(spark, monkeypatch):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     usable = [[1.0, 0.0], [1e200, 1e200], [-1e-200, 0.0], [-1e-200, 0.0], [1.0, 0.0]]
     rows = table(spark, [0, 1, 2, 2, None, *range(10, 17)], usable + unusable)
     found = sorted(nearest_neighbours(rows, rows).collect())

@@ -13,7 +13,7 @@ from traitforge.llm import bpe, personal_data, quality, secret_scan
 from traitforge.llm.jaccard import JaccardJoin
 from traitforge.llm.licenses import LicenseScan
 from traitforge.llm.mixing import Mixture, Recipe
-from traitforge.llm.neighbours import nearest_neighbours
+from traitforge.llm.neighbours import Search, nearest_neighbours
 from traitforge.llm.sharding import Sharding, SlotMap
 from traitforge.llm.spans import listed
 from traitforge.llm.token_counts import UnigramModel, count_tokens
@@ -63,7 +63,8 @@ def quality_rules(
 def license_scan(spark: SparkSession, input_dir: str, containment: float = 0.8) -> DataFrame:
     """Label every document with the licenses that it names or whose notices it quotes."""
     summary = LicenseScan(read_documents(spark, input_dir), containment=containment).summary()
-    return summary.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    lists = "base_labels", "labels"
+    return summary.withColumns({name: F.array_join(name, ",") for name in lists})
 
 
 def slot_sharding(
@@ -95,7 +96,7 @@ def forest_neighbours(
 ) -> DataFrame:
     """Find the nearest among all embeddings for each one whose id is a multiple of 50."""
     vectors = spark.read.parquet(table_path(input_dir, "embeddings"))
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), k)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), Search(k))
 
 
 def bpe_round_trip(

@@ -7,10 +7,12 @@ wanted probability (Aumüller et al., 2019), so recall holds at any size without
 does depend on the data: the less its neighbours stand out, the higher a query has to climb.
 
 Every vector is indexed. Vectors are dealt by id to shards and queries to blocks, so equal vectors
-form no hot group, and a task holds one shard and one block.
+form no hot group, and a task holds one shard and one block. Shards pool their finds at a few
+depths, so none climbs on for a query whose neighbours were found in another.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,43 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.values import finite
 from traitforge.llm.batches import flat_values, ranges, run_offsets
-from traitforge.runtime import ship_library
+from traitforge.operators.reshape import union_all
+from traitforge.runtime import materialize, ship_library
 
 # A key is the tree's number in one byte, followed by the hash.
 HASH_BITS = 56
 MAX_TREES = 254
 SHARD_ROWS = 2**14
-BLOCK_ROWS = 2**12
+BLOCK_ROWS = 2**14
+POOLING_DEPTHS = (16, 10)
+
+
+@dataclass(frozen=True)
+class Search:
+    """How many neighbours to find, each with probability ``recall``, in what forest."""
+
+    k: int = 5
+    recall: float = 0.97
+    n_trees: int = 96
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not (self.k >= 1 and 0 < self.recall < 1 and 1 <= self.n_trees <= MAX_TREES):
+            raise ValueError(f"Need k of 1 or more, a recall in (0, 1) and 1 to {MAX_TREES} trees.")
+
+    def sure_from(self, depth: int) -> float:
+        """The cosine from which a vector shares ``depth`` bits with the query often enough."""
+        per_tree = 1 - (1 - self.recall) ** (1 / self.n_trees)
+        return math.cos(math.pi * (1 - per_tree ** (1 / depth)))
 
 
 class HashForest:
     """The trees over one shard's vectors."""
 
-    def __init__(self, vectors: np.ndarray, n_trees: int, seed: int):
+    def __init__(self, vectors: np.ndarray, search: Search):
+        self._search, n_trees = search, search.n_trees
         shape = (n_trees, vectors.shape[1], HASH_BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        self._planes = np.random.default_rng(search.seed).standard_normal(shape, np.float32)
         self._vectors, self._norms = vectors, np.linalg.norm(vectors, axis=1)
         keys = self.keys_of(vectors).ravel()
         order = np.argsort(keys)
@@ -50,15 +74,26 @@ class HashForest:
             keys[:, tree, 1:] = np.packbits(coarse @ planes > 0, axis=1)
         return keys.view(">u8")[:, :, 0].astype(np.uint64)
 
-    def search(
-        self, query: np.ndarray, keys: np.ndarray, k: int, recall: float, excluded: np.ndarray
+    def nearest(
+        self,
+        query: np.ndarray,
+        keys: np.ndarray,
+        excluded: np.ndarray,
+        last_depth: int = 0,
+        bar: float = -math.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows outside the mask ``excluded`` and their cosines; ties go to earlier rows."""
+        """The best rows outside the mask ``excluded``, earlier ones on ties, and their cosines.
+
+        The ascent ends at ``last_depth``. ``bar`` is a cosine that k vectors are known to reach.
+        """
         seen, best, scores = excluded.copy(), np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(self._keys, keys)
         while True:
             closest = np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).min()
-            n_free = min(int(closest).bit_length(), HASH_BITS)
+            n_free = int(closest).bit_length()
+            depth = HASH_BITS - n_free
+            if depth < last_depth or n_free and bar >= self._search.sure_from(depth + 1):
+                return best, scores
             free = np.uint64((1 << n_free) - 1)
             lower = np.searchsorted(self._keys, keys & ~free)
             higher = np.searchsorted(self._keys, keys | free, "right")
@@ -68,11 +103,10 @@ class HashForest:
             seen, low, high = seen | met, lower, higher
 
             best, scores = np.append(best, fresh), np.append(scores, self._cosines(query, fresh))
-            leading = np.lexsort((best, -scores))[:k]
+            leading = np.lexsort((best, -scores))[: self._search.k]
             best, scores = best[leading], scores[leading]
-            depth = HASH_BITS - n_free
-            if depth == 0 or len(best) == k and self._chance_to_meet(scores[-1], depth) >= recall:
-                return best, scores
+            if len(best) == self._search.k:
+                bar = max(bar, scores[-1])
 
     def _cosines(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this gives equal vectors the very same score.
@@ -80,51 +114,59 @@ class HashForest:
         products = (self._vectors[rows] * query).sum(axis=1)
         return products / (self._norms[rows] * math.hypot(*query))
 
-    def _chance_to_meet(self, cosine: float, depth: int) -> float:
-        same_bit = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
-        return 1 - (1 - same_bit**depth) ** len(self._planes)
-
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 5,
-    recall: float = 0.97,
-    n_trees: int = 96,
-    seed: int = 0,
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score`` of each query's nearest.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, ties go to the
     smaller id, and only vectors of equal length are compared. Rows without an id, and vectors that
-    are null, zero or hold a null or non-finite number, take no part. Of rows that share an id, the
-    one with the smallest vector counts. Each true neighbour is found with probability ``recall``.
+    are null, zero or hold a null or non-finite number, take no part. Of rows that share an id and
+    a length, the one with the smallest vector counts. Empty tables give no rows.
     """
-    if not (k >= 1 and 0 < recall < 1 and 1 <= n_trees <= MAX_TREES):
-        raise ValueError(f"Need k of 1 or more, a recall in (0, 1) and 1 to {MAX_TREES} trees.")
+    ship_library(vectors.sparkSession)
+    vectors, asking = _usable(vectors), _usable(queries).withColumn("bar", F.lit(-math.inf))
+    n_shards, settled = max(1, math.ceil(vectors.count() / SHARD_ROWS)), []
+    for depth in POOLING_DEPTHS if n_shards > 1 else ():
+        found = _ascend(vectors, n_shards, asking, search, depth)
+        found = materialize(found, release_shuffles=True)
+        bars = found.where(F.col("rank") == search.k).select("query_id", "score")
+        is_sure = F.col("score") >= search.sure_from(depth)
+        settled.append(found.join(bars.where(is_sure), "query_id", "semi"))
+        rest = asking.join(bars.toDF("id", "score"), "id", "left").where(~is_sure.eqNullSafe(True))
+        asking = materialize(rest.withColumn("bar", F.greatest("bar", "score")).drop("score"))
+        if asking.isEmpty():
+            return union_all(settled)
+    return union_all([*settled, _ascend(vectors, n_shards, asking, search, 0)])
+
+
+def _ascend(
+    vectors: DataFrame, n_shards: int, queries: DataFrame, search: Search, last_depth: int
+) -> DataFrame:
+    """Each query's best finds of all shards, after an ascent that ends at ``last_depth``."""
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = []
         if len(shard) and len(block):
             (ids, indexed), (query_ids, asked) = _matrix(shard), _matrix(block)
-            forest = HashForest(indexed, n_trees, seed)
-            for query_id, query, keys in zip(query_ids, asked, forest.keys_of(asked)):
-                rows, scores = forest.search(query, keys, k, recall, ids == query_id)
-                found += zip([query_id] * k, ids[rows], scores)
+            forest = HashForest(indexed, search)
+            bars = dict(zip(block["id"].to_pylist(), block["bar"].to_pylist()))
+            for own, query, keys in zip(query_ids, asked, forest.keys_of(asked)):
+                rows, scores = forest.nearest(query, keys, ids == own, last_depth, bars[own])
+                found += zip([own] * search.k, ids[rows], scores)
         fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
 
-    ship_library(vectors.sparkSession)
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
     shards = vectors.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
     blocks = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
     task = ["dimension", "shard", "block"]
     meeting = shards.groupBy(*task).cogroup(blocks.groupBy(*task))
-    found = meeting.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = meeting.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= search.k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
