@@ -60,7 +60,8 @@ def test_phrase_places_equal_plain_python(spark, texts):
 
 def test_templates_add_labels_and_marks_tell_relatives_apart(spark):
     wrapped = "Redistribution and use in source and\n * binary forms, with or without changes,\n"
-    texts = ["Licensed under CC BY-NC 4.0.", wrapped + "are permitted provided that the terms are met"]
+    wrapped += "are permitted provided that the terms are met"
+    texts = ["Licensed under CC BY-NC 4.0.", wrapped]
     rows = by_id(LicenseScan(documents(spark, enumerate([*texts, "Plain prose.", None]))).summary())
     assert [rows[i].labels for i in range(4)] == [["cc-by", "cc-by-nc"], ["bsd"], [], []]
     assert [rows[i].score for i in range(4)] == [1, 16 / 19, 0, 0]

@@ -50,7 +50,7 @@ def test_sources_meet_their_water_filled_targets(strained, rows):
     )
     for source, target in targets.items():
         own = [row for row in ledger if row.source == source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
         assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own) / 2 + 1e-9
         assert max(r.repeats for r in own) <= min(3, min(r.repeats for r in own) + 1)
 

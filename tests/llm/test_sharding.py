@@ -74,5 +74,6 @@ def test_files_hold_the_rows_in_the_order_of_their_positions(docs, tmp_path):
 
 
 def test_the_job_goes_on_from_its_saved_map(spark, small_dir, tmp_path):
-    first, second = (by_id(jobs.slot_sharding(spark, small_dir, str(tmp_path), 4)) for _ in range(2))
+    output = str(tmp_path)
+    first, second = (by_id(jobs.slot_sharding(spark, small_dir, output, 4)) for _ in range(2))
     assert all(row.shard == first[i].shard and row.map_version == 2 for i, row in second.items())

@@ -89,7 +89,7 @@ class LicenseScan:
 
     @cached_property
     def _scanned(self) -> DataFrame:
-        """Per row: its phrases' ``places``, and each of its ``blocks`` as a set of template words."""
+        """Per row: its phrases' ``places``, and its ``blocks`` as sets of template words."""
 
         def template_words(block: Column) -> Column:
             return F.array_distinct(F.filter(block, lambda word: word.isin(self._vocabulary)))

@@ -51,7 +51,7 @@ _DETECTORS: dict[str, tuple[re.Pattern | regex.Pattern, Callable[[str], bool]]]
         bool,
     ),
     "ip": (re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_address),
-    "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),
+    "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])++"), _is_card),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 }
 KINDS = tuple(_DETECTORS)
