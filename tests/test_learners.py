@@ -110,6 +110,7 @@ def test_questions_lead_to_each_class_by_one_path():
 def test_patience_ends_the_search_for_the_best_round():
     losses = [3.0, 2.0, 2.0, 2.5, 1.0]
     assert [best_round(losses, patience) for patience in (1, 2, 3)] == [2, 2, 5]
+    assert best_round([1.0, 0.95, 0.85, 0.8, 0.79, 0.5], patience=2, min_gain=0.1) == 3
 
 
 def test_boosting_stops_on_the_true_multiclass_log_loss(vectors):
