@@ -7,8 +7,8 @@ wanted probability (Aumüller et al., 2019), so recall holds at any size without
 does depend on the data: the less its neighbours stand out, the higher a query has to climb.
 
 Every vector is indexed. Vectors are dealt by id to shards and queries to blocks, so equal vectors
-form no hot group, and a task holds one shard and one block. Shards pool their finds at a few
-depths, so none climbs on for a query whose neighbours were found in another.
+form no hot group, and a task holds one shard and one block. Shards pool their finds on the
+way up, so none climbs on for a query whose neighbours were found in another.
 """
 
 import math
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.values import finite
 from traitforge.llm.batches import flat_values, ranges, run_offsets
-from traitforge.operators.reshape import union_all
 from traitforge.runtime import materialize, ship_library
 
 # A key is the tree's number in one byte, followed by the hash.
@@ -29,7 +28,7 @@ HASH_BITS = 56
 MAX_TREES = 254
 SHARD_ROWS = 2**14
 BLOCK_ROWS = 2**14
-POOLING_DEPTHS = (16, 10)
+POOLING_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,9 @@ class HashForest:
             fresh = np.flatnonzero(met & ~seen)
             seen, low, high = seen | met, lower, higher
 
-            best, scores = np.append(best, fresh), np.append(scores, self._cosines(query, fresh))
+            cosines = self._cosines(query, fresh)
+            is_good = cosines >= bar
+            best, scores = np.append(best, fresh[is_good]), np.append(scores, cosines[is_good])
             leading = np.lexsort((best, -scores))[: self._search.k]
             best, scores = best[leading], scores[leading]
             if len(best) == self._search.k:
@@ -111,7 +112,7 @@ class HashForest:
     def _cosines(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this gives equal vectors the very same score.
         self.n_scored += len(rows)
-        products = (self._vectors[rows] * query).sum(axis=1)
+        products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
         return products / (self._norms[rows] * math.hypot(*query))
 
 
@@ -127,18 +128,17 @@ def nearest_neighbours(
     """
     ship_library(vectors.sparkSession)
     vectors, asking = _usable(vectors), _usable(queries).withColumn("bar", F.lit(-math.inf))
-    n_shards, settled = max(1, math.ceil(vectors.count() / SHARD_ROWS)), []
-    for depth in POOLING_DEPTHS if n_shards > 1 else ():
-        found = _ascend(vectors, n_shards, asking, search, depth)
-        found = materialize(found, release_shuffles=True)
-        bars = found.where(F.col("rank") == search.k).select("query_id", "score")
-        is_sure = F.col("score") >= search.sure_from(depth)
-        settled.append(found.join(bars.where(is_sure), "query_id", "semi"))
-        rest = asking.join(bars.toDF("id", "score"), "id", "left").where(~is_sure.eqNullSafe(True))
-        asking = materialize(rest.withColumn("bar", F.greatest("bar", "score")).drop("score"))
-        if asking.isEmpty():
-            return union_all(settled)
-    return union_all([*settled, _ascend(vectors, n_shards, asking, search, 0)])
+    n_shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
+    if n_shards == 1:
+        return _ascend(vectors, n_shards, asking, search, 0)
+
+    early = _ascend(vectors, n_shards, asking, search, POOLING_DEPTH)
+    early = materialize(early, release_shuffles=True)
+    bars = early.where(F.col("rank") == search.k).select("query_id", F.col("score").alias("bar"))
+    is_sure = F.col("bar") >= search.sure_from(POOLING_DEPTH)
+    rated = asking.drop("bar").join(bars.toDF("id", "bar"), "id", "left").fillna(-math.inf, "bar")
+    late = _ascend(vectors, n_shards, materialize(rated.where(~is_sure)), search, 0)
+    return early.join(bars.where(is_sure), "query_id", "semi").union(late)
 
 
 def _ascend(
