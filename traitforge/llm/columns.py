@@ -27,6 +27,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def split_words(text: Column) -> Column:
+    """The matches of ``WORD``. Cutting at one plain character is quicker than matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """The number of non-overlapping matches of a pattern."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

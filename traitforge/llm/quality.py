@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.functions.values import bind, constant
-from traitforge.llm.columns import WORD, count_matches, matches, text_or_empty
+from traitforge.llm.columns import WORD, count_matches, split_words, text_or_empty
 
 WINDOW_WORDS = 5
 SYMBOL = r"[#*$%&|<>]"
@@ -119,23 +119,26 @@ def measure(text: Column) -> Column:
     """
 
     def counts(parts: Column) -> Column:
-        words, lines = parts.words, parts.lines
+        words, lines, signs = parts.words, parts.lines, parts.signs
         word_chars = F.length(F.concat_ws("", words))
         found = {
             "n_words": F.size(words),
             "word_chars": word_chars,
-            "n_symbols": count_matches(text, SYMBOL),
+            "n_symbols": count_matches(signs, SYMBOL),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": bind(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
-            "n_letters": word_chars - count_matches(text, NON_LETTER),
-            "n_capitals": count_matches(text, CAPITAL),
+            "n_letters": word_chars - count_matches(signs, NON_LETTER),
+            "n_capitals": count_matches(signs, CAPITAL),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(F.struct(matches(text, WORD).alias("words"), lines.alias("lines")), counts)
+    # Most of a text is a to z and spaces, for which none of the counted patterns has to search.
+    signs = F.regexp_replace(text, "[a-z ]+", "")
+    parts = {"words": split_words(text), "lines": lines, "signs": signs}
+    return bind(F.struct(*[part.alias(name) for name, part in parts.items()]), counts)
 
 
 def _failure_bits(measured: Column) -> Column:
@@ -143,13 +146,18 @@ def _failure_bits(measured: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, flags, range(len(flags))))
 
 
-def _windows(words: Column) -> Column:
-    """The window that starts at each word. The last few are shorter, and so equal no other."""
-    return F.transform(words, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, WINDOW_WORDS)))
+def _words_in_repeats(words: Column) -> Column:
+    """The number of words that lie in a window which occurs more than once.
 
+    The windows themselves are only built and compared if two of them have the same hash.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        # The last few windows are shorter, and so equal no other.
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
 
-def _words_in_repeats(windows: Column) -> Column:
-    """The number of words that lie in a window which occurs more than once."""
+    def placed(_: Column, start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, i: Column) -> Column:
@@ -163,7 +171,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b)
 
-    placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    starts = bind(F.sort_array(placed), repeated_starts)
+    hashes = F.transform(words, lambda _, start: F.xxhash64(*window_at(start)))
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(words)
+    starts = bind(F.sort_array(F.transform(words, placed)), repeated_starts)
     return F.when(all_differ, 0).otherwise(bind(starts, covered))
