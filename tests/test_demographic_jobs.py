@@ -57,9 +57,8 @@ def two_tastes(tmp_path_factory):
     """Made-up users who take all their apps from one of two families, and some odd lists."""
     draw = random.Random(0)
     lists = {
-        uid: "#".join(f"{'ab'[uid % 2]}{draw.randrange(8)}" for _ in range(12)) for uid in range(
-            200
-        )
+        uid: "#".join(f"{'ab'[uid % 2]}{draw.randrange(8)}" for _ in range(12))
+        for uid in range(200)
     }
     lists |= {200: None, 201: "#", 202: "rare#rare#a1", 203: lists[0].upper()}
     rows = [{"uid": uid, "apps": text} for uid, text in lists.items()]

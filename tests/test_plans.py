@@ -2,7 +2,7 @@
 
 import re
 
-from traitforge.operators import categories, profiles
+from traitforge.operators import categories, ordering, profiles
 from traitforge.plans.demographics.apps import app_token_counts
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.events import operation_enrichment, operation_value_popularity
@@ -42,6 +42,13 @@ def test_more_columns_cost_no_more_shuffles(strained, small_dir):
         assert shuffles(profiles.fill_counts(log, ["uid"], columns)) == 3
 
 
+def test_only_hot_users_values_are_sorted_into_ranges(strained, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialize", lambda new: stored.append(new) or materialize(new))
+    profiles.numeric_profile(read_table(strained, small_dir, OPERATIONS.table), ["uid"], ["day_no"])
+    assert [rows.select("uid").distinct().count() for rows in stored] == [3]
+
+
 def test_top_values_are_cut_down_before_they_meet(spark, small_dir):
     top = categories.top_k(read_table(spark, small_dir, OPERATIONS.table), {"ip1": 3, "wifi": 5})
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(top))

@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         type=_option,
         action="append",
         default=[],
-        help="an argument of the job, as JSON or plain text, such as max_rounds=null",
+        help="an argument of the job, as JSON or plain text, such as refresh=true",
     )
     parser.add_argument(
         "--result",

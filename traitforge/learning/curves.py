@@ -38,8 +38,8 @@ class TprShortfalls:
         if not (n_negatives and n_positives):
             return [1.0] * model.getNumTrees
         scored = margins_by_round(model, rows, self.key)
-        quality = ranking_quality(scored, self.key, "label", ["round"]).select("round", "weighted_tpr")
-        rates = collect_bounded(quality, model.getNumTrees, "rounds")
+        quality = ranking_quality(scored, self.key, "label", ["round"])
+        rates = collect_bounded(quality["round", "weighted_tpr"], model.getNumTrees, "rounds")
         # A rate is a whole number of these steps; rounding to them lets equal rates tie exactly.
         steps = 10 * n_positives
         return [float(1 - Fraction(round(rate * steps), steps)) for _, rate in sorted(rates)]

@@ -1,6 +1,7 @@
 """What each user's own rows look like: counts, distinct counts, modes and distributions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +45,30 @@ def most_frequent(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def numeric_profile(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and numeric column: counts, extremes, sum, mean, exact median, std and skewness."""
+    """Per key and numeric column: counts, extremes, sum, mean, exact median, std and skewness.
+
+    Ordinary keys are shuffled once. Only the values of hot keys are sorted into ranges.
+    """
     common_type = log.select(F.coalesce(*columns, F.lit(0).cast("long"))).dtypes[0][1]
     by = [*keys, "column_name"]
-    cells = melt(log, keys, columns, value_type=common_type)
-    return (
-        distributions.cumulative_histogram(cells, by)
-        .groupBy(*by)
-        .agg(
-            F.sum("n").alias("n_values"),
-            F.count("value").alias("n_distinct"),
-            F.max("value").alias("max_value"),
-            F.min("value").alias("min_value"),
-            total(F.col("value") * F.col("n")).alias("sum_value"),
-            distributions.mean().alias("mean_value"),
-            distributions.quantile(0.5).alias("median_value"),
-            distributions.std().alias("std_value"),
-            distributions.skewness().alias("skew_value"),
-        )
-    )
+    figures = [
+        F.sum("n").alias("n_values"),
+        F.count("value").alias("n_distinct"),
+        F.max("value").alias("max_value"),
+        F.min("value").alias("min_value"),
+        total(F.col("value") * F.col("n")).alias("sum_value"),
+        distributions.mean().alias("mean_value"),
+        distributions.quantile(0.5).alias("median_value"),
+        distributions.std().alias("std_value"),
+        distributions.skewness().alias("skew_value"),
+    ]
+
+    def summarise(rows: DataFrame, few_values: bool = True) -> DataFrame:
+        cells = melt(rows, keys, columns, value_type=common_type)
+        histogram = distributions.cumulative_histogram(cells, by, few_values=few_values)
+        return histogram.groupBy(*by).agg(*figures)
+
+    return Skewed(log, keys).per_key(summarise, partial(summarise, few_values=False))
 
 
 def _over_values(

@@ -17,6 +17,8 @@ from traitforge.runtime import fits_broadcast, materialize
 HOT_ABOVE = 1_000
 MAX_HOT_KEYS = 10_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Skewed:
     """Rows whose hot keys are found once, when first needed, and then handled apart.
@@ -46,16 +48,17 @@ class Skewed:
         """An inner ``join`` with a table that is too costly to compute twice."""
         return self.join(materialize(table) if self.has_hot_keys else table)
 
-    def per_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def per_key(self, summarise: Step, summarise_hot: Step | None = None) -> DataFrame:
         """Apply a step that makes many cells of each row and then groups them within a key.
 
         Ordinary keys are shuffled once, before their rows multiply, and the step's groupings
         then need no shuffle. Hot keys stay spread out, and the step combines their partial results.
+        A step that would gather a key in one task, as a window does, needs ``summarise_hot``.
         """
         summaries = summarise(self._ordinary(self._rows).repartition(*self._keys))
         if not self.has_hot_keys:
             return summaries
-        return summaries.unionByName(summarise(self._hot(self._rows)))
+        return summaries.unionByName((summarise_hot or summarise)(self._hot(self._rows)))
 
     @property
     def has_hot_keys(self) -> bool:
