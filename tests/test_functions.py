@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType
 
 from traitforge.functions import arrays, fields, geohash, text, times, values
 from traitforge.runtime import small_table
@@ -98,8 +98,11 @@ def test_typed_fields_accept_one_spelling_only(spark):
     days = ["2024-02-29", "2023-02-29", "2024-2-9", "29-02-2024", "2024-02-29T0"]
     as_date = evaluate(spark, lambda x: fields.typed_field(x, DateType()), days)
     assert as_date == [date(2024, 2, 29), *[None] * 4]
+    fractions = ["1", "-0.5", "25e-2", "1e999", "NaN", "inf", "0,5", ".5", " 1", "1d"]
+    as_double = evaluate(spark, lambda x: fields.typed_field(x, DoubleType()), fractions)
+    assert as_double == [1.0, -0.5, 0.25, *[None] * 7]
     with pytest.raises(TypeError):
-        fields.typed_field(F.lit("1"), DoubleType())
+        fields.typed_field(F.lit("1"), BooleanType())
 
 
 def test_tally_and_count_vector(spark):
