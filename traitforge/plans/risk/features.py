@@ -55,10 +55,9 @@ def risk_graph_features(
     Also saves ``graph_features``, the same figures with one row per user.
     """
     users = read_table(spark, input_dir, "risk_users").drop("tag")
-    table = graph_table(users, *read_logs(spark, input_dir))
-    stored = FeatureTable(materialize(table.rows.drop("split")), table.names)
-    save_table(stored.wide(), f"{output_folder(spark, output_dir)}/graph_features")
-    return stored.long()
+    wide = graph_table(users, *read_logs(spark, input_dir)).wide().drop("split")
+    saved = save_table(wide, f"{output_folder(spark, output_dir)}/graph_features")
+    return from_columns(saved, USER).long()
 
 
 def propagation_table(users: DataFrame, operations: Log, transactions: Log) -> FeatureTable:
