@@ -152,6 +152,16 @@ def test_a_pilot_sets_the_length_and_the_final_model_is_fitted_once(vectors, fit
     assert fits == [(fold, 0.2, rounds) for fold, rounds in lengths.items()]
 
 
+def test_a_short_fit_is_repeated_by_its_best_round_not_by_its_length(vectors, fits):
+    def lowest_at_eight(model, rows, sizes):
+        return [1 + abs(number - 8) for number in range(1, model.getNumTrees + 1)]
+
+    booster = Booster(rate=1.0, max_rounds=500, patience=10, metric=lowest_at_eight, depth=1)
+    (summary,) = booster.fit(vectors, [0]).summary()
+    assert [rounds for _, _, rounds in fits] == [16, 22]
+    assert (summary["best_round"], summary["rounds_tried"]) == (8, 18)
+
+
 def test_a_plateau_is_measured_without_the_held_out_fold(vectors, fits):
     booster = Booster(rate=0.025, max_rounds=3000, to_plateau=True, depth=3)
     rounds = booster.fit(vectors, [1]).ensembles[1].best_round
