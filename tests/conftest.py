@@ -19,8 +19,10 @@ def spark(tmp_path_factory):
         # Tiny tables never repay the time that Java's second compiler takes.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        # Every stage allocates a whole block, and a fit has thousands of stages.
+        "spark.broadcast.blockSize": "64k",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("tests", settings)
@@ -42,6 +44,12 @@ def strained(spark):
         yield session
 
 
+@pytest.fixture(scope="session")
+def wants_slow(request):
+    """Whether a test marked as slow is to run; if none is, fixtures need not train its model."""
+    return any(test.get_closest_marker("slow") for test in request.session.items)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")

@@ -30,6 +30,7 @@ OPTIONS = {
     classifiers.age_ridge: {},
     devices.sex_age_probabilities: {"max_rounds": 5},
 }
+SLOW_JOB = predictions.age_stacked_prediction
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +39,13 @@ def output(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def result(spark, medium_dir, output):
+def result(spark, medium_dir, output, wants_slow):
     def run(job):
         folder = {"output_dir": str(output / job.__name__)} if OPTIONS[job] else {}
         return job(spark, medium_dir, **folder, **OPTIONS[job]).collect()
 
-    running = run_all({job.__name__: partial(run, job) for job in OPTIONS})
+    jobs = [job for job in OPTIONS if wants_slow or job is not SLOW_JOB]
+    running = run_all({job.__name__: partial(run, job) for job in jobs})
     return lambda name: running[name].result()
 
 
@@ -82,7 +84,11 @@ def assert_distributions(rows, column, size):
 
 @pytest.mark.parametrize(
     ("name", "n_folds"),
-    [("age_stacked_prediction", 10), ("age_bag_prediction", 5), ("age_sequence_prediction", 10)],
+    [
+        pytest.param("age_stacked_prediction", 10, marks=pytest.mark.slow),
+        ("age_bag_prediction", 5),
+        ("age_sequence_prediction", 10),
+    ],
 )
 def test_boosted_predictions(spark, result, output, ages, name, n_folds):
     rows = result(name)
@@ -101,6 +107,7 @@ def test_boosted_predictions(spark, result, output, ages, name, n_folds):
     assert sorted(lines) == sorted([str(r.uid), str(r.label)] for r in rows if r.age is None)
 
 
+@pytest.mark.slow
 def test_stacked_stages_carry_signal_and_are_reused(spark, result, output, ages, medium_dir):
     result("age_stacked_prediction")
     folder = f"{output}/age_stacked_prediction"
@@ -186,6 +193,7 @@ def test_sex_age_classes_keep_their_order(spark, result, output):
     assert model["log_loss"] == pytest.approx(-np.log(held_out).mean())
 
 
+@pytest.mark.slow
 def test_sex_age_probabilities_beat_the_class_shares(spark):
     rows = devices.sex_age_probabilities(spark, data_dir("sf0.1"), max_rounds=80)
     held_out = rows.where("role = 'holdout'").collect()

@@ -12,12 +12,12 @@ EXACT_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def run_exact_jobs(session, folder):
+def run_exact_jobs(session, folder, names):
     def run(job):
         rows = job(session, folder)
         return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
 
-    return run_all({name: partial(run, job) for name, job in EXACT_JOBS.items()})
+    return run_all({name: partial(run, EXACT_JOBS[name]) for name in names})
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -39,13 +39,20 @@ def every_stored_step_is_checked():
 
 
 @pytest.fixture(scope="class")
-def plain_results(spark, small_dir):
-    return run_exact_jobs(spark, small_dir)
+def selected_jobs(request):
+    """The jobs that the selected tests of a class look at."""
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    return [test.callspec.params["name"] for test in tests]
 
 
 @pytest.fixture(scope="class")
-def odd_results(strained, odd_dir):
-    return run_exact_jobs(strained, odd_dir)
+def plain_results(spark, small_dir, selected_jobs):
+    return run_exact_jobs(spark, small_dir, selected_jobs)
+
+
+@pytest.fixture(scope="class")
+def odd_results(strained, odd_dir, selected_jobs):
+    return run_exact_jobs(strained, odd_dir, selected_jobs)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
