@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
-from statistics import median_high
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +58,8 @@ def risk_random_search(
 ) -> DataFrame:
     """Try learning rates drawn from ``rates`` by five-fold accuracy; one row per trial.
 
-    All trials take the number of rounds at which the middle rate's loss reaches its plateau.
+    All trials take the number of rounds at which the middle rate's loss reaches its plateau. Rate
+    0 is left out of that, and of two middle rates the slower counts, as it needs more rounds.
     """
     if any(not 0 <= rate <= 1 or round(rate, 2) != rate for rate in rates):
         raise ValueError("Learning rates must lie between 0 and 1 and have at most two decimals.")
@@ -66,7 +67,10 @@ def risk_random_search(
     examples = build_examples(users.where(F.isnotnull("target")), input_dir, baseline_table)
     booster = replace(RATE_BOOSTER.limited_to(max_rounds), seed=seed)
     space = {"rate": sorted(map(float, rates))}
-    rounds = replace(booster, rate=median_high(space["rate"])).plateau(examples, ALL_FOLDS)
+    middle = median_low([rate for rate in space["rate"] if rate] or [0.0])
+    plateau = replace(booster, rate=middle).plateau(examples, ALL_FOLDS)
+    # The first tree counts in full at any rate, so rates differ only from the second round on.
+    rounds = min(max(plateau, 2), booster.max_rounds)
     booster = booster.limited_to(rounds)
     trials = search.random_search(
         lambda rate: replace(booster, rate=rate), space, examples, RATE_FOLDS, draws, seed
