@@ -51,3 +51,11 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All items of an Arrow column of arrays."""
     return pc.list_flatten(lists).to_numpy()
+
+
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind an Arrow column of texts, and the offsets of the texts in them."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, data = wide.buffers()
+    own = slice(wide.offset, wide.offset + len(wide) + 1)
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[own]
