@@ -1,7 +1,7 @@
 """The corpus operators as jobs: functions of a session and an input folder.
 
-The folder holds ``documents.parquet`` (doc_id, text, source) and ``embeddings.parquet`` (vec_id,
-embedding). Jobs report on every row; the operators behind them give texts, spans and files.
+The folder holds ``documents.parquet`` (doc_id, text, lang, source) and ``embeddings.parquet``
+(vec_id, embedding). Jobs report on every row; the operators behind them give texts, spans and files.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitforge.llm import bpe, personal_data, quality, secret_scan
+from traitforge.llm import bpe, periodic, personal_data, quality, secret_scan, spelling
 from traitforge.llm.jaccard import JaccardJoin
+from traitforge.llm.languages import MAX_TRAINING_TEXTS, LanguageModel
 from traitforge.llm.licenses import LicenseScan
 from traitforge.llm.mixing import Mixture, Recipe
 from traitforge.llm.neighbours import Search, nearest_neighbours
@@ -19,7 +20,7 @@ from traitforge.llm.spans import listed
 from traitforge.llm.token_counts import UnigramModel, count_tokens
 from traitforge.llm.word_shuffle import tokenizer_file
 from traitforge.runtime import output_folder
-from traitforge.sources.store import save_table, staged_table, versions
+from traitforge.sources.store import save_table, stage, staged_table, versions
 from traitforge.sources.tables import table_path
 
 STANDARD_MIX = Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
@@ -135,16 +136,62 @@ def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     return _span_report(found, personal_data.KINDS)
 
 
+def language_labels(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_training_texts: int = MAX_TRAINING_TEXTS,
+    refresh: bool = False,
+) -> DataFrame:
+    """Predict every document's language, holding a quarter of them out to judge the model by.
+
+    The model learns from at most ``max_training_texts`` of the others. It is saved, and another
+    run with the same output folder loads it unless ``refresh`` is set.
+    """
+    docs, folder = read_documents(spark, input_dir), output_folder(spark, output_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    saved = stage(
+        spark,
+        f"{folder}/language_model",
+        lambda version: LanguageModel.fit(docs.where(~held_out), max_training_texts).save(version),
+        refresh,
+    )
+    labels = LanguageModel.load(saved).identify(docs)
+    return labels.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def spelling_variants(
+    spark: SparkSession,
+    input_dir: str,
+    min_length: int = spelling.MIN_LENGTH,
+    min_count: int = spelling.MIN_COUNT,
+    dominance: float = spelling.DOMINANCE,
+) -> DataFrame:
+    """Lead every word of the corpus to a much more common spelling that is one edit away."""
+    occurrences = spelling.letter_runs(read_documents(spark, input_dir), min_length)
+    return spelling.group_variants(occurrences, min_length, min_count, dominance)
+
+
+def periodic_runs(
+    spark: SparkSession, input_dir: str, min_length: int = periodic.MIN_RUN_WORDS
+) -> DataFrame:
+    """List the stretches in which a document repeats itself, and give its text without repeats."""
+    return periodic.find_runs(read_documents(spark, input_dir), min_length)
+
+
 JOBS = (
     bpe_round_trip,
     forest_neighbours,
     jaccard_join,
+    language_labels,
     license_scan,
+    periodic_runs,
     personal_data_spans,
     quality_rules,
     secret_spans,
     slot_sharding,
     source_mix,
+    spelling_variants,
     unigram_token_counts,
 )
 
