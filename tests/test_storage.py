@@ -1,12 +1,13 @@
 """Saved results and merged tables survive stops and repeats."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, records, tuples, write_tables
+from tests.support import assert_matches_sql, records, run_all, tuples, write_tables
 from traitforge import runtime
 from traitforge.catalog import expected_sql
 from traitforge.plans.demographics.apps import app_count_checkpoint
@@ -91,6 +92,29 @@ def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark, monkeypa
     assert not file.exists() and file.parent.parent.exists()
 
 
+def test_a_block_frees_only_the_scratch_tables_that_it_wrote(spark):
+    def written():
+        return Path(runtime.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = written()
+    with runtime.own_scratch(spark) as free:
+        own, elsewhere = written(), run_all({"other thread": written})["other thread"].result()
+    after = written()
+    free()
+    assert [file.exists() for file in (before, own, elsewhere, after)] == [True, False, True, True]
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(runtime.RELEASE_SHUFFLES)
+    first, second = ExitStack(), ExitStack()
+    for write in (first, second):
+        write.enter_context(runtime._releasing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(runtime.RELEASE_SHUFFLES) == "true"
+    second.close()
+    assert spark.conf.get(runtime.RELEASE_SHUFFLES) == before == "false"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,9 +5,11 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -30,7 +32,11 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 _scratch_tables: list[str] = []
+_scratch_owners: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_owners", default=())
 _shipped_archives: set[str] = set()
+_release_lock = threading.Lock()
+_releasing_writes: Counter[SparkSession] = Counter()
+_release_before: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +62,8 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """A new place in the shared folder for a table that only this run needs."""
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    _scratch_tables.append(path)
+    for owned in (_scratch_tables, *_scratch_owners.get()):
+        owned.append(path)
     return path
 
 
@@ -69,16 +76,25 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with _setting(spark, RELEASE_SHUFFLES, "true") if release_shuffles else nullcontext():
+    with _releasing_shuffles(spark) if release_shuffles else nullcontext():
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this process wrote, once all results are saved."""
-    while _scratch_tables:
-        file_system, path = locate(spark, _scratch_tables.pop())
-        file_system.delete(path, True)
+    _discard(spark, _scratch_tables)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Give a function that removes the scratch tables which this thread writes within the block."""
+    owned: list[str] = []
+    outer = _scratch_owners.set((*_scratch_owners.get(), owned))
+    try:
+        yield lambda: _discard(spark, owned)
+    finally:
+        _scratch_owners.reset(outer)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -154,11 +170,25 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _discard(spark: SparkSession, scratch_paths: list[str]) -> None:
+    while scratch_paths:
+        file_system, path = locate(spark, scratch_paths.pop())
+        file_system.delete(path, True)
+
+
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so the last of overlapping writes is the one to restore it."""
+    with _release_lock:
+        if not _releasing_writes[spark]:
+            _release_before[spark] = spark.conf.get(RELEASE_SHUFFLES)
+            spark.conf.set(RELEASE_SHUFFLES, "true")
+        _releasing_writes[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _release_lock:
+            _releasing_writes[spark] -= 1
+            if not _releasing_writes[spark]:
+                del _releasing_writes[spark]
+                spark.conf.set(RELEASE_SHUFFLES, _release_before.pop(spark))
