@@ -47,6 +47,26 @@ PACKAGE_LINES = [
     "d2\t",
 ]
 
+# Files that are malformed on purpose, with headers that differ, clash or are unusable.
+UNDECLARED_FILES = {
+    ("operation_log", "a.csv"): [
+        'uid,UID,geo_code,"a.b, `c`",huge,mixed,endless,spaced,blank',
+        '1,07,07,"x,""y""",9223372036854775808,9223372036854775808,1e999, 1,',
+        '"-2",7,7,n/a,1,-0.0,1,2,"NaN"',
+        "3,,n/a,N/A,2,0,2.5,3,n/a",
+        "",
+        'uid,UID,geo_code,"a.b, `c`",huge,mixed,endless,spaced,blank',
+        "oops,1",
+        'oops,"1,2,3,4,5,6,7,8',
+    ],
+    ("operation_log", "b.csv"): ["mixed,uid,extra", "1E2,4,é😀", "1E2,4,é😀"],
+    ("operation_log", "twice.csv"): ["uid,uid", "oops,1"],
+    ("operation_log", "unnamed.csv"): ["uid,", "oops,1"],
+    ("transaction_log", "bare.csv"): ["uid,channel"],
+    ("risk_users", "open.csv"): ['"UID,Tag', "1,0"],
+    ("notes", "readme.csv"): ["not", "a table"],
+}
+
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
@@ -130,6 +150,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
             for n in range(40)
         ],
         inbox_lines=inbox(files),
+        export_lines=inbox(UNDECLARED_FILES),
     )
 
 

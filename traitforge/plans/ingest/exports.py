@@ -1,17 +1,17 @@
 """Importing the lines of CSV and TSV exports of all tables, which may be malformed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from traitforge.catalog import job
-from traitforge.functions.aggregates import total
 from traitforge.functions.fields import quoted_fields
 from traitforge.operators.reshape import union_named
+from traitforge.plans.ingest.contents import describe_columns
 from traitforge.plans.ingest.inbox import LINE_COLUMNS, parse_lines, unseen_lines
-from traitforge.runtime import in_parallel, materialize, output_folder, small_table
+from traitforge.runtime import in_parallel, materialize, output_folder
 from traitforge.sources.incremental import AppendTable
-from traitforge.sources.schemas import DATE, DOUBLE, LINE_TABLES, TABLES, TEXT
+from traitforge.sources.schemas import LINE_TABLES, TABLES
 from traitforge.sources.tables import read_table
 
 EXPORTED = [name for name in TABLES if name not in LINE_TABLES]
@@ -71,41 +71,7 @@ def _parse(lines: DataFrame, table: str) -> DataFrame:
 
 
 def _report(store: AppendTable) -> DataFrame:
-    """All columns are melted into cells, so one aggregation profiles every table."""
     tables = in_parallel(store.spark, lambda name: imported_table(store, name), EXPORTED)
-    cells = [rows.select(F.inline(F.array(*map(_cell, rows.schema)))) for rows in tables]
-    column = ["table_name", "column_name"]
-    profiles = (
-        union_named(dict(zip(EXPORTED, cells)), "table_name")
-        .groupBy(*column, "value")
-        .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
-        .groupBy(*column)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            total(F.when(F.isnotnull("value"), F.col("n_rows"))).alias("n_filled"),
-            F.count("value").alias("n_distinct"),
-            F.sum("amount").alias("total"),
-        )
-    )
-    quarantine = store.appended("quarantine")
-    rejected = quarantine.groupBy("table_name").agg(F.count("*").alias("n_rejected"))
-    declared = [(name, field) for name in EXPORTED for field in TABLES[name].names]
-    return (
-        small_table(store.spark, declared, "table_name string, column_name string")
-        .join(profiles, column, "left")
-        .join(rejected, "table_name", "left")
-        .select(*column, "n_rows", "n_rejected", "n_filled", "n_distinct", "total")
-        .fillna(0)
-    )
-
-
-def _cell(field: StructField) -> Column:
-    """A value as text, and as the amount that it adds to its column's total."""
-    # Adding zero makes the two zeros of doubles one value.
-    value = F.col(field.name) + 0.0 if field.dataType == DOUBLE else F.col(field.name)
-    amount = {TEXT: F.length(value), DATE: F.unix_date(value)}.get(field.dataType, value)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        value.cast("string").alias("value"),
-        amount.cast("double").alias("amount"),
-    )
+    names = {name: TABLES[name].names for name in EXPORTED}
+    report = describe_columns(dict(zip(EXPORTED, tables)), store.appended("quarantine"), names)
+    return report.drop("data_type")
