@@ -89,16 +89,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Names, types and rows equal those of a DuckDB query over the folder's tables."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    with duckdb.connect() as database:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(path.stem)
+    with _database(folder) as database:
         expected, found = database.sql(sql), database.from_arrow(table)
         assert found.columns == expected.columns, f"{found.columns} != {expected.columns}"
         assert found.types == expected.types, f"{found.types} != {expected.types}"
         assert_same_rows(table, expected.fetchall())
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The result of a DuckDB query over the folder's tables."""
+    with _database(folder) as database:
+        return database.sql(sql).fetchall()
+
+
+def _database(folder: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
+    return database
+
+
 def _sort_key(row: Sequence) -> tuple:
     def coarse(value):
         if isinstance(value, list):

@@ -1,16 +1,17 @@
 """Jobs that count categories and encode high-cardinality columns by their top values."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.catalog import job
+from traitforge.functions.values import constant
 from traitforge.operators import categories
 from traitforge.operators.categories import ValueLists
-from traitforge.operators.features import FeatureTable, align, gather
+from traitforge.operators.features import FeatureTable, gather
 from traitforge.operators.reshape import union_named
-from traitforge.plans.risk.columns import OPERATIONS, TRANSACTIONS, LogColumns
+from traitforge.plans.risk.columns import OPERATIONS, TRANSACTIONS
 from traitforge.plans.risk.logs import USER, Log, for_both_logs, read_logs
 from traitforge.runtime import in_parallel, materialize, output_folder
 from traitforge.sources.store import save_note, save_table
@@ -25,12 +26,11 @@ def category_counts(
     Also saves ``category_pivot``: one row per user, one column per category, null where unseen.
     """
     counts = materialize(for_both_logs(spark, input_dir, count_categories))
-
-    def pivot(columns: LogColumns) -> FeatureTable:
-        own = counts.where(F.col("log_name") == columns.name)
-        return pivot_categories(own, columns).prefixed(columns.prefix)
-
-    wide = align(in_parallel(spark, pivot, (OPERATIONS, TRANSACTIONS))).wide("bigint")
+    logs = OPERATIONS, TRANSACTIONS
+    prefixes = constant({log.name: f"{log.prefix}_" for log in logs}, "map<string,string>")
+    attributes = [f"{log.prefix}_{name}" for log in logs for name in log.histogram_attributes]
+    of_both = counts.withColumn("attribute", F.concat(prefixes[F.col("log_name")], "attribute"))
+    wide = pivot_categories(of_both, attributes).wide("bigint")
     save_table(wide, f"{output_folder(spark, output_dir)}/category_pivot")
     return counts
 
@@ -95,9 +95,9 @@ def count_categories(log: Log) -> DataFrame:
     return categories.category_counts(log.enriched, USER, log.columns.histogram_attributes)
 
 
-def pivot_categories(counts: DataFrame, columns: LogColumns) -> FeatureTable:
-    """One feature for each category that occurs in a log's stored category counts."""
-    found = categories.observed_categories(counts, columns.histogram_attributes)
+def pivot_categories(counts: DataFrame, attributes: Sequence[str]) -> FeatureTable:
+    """One feature for each category that occurs in stored category counts."""
+    found = categories.observed_categories(counts, attributes)
     slots = [(attribute, value) for attribute, values in found.items() for value in values]
     return gather(counts, USER, ["attribute", "category"], slots, {"n_rows": "{}_is_{}"})
 

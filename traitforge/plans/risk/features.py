@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from traitforge.catalog import job
 from traitforge.operators import categories, geo, profiles
 from traitforge.operators.combinations import Combinations
-from traitforge.operators.features import FeatureTable, assemble, from_columns, gather
+from traitforge.operators.drift import compare_splits
+from traitforge.operators.features import FeatureTable, align, assemble, from_columns, gather
 from traitforge.operators.links import PairFigures
 from traitforge.plans.risk.categories import (
     count_categories,
@@ -60,6 +61,13 @@ def risk_graph_features(
     return from_columns(saved, USER).long()
 
 
+@job
+def risk_feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare each graph feature between training and test users, without reading a tag."""
+    users = read_table(spark, input_dir, "risk_users").drop("tag")
+    return compare_splits(graph_table(users, *read_logs(spark, input_dir)), undefined=-1)
+
+
 def propagation_table(users: DataFrame, operations: Log, transactions: Log) -> FeatureTable:
     families = [_fill_counts, _numeric_profile, _propagated_counts, _propagated_stats, _sharing]
     return assemble(users, _build([operations, transactions], families), fill=-1)
@@ -136,7 +144,7 @@ def _histograms(log: Log) -> list[FeatureTable]:
     counts = materialize(count_categories(log))
     stats = categories.histogram_stats(counts, USER)
     return [
-        pivot_categories(counts, log.columns),
+        pivot_categories(counts, log.columns.histogram_attributes),
         _widen(stats, USER, ["attribute"], log.columns.histogram_attributes, "{}"),
     ]
 
@@ -154,10 +162,9 @@ def _top_values(log: Log) -> list[FeatureTable]:
 
 
 def _movement(log: Log) -> list[FeatureTable]:
-    return [
-        from_columns(geo.extent(log.enriched, USER), USER),
-        from_columns(geo.daily_range(log.enriched, USER, "day_no"), USER).prefixed("daily"),
-    ]
+    overall = from_columns(geo.extent(log.enriched, USER), USER)
+    daily = from_columns(geo.daily_range(log.enriched, USER, "day_no"), USER)
+    return [align([overall, daily.prefixed("daily")])]
 
 
 def _popularity(log: Log) -> list[FeatureTable]:
