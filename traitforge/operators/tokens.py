@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from traitforge.functions.aggregates import total
 from traitforge.functions.arrays import pad_left, tally
 from traitforge.functions.values import position_in
 from traitforge.operators.ordering import rank_rows
@@ -72,6 +73,37 @@ def padded_sequences(lists: DataFrame, vocabulary: DataFrame, length: int) -> Da
     return encode(lists, vocabulary).withColumn("token_ids", padded)
 
 
+def subsample(lists: DataFrame, threshold: float, min_count: int, seed: int) -> DataFrame:
+    """Thin out frequent tokens, as is usual before learning skip-gram vectors.
+
+    Tokens with fewer than ``min_count`` occurrences go. If t is ``threshold`` times the occurrences
+    of all others, each of a token's c occurrences stays with the chance sqrt(t/c) + t/c, or 1 if
+    that is more. ``tokens`` is replaced by its size ``n_tokens``, the sum of its chances
+    ``expected_kept``, and ``kept``, in list order. What stays depends on the seed, the list's other
+    columns and the position, and not on the layout of the input.
+    """
+    if threshold <= 0:
+        raise ValueError("The threshold must be above 0.")
+    counts = token_frequencies(lists).select("token", "n_times")
+    frequent = materialize(counts.where(F.col("n_times") >= min_count))
+    ratio = threshold * frequent.agg(total("n_times")).first()[0] / F.col("n_times")
+    chance = F.least(F.lit(1.0), F.zeroifnull(F.sqrt(ratio) + ratio))
+
+    keys = [column for column in lists.columns if column != "tokens"]
+    occurrences = lists.select(*keys, F.posexplode_outer("tokens").alias("position", "token"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys, "position"), 11) / 2**53
+    staying = F.collect_list(F.when(draw < chance, F.struct("position", "token")))
+    return (
+        lookup(occurrences, frequent, ["token"], load="n_times")
+        .groupBy(*keys)
+        .agg(
+            F.count("position").alias("n_tokens"),
+            F.sum(chance).alias("expected_kept"),
+            F.sort_array(staying)["token"].alias("kept"),
+        )
+    )
+
+
 def category_flags(
     lists: DataFrame, key: str, catalogue: DataFrame, categories: Sequence[str]
 ) -> DataFrame:

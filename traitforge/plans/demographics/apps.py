@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from traitforge.catalog import job
 from traitforge.functions.text import listed_tokens, piece_count, pieces, word_tokens
 from traitforge.learning.topics import topic_shares
-from traitforge.learning.vectors import PARTITIONS, saved_token_vectors
+from traitforge.learning.vectors import MIN_COUNT, saved_token_vectors
 from traitforge.operators import categories, tokens
 from traitforge.operators.embeddings import lookup_table
 from traitforge.operators.skew import lookup
+from traitforge.operators.splits import SEED
 from traitforge.runtime import output_folder, spread
 from traitforge.sources.store import save_note, save_table, staged_table
 from traitforge.sources.tables import read_table
@@ -18,6 +19,7 @@ APP_SEPARATOR = "#"
 SEQUENCE_LENGTH = 100
 N_TOPICS = 10
 VECTOR_DIMENSIONS = 128
+SUBSAMPLING_THRESHOLD = 0.002
 
 
 @job
@@ -90,17 +92,35 @@ def user_app_topics(
     return staged_table(spark, f"{output_folder(spark, output_dir)}/app_topics", fit, refresh)
 
 
+@job
+def frequent_app_subsampling(
+    spark: SparkSession,
+    input_dir: str,
+    threshold: float = SUBSAMPLING_THRESHOLD,
+    min_count: int = MIN_COUNT,
+    seed: int = SEED,
+) -> DataFrame:
+    """Drop rare apps from each list and thin out very frequent ones, by seeded chance."""
+    return tokens.subsample(app_lists(spark, input_dir), threshold, min_count, seed)
+
+
 @job
 def app_embeddings(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     refresh: bool = False,
-    partitions: int = PARTITIONS,
+    partitions: int | None = None,
+    subsampling: float | None = None,
 ) -> DataFrame:
-    """Learn a skip-gram vector per app. Model and vectors are saved as ``app_vectors``."""
+    """Learn a skip-gram vector per app. Model and vectors are saved as ``app_vectors``.
+
+    The number of training tasks grows with the lists unless ``partitions`` sets it. With a
+    threshold for ``subsampling``, such as 0.002, the lists of ``frequent_app_subsampling`` are
+    used.
+    """
     folder, lists = f"{output_folder(spark, output_dir)}/app_vectors", app_lists(spark, input_dir)
-    return saved_token_vectors(lists, folder, VECTOR_DIMENSIONS, refresh, partitions)
+    return saved_token_vectors(lists, folder, VECTOR_DIMENSIONS, refresh, partitions, subsampling)
 
 
 @job
