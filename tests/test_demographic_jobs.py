@@ -1,5 +1,6 @@
 """The age and sex jobs from input folder to prediction file, checked on held-out rows."""
 
+import inspect
 import math
 import random
 from collections import Counter
@@ -11,24 +12,34 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, records, run_all, saved_csv, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    records,
+    run_all,
+    saved_csv,
+    tuples,
+    write_tables,
+)
+from traitforge.learning import vectors
 from traitforge.learning.boosting import Booster
 from traitforge.learning.crossfit import in_folds, score_with
 from traitforge.learning.linear import Ridge
+from traitforge.learning.trees import Trees
 from traitforge.plans.demographics import apps, classifiers, devices, predictions, stacking
 from traitforge.plans.demographics.examples import bag_examples, count_examples, users_with_targets
 from traitforge.sources.store import load_note, load_table, versions
 
 OPTIONS = {
-    predictions.age_stacked_prediction: {"max_rounds": 3},
-    predictions.age_bag_prediction: {"max_rounds": 6},
-    predictions.age_sequence_prediction: {"max_rounds": 2},
+    predictions.age_stacked_prediction: {},
+    predictions.age_bag_prediction: {},
+    predictions.age_sequence_prediction: {},
     predictions.age_network_probabilities: {"n_folds": 2},
     stacking.age_stacked_labels: {"n_folds": 2},
     classifiers.age_logistic: {},
     classifiers.age_linear_margin: {},
     classifiers.age_ridge: {},
-    devices.sex_age_probabilities: {"max_rounds": 5},
+    devices.sex_age_probabilities: {},
 }
 SLOW_JOB = predictions.age_stacked_prediction
 
@@ -41,7 +52,8 @@ def output(tmp_path_factory):
 @pytest.fixture(scope="module")
 def result(spark, medium_dir, output, wants_slow):
     def run(job):
-        folder = {"output_dir": str(output / job.__name__)} if OPTIONS[job] else {}
+        writes = "output_dir" in inspect.signature(job).parameters
+        folder = {"output_dir": str(output / job.__name__)} if writes else {}
         return job(spark, medium_dir, **folder, **OPTIONS[job]).collect()
 
     jobs = [job for job in OPTIONS if wants_slow or job is not SLOW_JOB]
@@ -108,18 +120,35 @@ def test_boosted_predictions(spark, result, output, ages, name, n_folds):
 
 
 @pytest.mark.slow
-def test_stacked_stages_carry_signal_and_are_reused(spark, result, output, ages, medium_dir):
-    result("age_stacked_prediction")
+def test_stacked_stages_carry_signal_and_are_reused(
+    spark, result, output, ages, medium_dir, monkeypatch
+):
+    rows = sorted(result("age_stacked_prediction"))
     folder = f"{output}/age_stacked_prediction"
     scores = load_table(spark, f"{folder}/stacked_scores").collect()
     for learner in stacking.PROBABILITY_LEARNERS:
         own = np.mean([row[learner] for row in scores if ages[row.uid] == 2])
         assert own > np.mean([row[learner] for row in scores if ages[row.uid] not in (2, None)])
-    predictions.age_stacked_prediction(spark, medium_dir, folder, max_rounds=1)
+    monkeypatch.setattr(Trees, "grow", None)
+    assert_same_rows(predictions.age_stacked_prediction(spark, medium_dir, folder), rows)
     saved = [len(versions(spark, f"{folder}/{name}")) for name in ("stacked_scores", "app_topics")]
     assert saved == [1, 1]
 
 
+@pytest.mark.parametrize(
+    ("name", "patience"),
+    [
+        pytest.param("age_stacked_prediction", 200, marks=pytest.mark.slow),
+        ("age_bag_prediction", 100),
+        ("sex_age_probabilities", 300),
+    ],
+)
+def test_patience_ends_every_fold(spark, result, output, name, patience):
+    result(name)
+    models = load_note(spark, f"{output}/{name}/report")["models"]
+    assert {m["rounds_tried"] - m["best_round"] for m in models if m["fold"] >= 0} == {patience}
+
+
 def test_stacked_labels_are_whole_or_means_over_folds(result, output, ages):
     rows = result("age_stacked_labels")
     for learner in stacking.LABEL_LEARNERS:
@@ -225,6 +254,50 @@ def test_apps_installed_together_get_close_vectors(spark, two_tastes, odd_dir, t
     assert all(row.vector == learned.get(row.token, [0] * 128) for row in table)
 
 
+def test_vectors_take_thinned_lists_and_a_number_of_tasks(spark, odd_dir, tmp_path, monkeypatch):
+    def training(folder):
+        return load_note(spark, f"{tmp_path}/{folder}/app_vectors")
+
+    monkeypatch.setattr(vectors, "TOKENS_PER_TASK", 100)
+    apps.app_embeddings(spark, odd_dir, f"{tmp_path}/whole")
+    assert training("whole")["partitions"] == math.ceil(training("whole")["n_tokens"] / 100) > 4
+
+    monkeypatch.setattr(predictions, "HIDDEN_LAYERS", (2,))
+    options = {"n_folds": 2, "partitions": 2, "subsampling": 0.01}
+    scores = predictions.age_network_probabilities(spark, odd_dir, f"{tmp_path}/thinned", **options)
+    assert_distributions(scores.collect(), "probabilities", 6)
+    thinned = apps.frequent_app_subsampling(spark, odd_dir, threshold=0.01).collect()
+    n_kept = sum(len(row.kept) for row in thinned)
+    assert training("thinned") == {"n_tokens": n_kept, "partitions": 2, "subsampling": 0.01}
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_subsampling_keeps_each_occurrence_with_its_chance(request, spark, strained, tables):
+    folder = request.getfixturevalue(tables)
+    listed = records(folder, "user_apps")
+    lists = {row["uid"]: list(filter(None, (row["apps"] or "").split("#"))) for row in listed}
+    counts = Counter(token for own in lists.values() for token in own)
+    limit = 0.002 * sum(n for n in counts.values() if n >= 3)
+    chances = {t: min(1, (limit / n) ** 0.5 + limit / n) * (n >= 3) for t, n in counts.items()}
+
+    rows = sorted(apps.frequent_app_subsampling(spark, folder).collect())
+    assert [row[:2] for row in rows] == sorted((uid, len(own)) for uid, own in lists.items())
+    for row in rows:
+        unread = iter(lists[row.uid])
+        assert all(token in unread for token in row.kept)
+        assert row.expected_kept == pytest.approx(sum(map(chances.get, lists[row.uid])))
+    kept = Counter(token for row in rows for token in row.kept)
+    for token, chance in chances.items():
+        deviation = math.sqrt(counts[token] * chance * (1 - chance))
+        assert abs(kept[token] - counts[token] * chance) <= 5 * deviation
+
+    again, reseeded = (
+        [row.kept for row in sorted(apps.frequent_app_subsampling(strained, folder, **o).collect())]
+        for o in ({}, {"seed": 1})
+    )
+    assert [row.kept for row in rows] == again != reseeded
+
+
 @pytest.mark.parametrize("learner", [Ridge(), Booster(0.1, max_rounds=2, depth=2)])
 def test_cross_validation_takes_any_learner_and_folds(spark, odd_dir, learner):
     report = tuples(classifiers.age_cross_validation_report(spark, odd_dir, learner, 2, seed=1))

@@ -1,46 +1,38 @@
 """Learners against closed forms, optimality conditions and planted signals."""
 
-import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
-from tests.support import weighted_tpr
-from traitforge.learning import search
-from traitforge.learning.base import ALL_FOLDS, Examples
+from tests.planted import (
+    COUNTS,
+    FOLDS,
+    N_CLASSES,
+    N_ROWS,
+    N_TOKENS,
+    ONE_HOT,
+    TARGETS,
+    bag_examples,
+    column,
+    vector_examples,
+)
+from traitforge.functions.arrays import count_vector
+from traitforge.learning import linear
 from traitforge.learning.bayes import BernoulliBayes, MultinomialBayes
-from traitforge.learning.boosting import Booster, Ensemble, best_round, questions
+from traitforge.learning.boosting import Booster
 from traitforge.learning.crossfit import cross_fit, score_with
-from traitforge.learning.curves import TprShortfalls
-from traitforge.learning.linear import Hinge, Logistic, LogisticOneVsRest, Ridge
+from traitforge.learning.ledger import Ledger
+from traitforge.learning.linear import Hinge, LinearLearner, Logistic, LogisticOneVsRest, Ridge
 from traitforge.learning.mllib import network
-from traitforge.runtime import small_table
-
-N_ROWS, N_CLASSES, N_TOKENS = 150, 3, 8
-DRAW = np.random.default_rng(0)
-TARGETS = DRAW.choice(N_CLASSES, N_ROWS, p=[0.5, 0.3, 0.2])
-COUNTS = DRAW.poisson(0.4 + 1.5 * (np.arange(N_TOKENS) == TARGETS[:, None]))
-FOLDS = np.arange(N_ROWS) % 2
-ONE_HOT = np.eye(N_CLASSES)[TARGETS]
+from traitforge.learning.stacking import stack
+
 WITH_CONSTANT = np.c_[COUNTS, np.ones(N_ROWS)]
 PENALISED = np.diag([1.0] * N_TOKENS + [0.0])
 
 
-def examples_of(spark, features, element_type, targets=TARGETS):
-    rows = zip(range(N_ROWS), targets.tolist(), FOLDS.tolist(), features)
-    table = small_table(
-        spark, rows, f"uid int, target int, fold int, features array<{element_type}>"
-    )
-    return Examples.store(table.coalesce(1), N_CLASSES, N_TOKENS)
-
-
-def bag_examples(spark, targets=TARGETS):
-    return examples_of(spark, [np.repeat(range(N_TOKENS), n) for n in COUNTS], "long", targets)
-
-
 @pytest.fixture(scope="module")
 def bags(spark):
     return bag_examples(spark)
@@ -48,12 +40,7 @@ def bags(spark):
 
 @pytest.fixture(scope="module")
 def vectors(spark):
-    dense = examples_of(spark, COUNTS.tolist(), "double")
-    return replace(dense, rows=dense.rows.withColumn("features", array_to_vector("features")))
-
-
-def column(scored, name):
-    return np.array([row[name] for row in scored.orderBy("uid").collect()])
+    return vector_examples(spark)
 
 
 def fitted_weights(learner, bags, held_out):
@@ -101,89 +88,6 @@ def test_a_label_never_reaches_the_scores_of_its_own_fold(spark, bags, learner):
     assert (after[FOLDS == 1] == [0, 0, 1]).all()
 
 
-def test_questions_lead_to_each_class_by_one_path():
-    asked = questions(0, 22)
-    paths = {tuple((q, k >= q.middle) for q in asked if q.low <= k < q.high) for k in range(22)}
-    assert (len(asked), len(paths), asked[0].middle) == (21, 22, 11)
-
-
-def test_patience_ends_the_search_for_the_best_round():
-    losses = [3.0, 2.0, 2.0, 2.5, 1.0]
-    assert [best_round(losses, patience) for patience in (1, 2, 3)] == [2, 2, 5]
-    assert best_round([1.0, 0.95, 0.85, 0.8, 0.79, 0.5], patience=2, min_gain=0.1) == 3
-
-
-def test_boosting_stops_on_the_true_multiclass_log_loss(vectors):
-    booster = Booster(rate=0.2, max_rounds=40, patience=2, depth=2)
-    models = booster.fit(vectors, [0, ALL_FOLDS])
-    trees = models.ensembles[0]
-    assert len(trees.validation_losses) == trees.best_round + 2 < 40
-    assert models.ensembles[ALL_FOLDS].best.getNumTrees == trees.best_round
-
-    probabilities = column(score_with(models, 0, vectors.rows), "probabilities")
-    assert probabilities.sum(axis=1) == pytest.approx(1)
-    loss = -np.log((probabilities * ONE_HOT).sum(axis=1))[FOLDS == 0].mean()
-    assert loss == pytest.approx(trees.best_loss) and loss < math.log(N_CLASSES)
-
-
-def test_a_fit_that_is_still_improving_is_given_more_rounds(vectors):
-    models = Booster(rate=0.01, max_rounds=10, patience=1, depth=1).fit(vectors, [0, ALL_FOLDS])
-    assert [model["best_round"] for model in models.summary()] == [10, 10]
-    assert models.ensembles[ALL_FOLDS].best.getNumTrees == 10
-
-
-@pytest.fixture
-def fits(monkeypatch):
-    """The held-out fold, the rate and the rounds of every fit that a booster starts."""
-    started, grow = [], Booster._grow
-
-    def noted(booster, examples, answers, fold, rounds):
-        started.append((fold, booster.rate, rounds))
-        return grow(booster, examples, answers, fold, rounds)
-
-    monkeypatch.setattr(Booster, "_grow", noted)
-    return started
-
-
-def test_a_pilot_sets_the_length_and_the_final_model_is_fitted_once(vectors, fits):
-    models = Booster(rate=0.2, max_rounds=500, patience=3, depth=2).fit(vectors, [0, 1, ALL_FOLDS])
-    best = [models.ensembles[fold].best_round for fold in (0, 1)]
-    lengths = {0: 33, 1: round(1.5 * best[0]) + 3, ALL_FOLDS: round(sum(best) / 2)}
-    assert fits == [(fold, 0.2, rounds) for fold, rounds in lengths.items()]
-
-
-def test_a_short_fit_is_repeated_by_its_best_round_not_by_its_length(vectors, fits):
-    def lowest_at_eight(model, rows, sizes):
-        return [1 + abs(number - 8) for number in range(1, model.getNumTrees + 1)]
-
-    booster = Booster(rate=1.0, max_rounds=500, patience=10, metric=lowest_at_eight, depth=1)
-    (summary,) = booster.fit(vectors, [0]).summary()
-    assert [rounds for _, _, rounds in fits] == [16, 22]
-    assert (summary["best_round"], summary["rounds_tried"]) == (8, 18)
-
-
-def test_a_plateau_is_measured_without_the_held_out_fold(vectors, fits):
-    booster = Booster(rate=0.025, max_rounds=3000, to_plateau=True, depth=3)
-    rounds = booster.fit(vectors, [1]).ensembles[1].best_round
-    assert fits[0][1] == 0.05 and fits[-1] == (1, 0.025, rounds) and 1 < rounds < 3000
-    target = F.when(F.col("fold") == 1, 0).otherwise(F.col("target"))
-    relabelled = replace(vectors, rows=vectors.rows.withColumn("target", target))
-    assert booster.plateau(relabelled, held_out=1) == rounds
-
-
-def test_boosting_can_stop_on_the_weighted_true_positive_rate(vectors):
-    rows = vectors.rows.withColumn("target", (F.col("target") == 2).cast("int"))
-    booster = Booster(rate=0.3, max_rounds=99, patience=4, metric=TprShortfalls("uid"), depth=2)
-    models = booster.fit(Examples(rows, 2, N_TOKENS), [0])
-    trees, rates = models.ensembles[0], []
-    for number in range(1, len(trees.validation_losses) + 1):
-        shorter = replace(models, ensembles={0: Ensemble(trees.grown, number)})
-        scored = score_with(shorter, 0, rows.where("fold = 0")).collect()
-        rates.append(weighted_tpr((row.uid, row.target, row.probabilities[1]) for row in scored))
-    assert trees.validation_losses == [float(1 - rate) for rate in rates]
-    assert trees.best_round == rates.index(max(rates)) + 1 == len(rates) - 4
-
-
 def test_the_network_learns_a_planted_signal(vectors):
     scores = cross_fit(network([6]), vectors, 2).out_of_fold()
     assert (column(scores, "mean_label") - 1 == TARGETS).mean() > ONE_HOT.mean(axis=0).max()
@@ -206,22 +110,58 @@ def test_learners_without_training_rows_still_give_probabilities(request, learne
     assert probabilities.sum(axis=1) == pytest.approx(1)
 
 
-def test_searches_fit_each_distinct_learner_once(bags, monkeypatch):
-    fitted = []
+def test_one_fit_of_all_classes_equals_a_fit_for_each(bags):
+    joint, fitted = Hinge(tolerance=1e-7).fit_fold(bags, 0), bags.rows.where("fold <> 0")
+    rows = fitted.withColumn("features", count_vector(F.col("features"), N_TOKENS))
+    single = LinearSVC(regParam=2 / N_ROWS, standardization=False, maxIter=1000, tol=1e-7)
+    model = single.fit(rows.withColumn("label", (F.col("target") == 1).cast("double")))
 
-    def accuracies(learner, examples, folds):
-        fitted.append(learner)
-        return [1 - abs(learner[0] - 2) / 10 - abs(learner[1] - 1) / 100, None]
-
-    monkeypatch.setattr(search, "fold_accuracies", accuracies)
-    space = {"a": [1, 2, 3], "b": [0, 2], "unused": [7, 8]}
-    sweeps = search.coordinate_search(lambda a, b, unused: (a, b), space, bags)
-    assert search.best_trial(sweeps[-1]).settings == {"a": 2, "b": 0, "unused": 7}
-    assert sorted(fitted) == [(1, 0), (2, 0), (2, 2), (3, 0)]
-
-    def drawn(count, seed):
-        trials = search.random_search(lambda a, b, unused: (a, b), space, bags, 2, count, seed)
-        return {tuple(trial.settings.values()) for trial in trials}
-
-    assert drawn(5, seed=1) == drawn(5, seed=1) != drawn(5, seed=2)
-    assert (len(drawn(5, seed=1)), len(drawn(99, seed=1))) == (5, 12)
+    def objective(w):
+        margins = (2 * ONE_HOT[FOLDS != 0, 1] - 1) * (WITH_CONSTANT[FOLDS != 0] @ w)
+        return np.maximum(0, 1 - margins).sum() + (w[:-1] ** 2).sum() / 2
+
+    alone = np.append(model.coefficients.toArray(), model.intercept)
+    assert objective(joint[1]) == pytest.approx(objective(alone), rel=1e-3)
+
+
+@pytest.mark.parametrize("learner", [LogisticOneVsRest(), Ridge()])
+def test_a_class_without_training_rows_gets_a_constant_margin(spark, learner):
+    weights = learner.fit_fold(bag_examples(spark, np.where(TARGETS == 1, 0, TARGETS)), 0)
+    assert weights[1].tolist() == [0] * N_TOKENS + [-learner.certain_margin]
+    assert weights[0] == pytest.approx(-weights[2], abs=1e-2) and weights[2, 2] > 0
+
+
+def test_a_stopped_stack_goes_on_with_the_missing_fits(bags, tmp_path, monkeypatch):
+    learners = {"ridge": Ridge(), "logistic": LogisticOneVsRest(), "bayes": MultinomialBayes()}
+    solved, prepared, solve, prepare = [], [], LinearLearner._solve, linear._class_table
+
+    def solve_or_stop(learner, examples, fold):
+        solved.append((learner, fold))
+        if solved.count((Ridge(), 1)) == 1 and (learner, fold) == (Ridge(), 1):
+            raise InterruptedError("stopped on purpose")
+        return solve(learner, examples, fold)
+
+    def run():
+        stacked = stack(learners, bags.with_ledger(str(tmp_path)), n_folds=2)
+        return column(stacked.features(F.col("probabilities")), "ridge")
+
+    monkeypatch.setattr(LinearLearner, "_solve", solve_or_stop)
+    monkeypatch.setattr(linear, "_class_table", lambda rows: prepared.append(1) or prepare(rows))
+    with pytest.raises(InterruptedError):
+        run()
+    assert (len(solved), len(prepared)) == (4, 1)
+    resumed = run()
+    assert solved[4:] == [(Ridge(), 1)]
+    direct = cross_fit(Ridge(), bags, 2).out_of_fold()
+    assert resumed == pytest.approx(column(direct, "probabilities"))
+
+
+def test_the_ledger_tells_other_rows_and_settings_apart(bags, tmp_path):
+    def recalled(rows, settings, result):
+        return Ledger.open(str(tmp_path), rows).recall(settings, lambda: result)
+
+    relabelled = bags.rows.withColumn("target", F.when(F.col("uid") > 0, F.col("target")))
+    assert recalled(bags.rows, Ridge(), "first") == "first"
+    assert recalled(bags.rows.repartition(3), Ridge(), "second") == "first"
+    assert recalled(bags.rows, Ridge(2), "third") == "third"
+    assert recalled(relabelled, Ridge(), "fourth") == "fourth"

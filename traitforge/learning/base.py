@@ -5,17 +5,20 @@ it can share work between them. A holdout is fold 0 of two, and the model ``ALL_
 nothing out.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
-from functools import cached_property
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitforge.learning.ledger import Ledger
 from traitforge.runtime import collect_bounded, materialize
 
+Prepared = TypeVar("Prepared")
+
 ALL_FOLDS = -1
 HOLDOUT_FOLD = 0
 MAX_FOLD_CLASS_CELLS = 100_000
@@ -27,12 +30,15 @@ class Examples:
 
     ``target`` is the 0-based class and ``fold`` the row's fold; both are null for unlabelled
     rows. ``features`` has the learner's ``form``. The other columns include a key, and are
-    carried through to the scores.
+    carried through to the scores. With a ``ledger_dir``, finished fits are saved there.
     """
 
     rows: DataFrame
     n_classes: int
     n_features: int
+    ledger_dir: str | None = None
+    _prepared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _locks: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def store(cls, rows: DataFrame, n_classes: int, n_features: int) -> "Examples":
@@ -46,12 +52,31 @@ class Examples:
     def labelled(self) -> DataFrame:
         return self.rows.where(F.isnotnull("target"))
 
-    @cached_property
+    @property
     def sizes(self) -> dict[tuple[int, int], int]:
         """The number of rows of each fold and class that has any."""
-        cells = self.labelled.groupBy("fold", "target").count()
-        found = collect_bounded(cells, MAX_FOLD_CLASS_CELLS, "combinations of fold and class")
-        return {(fold, target): count for fold, target, count in found}
+
+        def count() -> dict[tuple[int, int], int]:
+            cells = self.labelled.groupBy("fold", "target").count()
+            found = collect_bounded(cells, MAX_FOLD_CLASS_CELLS, "combinations of fold and class")
+            return {(fold, target): n_rows for fold, target, n_rows in found}
+
+        return self.once("sizes", count)
+
+    @property
+    def ledger(self) -> Ledger:
+        shape = self.n_classes, self.n_features
+        return self.once("ledger", lambda: Ledger.open(self.ledger_dir, self.labelled, shape))
+
+    def with_ledger(self, folder: str | None) -> "Examples":
+        return replace(self, ledger_dir=folder)
+
+    def once(self, name: Hashable, prepare: Callable[[], Prepared]) -> Prepared:
+        """What ``prepare`` gave for this name the first time; all learners and threads share it."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._prepared:
+                self._prepared[name] = prepare()
+        return self._prepared[name]
 
     def training_sizes(self, held_out: int) -> list[int]:
         """Per class, the number of rows outside a fold."""

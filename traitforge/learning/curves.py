@@ -1,60 +1,90 @@
-"""What a booster is watched on: a loss on labelled rows after each round, the lower the better."""
+"""What a booster is watched on: a metric of some labelled rows after each round."""
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitforge.functions.values import constant
+from traitforge.learning.questions import answer_counts
+from traitforge.learning.trees import Trees
 from traitforge.operators.metrics import ranking_quality
 from traitforge.runtime import collect_bounded
 
-# Takes a model, rows with ``features`` and ``label``, and the number of examples of each class.
-Curve = Callable[[GBTClassificationModel, DataFrame, Sequence[int]], list[float]]
+# Per metric, its value after each round.
+Curves = Mapping[str, Sequence[float]]
 
-
-def log_losses(model: GBTClassificationModel, rows: DataFrame, sizes: Sequence[int]) -> list[float]:
-    """The unweighted log loss per example. MLlib gives twice the loss per row."""
-    scale = rows.count() / sum(sizes) / 2
-    unweighted = rows.withColumn("weight", F.lit(1.0))
-    return [loss * scale for loss in model.evaluateEachIteration(unweighted)]
+LOG_LOSS, ROC_AUC, WEIGHTED_TPR = METRICS = ("log_loss", "roc_auc", "weighted_tpr")
+SCORE_DIGITS = 12
 
 
 @dataclass(frozen=True)
-class TprShortfalls:
-    """One less the weighted true-positive rate, with ties ranked by ``key``; 1 without a class."""
-
-    key: str
-
-    def __call__(
-        self, model: GBTClassificationModel, rows: DataFrame, sizes: Sequence[int]
-    ) -> list[float]:
-        n_negatives, n_positives = sizes
-        if not (n_negatives and n_positives):
-            return [1.0] * model.getNumTrees
-        scored = margins_by_round(model, rows, self.key)
+class Metric:
+    """One of ``METRICS``. The last two need two classes, and rank tied scores by ``key``."""
+
+    name: str = LOG_LOSS
+    key: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.name not in METRICS:
+            raise ValueError(f"The metric must be one of {', '.join(METRICS)}.")
+
+    def losses(self, curves: Curves) -> list[float]:
+        """This metric's curve, signed so that lower is better."""
+        return [value if self.name == LOG_LOSS else -value for value in curves[self.name]]
+
+    def measure(
+        self, trees: Trees, answers: DataFrame, sizes: Sequence[int], first_round: int = 1
+    ) -> Curves:
+        """The curves from ``first_round`` on, for examples with these class sizes.
+
+        One ranking yields both the ROC AUC and the weighted true-positive rate; they are 0 if a
+        class is absent. The log loss is unweighted and per example, not per answer.
+        """
+        if self.name == LOG_LOSS:
+            scale = sum(map(sum, answer_counts(sizes))) / sum(sizes)
+            return {LOG_LOSS: [loss * scale for loss in trees.log_losses(answers)[first_round:]]}
+        n_rounds = len(trees) - first_round
+        if not all(sizes):
+            return {ROC_AUC: [0.0] * n_rounds, WEIGHTED_TPR: [0.0] * n_rounds}
+
+        scored = scores_by_round(trees, answers, self.key, first_round)
         quality = ranking_quality(scored, self.key, "label", ["round"])
-        rates = collect_bounded(quality["round", "weighted_tpr"], model.getNumTrees, "rounds")
+        _, areas, rates = zip(*sorted(collect_bounded(quality, n_rounds, "rounds")))
         # A rate is a whole number of these steps; rounding to them lets equal rates tie exactly.
-        steps = 10 * n_positives
-        return [float(1 - Fraction(round(rate * steps), steps)) for _, rate in sorted(rates)]
-
-
-def margins_by_round(model: GBTClassificationModel, rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and 0-based ``round``: the ``label``, and as ``score`` the margin so far."""
-    # Only the description lists the leaves' values. It does so in the order of their numbers.
-    described = model.toDebugString.split("\n  Tree ")[1:]
-    steps = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for weight, tree in zip(model.treeWeights, described, strict=True)
-    ]
-    placed = model.transform(rows, {model.leafCol: "leaves"})
-    leaves = F.posexplode(vector_to_array("leaves")).alias("round", "leaf")
-    step = constant(steps, "array<array<double>>")[F.col("round")][F.col("leaf").cast("int")]
-    margin = F.sum(step).over(Window.partitionBy(key).orderBy("round"))
-    return placed.select(key, F.col("label").cast("int"), leaves).withColumn("score", margin)
+        steps = 10 * sizes[1]
+        return {ROC_AUC: areas, WEIGHTED_TPR: [round(rate * steps) / steps for rate in rates]}
+
+
+def scores_by_round(trees: Trees, rows: DataFrame, key: str, first_round: int = 1) -> DataFrame:
+    """Per ``key`` and ``round`` from ``first_round`` on: the ``label``, and the ``score`` then."""
+    earlier, later = trees[:first_round], trees[first_round:]
+    leaves = F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    placed = later.with_leaves(earlier.with_margin(rows)).select(key, "label", "margin", leaves)
+    steps = constant(later.leaf_steps(), "array<array<double>>")
+    step = steps[F.col("tree")][F.col("leaf").cast("int")]
+    margin = F.col("margin") + F.sum(step).over(Window.partitionBy(key).orderBy("tree"))
+    return placed.select(
+        key,
+        (F.col("tree") + first_round).alias("round"),
+        F.col("label").cast("int"),
+        steady(1 / (1 + F.exp(-2 * margin))).alias("score"),
+    )
+
+
+def steady(probability: Column) -> Column:
+    """Round a score, so that its ties do not depend on the order in which trees were added up."""
+    return F.rint(probability * 10**SCORE_DIGITS) / 10**SCORE_DIGITS
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The 1-based round of the lowest loss seen before ``patience`` rounds pass without a lower."""
+    best = 0
+    for current, loss in enumerate(losses):
+        if current - best > patience:
+            break
+        if loss < losses[best]:
+            best = current
+    return best + 1

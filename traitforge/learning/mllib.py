@@ -21,17 +21,22 @@ MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 20_000_000
 # The largest iteration limit that MLlib takes, which leaves the end of a fit to its tolerance.
 UNTIL_CONVERGED = 2**31 - 1
+# Spark allocates a whole broadcast block, by default 4 MB, for each of a fit's thousands of stages.
+# That takes a third of a small fit's time, so this size applies unless the application has its own.
+BROADCAST_BLOCK = "spark.broadcast.blockSize", "128k"
 
 
-def training_table(rows: DataFrame, n_values: int) -> DataFrame:
+def training_table(rows: DataFrame, n_values: int, useful_tasks: float = math.inf) -> DataFrame:
     """Checkpoint rows in partitions sized for their ``n_values`` feature values in all.
 
-    Partitions depend on the rows alone, which are placed and ordered by their columns other than
-    ``features``. If those tell them apart, a seed gives the same model on any cluster.
+    There are more than ``useful_tasks`` only if memory calls for them. Partitions depend on the
+    rows alone, which are placed and ordered by their columns other than ``features``. If those
+    tell them apart, a seed gives the same model on any cluster.
     """
     shared_folder(rows.sparkSession)
+    rows.sparkSession.sparkContext._conf.setIfMissing(*BROADCAST_BLOCK)
     worthwhile, needed = math.sqrt(n_values / MIN_VALUES_PER_TASK), n_values / MAX_VALUES_PER_TASK
-    n_tasks = math.ceil(max(1, worthwhile, needed))
+    n_tasks = math.ceil(max(1, min(worthwhile, useful_tasks), needed))
     identity = F.xxhash64(*carried_columns(rows))
     return rows.repartition(n_tasks, identity).sortWithinPartitions(identity).checkpoint()
 

@@ -1,21 +1,32 @@
-"""Choosing a binary learner's settings by its accuracy on rows it has not seen."""
+"""Choosing a booster's settings for two classes by its accuracy on rows it has not seen.
+
+Every combination of a trial and a fold is one fit in one queue. All fits start from the same stored
+training rows, and each goes into a ledger when it ends, so a search that is stopped loses only the
+fits that were running.
+"""
 
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean
 from typing import Any
 
 from pyspark.sql import functions as F
 
-from traitforge.learning.base import HOLDOUT_FOLD, Examples, Learner
+from traitforge.learning.base import HOLDOUT_FOLD, Examples
+from traitforge.learning.boosting import Booster
+from traitforge.learning.crossfit import score_with
+from traitforge.learning.trees import Extent
 from traitforge.operators.metrics import binary_accuracy
 from traitforge.operators.splits import SEED
-from traitforge.runtime import collect_bounded, in_parallel
+from traitforge.runtime import in_parallel
 
 Space = Mapping[str, Sequence[Any]]
-LearnerFactory = Callable[..., Learner]
+BoosterFactory = Callable[..., Booster]
+# A fit's ``accuracy``, None for an empty fold, and the ``extent`` of its trees if that was read.
+Outcome = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -36,59 +47,89 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: round(trial.accuracy or 0.0, 14))
 
 
+class FitQueue:
+    """Runs the fits of a search, each at most once.
+
+    With ``reuse``, a fit is also passed over if a finished one proves that it would grow the same
+    trees, because the limits in which the two differ did not bind. That never changes a result.
+    """
+
+    def __init__(self, examples: Examples, ledger_dir: str | None = None, reuse: bool = False):
+        self._examples, self._reuse = examples, reuse
+        self._ledger = examples.with_ledger(ledger_dir).ledger
+        self._finished: dict[tuple[Booster, int], Outcome] = {}
+        self._sources: dict[tuple[Booster, int], str] = {}
+
+    def plateau(self, booster: Booster, held_out: int) -> int:
+        """The booster's number of rounds, which is measured once like any other fit."""
+        name = "plateau", booster, held_out
+        return self._ledger.recall(name, lambda: booster.plateau(self._examples, held_out))
+
+    def trials(
+        self, build: BoosterFactory, settings: Sequence[Mapping[str, Any]], folds: Sequence[int]
+    ) -> list[Trial]:
+        boosters = [build(**combination) for combination in settings]
+        fits = [fit for fit in product(dict.fromkeys(boosters), folds) if fit not in self._finished]
+        in_parallel(self._examples.spark, self._finish, fits)
+        return [
+            Trial(combination, [self._finished[booster, fold]["accuracy"] for fold in folds])
+            for combination, booster in zip(settings, boosters)
+        ]
+
+    def tally(self) -> dict[str, int]:
+        """How many fits were 'grown', 'reused' from another, and 'recalled' from the ledger."""
+        sources = [self._sources.get(fit, "recalled") for fit in self._finished]
+        return {source: sources.count(source) for source in ("grown", "reused", "recalled")}
+
+    def _finish(self, fit: tuple[Booster, int]) -> None:
+        def find_outcome() -> Outcome:
+            twin = self._twin(*fit) if self._reuse else None
+            self._sources[fit] = "reused" if twin else "grown"
+            return twin or fit_and_judge(self._examples, *fit, with_extent=self._reuse)
+
+        self._finished[fit] = self._ledger.recall(("trial", *fit), find_outcome)
+
+    def _twin(self, booster: Booster, fold: int) -> Outcome | None:
+        n_rows = sum(booster.fitted_rows(self._examples).training_sizes(fold))
+        for (earlier, its_fold), outcome in self._finished.copy().items():
+            if its_fold == fold and (extent := outcome.get("extent")):
+                if booster.would_regrow(earlier, Extent(*extent), n_rows):
+                    return outcome
+        return None
+
+
 def random_search(
-    build: LearnerFactory,
-    space: Space,
-    examples: Examples,
-    n_folds: int,
-    draws: int,
-    seed: int = SEED,
+    build: BoosterFactory, space: Space, queue: FitQueue, n_folds: int, draws: int, seed: int = SEED
 ) -> list[Trial]:
     """Cross-validate combinations drawn without replacement; trials come in the space's order."""
     size = math.prod(map(len, space.values()))
     drawn = sorted(random.Random(seed).sample(range(size), min(draws, size)))
-    settings = [_combination(space, number) for number in drawn]
-    return _run_trials(build, settings, examples, range(n_folds), known={})
+    return queue.trials(build, [_combination(space, number) for number in drawn], range(n_folds))
 
 
-def coordinate_search(build: LearnerFactory, space: Space, examples: Examples) -> list[list[Trial]]:
+def coordinate_search(build: BoosterFactory, space: Space, queue: FitQueue) -> list[list[Trial]]:
     """Sweep one setting after another on the holdout fold, fixing each at its best value.
 
     Settings that have not had their turn stay at their first candidate.
     """
-    current = {name: candidates[0] for name, candidates in space.items()}
-    sweeps, known = [], {}
+    current, sweeps = {name: candidates[0] for name, candidates in space.items()}, []
     for name, candidates in space.items():
         settings = [{**current, name: candidate} for candidate in candidates]
-        sweeps.append(_run_trials(build, settings, examples, [HOLDOUT_FOLD], known))
+        sweeps.append(queue.trials(build, settings, [HOLDOUT_FOLD]))
         current = best_trial(sweeps[-1]).settings
     return sweeps
 
 
-def fold_accuracies(
-    learner: Learner, examples: Examples, folds: Sequence[int]
-) -> list[float | None]:
-    """The accuracy on each fold of the model fitted without it."""
-    held_out = examples.labelled.where(F.col("fold").isin(*folds))
-    scored = learner.fit(examples, folds).score(held_out.withColumn("models", F.array("fold")))
-    accuracy = binary_accuracy(F.col("target"), F.col("probabilities")[1])
-    measured = dict(collect_bounded(scored.groupBy("fold").agg(accuracy), len(folds), "folds"))
-    return [measured.get(fold) for fold in folds]
-
-
-def _run_trials(
-    build: LearnerFactory,
-    settings: Sequence[Mapping[str, Any]],
-    examples: Examples,
-    folds: Sequence[int],
-    known: dict[Learner, list[float | None]],
-) -> list[Trial]:
-    """Settings that give an equal learner are fitted once, and remembered in ``known``."""
-    learners = [build(**combination) for combination in settings]
-    new = [learner for learner in dict.fromkeys(learners) if learner not in known]
-    results = in_parallel(examples.spark, lambda each: fold_accuracies(each, examples, folds), new)
-    known.update(zip(new, results))
-    return [Trial(combination, known[learner]) for combination, learner in zip(settings, learners)]
+def fit_and_judge(examples: Examples, booster: Booster, fold: int, with_extent: bool) -> Outcome:
+    """Fit the model without a fold, and measure it on that fold."""
+    if not any(examples.validation_sizes(fold)):
+        return {"accuracy": None}
+    models = booster.fit(examples, [fold])
+    scored = score_with(models, fold, examples.labelled.where(F.col("fold") == fold))
+    accuracy = scored.agg(binary_accuracy(F.col("target"), F.col("probabilities")[1])).first()[0]
+    if with_extent and models.ensembles:
+        return {"accuracy": accuracy, "extent": models.ensembles[fold].tried[1:].extent()}
+    return {"accuracy": accuracy}
 
 
 def _combination(space: Space, number: int) -> dict[str, Any]:

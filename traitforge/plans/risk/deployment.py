@@ -1,6 +1,5 @@
 """Training a risk model in one run, and scoring with the saved model in another."""
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +7,8 @@ from traitforge.catalog import job
 from traitforge.learning.base import ALL_FOLDS
 from traitforge.learning.boosting import BoostedModels, Ensemble
 from traitforge.learning.crossfit import in_one_fold, score_with
+from traitforge.learning.sampling import MAX_FIT_ROWS
+from traitforge.learning.trees import Trees
 from traitforge.plans.risk.baseline import baseline_table, fit_category_lists
 from traitforge.plans.risk.examples import (
     as_examples,
@@ -26,18 +27,23 @@ from traitforge.sources.tables import read_table
 
 @job
 def train_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str, max_rounds: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit the baseline booster on all labelled users and return the other users' scores.
 
-    Saves ``model`` with its feature order and the category lists of the training rows.
+    Saves ``model`` with its feature order and the category lists of the training rows. Beyond
+    ``max_fit_rows`` labelled users, the trees are fitted on a seeded, stratified sample of them.
     """
     operations, transactions = read_logs(spark, input_dir)
     lists = fit_category_lists(transactions.rows.where("split = 'train'"))
     users = balanced(in_one_fold(users_with_targets(spark, input_dir)))
     table = baseline_table(users, operations, transactions, lists)
     examples = as_examples(table)
-    models = BASELINE_BOOSTER.limited_to(max_rounds).fit(examples, [ALL_FOLDS])
+    models = BASELINE_BOOSTER.limited_to(max_rounds, max_fit_rows).fit(examples, [ALL_FOLDS])
     if not models.ensembles:
         raise ValueError("No user has tag 0 or 1, so there is no model to save.")
     with new_version(spark, f"{output_dir}/model") as version:
@@ -69,8 +75,8 @@ def apply_risk_model(
     if list(table.names) != saved["features"]:
         raise ValueError(f"The model in {version.folder} was trained on other features.")
 
-    trees = GBTClassificationModel.load(version.path("trees"))
-    models = BoostedModels({ALL_FOLDS: Ensemble(trees, trees.getNumTrees)}, 2, len(table.names))
+    trees = Ensemble.of(Trees.load(spark, version.path("trees")))
+    models = BoostedModels({ALL_FOLDS: trees}, 2, len(table.names))
     scored = with_score(score_with(models, ALL_FOLDS, with_vectors(table)))
     scores = materialize(scored.select("uid", "score"))
     save_scores(scores, f"{output_dir}/scores")
@@ -83,9 +89,10 @@ def risk_saved_model_scoring(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train, save and reload a model, and give unlabelled users' scores from before and after."""
     folder = output_folder(spark, output_dir)
-    fresh = train_risk_model(spark, input_dir, folder, max_rounds)
+    fresh = train_risk_model(spark, input_dir, folder, max_rounds, max_fit_rows)
     reloaded = apply_risk_model(spark, input_dir, folder, users=fresh)
     return fresh.drop("split").join(reloaded.toDF("uid", "reloaded_score"), "uid")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.learning.base import Examples
+from traitforge.learning.curves import steady
 from traitforge.operators.features import FEATURES, FeatureTable
 from traitforge.operators.splits import class_weights
 from traitforge.plans.risk.columns import OPERATIONS, TRANSACTIONS
@@ -45,4 +46,4 @@ def with_vectors(table: FeatureTable) -> DataFrame:
 
 def with_score(scored: DataFrame) -> DataFrame:
     """Add ``score``, the probability of fraud."""
-    return scored.withColumn("score", F.col("probabilities")[1])
+    return scored.withColumn("score", steady(F.col("probabilities")[1]))

@@ -1,19 +1,22 @@
 """Jobs that go from the two logs to a score file.
 
 Each saves ``report`` with its held-out quality, and then ``scores``, the unlabelled users'
-probabilities of fraud as CSV. ``max_rounds`` shortens a trial run.
+probabilities of fraud as CSV. Trees are fitted on a seeded, stratified sample of ``max_fit_rows``
+labelled users if there are more; all users are scored. ``max_rounds`` shortens a trial run.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitforge.catalog import job
 from traitforge.learning.base import HOLDOUT_FOLD, Examples
-from traitforge.learning.boosting import BoostedModels, Booster, learning_curves
+from traitforge.learning.boosting import BoostedModels, Booster, learning_curve
 from traitforge.learning.crossfit import CrossFit, cross_fit, in_folds, score_with, with_holdout
-from traitforge.learning.curves import TprShortfalls, log_losses
+from traitforge.learning.curves import WEIGHTED_TPR, Metric
+from traitforge.learning.sampling import MAX_FIT_ROWS
 from traitforge.operators.metrics import ranking_quality
 from traitforge.operators.reshape import union_named
 from traitforge.plans.risk.baseline import baseline_table
@@ -55,8 +58,6 @@ LINK_BOOSTER = Booster(
 )
 BASELINE_FOLDS = 3
 LINK_FOLDS = 5
-TPR_SHORTFALLS = TprShortfalls(key="uid")
-STOPPING_METRICS = {"log_loss": log_losses, "weighted_tpr": TPR_SHORTFALLS}
 
 
 @job
@@ -65,14 +66,14 @@ def risk_baseline_scores(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score users on the baseline features, with both classes weighted equally.
 
     Labelled users are scored out of three folds, the others by a model of all labelled users.
     """
-    users = in_folds(users_with_targets(spark, input_dir), "uid", BASELINE_FOLDS)
-    examples = build_examples(balanced(users), input_dir, baseline_table)
-    booster = BASELINE_BOOSTER.limited_to(max_rounds)
+    examples = baseline_examples(spark, input_dir)
+    booster = BASELINE_BOOSTER.limited_to(max_rounds, max_fit_rows)
     return _deliver(cross_fit(booster, examples, BASELINE_FOLDS, refit=True), output_dir)
 
 
@@ -82,9 +83,11 @@ def risk_propagation_scores(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score users on statistics propagated through shared values, with five fold models."""
-    return _score_on_links(spark, input_dir, output_dir, max_rounds, propagation_table)
+    booster = LINK_BOOSTER.limited_to(max_rounds, max_fit_rows)
+    return _score_on_links(spark, input_dir, output_dir, booster, propagation_table)
 
 
 @job
@@ -93,9 +96,11 @@ def risk_graph_scores(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score users on the 883 graph features, with five fold models."""
-    return _score_on_links(spark, input_dir, output_dir, max_rounds, graph_table)
+    booster = LINK_BOOSTER.limited_to(max_rounds, max_fit_rows)
+    return _score_on_links(spark, input_dir, output_dir, booster, graph_table)
 
 
 @job
@@ -104,37 +109,41 @@ def risk_behaviour_scores(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score users on categories, movement and popularity, with one model and a 30% holdout."""
     examples = _behaviour_examples(spark, input_dir)
-    models = BEHAVIOUR_BOOSTER.limited_to(max_rounds).fit(examples, [HOLDOUT_FOLD])
-    return _deliver_holdout(models, examples, output_folder(spark, output_dir), "log_loss")
+    models = BEHAVIOUR_BOOSTER.limited_to(max_rounds, max_fit_rows).fit(examples, [HOLDOUT_FOLD])
+    return _deliver_holdout(models, examples, output_folder(spark, output_dir))
 
 
 @job
 def risk_tpr_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, metric: str = "weighted_tpr"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    metric: str = WEIGHTED_TPR,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Stop the behaviour model on the weighted true-positive rate, by which it will be judged.
 
     Returns that rate after each round, and every user's score as of the best round. The trees up
-    to that round are saved as ``best_model``. ``metric`` may also be 'log_loss'.
+    to that round are saved as ``best_model``. ``metric`` may also be 'log_loss' or 'roc_auc'.
     """
-    if metric not in STOPPING_METRICS:
-        raise ValueError(f"The metric must be one of {', '.join(STOPPING_METRICS)}.")
+    booster = replace(BEHAVIOUR_BOOSTER, metric=Metric(metric, "uid"), max_fit_rows=max_fit_rows)
     folder, examples = output_folder(spark, output_dir), _behaviour_examples(spark, input_dir)
-    booster = replace(BEHAVIOUR_BOOSTER, metric=STOPPING_METRICS[metric])
-    models, shortfalls = booster.fit(examples, [HOLDOUT_FOLD]), []
+    models, rates = booster.fit(examples, [HOLDOUT_FOLD]), []
     if trees := models.ensembles.get(HOLDOUT_FOLD):
         with new_version(spark, f"{folder}/best_model") as version:
             trees.best.save(version.path("trees"))
-        shortfalls = learning_curves(examples, HOLDOUT_FOLD, trees, TPR_SHORTFALLS)
+        curve = partial(learning_curve, examples, HOLDOUT_FOLD, trees, Metric(WEIGHTED_TPR, "uid"))
+        rates = zip(curve(held_out=False), curve(held_out=True))
     rounds = small_table(
         spark,
-        [(number, 1 - fit, 1 - held) for number, (fit, held) in enumerate(shortfalls, start=1)],
+        [(number, *both) for number, both in enumerate(rates, start=1)],
         "row_id bigint, fit_tpr double, holdout_tpr double",
     )
-    users = _deliver_holdout(models, examples, folder, "loss").withColumnRenamed("uid", "row_id")
+    users = _deliver_holdout(models, examples, folder).withColumnRenamed("uid", "row_id")
     return union_named({"round": rounds, "user": users}, "row_kind")
 
 
@@ -145,6 +154,7 @@ def risk_ensemble_scores(
     output_dir: str | None = None,
     max_rounds: int | None = None,
     refresh: bool = False,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Blend the score files of the behaviour and the graph model into the final one.
 
@@ -156,7 +166,7 @@ def risk_ensemble_scores(
 
     def score_file(name: str) -> str:
         if refresh or not versions(spark, f"{folder}/{name}/scores"):
-            stages[name](spark, input_dir, f"{folder}/{name}", max_rounds)
+            stages[name](spark, input_dir, f"{folder}/{name}", max_rounds, max_fit_rows)
         return latest(spark, f"{folder}/{name}/scores").path()
 
     files = in_parallel(spark, score_file, stages)
@@ -164,19 +174,23 @@ def risk_ensemble_scores(
     return blend.selectExpr("uid", "p1 AS behaviour_score", "p2 AS graph_score", "score")
 
 
+def baseline_examples(spark: SparkSession, input_dir: str) -> Examples:
+    """All users with the baseline features, three folds, and weights that balance the classes."""
+    users = in_folds(users_with_targets(spark, input_dir), "uid", BASELINE_FOLDS)
+    return build_examples(balanced(users), input_dir, baseline_table)
+
+
 def _behaviour_examples(spark: SparkSession, input_dir: str) -> Examples:
     weight = F.when(F.col("target") == 1, BEHAVIOUR_POSITIVE_WEIGHT).otherwise(1.0)
     users = with_holdout(users_with_targets(spark, input_dir), "uid").withColumn("weight", weight)
     return build_examples(users, input_dir, behaviour_table)
 
 
-def _deliver_holdout(
-    models: BoostedModels, examples: Examples, folder: str, loss_name: str
-) -> DataFrame:
+def _deliver_holdout(models: BoostedModels, examples: Examples, folder: str) -> DataFrame:
     scored = with_score(score_with(models, HOLDOUT_FOLD, examples.rows))
     scores = materialize(scored.select("uid", "tag", "role", "score"))
     quality = ranking_quality(scores.where("role = 'holdout'"), "uid", "tag")
-    save_report(examples.spark, folder, holdout=quality, models=models.summary(loss_name))
+    save_report(examples.spark, folder, holdout=quality, models=models.summary())
     save_scores(scores.where("role = 'test'"), f"{folder}/scores")
     return scores
 
@@ -185,12 +199,11 @@ def _score_on_links(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None,
-    max_rounds: int | None,
+    booster: Booster,
     build: FeatureBuilder,
 ) -> DataFrame:
     users = in_folds(users_with_targets(spark, input_dir), "uid", LINK_FOLDS)
     examples = build_examples(users, input_dir, build)
-    booster = LINK_BOOSTER.limited_to(max_rounds)
     return _deliver(cross_fit(booster, examples, LINK_FOLDS), output_dir)
 
 

@@ -1,9 +1,15 @@
-"""Jobs that choose the baseline booster's settings. Each also saves its choice as ``report``."""
+"""Jobs that choose the baseline booster's settings. Each also saves its choice as ``report``.
+
+The searches record every finished fit in ``fits``, and repeat none when they are started again with
+the same output folder. Trees are fitted on a seeded, stratified sample of ``max_fit_rows`` labelled
+users if there are more, and are judged on all held-out users.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
-from statistics import median_low
+from functools import partial
+from statistics import fmean, median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +17,17 @@ from pyspark.sql import functions as F
 from traitforge.catalog import job
 from traitforge.learning import search
 from traitforge.learning.base import ALL_FOLDS, HOLDOUT_FOLD
-from traitforge.learning.boosting import Booster, learning_curves
-from traitforge.learning.crossfit import in_folds, with_holdout
+from traitforge.learning.boosting import Booster, learning_curve
+from traitforge.learning.crossfit import cross_fit, in_folds, with_holdout
+from traitforge.learning.curves import ROC_AUC, WEIGHTED_TPR, Metric
+from traitforge.learning.sampling import MAX_FIT_ROWS
+from traitforge.operators.metrics import ranking_quality
+from traitforge.operators.reshape import union_named
 from traitforge.operators.splits import SEED, ordered_halves
 from traitforge.plans.risk.baseline import baseline_table
-from traitforge.plans.risk.examples import build_examples, users_with_targets
-from traitforge.runtime import output_folder, small_table
+from traitforge.plans.risk.examples import build_examples, users_with_targets, with_score
+from traitforge.plans.risk.scoring import BASELINE_BOOSTER, BASELINE_FOLDS, baseline_examples
+from traitforge.runtime import materialize, output_folder, small_table
 from traitforge.sources.store import new_version, save_report
 
 
@@ -42,8 +53,17 @@ SWEEPS = {
 # A leaf's weight is its summed curvature of the log loss, to which a row adds at most 1/4.
 ROWS_PER_CHILD_WEIGHT = 4
 
-STOPPING_BOOSTER = Booster(rate=0.05, max_rounds=5000, patience=30, depth=3, min_leaf_rows=16)
+STOPPING_BOOSTER = Booster(
+    rate=0.05,
+    max_rounds=5000,
+    patience=30,
+    depth=3,
+    min_leaf_rows=16,
+    row_sample=0.8,
+    column_sample=0.8,
+)
 MIN_STOPPING_ROUNDS = 40
+POOLED_BOOSTER = replace(BASELINE_BOOSTER, max_rounds=10_000, patience=200, pooled=True)
 
 
 @job
@@ -55,6 +75,7 @@ def risk_random_search(
     draws: int = 10,
     seed: int = SEED,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Try learning rates drawn from ``rates`` by five-fold accuracy; one row per trial.
 
@@ -65,20 +86,18 @@ def risk_random_search(
         raise ValueError("Learning rates must lie between 0 and 1 and have at most two decimals.")
     users = in_folds(users_with_targets(spark, input_dir), "uid", RATE_FOLDS, seed)
     examples = build_examples(users.where(F.isnotnull("target")), input_dir, baseline_table)
-    booster = replace(RATE_BOOSTER.limited_to(max_rounds), seed=seed)
+    folder = output_folder(spark, output_dir)
+    queue = search.FitQueue(examples, f"{folder}/fits")
+    booster = replace(RATE_BOOSTER.limited_to(max_rounds, max_fit_rows), seed=seed)
     space = {"rate": sorted(map(float, rates))}
     middle = median_low([rate for rate in space["rate"] if rate] or [0.0])
-    plateau = replace(booster, rate=middle).plateau(examples, ALL_FOLDS)
-    # The first tree counts in full at any rate, so rates differ only from the second round on.
-    rounds = min(max(plateau, 2), booster.max_rounds)
-    booster = booster.limited_to(rounds)
-    trials = search.random_search(
-        lambda rate: replace(booster, rate=rate), space, examples, RATE_FOLDS, draws, seed
-    )
+    rounds = queue.plateau(replace(booster, rate=middle), ALL_FOLDS)
+    build = partial(replace, booster, max_rounds=rounds)
+    trials = search.random_search(build, space, queue, RATE_FOLDS, draws, seed)
 
     best, n_users = search.best_trial(trials), sum(examples.sizes.values())
-    folder = output_folder(spark, output_dir)
-    save_report(spark, folder, settings=best.settings, accuracy=best.accuracy, rounds=rounds)
+    effort = {"rounds": rounds, "fits": queue.tally()}
+    save_report(spark, folder, settings=best.settings, accuracy=best.accuracy, **effort)
     return small_table(
         spark,
         [
@@ -96,20 +115,23 @@ def risk_coordinate_search(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    reuse: bool = True,
 ) -> DataFrame:
     """Tune seven settings in turn, training on the lower half of uids; one row per candidate.
 
     All trials take the number of rounds at which the first settings' loss reaches its plateau.
     MLlib's trees have no L1 or L2 penalty, so the last two sweeps cost nothing and change nothing.
+    With ``reuse``, a candidate is not fitted if it is sure to give the trees of an earlier one.
     """
     labelled = users_with_targets(spark, input_dir).where(F.isnotnull("target"))
     fold = F.when(F.col("half") == 2, HOLDOUT_FOLD).otherwise(HOLDOUT_FOLD + 1)
     users = ordered_halves(labelled, "uid", "target").withColumn("fold", fold)
     examples = build_examples(users, input_dir, baseline_table)
 
-    def build(depth, child_weight, split_gain, row_sample, column_sample, **_penalties) -> Booster:
+    def build(rounds, depth, child_weight, split_gain, row_sample, column_sample, **_) -> Booster:
         return replace(
-            SWEEP_BOOSTER,
+            SWEEP_BOOSTER.limited_to(rounds, max_fit_rows),
             depth=int(depth),
             min_leaf_rows=int(child_weight * ROWS_PER_CHILD_WEIGHT),
             min_split_gain=float(split_gain),
@@ -117,13 +139,15 @@ def risk_coordinate_search(
             column_sample=float(column_sample),
         )
 
-    first = build(**{name: candidates[0] for name, candidates in SWEEPS.items()})
-    rounds = first.limited_to(max_rounds).plateau(examples, HOLDOUT_FOLD)
-    sweeps = search.coordinate_search(lambda **s: build(**s).limited_to(rounds), SWEEPS, examples)
+    folder = output_folder(spark, output_dir)
+    queue = search.FitQueue(examples, f"{folder}/fits", reuse)
+    first = build(max_rounds, **{name: candidates[0] for name, candidates in SWEEPS.items()})
+    rounds = queue.plateau(first, HOLDOUT_FOLD)
+    sweeps = search.coordinate_search(partial(build, rounds), SWEEPS, queue)
     final, n_holdout = search.best_trial(sweeps[-1]), sum(examples.validation_sizes(HOLDOUT_FOLD))
     settings = {name: float(value) for name, value in final.settings.items()}
-    folder = output_folder(spark, output_dir)
-    save_report(spark, folder, settings=settings, accuracy=final.accuracy, rounds=rounds)
+    effort = {"rounds": rounds, "fits": queue.tally()}
+    save_report(spark, folder, settings=settings, accuracy=final.accuracy, **effort)
     return small_table(
         spark,
         [
@@ -142,6 +166,7 @@ def risk_early_stopping(
     input_dir: str,
     output_dir: str | None = None,
     max_rounds: int = STOPPING_BOOSTER.max_rounds,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Trace the losses of each round until the holdout stops improving; one row per round.
 
@@ -153,7 +178,7 @@ def risk_early_stopping(
         )
     users = with_holdout(users_with_targets(spark, input_dir), "uid").where("role <> 'test'")
     examples = build_examples(users, input_dir, baseline_table)
-    booster = STOPPING_BOOSTER.limited_to(max_rounds)
+    booster = STOPPING_BOOSTER.limited_to(max_rounds, max_fit_rows)
     models = booster.fit(examples, [HOLDOUT_FOLD])
     if not models.ensembles:
         raise ValueError("At least two users need tag 0 or 1.")
@@ -163,13 +188,59 @@ def risk_early_stopping(
     save_report(spark, folder, models=models.summary())
 
     sizes = sum(examples.training_sizes(HOLDOUT_FOLD)), sum(examples.validation_sizes(HOLDOUT_FOLD))
-    curve = learning_curves(examples, HOLDOUT_FOLD, trees)
+    curve = partial(learning_curve, examples, HOLDOUT_FOLD, trees, booster.metric)
+    curves = zip(curve(held_out=False), curve(held_out=True))
     return small_table(
         spark,
         [
             (number, booster.max_rounds, *sizes, *losses, number == trees.best_round)
-            for number, losses in enumerate(curve, start=1)
+            for number, losses in enumerate(curves, start=1)
         ],
         "round_no int, max_rounds int, n_fit bigint, n_holdout bigint, fit_loss double,"
         " holdout_loss double, is_best boolean",
     )
+
+
+@job
+def risk_pooled_cross_validation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    metric: str = ROC_AUC,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+) -> DataFrame:
+    """Choose the baseline booster's rounds by one stop on the mean curve of its three folds.
+
+    Returns each fold's ROC AUC and weighted true-positive rate after every round, 0 for a fold that
+    lacks a class, and every labelled user's out-of-fold score as of the best round. ``metric`` may
+    also be 'weighted_tpr' or 'log_loss'.
+    """
+    booster = replace(POOLED_BOOSTER, metric=Metric(metric, "uid"), max_fit_rows=max_fit_rows)
+    examples = baseline_examples(spark, input_dir)
+    fit = cross_fit(booster, replace(examples, rows=examples.labelled), BASELINE_FOLDS)
+    watched = {fold: trees for fold, trees in fit.models.ensembles.items() if trees.curves}
+    best = max((trees.best_round for trees in watched.values()), default=1)
+    n_rounds = min(best + booster.patience, booster.max_rounds)
+    users = materialize(with_score(fit.out_of_fold()).select("uid", "tag", "fold", "score"))
+
+    def curve(name: str, fold: int) -> Sequence[float]:
+        if fold in watched:
+            return learning_curve(fit.examples, fold, watched[fold], Metric(name, "uid"), True)
+        # Without rows to learn from or to validate on, nothing changes from round to round.
+        quality = ranking_quality(users.where(F.col("fold") == fold), "uid", "tag").first()
+        return [quality[name] or 0.0] * n_rounds
+
+    areas, rates = (
+        list(zip(*[curve(name, fold) for fold in range(BASELINE_FOLDS)]))
+        for name in (ROC_AUC, WEIGHTED_TPR)
+    )
+    means = {"mean_auc": fmean(areas[best - 1]), "mean_tpr": fmean(rates[best - 1])}
+    save_report(spark, output_folder(spark, output_dir), metric=metric, best_round=best, **means)
+    rounds = small_table(
+        spark,
+        [(number, *both, *map(fmean, both)) for number, both in enumerate(zip(areas, rates), 1)],
+        "row_id bigint, fold_aucs array<double>, fold_tprs array<double>, mean_auc double,"
+        " mean_tpr double",
+    )
+    kinds = {"round": rounds, "user": users.withColumnRenamed("uid", "row_id")}
+    return union_named(kinds, "row_kind")
