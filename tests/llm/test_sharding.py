@@ -46,6 +46,29 @@ def test_shards_are_balanced_although_one_text_holds_a_third_of_the_rows(docs, t
     assert [text for text, shards in shards_of.items() if len(shards) > 1] == [texts[0]]
 
 
+def test_a_heavy_text_is_scattered_without_its_slot_mates(spark, texts):
+    rows = [*texts, *texts[1:2000]]
+    placed = by_id(Sharding(documents(spark, enumerate(rows)), 16, SlotMap.blank(256)).placement())
+    shards_of = defaultdict(set)
+    for doc_id, text in enumerate(rows):
+        shards_of[text].add(placed[doc_id].shard)
+        assert placed[doc_id].is_scattered == (text == texts[0])
+    assert [text for text, shards in shards_of.items() if len(shards) > 1] == [texts[0]]
+
+
+def test_equal_texts_stay_together_where_splitting_could_not_help(spark):
+    rows = by_id(Sharding(documents(spark, enumerate("abcd" * 2)), 16).placement())
+    assert all(rows[n].shard == rows[n + 4].shard and not rows[n].is_scattered for n in range(4))
+
+
+def test_identical_rows_keep_the_balance_also_in_the_files(spark, texts, tmp_path):
+    sharding = Sharding(documents(spark, [*enumerate(texts[:2000]), *[(7, texts[7])] * 2000]), 16)
+    rows = sharding.placement().collect()
+    assert_balanced(dict(enumerate(rows)), 16)
+    stored = sharding.write(str(tmp_path)).read().select("doc_id", "shard_").collect()
+    assert Counter(stored) == Counter((row.doc_id, row.shard) for row in rows)
+
+
 def test_one_more_shard_moves_records_only_into_itself(docs):
     first = Sharding(docs, 8)
     second = Sharding(docs, 9, first.slot_map)

@@ -4,8 +4,9 @@ A record is hashed into one of thousands of slots, and a versioned map sends eac
 so that shards hold near equal bytes. Rebalancing edits the map, and only the records of the
 edited slots move. The map is the only thing collected, and its size is the number of slots.
 
-The hash is that of the text, so equal texts share a shard. The exception is a slot that outweighs
-a whole shard's share: the map marks it as scattered, and its records are hashed by id instead.
+The hash is that of the text, so equal texts share a shard. The one exception is a text whose copies
+alone outweigh a shard's share, although one of them would fit. The map lists such a text as
+scattered, and each copy is hashed by itself. The other texts of its slot stay together.
 """
 
 import heapq
@@ -28,7 +29,7 @@ TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each virtual slot. Version 0 has no shards yet."""
+    """Each virtual slot's shard, and the hashes of scattered texts. Version 0 has no shards."""
 
     shards: Sequence[int]
     n_shards: int = 0
@@ -47,10 +48,20 @@ class SlotMap:
     def save(self, spark: SparkSession, folder: str) -> None:
         save_note(spark, asdict(self), folder)
 
-    def slot_of(self, doc_id: Column, text_hash: Column) -> Column:
-        home = F.pmod(text_hash, F.lit(len(self.shards)))
-        elsewhere = F.pmod(F.xxhash64(doc_id, text_hash), F.lit(len(self.shards)))
-        return F.when(home.isin(list(self.scattered)), elsewhere).otherwise(home).cast("int")
+    def with_slots(self, records: DataFrame) -> DataFrame:
+        """Add ``is_scattered`` and ``virtual_slot`` to rows with ``doc_id`` and ``text_hash``."""
+
+        def hashed(rows: DataFrame, key: Column, is_scattered: bool) -> DataFrame:
+            slot = F.pmod(key, F.lit(len(self.shards))).cast("int").alias("virtual_slot")
+            return rows.select(*records.columns, slot, F.lit(is_scattered).alias("is_scattered"))
+
+        is_listed = F.col("text_hash").isin(list(self.scattered))
+        whole = hashed(records.where(~is_listed), F.col("text_hash"), False)
+        if not self.scattered:
+            return whole
+        # Rows that are alike even in their id are told apart by a number.
+        copies = rank_rows(records.where(is_listed), ["row"], by=["text_hash", "doc_id"])
+        return whole.union(hashed(copies, F.xxhash64("text_hash", "doc_id", "rank"), True))
 
     def shard_of(self, slot: Column) -> Column:
         return constant(list(self.shards), "array<int>")[slot]
@@ -91,8 +102,9 @@ class SlotMap:
 class Sharding:
     """Documents dealt to ``n_shards`` shards, by a new map or by editing a ``previous`` one.
 
-    A record's size is its text's UTF-8 bytes plus one; a null text has no bytes. Every row is a
-    record, also with a null id, and rows with the same id and text always share a shard.
+    A record's size is its text's UTF-8 bytes plus one; a null text has no bytes, and a very long
+    one is never cut. Every row is a record, also if it is repeated or has no id. Other columns are
+    written as they are, whatever their names. An empty table gives no rows and an even map.
     """
 
     def __init__(self, docs: DataFrame, n_shards: int, previous: SlotMap | None = None):
@@ -106,33 +118,33 @@ class Sharding:
         current = self._previous
         sizes = self._slot_bytes(current)
         share = sum(sizes) / self._n_shards
-        if oversized := {slot for slot, size in enumerate(sizes) if size > share}:
-            current = replace(current, scattered=sorted(oversized.union(current.scattered)))
+        if max(sizes) > share:
+            heavy = self._texts_above(share, [slot for slot, n in enumerate(sizes) if n > share])
+            current = replace(current, scattered=sorted({*current.scattered, *heavy}))
             sizes = self._slot_bytes(current)
         return current.rebalanced(sizes, self._n_shards)
 
     def placement(self) -> DataFrame:
-        """Per row: ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, and its ``position`` from
-        0 in the order in which ``write`` stores the shard."""
-        slot = self.slot_map.slot_of(F.col("doc_id"), F.col("text_hash"))
-        shard = self.slot_map.shard_of(slot)
-        placed = self._records.withColumns({"virtual_slot": slot, "shard": shard})
-        ranked = rank_rows(placed, ["virtual_slot", "text_hash", "doc_id", "row"], by=["shard"])
+        """Per row: ``size``, ``text_crc32``, ``virtual_slot``, ``is_scattered``, ``shard``, and its
+        ``position`` from 0 in the order in which ``write`` stores the shard."""
+        order = ["virtual_slot", "text_hash", "doc_id", "row"]
+        ranked = rank_rows(self._with_shards(self._records), order, by=["shard"])
         position = (F.col("rank") - 1).alias("position")
-        return ranked.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", position)
+        places = "virtual_slot", "is_scattered", "shard", position
+        return ranked.select("doc_id", "size", "text_crc32", *places)
 
     def write(self, folder: str) -> Version:
         """Save the documents in one subfolder per shard, with the map, as a new version.
 
         Many tasks write each shard, so a shard may be of any size.
         """
-        text_hash, shard = F.xxhash64(text_or_empty()), unused_name(self._docs, "shard")
-        slot = self.slot_map.slot_of(F.col("doc_id"), text_hash)
-        order = [shard, slot, text_hash, "doc_id"]
-        placed = self._docs.withColumn(shard, self.slot_map.shard_of(slot))
-        ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        records = self._docs.select("doc_id", *_identity(), F.struct("*").alias("document"))
+        order = ["shard", "virtual_slot", "text_hash", "doc_id"]
+        ordered = self._with_shards(records).repartitionByRange(*order).sortWithinPartitions(*order)
+        shard = unused_name(self._docs, "shard")
         with new_version(self._docs.sparkSession, folder) as version:
-            ordered.write.partitionBy(shard).parquet(version.path())
+            placed = ordered.select("document.*", F.col("shard").alias(shard))
+            placed.write.partitionBy(shard).parquet(version.path())
             version.write_note(asdict(self.slot_map))
         return version
 
@@ -144,13 +156,27 @@ class Sharding:
                 "doc_id",
                 (F.octet_length(text).cast("long") + 1).alias("size"),
                 F.crc32(text.cast("binary")).alias("text_crc32"),
-                F.xxhash64(text).alias("text_hash"),
-                F.monotonically_increasing_id().alias("row"),
+                *_identity(),
             )
         )
 
+    def _with_shards(self, records: DataFrame) -> DataFrame:
+        shard = self.slot_map.shard_of(F.col("virtual_slot"))
+        return self.slot_map.with_slots(records).withColumn("shard", shard)
+
     def _slot_bytes(self, slot_map: SlotMap) -> list[int]:
-        slot, n_slots = slot_map.slot_of(F.col("doc_id"), F.col("text_hash")), len(slot_map.shards)
-        sums = self._records.groupBy(slot.alias("slot")).agg(F.sum("size"))
-        sizes = dict(collect_bounded(sums, n_slots, "slots"))
-        return [sizes.get(slot, 0) for slot in range(n_slots)]
+        sums = slot_map.with_slots(self._records).groupBy("virtual_slot").agg(F.sum("size"))
+        sizes = dict(collect_bounded(sums, len(slot_map.shards), "slots"))
+        return [sizes.get(slot, 0) for slot in range(len(slot_map.shards))]
+
+    def _texts_above(self, share: float, slots: Sequence[int]) -> list[int]:
+        """The hashes of the texts in these slots that have to be scattered."""
+        inside = self._previous.with_slots(self._records).where(F.col("virtual_slot").isin(slots))
+        groups = inside.where(F.col("size") <= share).groupBy("text_hash")
+        heavy = groups.agg(F.sum("size").alias("size")).where(F.col("size") > share)
+        return [row.text_hash for row in collect_bounded(heavy, self._n_shards, "heavy texts")]
+
+
+def _identity() -> list[Column]:
+    text_hash = F.xxhash64(text_or_empty()).alias("text_hash")
+    return [text_hash, F.monotonically_increasing_id().alias("row")]
