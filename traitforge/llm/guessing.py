@@ -56,9 +56,17 @@ class Segment(NamedTuple):
 
 
 class Guesser:
-    """An attacker who knows the common passwords, and then ``words``, the likeliest first."""
+    """An attacker who knows the common passwords, and then ``words``, the likeliest first.
 
-    def __init__(self, words: Sequence[str] = ()):
+    A walk of more than ``max_walk`` keys is priced as several, and a unit of more than ``max_unit``
+    characters is priced anew each time it repeats. That keeps the time linear. It can only make a
+    value dearer, so no secret is missed for it.
+    """
+
+    def __init__(
+        self, words: Sequence[str] = (), max_walk: int = MAX_WALK, max_unit: int = MAX_REPEAT_UNIT
+    ):
+        self._max_walk, self._max_unit = max_walk, max_unit
         ranked = dict.fromkeys([*COMMON_PASSWORDS, *words])
         self._word_bits = {word: math.log2(rank) for rank, word in enumerate(ranked, 1)}
         self._prefixes = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
@@ -93,9 +101,10 @@ class Guesser:
 
     def matches(self, value: str) -> Iterator[list[Segment]]:
         """For each place, the words, dates, repeats and walks that start there."""
-        run_ends, unit_bits = [0] * (MAX_REPEAT_UNIT + 1), {}
+        run_ends, unit_bits = [0] * (self._max_unit + 1), {}
         for start in range(len(value)):
-            found = [*self._words(value, start), *_dates(value, start), *_walks(value, start)]
+            found = [*self._words(value, start), *_dates(value, start)]
+            found += _walks(value, start, self._max_walk)
             for unit, count in _repeats(value, start, run_ends):
                 if unit not in unit_bits:
                     unit_bits[unit] = self.bits(unit) - SEGMENT_BITS
@@ -137,11 +146,11 @@ def _dates(value: str, start: int) -> Iterator[Segment]:
             yield Segment("date", start, date.end(), math.log2(365 * N_YEARS) + 2 * len(date[1]))
 
 
-def _walks(value: str, start: int) -> Iterator[Segment]:
+def _walks(value: str, start: int, max_walk: int) -> Iterator[Segment]:
     """Runs of neighbouring keys or letters. They cost the first key, the length and each turn."""
     for step_between in _key_step, _letter_step:
         bits, direction = math.log2(len(_KEY_PLACES)), None
-        for end in range(start + 2, min(len(value), start + MAX_WALK) + 1):
+        for end in range(start + 2, min(len(value), start + max_walk) + 1):
             step = step_between(value[end - 2], value[end - 1])
             if step is None:
                 break
@@ -169,7 +178,7 @@ def _repeats(value: str, start: int, run_ends: list[int]) -> Iterator[tuple[str,
 
     ``run_ends`` remembers per unit length how far the value is periodic, so a run is walked once.
     """
-    for length in range(1, min(MAX_REPEAT_UNIT, (len(value) - start) // 2) + 1):
+    for length in range(1, min(len(run_ends) - 1, (len(value) - start) // 2) + 1):
         end = max(run_ends[length], start + length)
         while end < len(value) and value[end] == value[end - length]:
             end += 1

@@ -3,10 +3,12 @@
 The base kinds ``assign``, ``access`` and ``hex`` are always reported. Besides, each value that
 stands where a credential would is priced by its cheapest segmentation. Placeholders and ordinary
 words are cheap and pass; dearer values are reported as ``password``, the dearest as ``key``. What
-is an ordinary word is learned from the corpus, in whatever languages it has.
+is an ordinary word is learned from the corpus, in whatever languages it has, but never from the
+credentials themselves: a password stays as dear however many documents leak it.
 
-Each row is scanned by itself and in full, so repeated rows and null ids get a result each. A null
-text has no spans, and stays null when secrets are masked.
+Each row is scanned by itself and in full, however long, so repeated rows and null ids get a result
+each. A null text has no spans, and stays null when secrets are masked. Masking keeps all other
+columns whatever their names, and an empty table gives no rows.
 """
 
 import re
@@ -16,10 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitforge.llm.columns import matches, text_or_empty
+from traitforge.llm.columns import matches
 from traitforge.llm.guessing import Guesser
-from traitforge.llm.spans import mask_documents, scan_texts
+from traitforge.llm.spans import mask_documents, masked, scan_texts
 from traitforge.operators.ordering import rank_rows
+from traitforge.runtime import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "password", "key")
@@ -47,7 +50,7 @@ _BARE = r"""([^\s"'`,;()<>\[\]{}]++)(?![(\[{])"""
 _QUOTED = r"""["'`]([^\s"'`<>\[\]{}]++)["'`]"""
 _VALUE = f"(?:{_QUOTED}|{_BARE})"
 # In prose, a value without quotes has to hold a digit.
-_SPOKEN = rf"(?:{_QUOTED}|(?=[^\s0-9]{{0,64}}[0-9]){_BARE})"
+_SPOKEN = rf"(?:{_QUOTED}|(?=[^\s0-9]*+[0-9]){_BARE})"
 _CONTEXTS = [
     re.compile(pattern, _ANY_CASE)
     for pattern in (
@@ -79,11 +82,21 @@ class Secret(NamedTuple):
 
 
 def common_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The lower-cased words of 3 to 24 letters that the most documents hold, in that order."""
-    words = F.array_distinct(matches(F.lower(text_or_empty()), r"[a-z\p{L}]{3,}"))
-    held = docs.select(F.explode(words).alias("word")).where(F.length("word") <= 24)
+    """The lower-cased words of 3 to 24 letters that the most documents hold, in that order.
+
+    Words do not count where they stand in the place of a credential.
+    """
+
+    def without_credentials(text: str) -> str | None:
+        values = _credential_values(text)
+        return masked(text, values, mask=" ") if values else None
+
+    prose = F.coalesce(scan_texts(docs.sparkSession, without_credentials, _CUE, "string"), "text")
+    words = F.array_distinct(matches(F.lower(prose), r"[a-z\p{L}]{3,}"))
+    held = docs.select(F.explode_outer(words).alias("word")).where(F.length("word") <= 24)
     # A plain top-k would send that many words from every task to one place.
-    ranked = rank_rows(held.groupBy("word").count().where("count > 1"), [F.desc("count"), "word"])
+    counts = materialize(held.groupBy("word").count().where("count > 1"), release_shuffles=True)
+    ranked = rank_rows(counts, [F.desc("count"), "word"])
     leading = ranked.where(F.col("rank") <= count).select("rank", "word")
     return [word for _, word in sorted(leading.collect())]
 
@@ -108,13 +121,8 @@ def mask_secrets(docs: DataFrame, words: Sequence[str]) -> DataFrame:
 
 def secrets_in(text: str, guesser: Guesser) -> list[Secret]:
     """The spans of one text."""
-    found = list(_base_secrets(text))
-    values = {(secret.value_start, secret.end) for secret in found if secret.kind == "assign"}
-    for context in _CONTEXTS:
-        values.update(match.span(match.lastindex) for match in context.finditer(text))
-
-    covered = 0
-    for start, end in sorted(values, key=lambda value: (value[0], -value[1])):
+    found, covered = list(_base_secrets(text)), 0
+    for start, end in sorted(_credential_values(text), key=lambda value: (value[0], -value[1])):
         # A final full stop belongs to the sentence, and a value inside another is priced with it.
         value = text[start:end].rstrip(".") if end > covered else ""
         covered = max(covered, end)
@@ -124,6 +132,11 @@ def secrets_in(text: str, guesser: Guesser) -> list[Secret]:
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
+def _credential_values(text: str) -> set[tuple[int, int]]:
+    contexts = _ASSIGN, *_CONTEXTS
+    return {match.span(match.lastindex) for context in contexts for match in context.finditer(text)}
+
+
 def _base_secrets(text: str) -> Iterator[Secret]:
     for match in _ASSIGN.finditer(text):
         if len(match[2]) >= MIN_VALUE_LENGTH:

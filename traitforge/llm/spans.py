@@ -54,14 +54,14 @@ def mask_documents(
     return docs.withColumns(updates)
 
 
-def masked(text: str, ranges: Iterable[tuple[int, int]]) -> str:
+def masked(text: str, ranges: Iterable[tuple[int, int]], mask: str = MASK) -> str:
     """The text with one mask in place of each run of overlapping ranges."""
     kept, position = [], 0
     for start, end in sorted(ranges):
         if start >= position:
             kept.append(text[position:start])
         position = max(position, end)
-    return MASK.join([*kept, text[position:]])
+    return mask.join([*kept, text[position:]])
 
 
 def listed(spans: Column) -> Column:
