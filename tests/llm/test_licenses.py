@@ -65,3 +65,14 @@ def test_templates_add_labels_and_marks_tell_relatives_apart(spark):
     rows = by_id(LicenseScan(documents(spark, enumerate([*texts, "Plain prose.", None]))).summary())
     assert [rows[i].labels for i in range(4)] == [["cc-by", "cc-by-nc"], ["bsd"], [], []]
     assert [rows[i].score for i in range(4)] == [1, 16 / 19, 0, 0]
+
+
+def test_the_most_specific_notice_of_a_block_wins(spark):
+    restricted = "This work is licensed under a Creative Commons Attribution-NonCommercial License."
+    lesser = (
+        "This library is free software; you can redistribute it and/or modify it under the terms\n"
+        "of the GNU Lesser General Public License as published by the Free Software Foundation."
+    )
+    both = f"{restricted}\nThe figures are licensed under a Creative Commons Attribution License."
+    rows = by_id(LicenseScan(documents(spark, enumerate([restricted, lesser, both]))).summary())
+    assert [rows[i].labels for i in range(3)] == [["cc-by-nc"], ["lgpl"], ["cc-by", "cc-by-nc"]]

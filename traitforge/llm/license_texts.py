@@ -19,6 +19,15 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Licenses whose notices hold nearly all words of a more general one's, and that license.
+VARIANTS = {
+    "agpl": "gpl",
+    "lgpl": "gpl",
+    "cc-by-nc": "cc-by",
+    "cc-by-nd": "cc-by",
+    "cc-by-sa": "cc-by",
+}
+
 # Sentences from the standard notices of common public licenses, and their usual short forms.
 TEMPLATES = (
     Template("agpl", "under the terms of the GNU Affero General Public License", "affero"),

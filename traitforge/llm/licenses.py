@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.values import bind, constant
 from traitforge.llm.columns import ascii_lower, literal_table, matches, text_or_empty
-from traitforge.llm.license_texts import PHRASES, TEMPLATES, Template
+from traitforge.llm.license_texts import PHRASES, TEMPLATES, VARIANTS, Template
 from traitforge.runtime import collect_bounded, materialize
 
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,7 +40,8 @@ class LicenseScan:
     """The licenses named or quoted in documents.
 
     Each row is scanned by itself and in full, so repeated rows and null ids get a result each.
-    A null text counts as empty: it has no words, no labels and the score 0.
+    A null text counts as empty: it has no words, no labels and the score 0. Other columns are left
+    out whatever their names, and an empty table gives no rows.
     """
 
     def __init__(
@@ -49,8 +50,10 @@ class LicenseScan:
         templates: Sequence[Template] = TEMPLATES,
         phrases: Mapping[str, str] = PHRASES,
         containment: float = 0.8,
+        variants: Mapping[str, str] = VARIANTS,
     ):
         self._docs, self._templates, self._phrases = docs, templates, phrases
+        self._variants = dict(variants)
         self._sets = [set(words_of(template.text)) for template in templates]
         if not (0 < containment <= 1 and self._sets and all(self._sets)):
             raise ValueError("Templates need words, and the containment must be in (0, 1].")
@@ -68,12 +71,17 @@ class LicenseScan:
 
         ``n_base`` counts the places, of which ``first_word`` and ``last_word`` are the first and
         last start. ``labels`` adds the templates that match with all their marks to the phrases'
-        ``base_labels``, and ``score`` is the best containment among those templates.
+        ``base_labels``, and ``score`` is the best containment among those templates. In a block
+        that matches one of the ``variants``, the more general license gets no label from its
+        templates.
         """
-        marked = self._matches.where("has_marks").groupBy("row")
-        quoted = marked.agg(
-            F.collect_set("label").alias("quoted"), F.max("containment").alias("score")
-        )
+        marked = self._matches.where("has_marks").repartition("row").groupBy("row", "block_no")
+        best = F.max("containment").alias("score")
+        blocks = marked.agg(F.collect_set("label").alias("met"), best)
+        general = constant(self._variants, "map<string, string>")
+        specific = F.array_except("met", F.transform("met", lambda label: general[label]))
+        labelled = blocks.select("row", "score", F.explode(specific).alias("label")).groupBy("row")
+        quoted = labelled.agg(F.collect_set("label").alias("quoted"), F.max("score").alias("score"))
         named, starts = F.array_distinct("places.label"), F.col("places.start")
         labels = F.array_union(named, F.coalesce("quoted", named))
         return self._scanned.join(quoted, "row", "left").select(
