@@ -3,8 +3,10 @@
 import hashlib
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from traitforge.llm import bpe, word_shuffle
+from traitforge.llm import bpe, token_counts, word_shuffle
 from traitforge.llm.jobs import PIECES_FILE, RANKS_FILE
 from traitforge.llm.token_counts import PrefixTrie, UnigramModel, count_tokens, pre_tokens
 from traitforge.llm.word_shuffle import tokenizer_file
@@ -127,6 +129,25 @@ def test_the_trie_finds_the_best_of_all_segmentations_and_scores_each_prefix_onc
     assert trie.n_nodes == len({word[: i + 1] for word in words for i in range(len(word))})
 
 
+def test_only_shared_prefixes_get_nodes_so_a_long_word_needs_little_memory():
+    model = UnigramModel({"a": -1, "b": -2, "ab": -1.5, "漢字": -2})
+    words = ["ab" + "漢字" * 100_000, "ab" + "漢字" * 100_000 + "a", "b" * 50]
+    trie = PrefixTrie(model)
+    tracemalloc.start()
+    counts = trie.insert_sorted(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts == [100_001, 100_002, 50]
+    assert trie.n_nodes == token_counts.MAX_TRIE_DEPTH and peak < 10**6
+
+
+@pytest.mark.parametrize("stem", [" https://example.org/page/", " " * 12])
+def test_a_heavy_stem_is_spread_over_all_buckets(stem):
+    words = [f"{stem}{number}" for number in range(20_000)] + [" together", " togethers"]
+    buckets = word_shuffle.bucket_numbers(pa.array(words, pa.binary()), 200)
+    assert max(Counter(buckets).values()) < 200 and buckets[-1] == buckets[-2]
+
+
 def test_counts_with_a_bpe_vocabulary_come_near_its_own(spark, rows):
     path = tokenizer_file(PIECES_FILE)
     model, library = UnigramModel.read(path), SentencePieceProcessor(model_file=str(path))

@@ -43,6 +43,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     """Per row: ``doc_id`` and the token ``ids`` of its whole text, without special tokens.
 
     Null and empty texts have no tokens. Repeated rows and rows without an id are each encoded.
+    Texts and words may be of any length. Other columns are left out whatever their names, and an
+    empty table gives no rows.
     """
     return _encode(docs, ranks, pattern, lambda ids: {"ids": ids}, "ids array<int>")
 

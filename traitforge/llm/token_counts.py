@@ -3,13 +3,16 @@
 The best segmentation of a prefix does not depend on what follows it. The corpus's distinct
 pre-tokens are therefore shuffled so that common stems meet, and inserted into a trie whose nodes
 hold the forward score and token count of their prefix. A shared prefix is scored once, a
-pre-token's count is that of its last node, and no token ids are ever made.
+pre-token's count is that of its last node, and no token ids are ever made. What no other
+pre-token shares needs no nodes, and is scored in a rolling window as long as the longest piece.
 """
 
 import math
 import re
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +26,8 @@ from traitforge.llm.word_shuffle import map_words
 # SentencePiece's sign for a space, and its penalty for a character that no piece covers.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+# Longer prefixes are scored again for each pre-token, so that memory stays bounded.
+MAX_TRIE_DEPTH = 256
 
 _PRE_TOKEN = re.compile(r" *+[^ \n]+| +|\n")
 
@@ -36,6 +41,7 @@ class UnigramModel:
         # Mere endings of pieces are listed too, so a search backwards knows when to stop.
         endings = {piece[start:]: -math.inf for piece in scores for start in range(len(piece))}
         self.endings = endings | self.scores
+        self.longest_piece = max(map(len, scores))
 
     @classmethod
     def read(cls, path: str | Path) -> "UnigramModel":
@@ -73,30 +79,38 @@ class PrefixTrie:
         self._model, self._root = model, _Prefix(0.0, 0)
         self.n_nodes = 0
 
-    def insert(self, word: str) -> int:
-        """Add a pre-token, scoring only the prefixes that are new, and give its token count."""
+    def insert(self, word: str, depth: int = MAX_TRIE_DEPTH) -> int:
+        """A pre-token's count. Only new prefixes are scored, and kept down to ``depth``."""
         node = self._root
-        path = [node]
-        for character in word:
-            if character not in node.longer:
-                node.longer[character] = self._extend(path, word)
-                self.n_nodes += 1
-            node = node.longer[character]
-            path.append(node)
+        path = deque([node], maxlen=self._model.longest_piece)
+        for end, character in enumerate(word, start=1):
+            longer = node.longer.get(character)
+            if longer is None:
+                longer = self._extend(path, word, end)
+                if end <= depth:
+                    node.longer[character] = longer
+                    self.n_nodes += 1
+            path.append(node := longer)
         return node.n_tokens
 
-    def _extend(self, path: list[_Prefix], word: str) -> _Prefix:
+    def insert_sorted(self, words: Sequence[str]) -> list[int]:
+        """The counts of ascending pre-tokens, each of which shares most with the next one."""
+        return [
+            self.insert(word, len(commonprefix([word[:MAX_TRIE_DEPTH], following])))
+            for word, following in zip(words, [*words[1:], ""])
+        ]
+
+    def _extend(self, path: deque[_Prefix], word: str, end: int) -> _Prefix:
         """The node that follows ``path``: the best of all pieces that end there."""
-        model, end = self._model, len(path)
+        model = self._model
         best, n_tokens, last = -math.inf, 0, word[end - 1]
         if last not in model.scores:
             best = path[-1].score + model.unknown_score
             n_tokens = path[-1].n_tokens + (len(last.encode()) if model.byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
+        for start, before in zip(range(end - 1, -1, -1), reversed(path)):
             score = model.endings.get(word[start:end])
             if score is None:
                 break
-            before = path[start]
             score += before.score
             if score > best or score == best and before.n_tokens < n_tokens:
                 best, n_tokens = score, before.n_tokens + 1
@@ -112,12 +126,13 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per row: ``doc_id`` and ``n_tokens``, the length of its whole text's best segmentation.
 
     Null and empty texts have no tokens. Repeated rows and rows without an id are each counted.
+    Texts and words may be of any length. Other columns are left out whatever their names, and an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count_words(words: list[str]) -> list[list[int]]:
-        trie = PrefixTrie(shared.value)
-        return [[trie.insert(word)] for word in words]
+        return [[count] for count in PrefixTrie(shared.value).insert_sorted(words)]
 
     return map_words(docs, pre_tokens, count_words, _sums, "n_tokens bigint")
 

@@ -38,6 +38,8 @@ BLOCK_BYTES = 2**23
 MAX_BUCKETS = 4096
 # Words that agree in this many bytes share a bucket, which helps tries and compression.
 STEM_BYTES = 8
+# A stem with more words in one block, like that of web addresses, is spread over all buckets.
+MAX_STEM_WORDS = 512
 # A bucket answers this many requests at a time, and remembers this many words.
 WAVE_WORDS = 2**19
 MAX_KNOWN_WORDS = 2**21
@@ -89,13 +91,24 @@ def map_words(
     return meeting.applyInArrow(reassemble, f"doc_id bigint, {columns}")
 
 
+def bucket_numbers(words: pa.Array, n_buckets: int) -> np.ndarray:
+    """The bucket of each of a block's distinct words, given as bytes.
+
+    Blocks may differ in whether they find a stem heavy, so a word is worked out in at most two.
+    """
+    stems = pc.binary_slice(words, 0, STEM_BYTES)
+    numbers = stems.dictionary_encode().indices.to_numpy()
+    is_heavy = pa.array(np.bincount(numbers)[numbers] > MAX_STEM_WORDS)
+    keys = pc.if_else(is_heavy, words, stems).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, keys), np.int64) % n_buckets
+
+
 def _explode(
     batches: Iterable[pa.RecordBatch], split: Split, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, BLOCK_BYTES):
         n_words, places, words = _number_words(block["text"], split)
-        stems = pc.binary_slice(words, 0, STEM_BYTES).to_numpy(zero_copy_only=False)
-        buckets = np.fromiter(map(xxhash.xxh32_intdigest, stems), np.int64) % n_buckets
+        buckets = bucket_numbers(words, n_buckets)
         keys = pa.table({"bucket": buckets, "word": words})
         order = pc.sort_indices(keys, [(key, "ascending") for key in keys.column_names]).to_numpy()
         words, buckets = words.take(order), buckets[order]
