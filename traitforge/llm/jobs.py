@@ -1,7 +1,8 @@
 """The corpus operators as jobs: functions of a session and an input folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source) and ``embeddings.parquet``
-(vec_id, embedding). Jobs report on every row; the operators behind them give texts, spans and files.
+(vec_id, embedding). Jobs report on every row; the operators behind them give texts, spans and
+files.
 """
 
 from collections.abc import Sequence
@@ -88,6 +89,7 @@ def slot_sharding(
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "is_scattered",
         F.lit(sharding.slot_map.version).alias("map_version"),
     )
 
@@ -117,10 +119,19 @@ def unigram_token_counts(
 
 
 def jaccard_join(
-    spark: SparkSession, input_dir: str, width: int = 5, threshold: float = 0.8
+    spark: SparkSession,
+    input_dir: str,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group exact and near copies by their word shingles, and count every document's links."""
-    return JaccardJoin(read_documents(spark, input_dir), width, threshold).links()
+    """Group exact and near copies by their word shingles, and name a linked partner for each.
+
+    ``count_links`` gives each document's number of links instead, which takes work that grows with
+    the square of a group of near copies.
+    """
+    join = JaccardJoin(read_documents(spark, input_dir), width, threshold)
+    return join.links() if count_links else join.groups()
 
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
