@@ -86,7 +86,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     ``word`` twice.
     """
     at_root = {"position": F.lit(0), "node": F.lit(""), "edits": F.lit(0)}
-    frontier = spread(words.select("word").dropna()).withColumns(at_root)
+    frontier = materialize(spread(words.select("word").dropna()).withColumns(at_root))
     found = []
     while not found or not frontier.isEmpty():
         level = materialize(_advance(frontier, _edges(frontier)), release_shuffles=True)
