@@ -3,16 +3,20 @@
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import run_all
 from traitforge.llm import jobs
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, shared_folder
+from traitforge.sources.store import load_table
 
-TEXT_JOBS = {job.__name__: job for job in jobs.JOBS if job is not jobs.forest_neighbours}
+NOT_PER_DOCUMENT = jobs.forest_neighbours, jobs.spelling_variants
+TEXT_JOBS = {job.__name__: job for job in jobs.JOBS if job not in NOT_PER_DOCUMENT}
 # The credential and the address are made up for the test.
 SECRET, ADDRESS = "9f8e7d6c5b4a39281706f5e4d3c2b1a0", "jo@example.org"
 ODD_ROWS = [
@@ -25,7 +29,8 @@ ODD_ROWS = [
 
 
 def input_folder(spark, rows, folder):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("lang", F.col("source"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 
@@ -94,5 +99,34 @@ def test_each_stage_acts_on_its_planted_cases(spark):
     assert Counter((r.doc_id, r.decoded_sha256) for r in encoded.collect()) == Counter(digests)
 
 
+def test_each_stage_alone_takes_odd_rows(spark):
+    docs = documents(spark, [*ODD_ROWS, (21, " ".join(prose(random.Random(3), 30_000, 10**6)))])
+    ids = Counter(row.doc_id for row in docs.collect())
+    running = run_all(
+        {name: lambda s=s: s(spark, docs, "unused").collect() for name, s in corpus_pipeline.STAGES}
+    )
+    good, distinct, hidden, mixed, encoded = (stage.result() for stage in running.values())
+    assert all(list(rows[0].asDict()) == docs.columns for rows in (good, distinct, hidden, mixed))
+    assert [row.doc_id for row in good] == [21]
+    assert Counter(row.doc_id for row in distinct) == ids - Counter([3])
+    assert Counter(row.doc_id for row in hidden) == Counter(row.doc_id for row in encoded) == ids
+    assert all(n <= 3 * ids[doc_id] for doc_id, n in Counter(row.doc_id for row in mixed).items())
+    assert {row.doc_id for row in encoded if not row.ids} == {0, 1, None}
+
+
+def test_the_pipeline_keeps_its_ledger_and_frees_finished_stages(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [*enumerate(" ".join(prose(rng, 50)) for _ in range(9)), (9, "too short")]
+    folder = input_folder(spark, rows, tmp_path)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("table-*"))
+    assert corpus_pipeline.run(spark, folder, f"{tmp_path}/out").count() == 9
+    assert len(set(shared.glob("table-*")) - before) == 2
+    ledger = by_id(load_table(spark, f"{tmp_path}/out/ledger"))
+    assert [doc_id for doc_id, entry in ledger.items() if entry.failure_bits] == [9]
+    again = jobs.quality_rules(spark, folder, f"{tmp_path}/out", policy_version=1)
+    assert all("ledger" in file for file in again.inputFiles()) and again.where("kept").count() == 9
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, input_folder(spark, [], tmp_path)).collect() == []

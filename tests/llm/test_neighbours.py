@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from traitforge.llm import neighbours
+from tests.support import records
+from traitforge.llm import jobs, neighbours
 from traitforge.llm.neighbours import HashForest, Search, nearest_neighbours
 
 
 def table(spark, ids, vectors):
     columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))]
-    return spark.createDataFrame(pa.table(columns, names=["vec_id", "embedding"]))
+    clashing = ["id", "vector", "dimension", "bar", "shard", "rank", "score", "query_id", "a.b"]
+    columns += [pa.array([name] * len(vectors)) for name in clashing]
+    return spark.createDataFrame(pa.table(columns, names=["vec_id", "embedding", *clashing]))
 
 
 def cosines(vectors, query):
@@ -35,6 +38,18 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
     assert hits / len(found) >= 0.95
 
 
+def test_the_job_reaches_its_recall_on_the_stored_embeddings(spark, medium_dir):
+    stored = records(medium_dir, "embeddings")
+    ids, vectors = (np.array([row[name] for row in stored]) for name in ("vec_id", "embedding"))
+    expected = {
+        (ids[query], other)
+        for query in np.flatnonzero(ids % 50 == 0)
+        for other in ids[np.argsort(-cosines(vectors, vectors[query]))[1:6]]
+    }
+    found = jobs.forest_neighbours(spark, medium_dir).select("query_id", "vec_id").collect()
+    assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.9 * len(found)
+
+
 def test_clear_neighbours_are_found_after_scoring_few_vectors():
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((500, 64)).repeat(10, 0) + 0.3 * rng.standard_normal((5000, 64))

@@ -17,6 +17,8 @@ DISGUISED = [
     ("email", "jo @ example . com"),
     ("email", "jо​hn＠ехаmple.com"),
     ("email", "ana arroba ejemplo punto com"),
+    ("email", "jo at example dot es"),
+    ("email", "jo [at] example [dot] museum"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "4111 1111 1111 one one one one"),

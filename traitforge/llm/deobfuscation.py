@@ -28,8 +28,12 @@ DIGIT_NAMES = (
 )
 AT_NAMES = "at|arroba|arobase"
 DOT_NAMES = "dot|punkt|point|punto"
-# Top-level domains after which plain words are read as an address.
-DOMAIN_ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|ch|nl|ca|au"
+# Top-level domains after which plain words are read as an address. Those that are everyday words,
+# such as "in", "it", "me" and "us", would turn prose into addresses, and need a marked disguise.
+DOMAIN_ENDINGS = (
+    "com|org|net|edu|gov|mil|info|biz|dev|io|ai|co|eu"
+    "|ar|au|br|ca|ch|cl|cn|cz|de|dk|es|fi|fr|gr|hu|ie|jp|kr|lu|mx|nl|nz|pe|pl|pt|ro|ru|ua|uk|uy|za"
+)
 
 _DIGITS = {name: str(digit) for row in DIGIT_NAMES for digit, name in enumerate(row.split())}
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"

@@ -48,7 +48,9 @@ class Mixture:
     Null is a source like any other, and a null text has no words. A source without words is not
     taken. Every row counts as a document; rows with the same id and text are taken equally often.
     If all sources reach their cap, the mix stays below its budget. Each source's words miss its
-    target by at most half a document, and results do not depend on partitioning.
+    target by at most half a document, and results do not depend on partitioning. A very long text
+    is taken whole or not at all. Other columns may have any names, and an empty table gives no
+    rows.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe):

@@ -124,7 +124,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, ties go to the
     smaller id, and only vectors of equal length are compared. Rows without an id, and vectors that
     are null, zero or hold a null or non-finite number, take no part. Of rows that share an id and
-    a length, the one with the smallest vector counts. Empty tables give no rows.
+    a length, the one with the smallest vector counts. Other columns are ignored whatever their
+    names, and empty tables give no rows.
     """
     ship_library(vectors.sparkSession)
     vectors, asking = _usable(vectors), _usable(queries).withColumn("bar", F.lit(-math.inf))

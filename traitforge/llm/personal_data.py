@@ -4,7 +4,8 @@ The detectors run on the text as it is, which gives the base spans, and again on
 form. What they find only there is mapped back to the source's characters and added.
 
 Each row is scanned by itself and in full, without a shuffle, so repeated rows and null ids get a
-result each. A null text has no spans, and stays null when personal data is masked.
+result each. A null text has no spans, and stays null when personal data is masked. Masking keeps
+all other columns whatever their names, and an empty table gives no rows.
 """
 
 import re

@@ -4,7 +4,8 @@ Texts are read once. Each rule owns one bit of ``failure_bits``, and a policy is
 so another policy, or the effect of dropping a rule, is worked out from the ledger alone.
 
 Every row is judged by itself, without a shuffle, so repeated rows and null ids get a ledger row
-each. A null text counts as empty and fails ``too_few_words``. Texts are measured in full.
+each. A null text counts as empty and fails ``too_few_words``. Texts are measured in full. Filtering
+keeps other columns whatever their names, and an empty table gives no rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from traitforge.functions.values import bind, constant
 from traitforge.llm.columns import WORD, count_matches, split_words, text_or_empty
+from traitforge.runtime import materialize
+from traitforge.sources.store import save_table
 
 WINDOW_WORDS = 5
 SYMBOL = r"[#*$%&|<>]"
@@ -85,6 +88,18 @@ def passing_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return docs.where(bind(bind(measure(text_or_empty()), _failure_bits), policy.keeps))
 
 
+def filter_by_ledger(docs: DataFrame, folder: str, policy: Policy = STANDARD) -> DataFrame:
+    """Like ``passing_documents``, but first save the ``ledger`` and the policy's ``ablations``.
+
+    Each row is stored beside its entry, so the verdicts reach the texts without a join.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    entries = materialize(rule_ledger(whole, keep=("doc_id", "document")))
+    ledger = save_table(entries.drop("document"), f"{folder}/ledger")
+    save_table(ablations(ledger, policy), f"{folder}/ablations")
+    return apply_policy(entries, policy).where("kept").select("document.*")
+
+
 def ablations(ledger: DataFrame, policy: Policy = STANDARD, by: Sequence[str] = ()) -> DataFrame:
     """What each rule costs under a policy, per group of ``by``; no rows for an empty ledger.
 
