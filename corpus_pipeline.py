@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns of the documents. Each result is written to the shared folder
 and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts of any length in full, takes nulls in any column, carries extra columns on
+whatever their names, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +14,26 @@ from traitforge.llm import bpe
 from traitforge.llm.jaccard import JaccardJoin
 from traitforge.llm.jobs import RANKS_FILE, STANDARD_MIX, read_documents
 from traitforge.llm.mixing import Mixture
-from traitforge.llm.quality import passing_documents
+from traitforge.llm.quality import filter_by_ledger
 from traitforge.llm.secret_scan import common_words, mask_secrets
 from traitforge.llm.word_shuffle import tokenizer_file
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, output_folder, own_scratch
+
 
+def drop_low_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the rows that the standard quality policy accepts; null and empty texts go.
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the standard quality policy accepts; null and empty texts go."""
-    return passing_documents(docs)
+    Saves ``ledger`` and ``ablations``, on which another policy can be tried without reading a text.
+    """
+    return filter_by_ledger(docs, output_folder(spark, output_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, and a repeated row once.
 
-    Rows without an id cannot be linked, and stay.
+    Rows without an id or without a word cannot be linked, and stay.
     """
     return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
 
@@ -36,12 +44,18 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that sources, null included, meet their weights."""
+    """Take each row up to three times, so that sources, null included, meet their weights.
+
+    Null and empty texts have no words, and are taken as often as the rows beside them.
+    """
     return Mixture(docs, STANDARD_MIX).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeats included: its token ids, and a digest of the bytes that they decode to."""
+    """Per row, repeats included: its token ids, and a digest of the bytes that they decode to.
+
+    A null text counts as empty, and has no ids.
+    """
     return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(RANKS_FILE)))
 
 
@@ -54,9 +68,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of an input folder."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of an input folder; ``output_dir`` gets the quality ledger.
+
+    A stage's intermediate tables are removed as soon as the next stage's result is written.
+    """
+    docs, free_previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), release_shuffles=True)
+        options = {"output_dir": output_dir} if stage is drop_low_quality else {}
+        with own_scratch(spark) as free:
+            docs = materialize(stage(spark, docs, sf_dir, **options), release_shuffles=True)
+        if free_previous:
+            free_previous()
+        free_previous = free
     return docs
