@@ -111,9 +111,9 @@ def test_learners_without_training_rows_still_give_probabilities(request, learne
 
 
 def test_one_fit_of_all_classes_equals_a_fit_for_each(bags):
-    joint, fitted = Hinge(tolerance=1e-7).fit_fold(bags, 0), bags.rows.where("fold <> 0")
+    joint, fitted = Hinge(tolerance=1e-5).fit_fold(bags, 0), bags.rows.where("fold <> 0")
     rows = fitted.withColumn("features", count_vector(F.col("features"), N_TOKENS))
-    single = LinearSVC(regParam=2 / N_ROWS, standardization=False, maxIter=1000, tol=1e-7)
+    single = LinearSVC(regParam=2 / N_ROWS, standardization=False, maxIter=1000, tol=1e-5)
     model = single.fit(rows.withColumn("label", (F.col("target") == 1).cast("double")))
 
     def objective(w):

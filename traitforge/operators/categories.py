@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 from traitforge.functions.aggregates import sample_std, total, value_range
 from traitforge.functions.values import bind, constant, position_in
 from traitforge.operators.ordering import rank_rows
-from traitforge.operators.reshape import melt
+from traitforge.operators.reshape import column_at, melt, numbered_cells
 from traitforge.runtime import collect_bounded
 
 ValueLists = dict[str, list[str]]
@@ -26,8 +26,10 @@ MAX_WINDOW_TOP_K = 1_000
 
 def category_counts(log: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The ``n_rows`` of each key, ``attribute`` and non-null ``category``."""
-    cells = melt(log, keys, attributes, "attribute", "category").where(F.isnotnull("category"))
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
+    cells = log.select(*keys, numbered_cells(attributes).alias("attribute", "category"))
+    filled = cells.where(F.isnotnull("category"))
+    counts = filled.groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("attribute", column_at(F.col("attribute"), attributes))
 
 
 def value_counts(log: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ WITH lines AS (
     WHERE feed IN ('operation_log', 'transaction_log', 'risk_users')
 ), headers AS (
     SELECT feed, file_name, min(line_text) AS header,
-        min(fields) FILTER (list_unique(fields) = len(fields) AND '' NOT IN fields) AS names
+        min(fields) FILTER (list_unique(fields || ['']) = len(fields) + 1) AS names
     FROM lines
     WHERE line_no = 1
     GROUP BY ALL

@@ -1,4 +1,4 @@
-"""The declared schemas of all input tables. Types are never guessed from data."""
+"""The declared schemas of all input tables."""
 
 from pyspark.sql.types import (
     DataType,
