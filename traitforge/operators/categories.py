@@ -37,15 +37,28 @@ def value_counts(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return category_counts(log, [], columns).toDF("column_name", "value", "n_rows")
 
 
+def dealt_by_key(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``category_counts`` to all cores, ahead of a median or a pivot per key.
+
+    Spark would size these tasks by their few bytes, not by their work. No key is hot here, as it
+    has one row per category however many events it had.
+    """
+    return counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def histogram_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How evenly ``category_counts`` spread over the categories that each key has.
 
-    The median keeps each distinct count once, and n rows allow fewer than sqrt(2n) of them.
+    The median is read off sorted rows, which is quicker than Spark's own for many small groups.
     """
-    return counts.groupBy(*keys, "attribute").agg(
+    ascending = Window.partitionBy(*keys, "attribute").orderBy("n_rows")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_half = 2 * F.row_number().over(ascending) - F.count("*").over(whole)
+    ordered = dealt_by_key(counts, keys).withColumn("is_middle", past_half.between(0, 2))
+    return ordered.groupBy(*keys, "attribute").agg(
         F.avg("n_rows").alias("mean_count"),
         sample_std("n_rows").alias("std_count"),
-        F.median("n_rows").alias("median_count"),
+        F.avg(F.when(F.col("is_middle"), F.col("n_rows"))).alias("median_count"),
         F.max("n_rows").alias("max_count"),
         F.min("n_rows").alias("min_count"),
         value_range("n_rows").alias("count_range"),

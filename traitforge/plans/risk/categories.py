@@ -99,7 +99,8 @@ def pivot_categories(counts: DataFrame, attributes: Sequence[str]) -> FeatureTab
     """One feature for each category that occurs in stored category counts."""
     found = categories.observed_categories(counts, attributes)
     slots = [(attribute, value) for attribute, values in found.items() for value in values]
-    return gather(counts, USER, ["attribute", "category"], slots, {"n_rows": "{}_is_{}"})
+    by_user = categories.dealt_by_key(counts, USER)
+    return gather(by_user, USER, ["attribute", "category"], slots, {"n_rows": "{}_is_{}"})
 
 
 def fit_shared_top_values(log: Log) -> ValueLists:
