@@ -262,7 +262,7 @@ def test_a_search_gives_the_same_trials_with_and_without_reuse(binary):
 def test_searches_make_each_distinct_fit_once_also_after_a_stop(binary, tmp_path, monkeypatch):
     fitted, failing = [], {(2, 2)}
 
-    def judge(examples, learner, fold, with_extent):
+    def measure(examples, learner, fold, with_extent):
         if learner in failing:
             raise InterruptedError(f"{failing.pop()} stopped on purpose")
         fitted.append(learner)
@@ -272,7 +272,7 @@ def test_searches_make_each_distinct_fit_once_also_after_a_stop(binary, tmp_path
     def build(a, b, unused):
         return a, b
 
-    monkeypatch.setattr(search, "fit_and_judge", judge)
+    monkeypatch.setattr(search, "fit_and_measure", measure)
     space = {"a": [1, 2, 3], "b": [0, 2], "unused": [7, 8]}
     with pytest.raises(InterruptedError):
         search.coordinate_search(build, space, search.FitQueue(binary, str(tmp_path)))

@@ -85,7 +85,7 @@ class FitQueue:
         def find_outcome() -> Outcome:
             twin = self._twin(*fit) if self._reuse else None
             self._sources[fit] = "reused" if twin else "grown"
-            return twin or fit_and_judge(self._examples, *fit, with_extent=self._reuse)
+            return twin or fit_and_measure(self._examples, *fit, with_extent=self._reuse)
 
         self._finished[fit] = self._ledger.recall(("trial", *fit), find_outcome)
 
@@ -120,7 +120,7 @@ def coordinate_search(build: BoosterFactory, space: Space, queue: FitQueue) -> l
     return sweeps
 
 
-def fit_and_judge(examples: Examples, booster: Booster, fold: int, with_extent: bool) -> Outcome:
+def fit_and_measure(examples: Examples, booster: Booster, fold: int, with_extent: bool) -> Outcome:
     """Fit the model without a fold, and measure it on that fold."""
     if not any(examples.validation_sizes(fold)):
         return {"accuracy": None}
