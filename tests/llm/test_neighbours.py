@@ -9,6 +9,7 @@ import pytest
 from tests.support import records
 from traitforge.llm import jobs, neighbours
 from traitforge.llm.neighbours import HashForest, Search, nearest_neighbours
+from traitforge.llm.routing import Router
 
 
 def table(spark, ids, vectors):
@@ -84,3 +85,56 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert [row.score for row in found[:2]] == pytest.approx([math.sqrt(0.5), -1])
     assert nearest_neighbours(rows.limit(0), rows).collect() == []
     assert nearest_neighbours(rows, rows.limit(0)).collect() == []
+
+
+def test_only_unsettled_queries_widen_and_none_visits_a_range_twice(spark, monkeypatch):
+    passes, ascend = [], neighbours._ascend
+
+    def watched(index, routed, search):
+        passes.append([(row.id, prefix) for row in routed.collect() for prefix in row.prefixes])
+        return ascend(index, routed, search)
+
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 50)
+    monkeypatch.setattr(neighbours, "_ascend", watched)
+    rng = np.random.default_rng(10)
+    vectors = rng.standard_normal((320, 32)).repeat(10, 0) + 0.1 * rng.standard_normal((3200, 32))
+    rows = table(spark, range(3200), vectors.tolist())
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0")).select("query_id", "vec_id")
+    expected = {
+        (query, other)
+        for query in range(0, 3200, 50)
+        for other in np.argsort(-cosines(vectors, vectors[query]))[1:6]
+    }
+    assert len(expected.intersection(found.collect())) >= 0.95 * len(expected)
+    n_queries, n_ranges, visits = 64, 64, sum(passes, [])
+    assert len(passes[0]) == n_queries > len(dict(passes[1]))
+    assert len(set(visits)) == len(visits) < 0.15 * n_queries * n_ranges
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.99])
+def test_visited_ranges_hold_a_neighbour_as_often_as_promised(cosine):
+    pair, held = np.array([[1, 0], [cosine, math.sqrt(1 - cosine**2)]]), []
+    for seed in range(1000):
+        router = Router(8, 0.9, seed)
+        query, neighbour = router.margins(pair)
+        held.append(router.prefixes(neighbour) in router.visits(query, cosine, slice(0, 256)))
+    assert 0.88 <= np.mean(held) < 0.99
+
+
+def test_passes_without_a_bar_cover_every_range_once():
+    router = Router(6, 0.99)
+    margins = np.array([0.5, -0.5, 0.0, 1.0, -2.0, 0.5])
+    passes = [router.visits(margins, -math.inf, slice(*at)) for at in [(0, 1), (1, 16), (16, 256)]]
+    assert passes[0].tolist() == [router.prefixes(margins)]
+    assert sorted(np.concatenate(passes)) == list(range(64))
+
+
+def test_a_crowded_range_is_split_and_a_repeated_id_counts_once(strained, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 2)
+    parallel = [[2.0**power, 0.0] for power in range(60)]
+    rows = table(strained, [*range(60), 0], [*parallel, [-1.0, 0.0]])
+    found = nearest_neighbours(rows, rows.where("vec_id IN (1, 2, 3, 4, 5)"), Search(k=60))
+    assert [row[::2] for row in sorted(found.collect())] == [
+        (query, other) for query in range(1, 6) for other in [*range(1, 60), 0] if other != query
+    ]

@@ -6,21 +6,26 @@ exactly. The ascent ends when a vector as near as the k-th best would have been
 wanted probability (Aumüller et al., 2019), so recall holds at any size without tuning. The work
 does depend on the data: the less its neighbours stand out, the higher a query has to climb.
 
-Every vector is indexed. Vectors are dealt by id to shards and queries to blocks, so equal vectors
-form no hot group, and a task holds one shard and one block. Shards pool their finds on the
-way up, so none climbs on for a query whose neighbours were found in another.
+The forest is partitioned by a leading prefix that all trees share, so a vector is stored once. A
+query starts in the range of its own prefix. Finds are pooled after each pass, and only queries that
+are still unsettled go on to further ranges, none of them twice. A crowded range is split by id into
+shards and its queries into blocks, and a task holds one shard and one block.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from traitforge.functions.values import finite
-from traitforge.llm.batches import flat_values, ranges, run_offsets
+from traitforge.llm.batches import flat_values, ranges
+from traitforge.llm.routing import Router
+from traitforge.operators.skew import Skewed
 from traitforge.runtime import materialize, ship_library
 
 # A key is the tree's number in one byte, followed by the hash.
@@ -28,19 +33,30 @@ HASH_BITS = 56
 MAX_TREES = 254
 SHARD_ROWS = 2**14
 BLOCK_ROWS = 2**14
-POOLING_DEPTH = 12
+# Each pass takes an unsettled query to so many times as many ranges as it has seen.
+WIDENING = 16
+VISITS_PER_BATCH = 2**20
+
+_RANGE = ["dimension", "prefix"]
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many neighbours to find, each with probability ``recall``, in what forest."""
+    """How many neighbours to find, and in what forest.
+
+    A query visits a neighbour's range with probability ``reach``, and meets it there with
+    probability ``recall``.
+    """
 
     k: int = 5
     recall: float = 0.97
     n_trees: int = 96
     seed: int = 0
+    reach: float = 0.99
 
     def __post_init__(self) -> None:
+        if not 0 < self.reach < 1:
+            raise ValueError("Need a reach in (0, 1).")
         if not (self.k >= 1 and 0 < self.recall < 1 and 1 <= self.n_trees <= MAX_TREES):
             raise ValueError(f"Need k of 1 or more, a recall in (0, 1) and 1 to {MAX_TREES} trees.")
 
@@ -74,16 +90,11 @@ class HashForest:
         return keys.view(">u8")[:, :, 0].astype(np.uint64)
 
     def nearest(
-        self,
-        query: np.ndarray,
-        keys: np.ndarray,
-        excluded: np.ndarray,
-        last_depth: int = 0,
-        bar: float = -math.inf,
+        self, query: np.ndarray, keys: np.ndarray, excluded: np.ndarray, bar: float = -math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best rows outside the mask ``excluded``, earlier ones on ties, and their cosines.
 
-        The ascent ends at ``last_depth``. ``bar`` is a cosine that k vectors are known to reach.
+        ``bar`` is a cosine that k vectors are known to reach.
         """
         seen, best, scores = excluded.copy(), np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(self._keys, keys)
@@ -91,7 +102,7 @@ class HashForest:
             closest = np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).min()
             n_free = int(closest).bit_length()
             depth = HASH_BITS - n_free
-            if depth < last_depth or n_free and bar >= self._search.sure_from(depth + 1):
+            if depth < 0 or n_free and bar >= self._search.sure_from(depth + 1):
                 return best, scores
             free = np.uint64((1 << n_free) - 1)
             lower = np.searchsorted(self._keys, keys & ~free)
@@ -128,75 +139,127 @@ def nearest_neighbours(
     names, and empty tables give no rows.
     """
     ship_library(vectors.sparkSession)
-    vectors, asking = _usable(vectors), _usable(queries).withColumn("bar", F.lit(-math.inf))
-    n_shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
-    if n_shards == 1:
-        return _ascend(vectors, n_shards, asking, search, 0)
-
-    early = _ascend(vectors, n_shards, asking, search, POOLING_DEPTH)
-    early = materialize(early, release_shuffles=True)
-    bars = early.where(F.col("rank") == search.k).select("query_id", F.col("score").alias("bar"))
-    is_sure = F.col("bar") >= search.sure_from(POOLING_DEPTH)
-    rated = asking.drop("bar").join(bars.toDF("id", "bar"), "id", "left").fillna(-math.inf, "bar")
-    late = _ascend(vectors, n_shards, materialize(rated.where(~is_sure)), search, 0)
-    return early.join(bars.where(is_sure), "query_id", "semi").union(late)
-
-
-def _ascend(
-    vectors: DataFrame, n_shards: int, queries: DataFrame, search: Search, last_depth: int
-) -> DataFrame:
-    """Each query's best finds of all shards, after an ascent that ends at ``last_depth``."""
+    n_bits = math.ceil(math.log2(max(1, vectors.count() / SHARD_ROWS)))
+    router = Router(n_bits, search.reach, search.seed)
+    index = materialize(_index(_usable(vectors), router, search.k), release_shuffles=True)
+
+    turns = slice(0, 1)
+    asking = _usable(queries).withColumn("bar", F.lit(-math.inf))
+    routed = materialize(_route(asking, router, turns))
+    found = _leading(_ascend(index, routed, search), search.k)
+    while turns.stop < 2**n_bits:
+        found = materialize(found, release_shuffles=True)
+        bars = found.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS bar")
+        asking = routed.drop("bar", "prefixes").join(bars, "id", "left").fillna(-math.inf, "bar")
+        turns = slice(turns.stop, turns.stop * WIDENING)
+        routed = materialize(_route(asking, router, turns))
+        if routed.isEmpty():
+            break
+        found = _leading(found.drop("rank").union(_ascend(index, routed, search)), search.k)
+    return found
+
+
+def _index(vectors: DataFrame, router: Router, k: int) -> DataFrame:
+    """Vectors with the ``prefix`` of their range.
+
+    Equal vectors tie, so their k + 1 smallest ids answer any query as all of them would. Spark
+    applies that limit within each task before it shuffles, so copies form no hot group.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, margins in _with_margins(batches, router, BLOCK_ROWS):
+            yield rows.append_column("prefix", pa.array(router.prefixes(margins), pa.int64()))
+
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    needed = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    return needed.mapInArrow(place, _extended(needed, "prefix bigint"))
+
+
+def _route(queries: DataFrame, router: Router, turns: slice) -> DataFrame:
+    """The queries that their ``bar`` leaves unsettled, with the ``prefixes`` to visit next."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, margins in _with_margins(batches, router, max(1, VISITS_PER_BATCH // turns.stop)):
+            visits = [router.visits(*own, turns) for own in zip(margins, rows["bar"].to_pylist())]
+            yield rows.append_column("prefixes", pa.array(visits, pa.list_(pa.int64())))
+
+    routed = queries.mapInArrow(route, _extended(queries, "prefixes array<bigint>"))
+    return routed.where(F.size("prefixes") > 0)
+
+
+def _ascend(index: DataFrame, routed: DataFrame, search: Search) -> DataFrame:
+    """Each query's best finds in each shard of its ranges. Other ranges are not shuffled."""
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = []
         if len(shard) and len(block):
-            (ids, indexed), (query_ids, asked) = _matrix(shard), _matrix(block)
-            forest = HashForest(indexed, search)
-            bars = dict(zip(block["id"].to_pylist(), block["bar"].to_pylist()))
-            for own, query, keys in zip(query_ids, asked, forest.keys_of(asked)):
-                rows, scores = forest.nearest(query, keys, ids == own, last_depth, bars[own])
+            shard, asked = shard.sort_by("id"), _matrix(block)
+            ids, forest = shard["id"].to_numpy(), HashForest(_matrix(shard), search)
+            askers = zip(block["id"].to_pylist(), block["bar"].to_pylist())
+            for (own, bar), query, keys in zip(askers, asked, forest.keys_of(asked)):
+                rows, scores = forest.nearest(query, keys, ids == own, bar)
                 found += zip([own] * search.k, ids[rows], scores)
         fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
 
-    n_blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
-    shards = vectors.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
-    blocks = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards))
-    task = ["dimension", "shard", "block"]
-    meeting = shards.groupBy(*task).cogroup(blocks.groupBy(*task))
-    found = meeting.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+    visits = routed.withColumn("prefix", F.explode("prefixes")).drop("prefixes")
+    stored = index.groupBy(*_RANGE).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("n_shards"))
+    visited = visits.groupBy(*_RANGE).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    splits = materialize(stored.join(visited, _RANGE))
+    shards, blocks = (Skewed(rows, _RANGE).join(splits) for rows in (index, visits))
+    shards = shards.withColumns({"shard": _one_of("n_shards"), "block": _each_of("n_blocks")})
+    blocks = blocks.withColumns({"shard": _each_of("n_shards"), "block": _one_of("n_blocks")})
+    task = [*_RANGE, "shard", "block"]
+    meeting = shards.select(*task, "id", "vector").groupBy(*task)
+    meeting = meeting.cogroup(blocks.select(*task, "id", "vector", "bar").groupBy(*task))
+    return meeting.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+
+
+def _leading(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: finite(x).isNotNull())
     has_direction = is_finite & F.exists("embedding", lambda x: x != 0)
-    return rows.where(F.isnotnull("vec_id") & has_direction).select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.col("embedding").alias("vector"),
-        F.size("embedding").alias("dimension"),
+    return (
+        rows.where(F.isnotnull("vec_id") & has_direction)
+        .groupBy(F.col("vec_id").cast("long").alias("id"), F.size("embedding").alias("dimension"))
+        .agg(F.min("embedding").alias("vector"))
     )
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _extended(rows: DataFrame, fields: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(fields)])
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _with_margins(
+    batches: Iterator[pa.RecordBatch], router: Router, max_rows: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of at most ``max_rows`` equally long vectors, each with the vectors' margins."""
+    for batch in batches:
+        dimensions = batch["dimension"].to_numpy()
+        for dimension in np.unique(dimensions):
+            alike = batch.filter(dimensions == dimension)
+            for first in range(0, len(alike), max_rows):
+                rows = alike.slice(first, max_rows)
+                yield rows, router.margins(_matrix(rows))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in ascending order, and their vectors in double precision.
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The rows' vectors in double precision.
 
     Vectors are scaled by powers of two, which changes no cosine and keeps squares from overflowing.
     """
-    ids = rows["id"].to_numpy()
-    vectors = flat_values(rows["vector"]).astype(np.float64).reshape(len(ids), -1)
-    tie_breakers = vectors.T[::-1] if len(np.unique(ids)) < len(ids) else ()
-    order = np.lexsort((*tie_breakers, ids))
-    order = order[run_offsets(ids[order])[:-1]]
+    vectors = flat_values(rows["vector"]).astype(np.float64).reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return ids[order], np.ldexp(vectors, -exponents)[order]
+    return np.ldexp(vectors, -exponents)
