@@ -13,8 +13,8 @@ from traitforge.catalog import expected_sql
 from traitforge.plans.demographics.apps import app_count_checkpoint
 from traitforge.plans.usage.rollups import usage_app_totals_merge, usage_shard_rollups
 from traitforge.runtime import small_table
-from traitforge.sources import incremental, store
-from traitforge.sources.incremental import KeyedTable
+from traitforge.sources import hashed, incremental, store
+from traitforge.sources.incremental import AppendTable, KeyedTable
 
 
 def test_a_saved_table_is_loaded_until_it_is_refreshed(spark, tmp_path):
@@ -119,3 +119,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_lookup_opens_one_folder_per_key_and_delivery(strained, tmp_path, monkeypatch):
+    def delivery(n_rows):
+        return strained.range(n_rows).selectExpr("nullif(id % 100, 99) AS key", "id")
+
+    def found(*keys):
+        return table.look_up("edges", small_table(strained, [[key] for key in keys], "key int"))
+
+    monkeypatch.setattr(hashed, "FOLDER_ROWS", 50)
+    table, sizes = AppendTable(strained, str(tmp_path), {"edges": ["key"]}), (600, 0, 60, 10)
+    for n_rows in sizes:
+        table.append({"edges": delivery(n_rows)})
+
+    one = found(7, 7)
+    assert sorted(one.collect()) == sorted((7, row) for n in sizes for row in range(7, n, 100))
+    assert len({Path(file).parent for file in one.inputFiles() if "/edges/" in file}) == 3
+    assert len(list(tmp_path.glob("*/edges/*/"))) == 16 + 2 + 1
+    assert found(*range(200), None).count() == sum(sizes) - 6
+    assert found().isEmpty()
+
+
+def test_a_lookup_also_reads_deliveries_that_were_stored_plainly(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"edges": ["id"]})
+    table.append({"edges": spark.range(2)})
+    assert table.look_up("edges", spark.range(0)).isEmpty()
+    AppendTable(spark, str(tmp_path)).append({"edges": spark.range(5)})
+    assert sorted(table.look_up("edges", spark.range(1, 3)).collect()) == [(1,), (1,), (2,)]

@@ -1,7 +1,8 @@
 """Keeping the sharing features current as operation files arrive, without reading the log again.
 
-A delivery changes a value's rows and users, and with them the sums of everyone on that value. Only
-the stored edges of the delivery's values are combined, and only the differences are merged.
+A delivery changes a value's rows and users, and with them the sums of everyone on that value. Edges
+are stored by the hash of their value, so a delivery reads only the folders of its own values, and
+only the differences are merged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from traitforge.catalog import job
 from traitforge.functions.aggregates import total
 from traitforge.operators.reshape import union_all
-from traitforge.operators.skew import Skewed, lookup
+from traitforge.operators.skew import lookup
 from traitforge.plans.ingest.inbox import new_lines, parse_operations, side_tables
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.logs import USER_IN_SPLIT, Log
@@ -34,7 +35,8 @@ def graph_feature_refresh(
     which saves its features, edges, quarantine and file names together. ``status`` tells whether a
     row is 'new', 'changed' or the 'same' as over the log alone.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/neighbour_degrees", KEYS)
+    folder = f"{output_folder(spark, output_dir)}/neighbour_degrees"
+    table = KeyedTable(spark, folder, KEYS, lookups={"edges": VALUE})
     lines = new_lines(spark, input_dir, "operation", table)
     if not table.exists():
         no_files = side_tables(lines.limit(0), parse_operations(lines.limit(0)))
@@ -63,8 +65,7 @@ def _take_in(table: KeyedTable, operations: DataFrame, records: dict[str, DataFr
     valued = delivered.where(F.isnotnull("value"))
     edges = edges.withColumn("known_rows", F.lit(0))
     if not is_history:
-        touched = materialize(valued.select(*VALUE).distinct())
-        known = Skewed(table.appended("edges"), VALUE).join(touched)
+        known = table.look_up("edges", valued)
         both = union_all([edges, known.withColumnRenamed("n_rows", "known_rows")])
         counts = [total(name).alias(name) for name in ("n_rows", "known_rows")]
         edges = materialize(both.groupBy(*KEYS, "value").agg(*counts))
