@@ -205,6 +205,7 @@ def test_network_probabilities_are_exported(spark, result, output, ages):
     assert_distributions(rows, "probabilities", 6)
     right = [most_probable(row.probabilities) == row.age for row in rows if row.age]
     assert np.mean(right) > largest_share(ages)
+    assert -np.log([row.probabilities[row.age - 1] for row in rows if row.age]).mean() < np.log(6)
     for name, size in (("labelled", len(right)), ("unlabelled", len(ages) - len(right))):
         header, lines = saved_csv(folder / name)
         assert header == ["uid", *"123456"] and len(lines) == size

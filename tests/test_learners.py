@@ -20,13 +20,13 @@ from tests.planted import (
     vector_examples,
 )
 from traitforge.functions.arrays import count_vector
-from traitforge.learning import linear
+from traitforge.learning import linear, mllib
 from traitforge.learning.bayes import BernoulliBayes, MultinomialBayes
 from traitforge.learning.boosting import Booster
 from traitforge.learning.crossfit import cross_fit, score_with
 from traitforge.learning.ledger import Ledger
 from traitforge.learning.linear import Hinge, LinearLearner, Logistic, LogisticOneVsRest, Ridge
-from traitforge.learning.mllib import network
+from traitforge.learning.mllib import MllibLearner, network
 from traitforge.learning.stacking import stack
 
 WITH_CONSTANT = np.c_[COUNTS, np.ones(N_ROWS)]
@@ -93,6 +93,47 @@ def test_the_network_learns_a_planted_signal(vectors):
     assert (column(scores, "mean_label") - 1 == TARGETS).mean() > ONE_HOT.mean(axis=0).max()
 
 
+def test_a_stopped_network_is_not_sure_of_labels_that_are_noise(vectors):
+    noise = F.pmod(F.xxhash64("features"), F.lit(N_CLASSES)).cast("int")
+    examples = replace(vectors, rows=vectors.rows.withColumn("target", noise))
+
+    def held_out_loss(patience):
+        models = network([20], patience=patience).fit(examples, [0])
+        scored = score_with(models, 0, examples.rows.where("fold = 0"))
+        return scored.selectExpr("-avg(ln(greatest(probabilities[target], 1e-15)))").first()[0]
+
+    assert held_out_loss(4) < 1.2 * np.log(N_CLASSES) < held_out_loss(None)
+
+
+def test_a_restart_fits_only_the_networks_that_are_missing(vectors, tmp_path, monkeypatch):
+    fitted, fit_without = [], MllibLearner._fit_without
+
+    def watched(learner, examples, fold):
+        fitted.append(fold)
+        return fit_without(learner, examples, fold)
+
+    def scores(tolerance, held_out):
+        models = network([2], tolerance).fit(vectors.with_ledger(str(tmp_path)), held_out)
+        return column(score_with(models, 0, vectors.rows), "probabilities").tolist()
+
+    monkeypatch.setattr(MllibLearner, "_fit_without", watched)
+    assert scores(0.01, [0]) == scores(0.01, [0, 1]) and fitted == [0, 1]
+    scores(0.1, [0])
+    assert fitted == [0, 1, 0]
+
+
+def test_the_network_is_fitted_within_its_row_bound_and_scores_all_rows(vectors, monkeypatch):
+    sizes, training_table = [], mllib.training_table
+
+    def watched(rows, n_values):
+        sizes.append(rows.count())
+        return training_table(rows, n_values)
+
+    monkeypatch.setattr(mllib, "training_table", watched)
+    scores = cross_fit(network([2], 0.1, max_fit_rows=40), vectors, 2).out_of_fold()
+    assert scores.count() == N_ROWS and len(sizes) == 1 and 30 < sizes[0] <= 40
+
+
 @pytest.mark.parametrize(
     ("learner", "kind"),
     [

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitforge.learning.base import Examples, FeatureForm, carried_columns
+from traitforge.learning.perceptron import StoppedPerceptron
+from traitforge.learning.sampling import MAX_FIT_ROWS, bounded_sample
 from traitforge.operators.reshape import union_all
 from traitforge.operators.splits import SEED
 from traitforge.runtime import in_parallel, shared_folder
@@ -21,6 +24,9 @@ MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 20_000_000
 # The largest iteration limit that MLlib takes, which leaves the end of a fit to its tolerance.
 UNTIL_CONVERGED = 2**31 - 1
+NETWORK_TOLERANCE = 1e-4
+NETWORK_PATIENCE = 4
+SPARED_ONE_IN = 5
 # Spark allocates a whole broadcast block, by default 4 MB, for each of a fit's thousands of stages.
 # That takes a third of a small fit's time, so this size applies unless the application has its own.
 BROADCAST_BLOCK = "spark.broadcast.blockSize", "128k"
@@ -67,30 +73,53 @@ class MllibModels:
 class MllibLearner:
     """Any probabilistic classifier or pipeline with MLlib's default column names.
 
-    ``cost`` is the work per feature value, relative to a linear model.
+    ``settings`` name its fits in the ledger, so they must state all that decides the estimator.
+    ``cost`` is the work per feature value, relative to a linear model. Models are fitted on a
+    seeded, stratified sample of ``max_fit_rows`` labelled rows if there are more.
     """
 
     estimator: Callable[[Examples], Estimator]
+    settings: Mapping[str, Any]
     cost: int = 1
+    max_fit_rows: int | None = MAX_FIT_ROWS
+    seed: int = SEED
 
     form = FeatureForm.VECTOR
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> MllibModels:
-        n_values = sum(examples.sizes.values()) * examples.n_features * self.cost
-        labelled = examples.labelled.withColumn("label", F.col("target").cast("double"))
-        rows = training_table(labelled, n_values)
-
-        def fit_without(fold: int) -> Transformer | None:
+        def model_without(fold: int) -> Transformer | None:
             if not any(examples.training_sizes(fold)):
                 return None
-            return self.estimator(examples).fit(rows.where(F.col("fold") != fold))
-
-        fitted = in_parallel(examples.spark, fit_without, held_out)
+            return examples.ledger.recall(
+                (self.settings, self.max_fit_rows, self.seed, fold),
+                lambda: self._fit_without(examples, fold),
+                lambda model, version: model.save(version.path("model")),
+                lambda version: PipelineModel.load(version.path("model")),
+            )
+
+        fitted = in_parallel(examples.spark, model_without, held_out)
         return MllibModels(dict(zip(held_out, fitted)), examples.n_classes)
 
-
-def network(hidden: Sequence[int], tolerance: float = 1e-3, seed: int = SEED) -> MllibLearner:
-    """A feed-forward neural network on standardised features, trained until it has converged."""
+    def _fit_without(self, examples: Examples, fold: int) -> PipelineModel:
+        sample = bounded_sample(examples, self.max_fit_rows, self.seed)
+        n_values = sum(sample.sizes.values()) * sample.n_features * self.cost
+        labelled = sample.labelled.withColumn("label", F.col("target").cast("double"))
+        rows = sample.once(("with labels", n_values), lambda: training_table(labelled, n_values))
+        return Pipeline(stages=[self.estimator(sample)]).fit(rows.where(F.col("fold") != fold))
+
+
+def network(
+    hidden: Sequence[int],
+    tolerance: float = NETWORK_TOLERANCE,
+    seed: int = SEED,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    patience: int | None = NETWORK_PATIENCE,
+) -> MllibLearner:
+    """A feed-forward neural network on standardised features.
+
+    It stops ``patience`` rounds after its best log loss on a seeded fifth of its own training rows,
+    so the held-out fold has no say. Without a patience it is trained on all until it has converged.
+    """
 
     def estimator(examples: Examples) -> Estimator:
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
@@ -98,6 +127,10 @@ def network(hidden: Sequence[int], tolerance: float = 1e-3, seed: int = SEED) ->
         classifier = MultilayerPerceptronClassifier(
             featuresCol="scaled", layers=layers, maxIter=UNTIL_CONVERGED, tol=tolerance, seed=seed
         )
+        if patience is not None:
+            draw = F.xxhash64(F.lit(seed), F.lit("spared"), *carried_columns(examples.rows))
+            classifier = StoppedPerceptron(classifier, draw % SPARED_ONE_IN == 0, patience)
         return Pipeline(stages=[scaler, classifier])
 
-    return MllibLearner(estimator, cost=10)
+    settings = {"network": list(hidden), "tolerance": tolerance, "patience": patience}
+    return MllibLearner(estimator, settings, cost=10, max_fit_rows=max_fit_rows, seed=seed)
