@@ -1,5 +1,7 @@
 """Reading CSV files without a declared schema. The malformed lines are made up for the tests."""
 
+import csv
+import random
 from datetime import date
 
 import pytest
@@ -8,6 +10,7 @@ from tests.odd_tables import inbox
 from tests.support import write_tables
 from traitforge.plans.ingest.undeclared import import_csv_folder, import_undeclared_csv
 from traitforge.sources.inference import numbered_lines, read_inferred
+from traitforge.sources.records import whole_records
 from traitforge.sources.store import latest
 from traitforge.sources.tables import SchemaError
 
@@ -72,3 +75,36 @@ def test_lines_without_a_single_header_are_rejected(spark, tmp_path):
     report = import_undeclared_csv(spark, write_tables(tmp_path, export_lines=lines))
     assert report.collect() == [("risk_users", "UID", "bigint", 1, 2, 1, 1, 1)]
     assert import_undeclared_csv(spark, str(tmp_path), feeds=["absent"]).collect() == []
+
+
+def test_fields_that_span_lines_and_tasks_are_read_as_a_csv_writer_wrote_them(spark, tmp_path):
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(number, "".join(draw.choices('aé"|,\n', k=8))) for number in range(300)]
+    with open(tmp_path / "notes.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, delimiter="|").writerows([("n", "long\nnote"), *rows])
+    table = read_inferred(session, str(tmp_path), separator="|")
+    assert table.dtypes == [("n", "bigint"), ("long\nnote", "string")]
+    assert sorted(table.collect()) == rows
+
+
+def test_lines_that_make_no_usable_record_stay_apart(strained, tmp_path):
+    files = {
+        "unclosed.csv": '1,"a\n2,b',
+        "misquoted.csv": '1,"a\n2,b\n3,"c',
+        "oversized.csv": '1,"a\nb\nc\nd\ne\nf\ng\nh"',
+    }
+    folder = csv_folder(tmp_path, {**files, "whole.csv": '1,"a\n\nb"\n2,c'})
+    records = whole_records(numbered_lines(strained, folder), ["file_name"], max_chars=15)
+    found = {(name.rpartition("/")[2], number, text) for name, number, text in records.collect()}
+    apart = {(name, *line) for name in files for line in enumerate(files[name].split("\n"), 1)}
+    assert found == apart | {("whole.csv", 1, '1,"a\n\nb"'), ("whole.csv", 4, "2,c")}
+
+
+def test_a_folder_takes_records_of_several_lines_on_request(spark, tmp_path):
+    folder = csv_folder(tmp_path / "in", {"notes/1.csv": 'n;note\n1;"a\n2;b"\n3;"c\n4;d\n'})
+    import_csv_folder(spark, folder, f"{tmp_path}/out", separator=";", multiline=True)
+    stored = latest(spark, f"{tmp_path}/out/tables")
+    assert sorted(stored.read("notes.parquet").collect()) == [(1, "a\n2;b"), (4, "d")]
+    assert [row[2:] for row in stored.read("quarantine").collect()] == [(4, '3;"c', "bad_quotes")]

@@ -13,7 +13,8 @@ from traitforge.catalog import job
 from traitforge.plans.ingest.contents import describe_columns
 from traitforge.plans.ingest.exports import WITH_HEADER
 from traitforge.runtime import in_parallel, output_folder, spread
-from traitforge.sources.inference import UndeclaredFiles, numbered_lines
+from traitforge.sources.inference import FILE, UndeclaredFiles, numbered_lines
+from traitforge.sources.records import MAX_RECORD_CHARS, whole_records
 from traitforge.sources.store import new_version
 from traitforge.sources.tables import read_table
 
@@ -41,13 +42,22 @@ def import_csv_folder(
     input_dir: str,
     output_dir: str,
     overrides: Mapping[str, str] = TEXT_COLUMNS,
+    separator: str = ",",
+    multiline: bool = False,
+    max_record_chars: int = MAX_RECORD_CHARS,
 ) -> DataFrame:
-    """Load each subfolder's CSV files as a table of inferred types, and report on its columns."""
+    """Load each subfolder's CSV files as a table of inferred types, and report on its columns.
+
+    With ``multiline``, quoted fields may span lines, in records of up to ``max_record_chars``.
+    """
     lines = numbered_lines(spark, f"{input_dir}/*/*.csv")
     # Spark gives a file's path as a URI, in which a plus sign stands for itself.
     path = F.split(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))), "/")
     names = {"table_name": F.element_at(path, -2), "file_name": F.element_at(path, -1)}
-    return _store(UndeclaredFiles(lines.withColumns(names), overrides), output_dir)
+    lines = lines.withColumns(names)
+    if multiline:
+        lines = whole_records(lines, FILE, separator, max_record_chars)
+    return _store(UndeclaredFiles(lines, overrides, separator), output_dir)
 
 
 def _store(files: UndeclaredFiles, folder: str) -> DataFrame:

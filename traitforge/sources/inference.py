@@ -24,6 +24,7 @@ from traitforge.operators.features import safe_name
 from traitforge.operators.reshape import union_all
 from traitforge.operators.skew import lookup
 from traitforge.runtime import collect_bounded, materialize
+from traitforge.sources.records import whole_records
 from traitforge.sources.schemas import DOUBLE, LONG, TEXT
 from traitforge.sources.tables import SchemaError
 
@@ -147,10 +148,11 @@ def read_inferred(
 ) -> DataFrame:
     """Read CSV files with headers as one table of inferred types; fail on a line that is unusable.
 
-    ``overrides`` forces types by column name, as in ``{"zip": "string", "day": "date"}``.
+    ``overrides`` forces types by column name, as in ``{"zip": "string", "day": "date"}``. Quoted
+    fields may span lines.
     """
     lines = numbered_lines(spark, paths).withColumn("table_name", F.lit("table"))
-    files = UndeclaredFiles(lines, overrides or {}, separator)
+    files = UndeclaredFiles(whole_records(lines, FILE, separator), overrides or {}, separator)
     if rejected := files.quarantine().first():
         raise SchemaError(f"Line {rejected.line_no} of {rejected.file_name}: {rejected.reason}.")
     if not files.columns:
