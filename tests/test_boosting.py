@@ -24,7 +24,7 @@ from tests.planted import (
 )
 from tests.support import roc_auc, weighted_tpr
 from traitforge.functions.arrays import count_vector
-from traitforge.learning import growth, search
+from traitforge.learning import growth, ledger, search
 from traitforge.learning.base import ALL_FOLDS
 from traitforge.learning.boosting import Booster, Ensemble
 from traitforge.learning.columns import splittable_tokens, with_count_columns
@@ -114,6 +114,36 @@ def test_going_on_from_stored_margins_gives_the_trees_of_one_long_fit(binary, mo
     assert margins(in_legs.trees, binary) == pytest.approx(margins(at_once, binary))
 
 
+@pytest.mark.parametrize("stop", [{"patience": 7}, {"to_plateau": True}])
+def test_a_fit_that_is_stopped_midway_goes_on_from_its_draft(
+    binary, passes, tmp_path, monkeypatch, stop
+):
+    monkeypatch.setattr(ledger, "DRAFT_SECONDS", 0)
+    monkeypatch.setattr(growth, "ROUNDS_PER_STORE", 3)
+    monkeypatch.setattr(growth, "PLATEAU_ROUNDS", 8)
+    booster = Booster(0.25, 99, depth=2, min_leaf_rows=5, row_sample=0.7, **stop)
+    unbroken, n_passes = booster.fit(binary, [0]).ensembles[0], len(passes)
+    stops, add_pass = [n_passes + 3, n_passes + 2], Growth._add_pass
+
+    def add_or_stop(self, rows, row_sample):
+        if len(passes) in stops:
+            raise InterruptedError(f"stopped on purpose after {stops.pop()} passes")
+        return add_pass(self, rows, row_sample)
+
+    monkeypatch.setattr(Growth, "_add_pass", add_or_stop)
+    while stops:
+        with pytest.raises(InterruptedError):
+            booster.fit(binary.with_ledger(str(tmp_path)), [0])
+    resumed = booster.fit(binary.with_ledger(str(tmp_path)), [0]).ensembles[0]
+    assert len(passes) == 2 * n_passes and resumed.summary() == pytest.approx(unbroken.summary())
+    assert (margins(resumed.tried, binary) == margins(unbroken.tried, binary)).all()
+
+
+def test_a_short_fit_writes_no_draft(binary, tmp_path):
+    Booster(0.5, 3, depth=1).fit(binary.with_ledger(str(tmp_path)), [0])
+    assert [entry.name.split("-")[0] for entry in tmp_path.glob("rows-*/*")] == ["fit"]
+
+
 def test_boosting_stops_on_the_true_multiclass_log_loss(vectors):
     models = Booster(0.2, 40, patience=2, depth=2).fit(vectors, [0, ALL_FOLDS])
     watched, refitted = models.summary()

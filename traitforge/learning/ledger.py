@@ -2,10 +2,11 @@
 
 An entry is named by a digest of the labelled rows and of everything else that decides the fit.
 Changed rows or settings therefore lead to new entries, and never to stale ones. An entry counts
-only once it is complete.
+only once it is complete. A long fit may keep a draft as well, from which it can go on.
 """
 
 import hashlib
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, TypeVar
@@ -19,6 +20,26 @@ from traitforge.sources.store import Version, new_version, versions
 Fit = TypeVar("Fit")
 
 DESCRIPTION = "fit.txt"
+# A stop loses about so many seconds of a fit that keeps a draft, and shorter fits write none.
+DRAFT_SECONDS = 120
+
+
+class Draft:
+    """What an unfinished fit has saved so far, part by part. Without a folder, nothing is kept."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self._spark, self._folder, self._saved_at = spark, folder, time.monotonic()
+
+    def parts(self) -> list[Version]:
+        """The complete parts, oldest first."""
+        return versions(self._spark, self._folder) if self._folder else []
+
+    def add_if_due(self, save: Callable[[Version], None]) -> None:
+        """Let ``save`` write the next part, if enough time has passed since the last."""
+        if self._folder and time.monotonic() - self._saved_at >= DRAFT_SECONDS:
+            with new_version(self._spark, self._folder) as version:
+                save(version)
+            self._saved_at = time.monotonic()
 
 
 @dataclass(frozen=True)
@@ -58,6 +79,10 @@ class Ledger:
             save(result, version)
         return result
 
+    def draft(self, name: Any) -> Draft:
+        """The draft of a fit; as for ``recall``, the ``repr`` of ``name`` states all settings."""
+        return Draft(self.spark, self.folder and f"{self.folder}/draft-{_digest(repr(name))}")
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:20]

@@ -3,6 +3,9 @@
 Each saves ``report`` with its held-out quality, and then ``scores``, the unlabelled users'
 probabilities of fraud as CSV. Trees are fitted on a seeded, stratified sample of ``max_fit_rows``
 labelled users if there are more; all users are scored. ``max_rounds`` shortens a trial run.
+
+Given an output folder, a job keeps its finished and unfinished models in ``fits``. Started again
+on the same features and labels, it goes on from there.
 """
 
 from dataclasses import replace
@@ -72,7 +75,7 @@ def risk_baseline_scores(
 
     Labelled users are scored out of three folds, the others by a model of all labelled users.
     """
-    examples = baseline_examples(spark, input_dir)
+    examples = _resumable(baseline_examples(spark, input_dir), output_dir)
     booster = BASELINE_BOOSTER.limited_to(max_rounds, max_fit_rows)
     return _deliver(cross_fit(booster, examples, BASELINE_FOLDS, refit=True), output_dir)
 
@@ -112,7 +115,7 @@ def risk_behaviour_scores(
     max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Score users on categories, movement and popularity, with one model and a 30% holdout."""
-    examples = _behaviour_examples(spark, input_dir)
+    examples = _resumable(_behaviour_examples(spark, input_dir), output_dir)
     models = BEHAVIOUR_BOOSTER.limited_to(max_rounds, max_fit_rows).fit(examples, [HOLDOUT_FOLD])
     return _deliver_holdout(models, examples, output_folder(spark, output_dir))
 
@@ -131,7 +134,8 @@ def risk_tpr_stopping(
     to that round are saved as ``best_model``. ``metric`` may also be 'log_loss' or 'roc_auc'.
     """
     booster = replace(BEHAVIOUR_BOOSTER, metric=Metric(metric, "uid"), max_fit_rows=max_fit_rows)
-    folder, examples = output_folder(spark, output_dir), _behaviour_examples(spark, input_dir)
+    folder = output_folder(spark, output_dir)
+    examples = _resumable(_behaviour_examples(spark, input_dir), output_dir)
     models, rates = booster.fit(examples, [HOLDOUT_FOLD]), []
     if trees := models.ensembles.get(HOLDOUT_FOLD):
         with new_version(spark, f"{folder}/best_model") as version:
@@ -186,6 +190,10 @@ def _behaviour_examples(spark: SparkSession, input_dir: str) -> Examples:
     return build_examples(users, input_dir, behaviour_table)
 
 
+def _resumable(examples: Examples, output_dir: str | None) -> Examples:
+    return examples.with_ledger(f"{output_dir}/fits") if output_dir else examples
+
+
 def _deliver_holdout(models: BoostedModels, examples: Examples, folder: str) -> DataFrame:
     scored = with_score(score_with(models, HOLDOUT_FOLD, examples.rows))
     scores = materialize(scored.select("uid", "tag", "role", "score"))
@@ -203,7 +211,7 @@ def _score_on_links(
     build: FeatureBuilder,
 ) -> DataFrame:
     users = in_folds(users_with_targets(spark, input_dir), "uid", LINK_FOLDS)
-    examples = build_examples(users, input_dir, build)
+    examples = _resumable(build_examples(users, input_dir, build), output_dir)
     return _deliver(cross_fit(booster, examples, LINK_FOLDS), output_dir)
 
 
