@@ -27,6 +27,7 @@ from traitforge.learning.crossfit import cross_fit, score_with
 from traitforge.learning.ledger import Ledger
 from traitforge.learning.linear import Hinge, LinearLearner, Logistic, LogisticOneVsRest, Ridge
 from traitforge.learning.mllib import MllibLearner, network
+from traitforge.learning.sampling import bounded_sample
 from traitforge.learning.stacking import stack
 
 WITH_CONSTANT = np.c_[COUNTS, np.ones(N_ROWS)]
@@ -197,6 +198,29 @@ def test_a_stopped_stack_goes_on_with_the_missing_fits(bags, tmp_path, monkeypat
     assert resumed == pytest.approx(column(direct, "probabilities"))
 
 
+def test_a_bounded_fit_equals_the_closed_form_on_its_sample(bags):
+    learner = Ridge(0.1, max_fit_rows=60)
+    drawn = column(bounded_sample(bags, 60, learner.seed).rows.where("fold <> 0"), "uid")
+    x, y = WITH_CONSTANT[drawn], 2 * ONE_HOT[drawn] - 1
+    expected = np.linalg.solve(x.T @ x + 10 * PENALISED, x.T @ y)
+    assert len(drawn) <= 30 and learner.fit_fold(bags, 0).T == pytest.approx(expected, abs=2e-3)
+
+
+def test_a_bounded_stack_prepares_one_sample_and_scores_all_rows(bags, monkeypatch):
+    sizes, prepare = [], linear._class_table
+
+    def watched(examples):
+        sizes.append(examples.rows.count())
+        return prepare(examples)
+
+    monkeypatch.setattr(linear, "_class_table", watched)
+    learners = {"ridge": Ridge(), "firm": Ridge(0.1), "bayes": MultinomialBayes()}
+    features = stack(learners, bags, 2, max_fit_rows=50).features(F.col("probabilities"))
+    assert features.dropna().count() == N_ROWS and len(sizes) == 1 and 40 < sizes[0] <= 50
+    unbounded = cross_fit(MultinomialBayes(), bags, 2).out_of_fold()
+    assert column(features, "bayes") == pytest.approx(column(unbounded, "probabilities"))
+
+
 def test_the_ledger_tells_other_rows_and_settings_apart(bags, tmp_path):
     def recalled(rows, settings, result):
         return Ledger.open(str(tmp_path), rows).recall(settings, lambda: result)
