@@ -133,3 +133,12 @@ def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir, tmp_path,
 
     monkeypatch.setattr(LanguageModel, "fit", None)
     assert by_id(jobs.language_labels(spark, medium_dir, str(tmp_path))) == found
+
+
+def test_repeated_rows_crowd_no_text_or_language_out_of_the_sample(spark):
+    rows = corpus(random.Random(5), {"ka": 40, "ko": 1})
+    once, repeated = (
+        languages._sample(labelled(spark, own), max_texts=20, seed=1)
+        for own in (rows, rows + [rows[0], rows[-1]] * 5000)
+    )
+    assert repeated == once and [language for language, _ in once] == ["ka"] * 10 + ["ko"]

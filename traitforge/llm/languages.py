@@ -49,9 +49,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn ``lang`` from one excerpt each of at most ``max_texts`` rows.
 
-        Languages get equal parts of that sample. Rows without a language or a letter take no
-        part; if no row is left, the model knows no language. The same rows and seed give the
-        same model in any order.
+        Languages get equal parts of that sample, and a repeated row counts once. Rows without a
+        language or a letter take no part; if no row is left, the model knows no language. The
+        same rows and seed give the same model in any order.
         """
         by_language = groupby(_sample(docs, max_texts, seed), key=lambda pair: pair[0])
         excerpts = {language: [text for _, text in pairs] for language, pairs in by_language}
@@ -118,7 +118,9 @@ def _has_letter() -> Column:
 def _sample(docs: DataFrame, max_texts: int, seed: int) -> list[tuple[str, bytes]]:
     """Sorted pairs of language and excerpt, of the rows whose seeded draws are the lowest."""
     labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang") & _has_letter())
-    counts = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    luck, content = F.xxhash64(F.lit(seed), "doc_id", "text"), valid_text().cast("binary")
+    n_draws = labelled.groupBy("lang").agg(F.count_distinct(luck))
+    counts = collect_bounded(n_draws, MAX_LANGUAGES, "languages")
     if len(counts) > max_texts:
         raise ValueError(f"{max_texts:,} texts are too few for {len(counts)} languages.")
 
@@ -127,7 +129,6 @@ def _sample(docs: DataFrame, max_texts: int, seed: int) -> list[tuple[str, bytes
     with_margin = quota + 5 * int(quota**0.5) + 20
     limits = [(language, with_margin / n_rows) for language, n_rows in counts]
     limits = small_table(docs.sparkSession, limits, "lang string, limit double")
-    luck, content = F.xxhash64(F.lit(seed), "doc_id", "text"), valid_text().cast("binary")
     start = F.pmod(luck, F.greatest(F.length(content) - EXCERPT_BYTES, F.lit(0)) + 1) + 1
     drawn = (
         labelled.withColumn("draw", luck / 2.0**64 + 0.5)
