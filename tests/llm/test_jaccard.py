@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, words
-from traitforge.llm import jaccard, shingles
+from traitforge.llm import jaccard, jobs, shingles
 from traitforge.llm.batches import offsets_of
 from traitforge.llm.jaccard import JaccardJoin
 from traitforge.llm.skip_index import SkipIndex
@@ -95,6 +95,18 @@ def test_groups_lose_no_link_and_name_true_partners(join, rows, expected):
         assert 5 * len(sets[own] & sets[partner]) >= 4 * len(sets[own] | sets[partner])
 
 
+def test_the_job_counts_every_link_and_names_a_partner(spark, tmp_path):
+    # Texts with 3 words of their own link with each other; those with 8 only with the original.
+    original = [f"w{n}" for n in range(40)]
+    endings = [[f"{i}x{n}" for n in range(size)] for i, size in enumerate([0, 3, 3, 3, 8, 8, 30])]
+    rows = [(i, " ".join(original + ending)) for i, ending in enumerate(endings)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(jobs.jaccard_join(spark, str(tmp_path)).collect())
+    assert [(*row[:3], row.n_links) for row in found] == all_pairs(rows, 5, Fraction(4, 5))
+    partners = [{1, 2, 3, 4, 5}, {0, 2, 3}, {0, 1, 3}, {0, 1, 2}, {0}, {0}, {None}]
+    assert all(row.partner_id in partners[row.doc_id] for row in found)
+
+
 def test_one_document_of_each_group_stays(spark, rows, expected):
     docs, first = documents(spark, rows), {component for _, _, component, _ in expected}
     kept = JaccardJoin(docs).deduplicated()

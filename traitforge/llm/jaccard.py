@@ -50,19 +50,24 @@ class JaccardJoin:
         self._docs, self._width = docs, width
         self._threshold = Fraction(threshold).limit_denominator(10**6)
 
-    def links(self) -> DataFrame:
+    def links(self, with_partner: bool = False) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id``, the smallest id that links lead to, and
-        ``n_links``, the number of documents that it links with.
+        ``n_links``, the number of documents that it links with. ``with_partner`` also names one of
+        them, as ``partner_id``.
 
-        Counting has to decide every pair of distinct near copies, so its work, though spread over
-        bounded tasks, grows with the square of their group. ``groups`` has no such cost.
+        Counting has to decide every pair of near copies that differ in shared shingles, so its
+        work, though spread over bounded tasks, grows with the square of their group. ``groups`` has
+        no such cost.
         """
         visits = self._visits(self._placed.withColumn("party", F.col("cell")))
         found = self._search(visits, at_home=True)
-        counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        counts = found.groupBy("doc_id").agg(
+            F.sum("n_links").alias("n_links"), F.min("partner").alias("partner")
+        )
         n_links = F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)
         classes = self._connect(found).join(counts, "doc_id", "left")
-        return self._per_document(classes, n_links.alias("n_links"))
+        partner = [_partner_id()] if with_partner else []
+        return self._per_document(classes, *partner, n_links.alias("n_links"))
 
     def groups(self) -> DataFrame:
         """Per document: ``n_shingles`` and ``component_id``, as ``links`` gives them, and
@@ -85,10 +90,8 @@ class JaccardJoin:
         settled = joined.selectExpr("doc_id", "component_id AS root")
         classes = self._connect(settled.union(far.select("doc_id", "root")))
         partners = near.union(far).groupBy("doc_id").agg(F.min("partner").alias("partner"))
-        own = F.col("doc_id")
-        partner = F.coalesce(F.nullif("first_copy", own), F.nullif("last_copy", own), "partner")
         partnered = classes.join(partners, "doc_id", "left")
-        return self._per_document(partnered, partner.alias("partner_id"))
+        return self._per_document(partnered, _partner_id())
 
     def deduplicated(self) -> DataFrame:
         """The rows of each group's smallest id, with all their columns; a repeated text of that id
@@ -111,12 +114,17 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """The sets that can have a link, with a ``fingerprint`` that only equal sets share.
+        """The sets that can have a link, with a ``fingerprint`` that only copies share.
 
-        Min-hashes leave out the prefix, where the edits of a near copy are.
+        Sets of one size with the same tokens have the same links to all others, so they count as
+        copies if they also link with each other. Min-hashes leave out the prefix, where the edits
+        of a near copy are.
         """
-        own_part = F.when(F.size("tokens") < F.col("size"), F.col("doc_id"))
-        halves = [F.xxhash64(F.lit(name), "tokens", own_part).alias(name) for name in ("a", "b")]
+        top, bottom = self._threshold.as_integer_ratio()
+        overlap = F.size("tokens").cast("long")
+        stands_alone = overlap * bottom < (2 * F.col("size") - overlap) * top
+        own_part = F.when(stands_alone, F.col("doc_id"))
+        halves = [F.xxhash64(F.lit(name), "size", "tokens", own_part).alias(name) for name in "ab"]
         common = F.slice("tokens", self._prefix_length(), F.size("tokens"))
 
         def min_hash(name: str) -> Column:
@@ -231,6 +239,12 @@ class JaccardJoin:
         )
 
 
+def _partner_id() -> Column:
+    """A copy of the document if it has one, or else the partner that the search found."""
+    copies = [F.nullif(name, F.col("doc_id")) for name in ("first_copy", "last_copy")]
+    return F.coalesce(*copies, "partner").alias("partner_id")
+
+
 def _search_cell(rows: pa.Table, threshold: Fraction, at_home: bool) -> pa.Table:
     # In order of rank, a set mostly follows one that it can take its answers from.
     rows = rows.sort_by([("is_guest", "ascending"), ("rank", "ascending")])

@@ -123,15 +123,15 @@ def jaccard_join(
     input_dir: str,
     width: int = 5,
     threshold: float = 0.8,
-    count_links: bool = False,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Group exact and near copies by their word shingles, and name a linked partner for each.
+    """Group exact and near copies by their word shingles, and count each document's links.
 
-    ``count_links`` gives each document's number of links instead, which takes work that grows with
-    the square of a group of near copies.
+    One linked partner is named too. Without ``count_links`` only groups and partners are found,
+    which spares the work that grows with the square of a group of near copies.
     """
     join = JaccardJoin(read_documents(spark, input_dir), width, threshold)
-    return join.links() if count_links else join.groups()
+    return join.links(with_partner=True) if count_links else join.groups()
 
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
