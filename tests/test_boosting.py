@@ -24,7 +24,7 @@ from tests.planted import (
 )
 from tests.support import roc_auc, weighted_tpr
 from traitforge.functions.arrays import count_vector
-from traitforge.learning import growth, ledger, search
+from traitforge.learning import boosting, growth, ledger, search
 from traitforge.learning.base import ALL_FOLDS
 from traitforge.learning.boosting import Booster, Ensemble
 from traitforge.learning.columns import splittable_tokens, with_count_columns
@@ -169,6 +169,28 @@ def test_no_round_is_grown_twice(vectors, passes):
     assert sum(n_trees for _, n_trees in passes) == first + 2 + second + 2 + refitted
 
 
+def test_a_look_at_the_held_out_rows_does_not_start_from_the_first_tree(vectors, monkeypatch):
+    monkeypatch.setattr(growth, "ROUNDS_PER_STORE", 3)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_HELD_OUT_STORE", 3)
+    applied, model = [], Trees._model
+
+    def noted(trees, kind):
+        applied.append(len(trees))
+        return model(trees, kind)
+
+    monkeypatch.setattr(Trees, "_model", noted)
+    fitted = Booster(0.05, 11, patience=2, depth=2, pass_rate=0).fit(vectors, [0]).ensembles[0]
+    assert len(fitted.tried) == 12 and max(applied) <= 4
+    at_once = boosting.learning_curve(vectors, 0, Ensemble.of(fitted.tried), Metric(), True)
+    assert fitted.curves["log_loss"] == pytest.approx(at_once, rel=1e-12)
+
+
+def test_the_looks_at_a_short_fit_add_up_to_its_whole_curve(vectors):
+    fitted = Booster(0.05, 5, patience=2, depth=2, pass_rate=0).fit(vectors, [0]).ensembles[0]
+    at_once = boosting.learning_curve(vectors, 0, Ensemble.of(fitted.tried), Metric(), True)
+    assert len(at_once) == 5 and fitted.curves["log_loss"] == at_once
+
+
 def test_a_plateau_is_found_in_one_fit_and_without_the_held_out_fold(spark, vectors, passes):
     booster = Booster(0.025, 3000, to_plateau=True, depth=3, row_sample=0.5)
     rounds = booster.fit(vectors, [1]).ensembles[1].best_round
