@@ -212,6 +212,20 @@ def test_boosting_can_stop_on_the_weighted_true_positive_rate(binary):
     assert trees.best_round == rates.index(max(rates)) + 1 == len(rates) - 4
 
 
+@pytest.mark.parametrize("rows_per_range", [7, 400, 3000])
+def test_rankings_are_exact_when_ties_span_ranges(binary, monkeypatch, rows_per_range):
+    monkeypatch.setattr("traitforge.learning.rounds.ROWS_PER_RANGE", rows_per_range)
+    trees = Growth(Booster(0.5, 3, depth=2), binary, ALL_FOLDS).extend_to(3)
+    copies = binary.rows.withColumn("uid", F.explode(F.expr(f"sequence(uid, 1499, {N_ROWS})")))
+    answers = copies.withColumn("label", F.col("target").cast("double")).repartition(3)
+    curves = Metric("roc_auc", "uid").measure(trees, answers, (10 * np.bincount(IS_LAST)).tolist())
+    score = steady(F.expr("1 / (1 + exp(-2 * margin))"))
+    for number in range(3):
+        rows = trees[: number + 2].with_margin(answers).select("uid", "target", score).collect()
+        assert curves["weighted_tpr"][number] == float(weighted_tpr(rows))
+        assert curves["roc_auc"][number] == pytest.approx(roc_auc(*list(zip(*rows))[1:]), rel=1e-12)
+
+
 def test_pooled_folds_stop_together_on_the_mean_of_their_own_curves(vectors):
     pooled = Booster(0.25, 99, patience=3, pooled=True, depth=2, min_leaf_rows=5)
     together = pooled.fit(vectors, [0, 1]).ensembles
