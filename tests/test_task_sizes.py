@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import tuples
 from traitforge.operators import profiles, skew
+from traitforge.operators.combinations import Combinations
+from traitforge.operators.links import LinkGraph
 
 N_USERS = 1_000
 
@@ -18,5 +20,13 @@ def log(spark, monkeypatch):
 def test_fill_counts_are_made_in_tasks_of_bounded_size(log):
     counts = profiles.fill_counts(log, ["uid"], ["ip", "mac"])
     assert counts.rdd.getNumPartitions() >= 40
-    expected = {(uid, *own) for uid in range(N_USERS) for own in [("ip", 2, 2, 2), ("mac", 2, 2, 1)]}
-    assert sorted(tuples(counts)) == sorted(expected)
+    each = [("ip", 2, 2, 2), ("mac", 2, 2, 1)]
+    assert sorted(tuples(counts)) == [(uid, *own) for uid in range(N_USERS) for own in each]
+
+
+def test_edges_and_combinations_are_made_in_tasks_of_bounded_size(log):
+    graph = LinkGraph(log.selectExpr("*", "'home' AS wifi"), ["ip", "mac", "wifi"])
+    found = Combinations.find(graph, {"mac": ["ip", "wifi"]})
+    assert len(graph.edges.inputFiles()) >= 60 and len(found.holders.inputFiles()) >= 40
+    fanouts = found.fanout().long("of", "to").select("to", "fanout_sum").distinct()
+    assert tuples(fanouts) == [("ip", 4), ("wifi", 1)]
