@@ -2,14 +2,15 @@
 
 import re
 
-from traitforge.operators import categories, ordering, profiles
+from tests.support import assert_same_rows
+from traitforge.operators import categories, embeddings, ordering, profiles
 from traitforge.plans.demographics.apps import app_token_counts
 from traitforge.plans.risk.columns import OPERATIONS
 from traitforge.plans.risk.events import operation_enrichment, operation_value_popularity
 from traitforge.plans.risk.profiles import geo_extent
 from traitforge.plans.risk.screening import class_weights
 from traitforge.plans.usage import rollups
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 from traitforge.sources.tables import read_table
 
 
@@ -59,3 +60,15 @@ def test_all_usage_rollups_come_from_one_scan(spark, small_dir, monkeypatch):
     monkeypatch.setattr(rollups, "materialize", lambda new: stored.append(new) or materialize(new))
     results = rollups.roll_up(read_table(spark, small_dir, "app_usage"))
     assert sum("app_usage" in str(rows.inputFiles()) for rows in [*stored, *results]) == 1
+
+
+def test_vectors_are_pooled_in_place_after_the_last_shuffle(strained):
+    rows = [(1, ["hot", "rare", "hot"]), (2, ["hot", "unknown"]), (3, []), (4, None)]
+    lists = small_table(strained, rows, "uid long, tokens array<string>")
+    given = [("hot", [-3.0, 6.0]), ("rare", [3.0, 0.0])]
+    vectors = small_table(strained, given, "token string, vector array<double>")
+    pooled = embeddings.pool(lists, vectors, dimensions=2, length=3)
+    last_stage = plan_of(pooled).split("Exchange hash")[0]
+    assert "BroadcastHashJoin" in last_stage and "ObjectHashAggregate" not in last_stage
+    expected = [(1, 3, [-3, 12], [-1, 4], [3, 6]), (2, 2, [-3, 6], [-1.5, 3], [0, 6])]
+    assert_same_rows(pooled, [*expected, *[(uid, 0, [0, 0], [0, 0], [0, 0]) for uid in (3, 4)]])
