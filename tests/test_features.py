@@ -8,7 +8,8 @@ from traitforge.operators import categories, embeddings, profiles, tokens
 from traitforge.operators.combinations import Combinations
 from traitforge.operators.features import align, assemble, from_columns, gather, safe_name
 from traitforge.operators.links import LinkGraph
-from traitforge.runtime import small_table
+from traitforge.operators.repeats import repeated_rows
+from traitforge.runtime import materialize, small_table
 
 EVENTS = [
     (1, "login", "A", "x", 1),
@@ -111,6 +112,25 @@ def test_combinations_are_not_confused_by_where_values_end(spark):
     assert_per_user(pairs.cooccurrence().long("of", "to"), users_sum=[1, 1, 1])
 
 
+def test_cooccurrence_joins_no_combinations_however_many_are_shared(strained):
+    log = small_table(strained, EVENTS, "uid long, mode string, ip string, mac string, amount long")
+    pairs = Combinations.find(LinkGraph(log, ["ip", "mac"]), {"ip": ["mac"]})
+    found = pairs.cooccurrence().long("of", "to")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_per_user(found, users_sum=[6, 3, 4, 0])
+
+
+@pytest.mark.parametrize("n_digests", [5, 2**62], ids=["colliding digests", "distinct digests"])
+def test_repeated_rows_are_exact(strained, monkeypatch, n_digests):
+    monkeypatch.setattr("traitforge.operators.repeats.MAX_ROWS_TOGETHER", 2)
+    digest = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *keys: digest(*keys) % n_digests)
+    keys = ["hot"] * 4 + ["twice"] * 2 + [None] * 2 + [f"once{n}" for n in range(30)]
+    rows = materialize(small_table(strained, enumerate(keys), "uid long, key string"))
+    expected = [(uid, key, keys.count(key), uid in (0, 4)) for uid, key in enumerate(keys[:6])]
+    assert tuples(repeated_rows(rows, ["key"], "uid")) == expected
+
+
 def test_tfidf_sums_and_sequences(lists):
     assert_per_user(tokens.tfidf_sums(lists, "uid"), tfidf_sum=[1.369579, 1.242273, 1])
     vocabulary = tokens.frequency_vocabulary(lists)
