@@ -4,11 +4,12 @@ import pytest
 
 from tests.support import tuples
 from tests.test_plans import shuffles
-from traitforge.operators import profiles, skew
+from traitforge.operators import profiles, repeats, skew
 from traitforge.operators.combinations import Combinations
 from traitforge.operators.dealing import Buckets, Dealt
 from traitforge.operators.features import assemble, from_columns
 from traitforge.operators.links import LinkGraph
+from traitforge.runtime import materialize
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,10 @@ def test_hot_users_stay_spread_until_their_summaries_join_the_buckets(log, monke
 @pytest.mark.parametrize(("needed", "matching"), [(2, 2), (3, 4), (5, 8), (8, 8), (17, 24)])
 def test_buckets_match_the_eight_shuffle_partitions(spark, needed, matching):
     assert Buckets(["uid"], needed).matching_shuffles(spark).count == matching
+
+
+def test_repeats_are_found_by_short_digests(log, monkeypatch):
+    stored = []
+    monkeypatch.setattr(repeats, "materialize", lambda new: stored.append(new) or materialize(new))
+    assert repeats.repeated_rows(log, ["mac"], "ip").count() == 40
+    assert [0 <= digest < 2**40 for digest, _ in tuples(stored[0])] == [True] * 10
