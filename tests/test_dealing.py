@@ -9,7 +9,7 @@ from traitforge.operators.combinations import Combinations
 from traitforge.operators.dealing import Buckets, Dealt
 from traitforge.operators.features import assemble, from_columns
 from traitforge.operators.links import LinkGraph
-from traitforge.runtime import materialize
+from traitforge.runtime import materialize, small_table
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,25 @@ def test_repeats_are_found_by_short_digests(log, monkeypatch):
     monkeypatch.setattr(repeats, "materialize", lambda new: stored.append(new) or materialize(new))
     assert repeats.repeated_rows(log, ["mac"], "ip").count() == 40
     assert [0 <= digest < 2**40 for digest, _ in tuples(stored[0])] == [True] * 10
+
+
+def test_cells_that_look_like_separators_or_nulls_are_counted_apart(spark):
+    texts = [None, "", "~", ",", "~s", "~e", "~,", ",~", ",", None]
+    rows = [(1, "home", text, "last") for text in texts]
+    graph = LinkGraph(small_table(spark, rows, "uid long, ip string, a string, b string"), ["ip"])
+    counts = graph.propagated_counts({"ip": ["a", "b"]}).long("link", "of")
+    assert tuples(counts) == [(1, "ip", "a", 80, 70), (1, "ip", "b", 100, 10)]
+
+
+def test_propagated_features_share_the_edges_of_a_log_that_was_dealt_once(log):
+    dealt = Dealt.of(log, Buckets(["uid"], 2)).stored()
+    assert shuffles(profiles.fill_counts(dealt, ["uid"], ["ip", "mac"])) == 0
+    assert shuffles(profiles.numeric_profile(dealt, ["uid"], ["ip"])) == 0
+    graph = LinkGraph(log, ["ip", "mac"], by_user=dealt)
+    counts = graph.propagated_counts({"mac": ["ip"]}).features({"distinct_sum": "ips"})
+    stats = graph.propagated_stats(["ip"], ["mac"]).features({"avg_max": "last_ip"})
+    assert shuffles(counts.rows) == shuffles(stats.rows) == 1
+    assert sorted(tuples(counts.wide())) == [(uid, 8) for uid in range(20)]
+    assert sorted(tuples(stats.wide())) == [(uid, uid // 2 * 4 + 3) for uid in range(20)]
+    exposure = graph.sharing_exposure(["mac"]).select("link", "shared_sum")
+    assert tuples(exposure) == [("mac", 1)] * 20
