@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import tuples
 from tests.test_plans import shuffles
-from traitforge.operators import profiles, repeats, skew
+from traitforge.operators import categories, profiles, repeats, skew
 from traitforge.operators.combinations import Combinations
 from traitforge.operators.dealing import Buckets, Dealt
 from traitforge.operators.features import assemble, from_columns
@@ -75,3 +75,11 @@ def test_propagated_features_share_the_edges_of_a_log_that_was_dealt_once(log):
     assert sorted(tuples(stats.wide())) == [(uid, uid // 2 * 4 + 3) for uid in range(20)]
     exposure = graph.sharing_exposure(["mac"]).select("link", "shared_sum")
     assert tuples(exposure) == [("mac", 1)] * 20
+
+
+def test_category_histograms_are_described_where_their_counts_lie(log):
+    dealt = Dealt.of(log, Buckets(["uid"], 2))
+    counts = dealt.per_key(lambda rows: categories.category_counts(rows, ["uid"], ["ip", "mac"]))
+    stats = categories.histogram_stats(dealt.buckets.store(counts), ["uid"], n_tasks=2)
+    assert shuffles(stats) == 0
+    assert tuples(stats.select("attribute", "median_count")) == [("ip", 1)] * 20 + [("mac", 2)] * 20
