@@ -1,5 +1,6 @@
 """Learners against closed forms, optimality conditions and planted signals."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -230,3 +231,21 @@ def test_the_ledger_tells_other_rows_and_settings_apart(bags, tmp_path):
     assert recalled(bags.rows.repartition(3), Ridge(), "second") == "first"
     assert recalled(bags.rows, Ridge(2), "third") == "third"
     assert recalled(relabelled, Ridge(), "fourth") == "fourth"
+
+
+@pytest.mark.parametrize("learner", [Logistic, Hinge])
+def test_linear_fits_take_turns_where_the_cache_holds_only_one(spark, monkeypatch, learner):
+    running, seen = [], []
+
+    def watched(self, rows, sizes, n_columns):
+        running.append(self)
+        time.sleep(0.3)
+        seen.append(len(running))
+        running.pop()
+        return np.zeros(n_columns + 1 if self.one_vs_rest else (N_CLASSES, n_columns + 1))
+
+    assert linear.cache_bytes(spark) > 0
+    monkeypatch.setattr(linear, "cache_bytes", lambda spark: 1)
+    monkeypatch.setattr(LinearLearner, "_minimise", watched)
+    learner().fit(bag_examples(spark), [0, 1])
+    assert seen == [1, 1]
