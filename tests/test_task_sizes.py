@@ -1,8 +1,12 @@
 """Steps whose rows multiply after a shuffle get more tasks as their input grows."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.support import tuples
+from traitforge.learning import growth
+from traitforge.learning.base import Examples
 from traitforge.operators import profiles, skew
 from traitforge.operators.combinations import Combinations
 from traitforge.operators.links import LinkGraph
@@ -30,3 +34,10 @@ def test_edges_and_combinations_are_made_in_tasks_of_bounded_size(log):
     assert len(graph.edges.inputFiles()) >= 60 and len(found.holders.inputFiles()) >= 40
     fanouts = found.fanout().long("of", "to").select("to", "fanout_sum").distinct()
     assert tuples(fanouts) == [("ip", 4), ("wifi", 1)]
+
+
+def test_trees_on_many_narrow_rows_are_grown_in_several_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "int(id % 2) AS target", "1 AS fold")
+    narrow = rows.withColumn("features", array_to_vector(F.array(F.col("id") / 2)))
+    table = growth._answer_table(Examples(narrow, n_classes=2, n_features=1))
+    assert (table.count(), table.rdd.getNumPartitions()) == (30_000, 3)
