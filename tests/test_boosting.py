@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from functools import partial
 from statistics import fmean
+from threading import Event
 
 import numpy as np
 import pytest
@@ -169,6 +170,21 @@ def test_no_round_is_grown_twice(vectors, passes):
     assert sum(n_trees for _, n_trees in passes) == first + 2 + second + 2 + refitted
 
 
+def test_the_model_of_all_rows_grows_while_the_folds_are_still_watched(vectors, monkeypatch):
+    has_begun, add_pass = Event(), Growth._add_pass
+
+    def in_step(self, rows, row_sample):
+        if self._held_out == ALL_FOLDS:
+            has_begun.set()
+        elif self.rounds >= 2:
+            assert has_begun.wait(timeout=60)
+        return add_pass(self, rows, row_sample)
+
+    monkeypatch.setattr(Growth, "_add_pass", in_step)
+    models = Booster(0.01, 3, patience=1, depth=1, pass_rate=0).fit(vectors, [0, ALL_FOLDS])
+    assert [model["best_round"] for model in models.summary()] == [3, 3]
+
+
 def test_a_look_at_the_held_out_rows_does_not_start_from_the_first_tree(vectors, monkeypatch):
     monkeypatch.setattr(growth, "ROUNDS_PER_STORE", 3)
     monkeypatch.setattr(boosting, "ROUNDS_PER_HELD_OUT_STORE", 3)
